@@ -1,0 +1,59 @@
+"""The state that matches outcomes with their latest forecasts, whichever arrives first.
+
+State is kept per block of neighbouring event ids, which spreads the cost of a Python call over many events. A block
+holds one forecast per id and one count per id, zone and label, so an id that is reported endlessly doesn't grow it.
+The module travels with the tasks, so executors need no copy of the package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ID_BITS_PER_BLOCK = 9
+STATE_SCHEMA = (
+    "forecasts array<struct<id: long, forecast_id: long, probability: double>>, "
+    "outcomes array<struct<id: long, zone: string, label: int, events: long>>"
+)
+CHANGE_TYPES = {"events": "long", "closures": "long", "right": "long", "probability": "double", "error": "double"}
+
+
+def _rows(arrivals: pd.DataFrame, *columns: str) -> Iterator[tuple]:
+    return zip(*(arrivals[name].tolist() for name in columns))
+
+
+def _count_in(changes: dict, forecasts: dict, outcomes: Counter, sign: int) -> None:
+    for (event, zone, label), events in outcomes.items():
+        _, probability = forecasts.get(event, (None, -1.0))
+        if 0 <= probability <= 1:
+            amounts = (1, label, (probability >= 0.5) == label, probability, abs(label - probability))
+            changes[zone] = [total + sign * events * amount for total, amount in zip(changes[zone], amounts)]
+
+
+def match_block(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in a block's new outcomes and forecasts (rows without a zone), and yield the change in each zone's sums."""
+    kept_forecasts, kept_outcomes = state.get if state.exists else ((), ())
+    forecasts = {event: (number, probability) for event, number, probability in kept_forecasts}
+    outcomes = Counter({(event, zone, label): events for event, zone, label, events in kept_outcomes})
+    changes = defaultdict(lambda: [0] * len(CHANGE_TYPES))
+
+    _count_in(changes, forecasts, outcomes, -1)
+    for chunk in arrivals:
+        is_forecast = chunk["zone"].isna()
+        outcomes.update(_rows(chunk[~is_forecast], "id", "zone", "label"))
+        for event, *forecast in _rows(chunk[is_forecast], "id", "forecast_id", "probability"):
+            forecasts[event] = max(tuple(forecast), forecasts.get(event, ()))
+    _count_in(changes, forecasts, outcomes, +1)
+
+    state.update(
+        ([(event, *forecast) for event, forecast in forecasts.items()], [(*item, n) for item, n in outcomes.items()])
+    )
+    if changes:
+        yield pd.DataFrame([(zone, *sums) for zone, sums in changes.items()], columns=["zone", *CHANGE_TYPES])
