@@ -160,13 +160,12 @@ def encoded_entries(features: Sequence[str], prefix: str = "") -> list[tuple[str
     ]
 
 
-def sparse_matrix(rows: DataFrame, keep: Sequence[str], entries: Sequence[tuple[str, str]], known: DataFrame) -> DataFrame:
-    """One row per non-zero entry: the ``keep`` columns, ``feature_index``, ``feature`` and ``value``.
-
-    Entries that the vocabulary ``known`` lacks are ignored.
-    """
+def matrix_cells(
+    rows: DataFrame, keep: Sequence[str], entries: Sequence[tuple[str, str]], known: DataFrame
+) -> DataFrame:
+    """One row per entry that the vocabulary knows: the ``keep`` columns, ``feature_index``, ``feature``, ``value``."""
     pairs = ", ".join(f"{name}, {value}" for name, value in entries)
-    cells = rows.selectExpr(*keep, f"stack({len(entries)}, {pairs}) AS (feature, value)").where("value <> 0")
+    cells = rows.selectExpr(*keep, f"stack({len(entries)}, {pairs}) AS (feature, value)")
     indexed = Lookup.of(known.select("feature", "feature_index")).join(cells, "feature", "inner")
     return indexed.select(*keep, "feature_index", "feature", "value")
 

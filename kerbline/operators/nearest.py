@@ -1,15 +1,15 @@
 """Exact nearest-neighbour search through equi-joins, without comparing every pair.
 
-Points are sorted so that similar ones lie close together. Each point then gets an upper bound on its search radius
-from the few points beside it in that order. Runs of the order form nested bounding boxes, and a point is joined, one
-level at a time, only to the boxes that its radius reaches. Because boxes hold equal numbers of points, dense areas
-cause no skew, and an isolated point needs no extra passes.
+Points are sorted so that similar ones lie close together, and runs of that order form nested bounding boxes. Each
+point gets an upper bound on its search radius from the few leaf boxes around it. It is then joined, one level at a
+time, only to the boxes that this radius reaches. Because boxes hold equal numbers of points, dense areas cause no
+skew, and an isolated point needs no extra passes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,9 +23,8 @@ from kerbline.sources.scratch import pin_with_totals
 # Two one-hot vectors that differ do so in two places.
 SQUARED_MISMATCH = 2.0
 
-_LEAF_POINTS = 16
-_BOXES_PER_BOX = 16
-_RUN_POINTS = 512
+# A leaf box holds 2**4 points, and any other box as many boxes.
+_BOX_BITS = 4
 _POINTS_PER_TASK = 100_000
 
 
@@ -33,14 +32,12 @@ _POINTS_PER_TASK = 100_000
 class Space:
     """How points are compared and sorted.
 
-    ``numbers`` are compared by difference and ``codes`` by equality. Only points with the same ``scope`` can be
-    neighbours. ``order`` holds the sort expressions, and ``sight`` is how many points on each side bound a radius;
-    these two affect speed alone.
+    ``numbers`` are compared by difference, and ``codes``, which are hashes, by equality. Only points with the same
+    ``scope`` can be neighbours. ``order`` holds the sort expressions, which affect speed alone.
     """
 
     numbers: tuple[str, ...]
     order: tuple[str, ...]
-    sight: int
     codes: tuple[str, ...] = ()
     scope: tuple[str, ...] = ()
 
@@ -48,21 +45,39 @@ class Space:
     def columns(self) -> list[str]:
         return [*self.scope, *self.codes, *self.numbers]
 
-    def squared_distance(self, other: str) -> str:
-        """To the point whose columns have the prefix ``other``; null if it is out of scope."""
-        return self._measure(lambda name: f"{name} = {other}{name}", lambda name: f"({name} - {other}{name})")
+    def squared_distance(self) -> str:
+        """To the point whose columns have the prefix ``other_``; null if that is out of scope."""
+        return _squared_length(
+            in_scope=(f"{name} = other_{name}" for name in self.scope),
+            agreements=(f"{name} = other_{name}" for name in self.codes),
+            gaps=(f"{name} - other_{name}" for name in self.numbers),
+        )
+
+    def box(self) -> dict[str, tuple[str, str]]:
+        """The columns of a box, each as a single point's value and the aggregate that merges values.
+
+        Numbers get a range. Codes have no useful order, so they get a 64-bit set of those that may occur.
+        """
+        ends = (("low", "min"), ("high", "max"))
+        ranges = {f"{end}_{name}": (name, merge) for name in (*self.scope, *self.numbers) for end, merge in ends}
+        return ranges | {f"any_{name}": (_bit(name), "bit_or") for name in self.codes}
 
     def squared_distance_to_box(self) -> str:
-        """The least possible to any point between the ``low_`` and ``high_`` columns; null if out of scope."""
-        return self._measure(
-            lambda name: f"{name} >= low_{name} AND {name} <= high_{name}",
-            lambda name: f"greatest(low_{name} - {name}, {name} - high_{name}, 0D)",
+        """The least possible to any point in a ``box``; null if all of them are out of scope."""
+        return _squared_length(
+            in_scope=(f"{name} >= low_{name} AND {name} <= high_{name}" for name in self.scope),
+            agreements=(f"any_{name} & {_bit(name)} <> 0" for name in self.codes),
+            gaps=(f"greatest(low_{name} - {name}, {name} - high_{name}, 0D)" for name in self.numbers),
         )
 
-    def _measure(self, agrees: Callable[[str], str], gap: Callable[[str], str]) -> str:
-        terms = [f"IF({agrees(name)}, 0D, {double(SQUARED_MISMATCH)})" for name in self.codes]
-        terms += [f"{gap(name)} * {gap(name)}" for name in self.numbers]
-        return f"IF({' AND '.join(map(agrees, self.scope)) or 'true'}, {' + '.join(terms) or '0D'}, NULL)"
+
+def _bit(code: str) -> str:
+    return f"shiftleft(1L, int({code} & 63))"
+
+
+def _squared_length(in_scope: Iterable[str], agreements: Iterable[str], gaps: Iterable[str]) -> str:
+    terms = [f"IF({agrees}, 0D, {double(SQUARED_MISMATCH)})" for agrees in agreements] + [f"pow({gap}, 2)" for gap in gaps]
+    return f"IF({' AND '.join(in_scope) or 'true'}, {' + '.join(terms) or '0D'}, NULL)"
 
 
 def candidate_pairs(
@@ -75,73 +90,87 @@ def candidate_pairs(
     ``_radius`` and with all that are strictly nearer than ``reach``; widen that to see every tie. Of points at one
     spot, the ones with the smallest keys stand for the rest.
 
-    Below an ``exact_share`` of 1, the points with the widest radii, which cost most, settle for those in sight.
+    Below an ``exact_share`` of 1, the points with the widest radii, which cost most, settle for those around them.
     """
-    distinct_enough = first_per_group(points, space.columns, [key], count + 1, "_copy")
+    few_per_spot = first_per_group(points, space.columns, [key], count + 1, "_copy")
     order = [*map(F.expr, space.order), key]
-    line, totals = number_rows(distinct_enough, order, "_place", copies="max(_copy)", size=total_bytes(distinct_enough))
-    sight = max(space.sight, count)
-    others = [f"{name} AS other_{name}" for name in points.columns]
+    line, totals = number_rows(few_per_spot, order, "_place", copies="max(_copy)", size=total_bytes(few_per_spot))
+    index = _Index(line.drop("_copy"), space, totals["rows"], totals["size"], sight=(count >> _BOX_BITS) + 1)
 
-    probes = _with_radius(line, totals["rows"], space, count, sight)
+    probes = index.with_radius(count)
     if exact_share < 1:
         bounded = f"_radius < {double(math.inf)}"
-        cut = f"percentile_approx(IF({bounded}, _radius, 0D), {double(exact_share)})"
-        probes, radii = pin_with_totals(probes, cut=cut)
+        probes, radii = pin_with_totals(probes, cut=f"percentile_approx(IF({bounded}, _radius, 0D), {exact_share})")
         reach = f"IF({bounded} AND _radius > {double(radii['cut'])}, 0D, {reach})"
-    probes = _descend(with_columns(probes, _reach=reach), line, totals["rows"], space, sight)
-    leaves = line.selectExpr(f"(_place - 1) DIV {_LEAF_POINTS} AS _box", "_place AS _other_place", *others)
-    distance = space.squared_distance("other_")
-    near = f"IF(abs(_place - _other_place) <= {sight}, {distance} <= greatest(_radius, _reach), {distance} < _reach)"
-    pairs = (
-        probes.join(broadcast_if_small(leaves, totals["size"]), "_box")
-        .where(f"_place <> _other_place AND {near}")
-        .selectExpr(*points.columns, *(f"other_{name}" for name in points.columns), f"{distance} AS squared_distance")
+    pairs = index.pairs_within_reach(with_columns(probes, _reach=reach)).selectExpr(
+        *points.columns, *(f"other_{name}" for name in points.columns), f"{space.squared_distance()} AS squared_distance"
     )
     if (totals["copies"] or 0) <= count:
         return pairs
 
     full_spots = Lookup.of(line.where(f"_copy > {count}").selectExpr(*space.columns, f"{key} AS _last_kept"))
-    left_out = full_spots.join(points, space.columns, "inner").where(f"{key} > _last_kept")
-    stand_ins = Lookup(line.where(f"_copy <= {count}").selectExpr(*space.columns, *others), totals["size"])
-    same_spot = with_columns(stand_ins.join(left_out, space.columns, "inner"), squared_distance="0D")
-    return pairs.union(same_spot.select(*pairs.columns))
-
-
-def _with_radius(line: DataFrame, size: int, space: Space, count: int, sight: int) -> DataFrame:
-    """Add the squared distance to the ``count``-th nearest point in sight; infinite if too few are in scope."""
-    tasks = max(line.sparkSession.sparkContext.defaultParallelism, size // _POINTS_PER_TASK)
-    last_run = max(size // _RUN_POINTS - 1, 0)
-    runs = with_columns(line, _run=f"least((_place - 1) DIV {_RUN_POINTS}, {last_run})").repartition(tasks, "_run")
-    in_sight = (
-        f"collect_list(struct({', '.join(space.columns)})) "
-        f"OVER (PARTITION BY _run ORDER BY _place ROWS BETWEEN {sight} PRECEDING AND {sight} FOLLOWING)"
+    stand_ins = full_spots.join(line.where(f"_copy <= {count}"), space.columns, "inner").selectExpr(
+        *space.columns, "_last_kept", *(f"{name} AS other_{name}" for name in points.columns), "0D AS squared_distance"
     )
-    distances = f"sort_array(array_compact(transform({in_sight}, seen -> {space.squared_distance('seen.')})))"
-    return with_columns(runs, _radius=f"coalesce(get({distances}, {count}), {double(math.inf)})")
-
-
-def _descend(probes: DataFrame, line: DataFrame, size: int, space: Space, sight: int) -> DataFrame:
-    """One row for each point and each leaf ``_box`` that is within its reach or its sight."""
-    corners = {f"{end}_{name}": name for name in space.columns for end in ("low", "high")}
-    extents = named(**{corner: f"{'min' if corner.startswith('low') else 'max'}({corner})" for corner in corners})
-    boxes = line.selectExpr("_place - 1 AS _child", *(f"{name} AS {corner}" for corner, name in corners.items()))
-    levels, span = [], 1
-    while not levels or span * _BOXES_PER_BOX < size:
-        merged = _BOXES_PER_BOX if levels else _LEAF_POINTS
-        span *= merged
-        boxes = boxes.groupBy(*named(_child=f"_child DIV {merged}")).agg(*extents)
-        levels.append((span, boxes))
-
-    columns = probes.columns
-    probes = with_columns(probes, _box=f"(_place - 1) DIV {span * _BOXES_PER_BOX}")
-    for span, boxes in reversed(levels):
-        children = with_columns(boxes, _box=f"_child DIV {_BOXES_PER_BOX}")
-        size_bytes = (size // span + 1) * 8 * (len(corners) + 4)
-        in_sight = f"_place + {sight} > _child * {span} AND _place - {sight} <= (_child + 1) * {span}"
-        probes = (
-            probes.join(broadcast_if_small(children, size_bytes), "_box")
-            .where(f"{space.squared_distance_to_box()} < _reach OR {in_sight}")
-            .selectExpr(*columns, "_child AS _box")
-        )
-    return probes
+    left_out = Lookup.of(stand_ins).join(points, space.columns, "inner").where(f"{key} > _last_kept")
+    return pairs.union(left_out.select(*pairs.columns))
+
+
+@dataclass(frozen=True)
+class _Index:
+    """Points numbered by ``_place``. A point has its own leaf box, and ``sight`` more on each side, in sight."""
+
+    line: DataFrame
+    space: Space
+    size: int
+    size_bytes: int
+    sight: int
+
+    def with_radius(self, count: int) -> DataFrame:
+        """The points with the squared distance to the ``count``-th nearest in sight; infinite if there is none."""
+        points = with_columns(self.line, _leaf=_parent("_place - 1")).repartition(self._tasks, "_leaf")
+        in_sight = f"explode(sequence(_leaf - {self.sight}, _leaf + {self.sight}))"
+        pairs = self._with_leaf_points(with_columns(points, _box=in_sight))
+        apart = pairs.selectExpr(*points.columns, f"{self.space.squared_distance()} AS _apart")
+        radius = f"coalesce(get(sort_array(collect_list(_apart)), {count}), {double(math.inf)})"
+        return apart.groupBy("_place", *points.drop("_place").columns).agg(*named(_radius=radius))
+
+    def pairs_within_reach(self, probes: DataFrame) -> DataFrame:
+        """Join points that have a ``_radius`` and a ``_reach`` down the levels of boxes, and then to other points."""
+        levels, columns = self._levels(), probes.columns
+        probes = with_columns(probes, _box=_parent("_leaf", len(levels)))
+        for level, boxes in reversed(list(enumerate(levels))):
+            first, last = (_parent(f"_leaf {sign} {self.sight}", level) for sign in "-+")
+            wanted = f"{self.space.squared_distance_to_box()} < _reach OR (_child >= {first} AND _child <= {last})"
+            reached = probes.join(boxes, "_box").where(wanted).selectExpr(*columns, "_child AS _box")
+            # This moves no rows. It keeps Spark from fusing all levels into one method too long for the JIT compiler.
+            probes = reached.coalesce(self._tasks)
+        just_over_radius = "_radius * 1.000000000001D + 1e-300D"
+        limit = f"IF(abs(_leaf - _box) <= {self.sight}, greatest({just_over_radius}, _reach), _reach)"
+        pairs = self._with_leaf_points(with_columns(probes, _limit=limit))
+        return pairs.where(f"{self.space.squared_distance()} < _limit AND _place <> other__place")
+
+    @property
+    def _tasks(self) -> int:
+        return max(self.line.sparkSession.sparkContext.defaultParallelism, self.size // _POINTS_PER_TASK)
+
+    def _with_leaf_points(self, probes: DataFrame) -> DataFrame:
+        others = (f"{name} AS other_{name}" for name in self.line.columns)
+        leaves = self.line.selectExpr(f"{_parent('_place - 1')} AS _box", *others)
+        return probes.join(broadcast_if_small(leaves, self.size_bytes), "_box")
+
+    def _levels(self) -> list[DataFrame]:
+        """The boxes of each level from the leaves up, numbered by ``_child``, with their parent as ``_box``."""
+        box = self.space.box()
+        merged = named(**{name: f"{merge}({name})" for name, (_, merge) in box.items()})
+        boxes = self.line.select(*named(_child="_place - 1", **{name: value for name, (value, _) in box.items()}))
+        levels, count = [], self.size
+        while not levels or count > 2**_BOX_BITS:
+            count = math.ceil(count / 2**_BOX_BITS)
+            boxes = boxes.groupBy(*named(_child=_parent("_child"))).agg(*merged)
+            levels.append(broadcast_if_small(with_columns(boxes, _box=_parent("_child")), count * 8 * (len(box) + 4)))
+        return levels
+
+
+def _parent(number: str, levels_up: int = 1) -> str:
+    return f"shiftright({number}, {_BOX_BITS * levels_up})"

@@ -21,7 +21,7 @@ LINKS_PER_JUNCTION = 10
 WEIGHT_PER_KM = 0.7
 WEIGHT_PER_RISK = 0.3
 
-JUNCTIONS_PER_REGION = 4096
+JUNCTIONS_PER_REGION = 32_768
 LOCATION_COLUMNS = ("junction", "latitude", "longitude", LABEL)
 EDGE_COLUMNS = ("src", "dst", "weight", "distance", "risk")
 
@@ -75,7 +75,7 @@ def nearest_junctions(nodes: DataFrame, count: int = LINKS_PER_JUNCTION, *carry:
     """
     position = cartesian_km("latitude", "longitude")
     points = with_columns(nodes.select("junction", "latitude", "longitude", "risk", *carry), **position)
-    space = Space(tuple(position), (z_order("latitude", "longitude"), *position), sight=3 * count)
+    space = Space(tuple(position), (z_order("latitude", "longitude"), *position))
     measured = candidate_pairs(points, "junction", space, count, widened_squared_chord("_radius")).selectExpr(
         "junction AS src",
         "other_junction AS dst",

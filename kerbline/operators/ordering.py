@@ -30,7 +30,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, /, **totals: str) -> t
         for index, first_slot, size in sorted(ranges.collect()):
             shifts[index] = next_number - first_slot
             next_number += size
-    number = f"_slot + array({', '.join(f'{shift}L' for shift in shifts)})[_range]"
+    number = f"_slot + coalesce(array({', '.join(f'{shift}L' for shift in shifts)})[_range], 0L)"
     return ordered.selectExpr(*map(quoted, rows.columns), f"{number} AS {name}"), found
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from kerbline.functions.expressions import double, named, with_columns
 from kerbline.functions.geodesy import z_order
 from kerbline.functions.hashing import draw_fraction, draw_index
-from kerbline.operators.features import SEED, encoded_entries, sparse_matrix
+from kerbline.operators.features import SEED, encoded_entries, matrix_cells
 from kerbline.operators.joins import Lookup, total_bytes
 from kerbline.operators.nearest import SQUARED_MISMATCH, Space, candidate_pairs
 from kerbline.operators.ordering import first_per_group, number_rows
@@ -17,9 +17,9 @@ from kerbline.schema import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, present
 
 NEIGHBOURS = 5
 
-# Features with few values come first, so that a run of sorted events agrees in as many features as possible.
-_SORT_ORDER = ("event_type", "priority", "day_name", "month", "event_cause", "hour", "zone")
-_SIGHT = 24
+# The hour comes first because its gaps are squared and so outweigh all others. Then come the features with fewest
+# values, so that a run of sorted events agrees in as many as possible.
+_SORT_ORDER = ("hour", "event_type", "priority", "day_name", "month", "event_cause", "zone")
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def nearest_members(minority: Minority, count: int = NEIGHBOURS, exact_share: fl
     )
     ground = [z_order("latitude", "longitude")] if {"latitude", "longitude"} <= set(numbers) else []
     order = ("scope", *present(rows, _SORT_ORDER), *ground, *numbers)
-    space = Space(tuple(numbers), order, _SIGHT, tuple(codes), scope=("scope",))
+    space = Space(tuple(numbers), order, tuple(codes), scope=("scope",))
     pairs = (
         candidate_pairs(points, "member", space, count, exact_share=(1 + exact_share) / 2)
         .where("scope = junction OR junction <> other_junction")
@@ -109,6 +109,7 @@ def encode_samples(samples: DataFrame, known: DataFrame) -> DataFrame:
             entries.append((name, f"IF({name} = {other_name}, 1D, 1 - fraction)"))
             entries.append((other_name, f"IF({name} = {other_name}, 0D, fraction)"))
     keep = ["sample_no", "label", "base_id", "neighbour_id", "fraction"]
-    cells = sparse_matrix(with_columns(samples, base_id="base.id", neighbour_id="neighbour.id"), keep, entries, known)
-    vectors = cells.groupBy(*keep).agg(*named(cells="sort_array(collect_list(struct(feature_index, value)))"))
+    cells = matrix_cells(with_columns(samples, base_id="base.id", neighbour_id="neighbour.id"), keep, entries, known)
+    non_zero = "sort_array(collect_list(struct(feature_index, value)) FILTER (WHERE value <> 0))"
+    vectors = cells.groupBy(*keep).agg(*named(cells=non_zero))
     return vectors.selectExpr(*keep, "cells.feature_index AS feature_indexes", "cells.value AS feature_values")

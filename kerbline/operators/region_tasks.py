@@ -102,16 +102,17 @@ def _expand(ways_in: list[dict], goals: set[str], roads: dict, borders: set[str]
     unreached = set(goals) if len(goals) == all_goals else None
     cheapest, best_path, reached, queue = {}, {}, [], []
     for way in ways_in:
-        cheapest[way["junction"]] = min(way["cost"], cheapest.get(way["junction"], math.inf))
-        queue.append((way["cost"], len(way["path"]), way["path"], way["is_new"], False, way["junction"], way["distance"]))
+        junction, cost, path = way["junction"], way["cost"], way["path"]
+        cheapest[junction] = min(cost, cheapest.get(junction, math.inf))
+        queue.append((cost, len(path), path, way["is_new"], junction == way["origin"], junction, way["distance"]))
     heapq.heapify(queue)
 
     while queue and queue[0][0] <= budget:
-        cost, length, path, is_new, travelled, junction, distance = heapq.heappop(queue)
+        cost, length, path, is_new, found_here, junction, distance = heapq.heappop(queue)
         if cost > cheapest[junction] + COST_TIE or (junction in best_path and best_path[junction] <= (length, path)):
             continue
         best_path[junction] = length, path
-        at_goal, at_border = junction in goals, travelled and junction in borders
+        at_goal, at_border = junction in goals, found_here and junction in borders
         if is_new and (at_goal or at_border):
             reached.append((junction, cost, distance, path, at_goal, at_border))
         if at_goal and unreached:

@@ -21,7 +21,8 @@ from kerbline.operators.network import WEIGHT_PER_KM, Network
 from kerbline.operators.region_tasks import COST_TIE, LABEL_SCHEMA, advance_searches
 from kerbline.sources.scratch import pin_with_totals, spill, spill_with_totals
 
-SEARCHES_PER_TASK = 128
+# A region is copied to one task for this many searches, and to n tasks for n squared times as many.
+SEARCHES_PER_COPY = 16
 
 # A search first looks this far: a multiple of the straight line's weight, plus an allowance for short trips.
 # Goals that it misses are sought again with a greater budget, so these affect speed alone.
@@ -117,7 +118,8 @@ def _spread(network: Network, goals: DataFrame, first_path: str) -> DataFrame:
 
 def _advance(labels: DataFrame, entering: DataFrame, links: DataFrame) -> DataFrame:
     """One step. A region with many searches is copied to several tasks, and one with none is not read."""
-    load = entering.groupBy("region").agg(*named(shards=f"ceil(approx_count_distinct(origin) / {SEARCHES_PER_TASK})"))
+    shards = f"ceil(sqrt(approx_count_distinct(origin) / {SEARCHES_PER_COPY}))"
+    load = entering.groupBy("region").agg(*named(shards=shards))
     load, totals = pin_with_totals(load, shards="coalesce(sum(shards), 1)", size=total_bytes(load))
     active = Lookup(load, totals["size"])
     sides = (
@@ -125,7 +127,7 @@ def _advance(labels: DataFrame, entering: DataFrame, links: DataFrame) -> DataFr
         with_columns(active.join(links, "region", "inner"), shard="explode(sequence(0L, shards - 1))"),
     )
     cores = labels.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(totals["shards"], cores), totals["shards"] // 16)
+    tasks = max(min(totals["shards"], cores), totals["shards"] // 2)
     left, right = (side.repartition(tasks, "region", "shard").groupBy("region", "shard") for side in sides)
     return left.cogroup(right).applyInArrow(advance_searches, from_arrow_schema(LABEL_SCHEMA))
 

@@ -55,7 +55,8 @@ def encode_upcoming_events(spark: SparkSession, input_dir: str) -> DataFrame:
     """Future events as the non-zero cells of the model's feature matrix."""
     data = TrainingData(_history(spark, input_dir))
     entries = features.encoded_entries(list(data.fills))
-    return features.sparse_matrix(_filled_upcoming(spark, input_dir, data), ["upcoming_id"], entries, data.vocabulary)
+    cells = features.matrix_cells(_filled_upcoming(spark, input_dir, data), ["upcoming_id"], entries, data.vocabulary)
+    return cells.where("value <> 0")
 
 
 def unseen_categories(spark: SparkSession, input_dir: str) -> DataFrame:

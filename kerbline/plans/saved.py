@@ -75,7 +75,7 @@ def junction_risk(work: Workspace) -> DataFrame:
     """The junctions' risk ranking as saved, made first if there is none."""
     if not work.is_saved(JUNCTION_RISK):
         publish_junction_risk(work)
-    return work.load_csv(JUNCTION_RISK, f"junction string, {LABEL} double, rank int")
+    return work.load_csv(JUNCTION_RISK, f"junction string, {LABEL} double, rank int").fillna({"junction": ""})
 
 
 def publish_network(store: Versions, events: DataFrame) -> Network:

@@ -17,6 +17,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
 
@@ -35,14 +36,14 @@ def narrowest_type(value: str, if_empty: str) -> str:
     return first_match({f"count({value}) = 0": text(if_empty), **fitting}, "'string'")
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write the rows without loss, replacing earlier output. Sorted rows stay in order across the part files."""
-    rows.write.options(**_DIALECT).csv(folder, mode="overwrite")
+def write_csv(rows: DataFrame, folder: str, replace: bool = False) -> None:
+    """Write the rows without loss. Sorted rows stay in order across the part files."""
+    rows.write.options(**_DIALECT).csv(folder, mode="overwrite" if replace else "errorifexists")
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """Read what ``write_csv`` wrote, taking text literally: a junction named ``NA`` keeps its name."""
-    return spark.read.options(**_DIALECT, multiLine=True, nullValue="\0").csv(folder, schema)
+    """Read what ``write_csv`` wrote. Only empty fields are null, so a junction named ``NA`` keeps its name."""
+    return spark.read.options(**_DIALECT, multiLine=True).csv(folder, schema)
 
 
 def read_csv(

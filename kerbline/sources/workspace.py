@@ -60,7 +60,7 @@ class Workspace:
 
     def save_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a CSV output, and hand the rows back."""
-        write_csv(rows, self.path(name))
+        write_csv(rows, self.path(name), replace=True)
         folders.touch(self.spark, f"{self.path(name)}/{COMPLETE_MARKER}")
         return rows
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbline.schema import TABLES
 
@@ -31,7 +32,8 @@ def arrow_table(types, rows):
 def frame(spark, schema, rows):
     """A DataFrame from an input table's name, or from text such as ``"zone string, events bigint"``."""
     types = TABLES.get(schema) or dict(column.split() for column in schema.split(","))
-    return spark.createDataFrame(arrow_table(types, rows))
+    table = arrow_table(types, rows)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def write_input(folder, table, rows, without=(), file=None):
@@ -77,7 +79,8 @@ def csv_rows(folder):
 
 def _sort_key(row):
     exact = [(value is None, repr(value)) for value in row if not isinstance(value, float)]
-    return exact, [round(value, 7) for value in row if isinstance(value, float)]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [round(value, 7) for value in floats], floats
 
 
 def _same(left, right):

@@ -24,7 +24,8 @@ from kerbline.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from kerbline.schema import TABLES
+from tests.support import assert_matches_sql, write_input
 
 STATED_RESULTS = {
     events.process_events: events_sql.PROCESSED_EVENTS,
@@ -93,3 +94,16 @@ STATED_RESULTS = {
 @pytest.mark.parametrize("job", STATED_RESULTS, ids=lambda job: job.__name__)
 def test_result_on_sample_tables(spark, medium_tables, job):
     assert_matches_sql(job(spark, medium_tables), medium_tables, STATED_RESULTS[job])
+
+
+@pytest.fixture(scope="module")
+def empty_tables(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        write_input(folder, table, [])
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", STATED_RESULTS, ids=lambda job: job.__name__)
+def test_result_on_empty_tables(spark, empty_tables, job):
+    assert_matches_sql(job(spark, empty_tables), empty_tables, STATED_RESULTS[job])
