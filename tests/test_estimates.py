@@ -48,10 +48,11 @@ def test_medians(spark, folder):
 
 def test_busy_junctions(spark, folder):
     counts = Counter(row["junction"] for row in read_input(folder, "road_events") if row["junction"] is not None)
+    named = counts.total()
     found = tuples(estimates.approx_busy_junctions(spark, folder))
-    must, may = ({name for name, count in counts.items() if count >= share * counts.total()} for share in (0.005, 0.003))
+    must, may = ({name for name, count in counts.items() if count >= share * named} for share in (0.005, 0.003))
     assert must <= {name for name, *_ in found} <= may
-    assert all(total == counts.total() and abs(rows - counts[name]) <= 0.001 * total for name, rows, total in found)
+    assert all(total == named and abs(rows - counts[name]) <= 0.001 * total for name, rows, total in found)
 
 
 def test_zone_auc(spark, medium_tables):
