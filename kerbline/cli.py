@@ -21,7 +21,8 @@ _SWITCHES = {"true": True, "false": False}
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function in ``kerbline.plans`` that takes a session and an input folder."""
-    modules = [importlib.import_module(f"{plans.__name__}.{entry.name}") for entry in pkgutil.iter_modules(plans.__path__)]
+    entries = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = [importlib.import_module(entry.name) for entry in entries]
     return {
         name: function
         for module in modules
@@ -56,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--role", **repeatable, metavar="ROLE=COLUMN", help="name a key column")
         if "settings" in takes:
             command.add_argument("--set", **repeatable, metavar="NAME=VALUE", help="change a training setting")
-        command.add_argument("--csv", metavar="FOLDER", help="write the result to this new folder instead of showing it")
+        command.add_argument("--csv", metavar="FOLDER", help="write the result to a new folder instead of showing it")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show (default 20)")
     return parser
 

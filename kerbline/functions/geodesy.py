@@ -9,9 +9,11 @@ FLATTENING = 1 / 298.257223563
 POLAR_RADIUS_KM = EQUATORIAL_RADIUS_KM * (1 - FLATTENING)
 
 _F = double(FLATTENING)
+_ECCENTRICITY_SQUARED = double(FLATTENING * (2 - FLATTENING))
 _SECOND_ECCENTRICITY_SQUARED = double((EQUATORIAL_RADIUS_KM / POLAR_RADIUS_KM) ** 2 - 1)
 _FIXED_POINT_STEPS = 5
-_BISECTION_STEPS = 52
+_HALVINGS = 52
+_SHORT_DEGREES = 0.1
 _GRID_STEPS = 2**31 - 1
 
 
@@ -72,7 +74,10 @@ def _improved_turn(turn: str) -> str:
 
 
 def _solved_turn() -> str:
-    """Fixed-point steps settle fast within a quarter turn; beyond it they can fail, so a bracket is halved."""
+    """Fixed-point steps settle fast within a quarter turn; beyond it they can fail, so a bracket is halved.
+
+    The first guess is exact in the limit of short lines, so those need a single step.
+    """
     middle = "(bracket[0] + bracket[1]) / 2D"
     near = "p.gap < pi() / 2D"
     step = let(
@@ -80,8 +85,9 @@ def _solved_turn() -> str:
         f"CASE WHEN {near} THEN array(better, better) WHEN better > {middle} THEN array({middle}, bracket[1]) "
         f"ELSE array(bracket[0], {middle}) END",
     )
-    steps = f"array_repeat(0, IF({near}, {_FIXED_POINT_STEPS}, {_BISECTION_STEPS}))"
-    return f"aggregate({steps}, array(p.gap, IF({near}, p.gap, pi())), (bracket, step) -> {step})[0]"
+    steps = f"array_repeat(0, CASE WHEN p.short THEN 1 WHEN {near} THEN {_FIXED_POINT_STEPS} ELSE {_HALVINGS} END)"
+    guess = f"p.gap / sqrt(1D - {_ECCENTRICITY_SQUARED} * p.cos1 * p.cos2)"
+    return f"aggregate({steps}, IF({near}, array({guess}, {guess}), array(p.gap, pi())), (bracket, step) -> {step})[0]"
 
 
 def geodesic_km(latitude1: str, longitude1: str, latitude2: str, longitude2: str) -> str:
@@ -93,8 +99,8 @@ def geodesic_km(latitude1: str, longitude1: str, latitude2: str, longitude2: str
     nudge = f"IF({gap} > 179D AND abs({latitude1} + {latitude2}) < 1e-8D, IF({latitude2} > 0D, -1e-9D, 1e-9D), 0D)"
     first, second = _reduced_latitude(latitude1), f"{_reduced_latitude(latitude2)} + {nudge}"
     ends = (
-        f"named_struct('sin1', sin({first}), 'cos1', cos({first}), "
-        f"'sin2', sin({second}), 'cos2', cos({second}), 'gap', radians({gap}))"
+        f"struct(sin({first}) AS sin1, cos({first}) AS cos1, sin({second}) AS sin2, cos({second}) AS cos2, "
+        f"radians({gap}) AS gap, {gap} + abs({latitude2} - {latitude1}) < {double(_SHORT_DEGREES)} AS short)"
     )
     series = {
         "u": f"tilt * {_SECOND_ECCENTRICITY_SQUARED}",

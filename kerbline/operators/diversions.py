@@ -15,7 +15,12 @@ from kerbline.schema import require_columns
 
 ENDS = ["blocked_junction", "destination"]
 REQUEST_COLUMNS = ("route_id", *ENDS, "closure_probability")
-ROUTE_TYPES = {"route": "string", "distance_km": "double", "route_cost": "double", "estimated_delay_reduction": "string"}
+ROUTE_TYPES = {
+    "route": "string",
+    "distance_km": "double",
+    "route_cost": "double",
+    "estimated_delay_reduction": "string",
+}
 PLAN_COLUMNS = ("route_id", *ENDS, *ROUTE_TYPES)
 
 

@@ -77,7 +77,8 @@ def roc_auc_by_group(scored: DataFrame, group: str, bins: int = 1000, error: flo
     histogram = grouped.groupBy(group, *named(bin=f"floor(probability * {bins})")).agg(
         *named(positives="sum(label)", negatives="sum(1 - label)", mixed="min(probability) < max(probability)")
     )
-    summed = with_columns(histogram, positives_from_here=f"sum(positives) OVER (PARTITION BY {group} ORDER BY bin DESC)")
+    from_the_top = f"OVER (PARTITION BY {group} ORDER BY bin DESC)"
+    summed = with_columns(histogram, positives_from_here=f"sum(positives) {from_the_top}")
     doubt = "sum(IF(mixed, CAST(positives AS DOUBLE) * negatives / 2, 0))"
     figures = named(
         events="sum(positives + negatives)",

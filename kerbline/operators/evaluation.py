@@ -64,7 +64,10 @@ def classification_report(counts: DataFrame) -> DataFrame:
         "1": [*(f"closed.{name}" for name in names), "closed.n"],
         "accuracy": ["NULL", "NULL", share("correct", "total"), "total"],
         "macro avg": [*(f"(open.{name} + closed.{name}) / 2" for name in names), "total"],
-        "weighted avg": [*(share(f"open.{name} * open.n + closed.{name} * closed.n", "total") for name in names), "total"],
+        "weighted avg": [
+            *(share(f"open.{name} * open.n + closed.{name} * closed.n", "total") for name in names),
+            "total",
+        ],
     }
     cells = ", ".join(", ".join([text(name), *values]) for name, values in rows.items())
     return classes.selectExpr(f"stack({len(rows)}, {cells}) AS (row_name, {', '.join(names)}, support)")
@@ -90,7 +93,7 @@ def quality(steps: DataFrame, decision: str, *groups: str) -> DataFrame:
     """Counts, means, accuracy and exact ROC AUC for each group of ``thresholds``."""
     events = "sum(positives + negatives)"
     cells = {
-        name: f"coalesce(sum({'positives' if actual else 'negatives'}) FILTER (WHERE {flag(decision)} = {predicted}), 0)"
+        name: f"coalesce(sum(IF({flag(decision)} = {predicted}, {'positives' if actual else 'negatives'}, 0)), 0)"
         for name, (actual, predicted) in CELLS.items()
     }
     figures = named(

@@ -109,7 +109,7 @@ class Exports:
         cells = readable.selectExpr("file_id", "names", "fields", "1 AS records").union(
             self._headers.table.where("usable").selectExpr("file_id", "names", "NULL", "0")
         )
-        values = cells.selectExpr("file_id", "fields", "records", "posexplode(names) AS (place, column_name)").selectExpr(
+        values = cells.selectExpr("*", "posexplode(names) AS (place, column_name)").selectExpr(
             "file_id", "place + 1 AS position", "column_name", "get(fields, place) AS value", "records"
         )
         figures = named(
@@ -124,7 +124,8 @@ class Exports:
         padded = "concat(fields, array_repeat(string(NULL), size(names) - size(fields))) AS fields"
         distinct = self._checked.where("reason IS NULL").selectExpr("file_id", padded).distinct()
         roles = header_roles("names", overrides)
-        layouts = self._headers.select("file_id", "names", *(f"{name} AS {role}_column" for role, name in roles.items()))
+        role_columns = (f"{name} AS {role}_column" for role, name in roles.items())
+        layouts = self._headers.select("file_id", "names", *role_columns)
         valued = layouts.join(distinct, "file_id").selectExpr(
             "file_id",
             "names",

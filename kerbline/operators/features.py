@@ -114,11 +114,14 @@ def fill_values(rows: DataFrame, categories: DataFrame) -> Fills:
     return {name: learned.get(name) for name in present(rows, FEATURES)}
 
 
+def fill_literal(name: str, fills: Fills) -> str:
+    """A feature's fill value as a string or double literal."""
+    return text(fills[name]) if name in TEXT_FEATURES else double(fills[name])
+
+
 def filled(name: str, fills: Fills) -> str:
     """A feature with its gaps filled. Numbers become doubles."""
-    if name in TEXT_FEATURES:
-        return f"coalesce({name}, {text(fills[name])})"
-    return f"coalesce(CAST({name} AS DOUBLE), {double(fills[name])})"
+    return f"coalesce({name}, {fill_literal(name, fills)})"
 
 
 def impute(events: DataFrame, fills: Fills) -> DataFrame:
@@ -142,7 +145,8 @@ def vocabulary(categories: DataFrame, numeric: Sequence[str]) -> DataFrame:
     It has a row per junction, so it stays a table and is never collected.
     """
     numbers = categories.sparkSession.sql(f"SELECT explode(CAST(array({texts(numeric)}) AS ARRAY<STRING>)) AS name")
-    entries = categories.selectExpr(f"{indicator_name('column_name', 'value')} AS feature", "column_name", "value").union(
+    indicators = categories.selectExpr(f"{indicator_name('column_name', 'value')} AS feature", "column_name", "value")
+    entries = indicators.union(
         numbers.selectExpr(f"concat({text(numeric_name(''))}, name)", "name", "NULL")
     )
     column_order = F.expr(f"array_position(array({texts([*TEXT_FEATURES, *NUMERIC_FEATURES])}), column_name)")

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from kerbline.functions.expressions import named, quoted
-from kerbline.functions.hashing import row_hash
-from kerbline.sources.scratch import pin, pin_with_totals
+from kerbline.functions.expressions import quoted
+from kerbline.sources.scratch import pin_with_totals
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 1_000_000
@@ -63,16 +62,22 @@ class Lookup:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """The limit bounds the broadcast list of hot keys. Keys beyond it are joined all the same, only unsalted."""
-    sizes = rows.groupBy(*keys).agg(*named(_salts=f"ceil(count(1) / {ROWS_PER_SALT})"))
-    hottest = sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MOST_SALTED_KEYS)
+    """Hot keys get a salt per ``ROWS_PER_SALT`` rows, and their lookup rows are copied to each salt.
+
+    A row's salt follows from the partition it comes from. That spreads even identical rows, and unlike a random
+    number it is the same when a task is retried. The limit bounds the broadcast list of hot keys; keys beyond it are
+    joined all the same, only unsalted.
+    """
+    if how in ("inner", "semi"):
+        rows = rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in keys))
     key = f"struct({', '.join(map(quoted, keys))})"
-    hot = F.broadcast(pin(hottest.selectExpr(f"{key} AS _hot_key", "_salts")))
+    sizes = rows.groupBy(*keys).count().selectExpr(f"{key} AS _hot_key", f"ceil(count / {ROWS_PER_SALT}) AS _salts")
+    hot = F.broadcast(sizes.where("_salts > 1").orderBy(F.desc("_salts"), "_hot_key").limit(MOST_SALTED_KEYS))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(hot, F.expr(f"{key} = _hot_key"), "left")
         return marked.selectExpr(*map(quoted, side.columns), f"{salt} AS _salt")
 
-    spread = salted(rows, f"IF(_salts IS NULL, 0L, pmod({row_hash(rows.columns)}, _salts))")
+    spread = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1L))")
     copied = salted(table, "explode(sequence(0L, coalesce(_salts, 1L) - 1))")
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -6,24 +6,26 @@ import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property, partial
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.expressions import double, named, quoted, text, with_columns
-from kerbline.operators import features
-from kerbline.operators.features import SEED, Fills
+from kerbline.functions.expressions import double, quoted, text, with_columns
+from kerbline.operators import encoding
+from kerbline.operators.features import SEED, Fills, fill_literal
 from kerbline.operators.ordering import ranked
-from kerbline.operators.oversampling import Minority, synthetic_samples
-from kerbline.schema import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, present, require_columns
+from kerbline.operators.training_data import TrainingData
+from kerbline.schema import require_columns
 from kerbline.sources.scratch import pin, pin_with_totals
 
+# Each tree level is a Spark job, so partitions grow with the square root of the rows until memory demands more.
+_ROWS_FOR_ONE_PARTITION = 2_500
+_MOST_ROWS_PER_PARTITION = 500_000
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -34,7 +36,7 @@ class TrainingSettings:
 
     ``least_leaf_share`` is the least share of the training weight that a leaf must hold. It stops the trees from
     memorising single events, and it bounds the model's width however many junctions there are (see
-    ``_usable_indicators``). At 0, every category is offered to the trees.
+    ``encoding.usable_indicators``). At 0, every category is offered to the trees.
     """
 
     trees: int = 500
@@ -51,65 +53,6 @@ class TrainingSettings:
 STANDARD_SETTINGS = TrainingSettings()
 
 
-class MissingClassError(ValueError):
-    """The training rows hold no closures, or nothing but closures."""
-
-
-class TrainingData:
-    """``features.training_rows``, and what is learned from them before the trees.
-
-    Each part is computed when it is first asked for, and then serves any number of fits.
-    """
-
-    def __init__(self, rows: DataFrame, seed: int = SEED) -> None:
-        if not present(rows, FEATURES):
-            raise ValueError(f"Training needs at least one of these columns: {', '.join(FEATURES)}.")
-        self._rows, counts = pin_with_totals(rows, negatives="count_if(label = 0)", positives="count_if(label = 1)")
-        self._seed = seed
-        self.negatives: int = counts["negatives"]
-        self.positives: int = counts["positives"]
-
-    def require_both_classes(self) -> None:
-        """Stop unless there is something to tell apart."""
-        if not self.negatives or not self.positives:
-            found = f"{self.positives} closures and {self.negatives} other events"
-            raise MissingClassError(f"Training needs events of both classes, but found {found}.")
-
-    @property
-    def positive_weight(self) -> float:
-        """Non-closures per closure, before oversampling."""
-        return self.negatives / self.positives
-
-    @cached_property
-    def _categories(self) -> DataFrame:
-        return pin(features.category_counts(self._rows))
-
-    @cached_property
-    def fills(self) -> Fills:
-        """The value that fills each feature's gaps."""
-        return features.fill_values(self._rows, self._categories)
-
-    @cached_property
-    def filled(self) -> DataFrame:
-        """The rows with their gaps filled."""
-        return features.impute(self._rows, self.fills)
-
-    @cached_property
-    def vocabulary(self) -> DataFrame:
-        """The encoded features."""
-        return features.vocabulary(self._categories, present(self._rows, NUMERIC_FEATURES))
-
-    @cached_property
-    def minority(self) -> Minority:
-        """The rarer class."""
-        return Minority.of(self.filled, self.negatives, self.positives)
-
-    @cached_property
-    def samples(self) -> DataFrame:
-        """The synthetic samples that balance the classes."""
-        return synthetic_samples(self.minority, self._seed)
-
-
 @dataclass(frozen=True)
 class ClosureModel:
     """A fitted model, with its fill values and the importance of every encoded feature.
@@ -130,10 +73,10 @@ class ClosureModel:
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
-        fills = [f"{(text if name in TEXT_FEATURES else double)(value)} AS {name}" for name, value in self.fills.items()]
+        fills = ", ".join(f"{fill_literal(name, self.fills)} AS {name}" for name in self.fills)
         self.pipeline.save(f"{folder}/pipeline")
         self.encoded_features.write.parquet(f"{folder}/encoded_features")
-        self.encoded_features.sparkSession.sql(f"SELECT {', '.join(fills)}").write.parquet(f"{folder}/fill_values")
+        self.encoded_features.sparkSession.sql(f"SELECT {fills}").write.parquet(f"{folder}/fill_values")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ClosureModel:
@@ -148,107 +91,70 @@ def rank_importance(encoded_features: DataFrame, count: int | None = None) -> Da
 
 
 def fit(data: TrainingData, settings: TrainingSettings = STANDARD_SETTINGS) -> ClosureModel:
-    """Fit the trees. The same rows and settings give the same model, however the input was partitioned."""
-    data.require_both_classes()
-    blends, total_weight = _weighted_blends(data, settings)
-    indicators = _usable_indicators(blends, data.fills, settings.least_leaf_share * total_weight)
-    numbers = [features.numeric_name(name) for name in data.fills if name in NUMERIC_FEATURES]
-    encoder = _encoder(data.fills, indicators, numbers)
-    trees = GBTClassifier(
-        featuresCol="_features",
-        weightCol="weight",
-        predictionCol="_prediction",
-        lossType="logistic",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.column_share)),
-        minWeightFractionPerNode=settings.least_leaf_share,
-        seed=settings.seed,
-    ).fit(pin(_blended_vectors(blends, PipelineModel(encoder))))
-    trees.setRawPredictionCol("_margins").setProbabilityCol("_class_probabilities")
-
-    gains = zip([*indicators, *numbers], trees.featureImportances.toArray())
-    listed = ", ".join(f"({text(name)}, {double(gain)})" for name, gain in gains)
-    offered = blends.sparkSession.sql(f"SELECT * FROM VALUES {listed} AS gains(feature, importance)")
-    encoded = data.vocabulary.join(offered, "feature", "left").fillna({"importance": 0.0})
-    return ClosureModel(PipelineModel([*encoder, trees]), data.fills, encoded)
+    """Fit a model. The same rows and settings give the same one, however the input was partitioned."""
+    return fit_together(data, [settings])[0]
 
 
 def fit_together(data: TrainingData, variants: Sequence[TrainingSettings]) -> list[ClosureModel]:
     """Several fits at once. Boosting is a long chain of short jobs, so one fit alone leaves most cores idle."""
     data.require_both_classes()
-    shared = [data.filled, data.vocabulary, *(data.samples for variant in variants if variant.oversample)]
-    in_this_session = inheritable_thread_target(shared[0].sparkSession)
+    grow_trees = inheritable_thread_target(data.filled.sparkSession)(_grow_trees)
     with ThreadPoolExecutor(len(variants)) as pool:
-        return list(pool.map(in_this_session(partial(fit, data)), variants))
+        started = []
+        for settings in variants:
+            blends, total_weight = _weighted_blends(data, settings)
+            indicators = encoding.usable_indicators(blends, data.fills, settings.least_leaf_share * total_weight)
+            encoder, slots = encoding.build_encoder(data.fills, indicators)
+            vectors = pin(encoding.blended_vectors(blends, encoder))
+            started.append((encoder, slots, pool.submit(grow_trees, vectors, settings)))
+        return [_assemble(data, encoder, slots, trees.result()) for encoder, slots, trees in started]
 
 
 def _weighted_blends(data: TrainingData, settings: TrainingSettings) -> tuple[DataFrame, float]:
-    """Real and synthetic rows in one form, a real row being a blend of itself, and their total weight.
+    """Real and synthetic rows as weighted blends (see ``encoding``), and their total weight.
 
     MLlib samples rows by their place in a partition, so both partition and place are fixed by the rows' contents.
-    Each tree level is a Spark job, so small inputs get few partitions, and large ones enough to fit in memory.
     """
 
-    def row(prefix: str) -> str:
+    def row(prefix: str = "") -> str:
         return f"struct({', '.join(f'{prefix}{name} AS {name}' for name in data.fills)})"
 
     size = data.negatives + data.positives
-    blends = data.filled.selectExpr("row_key", "label", f"{row('')} AS base", f"{row('')} AS neighbour", "0D AS fraction")
+    blends = data.filled.selectExpr("row_key", "label", f"{row()} AS base", f"{row()} AS neighbour", "0D AS fraction")
     if settings.oversample:
         size = 2 * max(data.negatives, data.positives)
         blends = blends.union(
             data.samples.selectExpr("xxhash64(sample_no)", "label", row("base."), row("neighbour."), "fraction")
         )
     closure_weight = data.positive_weight if settings.weight_closures else 1
-    partitions = math.ceil(max(math.sqrt(size / 2_500), size / 500_000))
+    partitions = math.ceil(max(math.sqrt(size / _ROWS_FOR_ONE_PARTITION), size / _MOST_ROWS_PER_PARTITION))
     arranged = blends.repartition(partitions, "row_key").sortWithinPartitions(*blends.columns)
     weighted = with_columns(arranged, weight=f"IF(label = 1, {double(closure_weight)}, 1D)")
     pinned, totals = pin_with_totals(weighted, weight="sum(weight)")
     return pinned, totals["weight"]
 
 
-def _usable_indicators(blends: DataFrame, fills: Fills, least_weight: float) -> list[str]:
-    """The indicators that a tree could split on.
+def _grow_trees(vectors: DataFrame, settings: TrainingSettings) -> GBTClassificationModel:
+    classifier = GBTClassifier(
+        featuresCol=encoding.VECTOR,
+        weightCol="weight",
+        predictionCol="_prediction",
+        lossType="logistic",
+        maxIter=settings.trees,
+        maxDepth=settings.depth,
+        stepSize=settings.learning_rate,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.column_share)),
+        minWeightFractionPerNode=settings.least_leaf_share,
+        seed=settings.seed,
+    )
+    return classifier.setRawPredictionCol("_margins").setProbabilityCol("_class_probabilities").fit(vectors)
 
-    One side of such a split holds only rows in which the indicator is non-zero. If all of those weigh less than a
-    leaf must, no tree can use it, so it needs no slot in the vectors. A row sets at most two indicators per column,
-    which leaves at most ``2 / least_leaf_share`` of them per column to collect.
-    """
-    columns = [name for name in fills if name in TEXT_FEATURES]
-    if not columns:
-        return []
-    names = [name for prefix in ("base.", "neighbour.") for name, _ in features.encoded_entries(columns, prefix)]
-    set_in_row = blends.selectExpr(f"explode(array_distinct(array({', '.join(names)}))) AS feature", "weight")
-    weights = set_in_row.where("feature IS NOT NULL").groupBy("feature").agg(*named(weight="sum(weight)"))
-    return sorted(row.feature for row in weights.where(f"weight >= {double(least_weight)}").collect())
-
-
-def _encoder(fills: Fills, indicators: Sequence[str], numbers: Sequence[str]) -> list[Transformer]:
-    """The stages that fill an event's gaps and turn it into the vector ``_features``."""
-    if not indicators and not numbers:
-        raise ValueError("No category is common enough to split on. Lower least_leaf_share or add features.")
-    names = [features.indicator_name(text(name), features.filled(name, fills)) for name in fills if name in TEXT_FEATURES]
-    values = [
-        f"coalesce({features.filled(name, fills)}, 0D) AS {features.numeric_name(name)}"
-        for name in fills
-        if name in NUMERIC_FEATURES
-    ]
-    columns = ", ".join(["*", f"array_compact(CAST(array({', '.join(names)}) AS ARRAY<STRING>)) AS _categories", *values])
-    stages: list[Transformer] = [SQLTransformer(statement=f"SELECT {columns} FROM __THIS__")]
-    if indicators:
-        stages.append(CountVectorizerModel.from_vocabulary(list(indicators), "_categories", "_indicators", binary=True))
-    inputs = ["_indicators", *numbers] if indicators else list(numbers)
-    return [*stages, VectorAssembler(inputCols=inputs, outputCol="_features")]
-
-
-def _blended_vectors(blends: DataFrame, encoder: PipelineModel) -> DataFrame:
-    """Encode both ends of each blend with the stages used in scoring, and interpolate between them."""
-    for end in ("base", "neighbour"):
-        rest = [name for name in blends.columns if name != end]
-        encoded = encoder.transform(blends.selectExpr(*rest, f"{end}.*"))
-        blends = encoded.select(*rest, vector_to_array(F.expr("_features")).alias(end))
-    between = F.expr("zip_with(base, neighbour, (start, end) -> start + fraction * (end - start))")
-    return blends.select("label", "weight", array_to_vector(between).alias("_features"))
+
+def _assemble(
+    data: TrainingData, encoder: PipelineModel, slots: Sequence[str], trees: GBTClassificationModel
+) -> ClosureModel:
+    gains = ", ".join(f"({text(name)}, {double(gain)})" for name, gain in zip(slots, trees.featureImportances))
+    offered = data.vocabulary.sparkSession.sql(f"SELECT * FROM VALUES {gains} AS gains(feature, importance)")
+    encoded = data.vocabulary.join(offered, "feature", "left").fillna({"importance": 0.0})
+    return ClosureModel(PipelineModel([*encoder.stages, trees]), data.fills, encoded)

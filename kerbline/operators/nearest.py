@@ -76,7 +76,8 @@ def _bit(code: str) -> str:
 
 
 def _squared_length(in_scope: Iterable[str], agreements: Iterable[str], gaps: Iterable[str]) -> str:
-    terms = [f"IF({agrees}, 0D, {double(SQUARED_MISMATCH)})" for agrees in agreements] + [f"pow({gap}, 2)" for gap in gaps]
+    mismatches = [f"IF({agrees}, 0D, {double(SQUARED_MISMATCH)})" for agrees in agreements]
+    terms = [*mismatches, *(f"pow({gap}, 2)" for gap in gaps)]
     return f"IF({' AND '.join(in_scope) or 'true'}, {' + '.join(terms) or '0D'}, NULL)"
 
 
@@ -103,7 +104,9 @@ def candidate_pairs(
         probes, radii = pin_with_totals(probes, cut=f"percentile_approx(IF({bounded}, _radius, 0D), {exact_share})")
         reach = f"IF({bounded} AND _radius > {double(radii['cut'])}, 0D, {reach})"
     pairs = index.pairs_within_reach(with_columns(probes, _reach=reach)).selectExpr(
-        *points.columns, *(f"other_{name}" for name in points.columns), f"{space.squared_distance()} AS squared_distance"
+        *points.columns,
+        *(f"other_{name}" for name in points.columns),
+        f"{space.squared_distance()} AS squared_distance",
     )
     if (totals["copies"] or 0) <= count:
         return pairs

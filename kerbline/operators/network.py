@@ -26,7 +26,9 @@ LOCATION_COLUMNS = ("junction", "latitude", "longitude", LABEL)
 EDGE_COLUMNS = ("src", "dst", "weight", "distance", "risk")
 
 _SAVED_SCHEMAS = {
-    "nodes": "junction string, events long, latitude double, longitude double, risk double, region long, component string",
+    "nodes": (
+        "junction string, events long, latitude double, longitude double, risk double, region long, component string"
+    ),
     "edges": "src string, dst string, weight double, distance double, risk double, regions array<long>",
     "borders": "junction string, region long",
 }
@@ -63,9 +65,12 @@ def located_events(events: DataFrame) -> DataFrame:
 
 
 def junction_nodes(events: DataFrame) -> DataFrame:
-    """Each junction at the mean position of its located events, with their share of closures as its ``risk``."""
-    means = named(events="count(1)", latitude="avg(latitude)", longitude="avg(longitude)", risk=f"avg(int({LABEL}))")
-    return located_events(events).groupBy("junction").agg(*means)
+    """Each junction at the mean position of its located events, with their share of closures as its ``risk``.
+
+    A mean is held within the values' range, so that rounding error can't separate junctions that share one point.
+    """
+    means = {name: f"least(greatest(avg({name}), min({name})), max({name}))" for name in ("latitude", "longitude")}
+    return located_events(events).groupBy("junction").agg(*named(events="count(1)", **means, risk=f"avg(int({LABEL}))"))
 
 
 def nearest_junctions(nodes: DataFrame, count: int = LINKS_PER_JUNCTION, *carry: str) -> DataFrame:

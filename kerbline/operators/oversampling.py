@@ -102,7 +102,8 @@ def encode_samples(samples: DataFrame, known: DataFrame) -> DataFrame:
     """Samples as sparse vectors over a vocabulary. Where the parents differ, their two indicators share the 1."""
     features = [name for name in FEATURES if name in samples.schema["base"].dataType.names]
     entries = []
-    for (name, start), (other_name, end) in zip(encoded_entries(features, "base."), encoded_entries(features, "neighbour.")):
+    parents = zip(encoded_entries(features, "base."), encoded_entries(features, "neighbour."))
+    for (name, start), (other_name, end) in parents:
         if name == other_name:
             entries.append((name, f"{start} + fraction * ({end} - {start})"))
         else:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from kerbline.functions.expressions import with_columns
 from kerbline.operators.joins import Lookup
 from kerbline.operators.ordering import first_per_group
+from kerbline.schema import require_columns
+
+IS_REVISED = "revision_id IS NOT NULL"
 
 
 def unrevised(events: DataFrame) -> DataFrame:
@@ -20,17 +23,18 @@ def current_events(ledger: DataFrame) -> DataFrame:
     return ledger.where("NOT withdrawn").drop("revised_at", "withdrawn")
 
 
-def latest_revisions(revisions: DataFrame) -> DataFrame:
+def _latest_revisions(revisions: DataFrame, columns: list[str]) -> DataFrame:
     """The one revision of each id that counts: the last made, then the last received."""
+    require_columns(revisions, columns, "applying revisions")
     newest_first = [F.desc("revised_at"), F.desc("revision_id")]
-    return first_per_group(revisions, ["id"], newest_first, 1, "_age").drop("_age")
+    return first_per_group(revisions.select(*columns), ["id"], newest_first, 1, "_age").drop("_age")
 
 
-def newer_revisions(ledger: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The ledger rows that a batch of revisions calls for. A repeated or outdated revision calls for none."""
-    applied = ledger.where("revision_id IS NOT NULL").selectExpr("id", "struct(revised_at, revision_id) AS _applied")
-    offered = latest_revisions(revisions.select(*ledger.columns)).join(applied, "id", "left")
-    return offered.where("_applied IS NULL OR struct(revised_at, revision_id) > _applied").select(*ledger.columns)
+def newer_revisions(revised: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The rows that a batch brings to a ledger, given its ``IS_REVISED`` rows. Outdated revisions bring none."""
+    applied = revised.selectExpr("id", "struct(revised_at, revision_id) AS _applied")
+    offered = _latest_revisions(revisions, revised.columns).join(applied, "id", "left")
+    return offered.where("_applied IS NULL OR struct(revised_at, revision_id) > _applied").select(*revised.columns)
 
 
 def with_changes(ledger: DataFrame, changes: Lookup) -> DataFrame:
@@ -41,5 +45,5 @@ def with_changes(ledger: DataFrame, changes: Lookup) -> DataFrame:
 def revised_events(events: DataFrame, revisions: DataFrame) -> DataFrame:
     """Distinct events with all the revisions applied at once, in the columns of ``events``."""
     ledger = unrevised(events)
-    changes = Lookup.of(latest_revisions(revisions.select(*ledger.columns)))
+    changes = Lookup.of(_latest_revisions(revisions, ledger.columns))
     return current_events(with_changes(ledger, changes)).drop("revision_id")

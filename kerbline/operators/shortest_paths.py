@@ -21,8 +21,10 @@ from kerbline.operators.network import WEIGHT_PER_KM, Network
 from kerbline.operators.region_tasks import COST_TIE, LABEL_SCHEMA, advance_searches
 from kerbline.sources.scratch import pin_with_totals, spill, spill_with_totals
 
-# A region is copied to one task for this many searches, and to n tasks for n squared times as many.
-SEARCHES_PER_COPY = 16
+# A region is copied once for this many searches and n times for n squared as many, or more often if its labels
+# would otherwise crowd a task's memory.
+_SEARCHES_PER_COPY = 16
+_LABELS_PER_COPY = 50_000
 
 # A search first looks this far: a multiple of the straight line's weight, plus an allowance for short trips.
 # Goals that it misses are sought again with a greater budget, so these affect speed alone.
@@ -92,7 +94,8 @@ def _goals(network: Network, requests: DataFrame) -> DataFrame:
 def _spread(network: Network, goals: DataFrame, first_path: str) -> DataFrame:
     """All labels with which the searches reach their goals within budget. An empty first path tracks no paths."""
     searches = goals.groupBy(*_SEARCH).agg(*named(region="max(origin_region)", goals="count(1)", budget="max(budget)"))
-    start = with_columns(searches.where("region IS NOT NULL"), junction="origin", cost="0D", distance="0D", path=first_path)
+    placed = searches.where("region IS NOT NULL")
+    start = with_columns(placed, junction="origin", cost="0D", distance="0D", path=first_path)
     signposts = goals.select(*_GOAL, "region")
     links = network.edges.selectExpr("explode(regions) AS region", "src", "dst", "weight", "distance").union(
         network.borders.selectExpr("region", "junction", "NULL", "NULL", "NULL")
@@ -102,7 +105,7 @@ def _spread(network: Network, goals: DataFrame, first_path: str) -> DataFrame:
     labels = with_columns(entering, is_new="true").unionByName(signposts, allowMissingColumns=True)
     entered, arrivals = [], []
     while True:
-        reached, totals = spill_with_totals(_advance(labels, entering, links), at_border="count_if(at_border)")
+        reached, totals = spill_with_totals(_advance(labels, links), at_border="count_if(at_border)")
         arrivals.append(reached.where("at_goal"))
         if not totals["at_border"]:
             return reduce(DataFrame.union, arrivals)
@@ -116,10 +119,11 @@ def _spread(network: Network, goals: DataFrame, first_path: str) -> DataFrame:
         labels = with_columns(entering, is_new="true").unionByName(needed)
 
 
-def _advance(labels: DataFrame, entering: DataFrame, links: DataFrame) -> DataFrame:
+def _advance(labels: DataFrame, links: DataFrame) -> DataFrame:
     """One step. A region with many searches is copied to several tasks, and one with none is not read."""
-    shards = f"ceil(sqrt(approx_count_distinct(origin) / {SEARCHES_PER_COPY}))"
-    load = entering.groupBy("region").agg(*named(shards=shards))
+    work = named(searches="approx_count_distinct(origin) FILTER (WHERE is_new)", labels="count(1)")
+    shards = f"ceil(greatest(sqrt(searches / {_SEARCHES_PER_COPY}), labels / {_LABELS_PER_COPY})) AS shards"
+    load = labels.groupBy("region").agg(*work).where("searches > 0").selectExpr("region", shards)
     load, totals = pin_with_totals(load, shards="coalesce(sum(shards), 1)", size=total_bytes(load))
     active = Lookup(load, totals["size"])
     sides = (

@@ -82,7 +82,8 @@ def quick_recommend(events: DataFrame, probability: str) -> DataFrame:
 def diversion_alerts(requests: DataFrame, multipliers: Lookup) -> DataFrame:
     """One alert for each request that calls for a diversion: where, when, and the ``ALERT_COLUMNS``."""
     urgent = requests.where(response.calls_for_diversion("closure_probability"))
-    advice = recommend(distinct_requests(urgent, *RULE_INPUTS, "junction", "needed_at"), multipliers, "closure_probability")
+    once_each = distinct_requests(urgent, *RULE_INPUTS, "junction", "needed_at")
+    advice = recommend(once_each, multipliers, "closure_probability")
     return advice.select("staffing_id", "zone", "junction", "needed_at", *ALERT_COLUMNS)
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators import features, oversampling
-from kerbline.operators.model import TrainingData
 from kerbline.operators.oversampling import Minority
+from kerbline.operators.training_data import TrainingData
 from kerbline.schema import FEATURES, NUMERIC_FEATURES, present, require_columns
 from kerbline.sources.tables import read_table
 
@@ -22,7 +22,8 @@ def _filled_upcoming(spark: SparkSession, input_dir: str, data: TrainingData) ->
 
 
 def _with_ids(minority: Minority, neighbours: DataFrame) -> DataFrame:
-    return minority.with_rows(neighbours).selectExpr("base.id", "neighbour_rank", "neighbour.id AS neighbour_id", "distance")
+    pairs = minority.with_rows(neighbours)
+    return pairs.selectExpr("base.id", "neighbour_rank", "neighbour.id AS neighbour_id", "distance")
 
 
 def training_feature_table(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ def alert_level_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
 def retraining_dataset(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach each event's forecast and its error to the processed history, and save the result as CSV."""
     work = Workspace(spark, input_dir, output_dir)
-    scored = feedback.with_latest_forecast(with_missing_flags(saved.processed_events(work)), _forecasts(spark, input_dir))
+    history = with_missing_flags(saved.processed_events(work))
+    scored = feedback.with_latest_forecast(history, _forecasts(spark, input_dir))
     return work.save_csv("forecast_retraining_set", pin(feedback.retraining_rows(scored)))
 
 

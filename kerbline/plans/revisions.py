@@ -17,17 +17,15 @@ from kerbline.sources.keyed_table import KeyedTable
 from kerbline.sources.scratch import pin
 from kerbline.sources.workspace import Workspace
 
-_RISK_COUNTS = ("junction", "events", "risk_score")
-
 
 def _junction_risk(events: DataFrame) -> DataFrame:
-    return risk.with_risk_score(risk.closure_counts(events, "junction")).select(*_RISK_COUNTS)
+    return risk.with_risk_score(risk.closure_counts(events, "junction")).select("junction", "events", "risk_score")
 
 
 def _rescore_touched_junctions(scores: KeyedTable, outcomes: KeyedTable, batch: DataFrame) -> None:
     """The scores are written first, so that a stop between the two writes only repeats the work."""
     before = outcomes.read()
-    changes = Lookup.of(revisions.newer_revisions(before, batch))
+    changes = Lookup.of(revisions.newer_revisions(outcomes.read(revisions.IS_REVISED), batch))
     left_or_joined = changes.select("id").join(before, "id", "semi").unionByName(changes.table)
     touched = Lookup.of(left_or_joined.select("junction").dropna().distinct())
     after = revisions.current_events(revisions.with_changes(before, changes))
@@ -48,7 +46,7 @@ def merge_event_revisions(
     if not history.exists():
         history.replace(revisions.unrevised(drop_repeats(work.table("road_events"))))
     for batch in arrival_batches(work.table("event_revisions"), "event_revisions", batches):
-        history.upsert(revisions.newer_revisions(history.read(), batch))
+        history.upsert(revisions.newer_revisions(history.read(revisions.IS_REVISED), batch))
     return revisions.current_events(history.read())
 
 

@@ -10,10 +10,11 @@ from kerbline.functions.expressions import double
 from kerbline.operators import evaluation, features, risk
 from kerbline.operators.cleaning import drop_repeats, enrich
 from kerbline.operators.joins import Lookup
-from kerbline.operators.model import ClosureModel, TrainingData, TrainingSettings, fit, rank_importance
+from kerbline.operators.model import ClosureModel, TrainingSettings, fit, rank_importance
 from kerbline.operators.network import LOCATION_COLUMNS, Network, build_network
 from kerbline.operators.staffing import zone_multipliers
-from kerbline.schema import LABEL, present
+from kerbline.operators.training_data import TrainingData
+from kerbline.schema import FEATURES, LABEL, present, require_columns
 from kerbline.sources.csv_files import write_csv
 from kerbline.sources.scratch import pin
 from kerbline.sources.versions import Versions
@@ -88,8 +89,9 @@ def publish_network(store: Versions, events: DataFrame) -> Network:
 def network(work: Workspace) -> Network:
     """The junction graph in force, built first if there is none."""
     store = work.reusable_versions(JUNCTION_NETWORK)
-    folder = store.latest()
-    return Network.load(work.spark, folder) if folder else publish_network(store, distinct_events(work, *LOCATION_COLUMNS))
+    if folder := store.latest():
+        return Network.load(work.spark, folder)
+    return publish_network(store, distinct_events(work, *LOCATION_COLUMNS))
 
 
 def publish_model(store: Versions, rows: DataFrame, settings: TrainingSettings, **companions: DataFrame) -> str:
@@ -122,12 +124,20 @@ def publish_model(store: Versions, rows: DataFrame, settings: TrainingSettings,
     return folder
 
 
-def model_folder(work: Workspace, settings: TrainingSettings) -> str:
-    """The folder of the closure model in force, trained first with the settings if there is none."""
+def model_folder(work: Workspace, settings: TrainingSettings, to_score: DataFrame | None = None) -> str:
+    """The folder of the closure model in force, trained first with the settings if there is none.
+
+    Training is not begun if the rows ``to_score`` lack a feature that the model would need.
+    """
     store = work.reusable_versions(CLOSURE_MODEL, settings)
-    return store.latest() or publish_model(store, training_rows(work), settings)
+    if folder := store.latest():
+        return folder
+    rows = training_rows(work)
+    if to_score is not None:
+        require_columns(to_score, present(rows, FEATURES), "scoring")
+    return publish_model(store, rows, settings)
 
 
-def model(work: Workspace, settings: TrainingSettings) -> ClosureModel:
-    """The closure model in force, trained first with the settings if there is none."""
-    return load_model(work.spark, model_folder(work, settings))
+def scored(work: Workspace, settings: TrainingSettings, events: DataFrame) -> DataFrame:
+    """The events, stored or streaming, with the ``probability`` that the model of ``model_folder`` gives them."""
+    return load_model(work.spark, model_folder(work, settings, events)).score(events)

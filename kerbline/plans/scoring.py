@@ -24,9 +24,9 @@ def score_upcoming_events(
 ) -> DataFrame:
     """Give every future event its closure probability, taking the caller's flags as given."""
     work = Workspace(spark, input_dir, output_dir)
-    upcoming = work.table("upcoming_events")
-    scored = saved.model(work, settings).score(upcoming)
-    return evaluation.with_predicted_label(scored.select("upcoming_id", "event_cause", "probability"), evaluation.ABOVE_HALF)
+    scored = saved.scored(work, settings, work.table("upcoming_events"))
+    shown = scored.select("upcoming_id", "event_cause", "probability")
+    return evaluation.with_predicted_label(shown, evaluation.ABOVE_HALF)
 
 
 def recommend_upcoming_events(
@@ -36,7 +36,7 @@ def recommend_upcoming_events(
     work = Workspace(spark, input_dir, output_dir)
     upcoming = work.table("upcoming_events")
     require_columns(upcoming, staffing.RULE_INPUTS, "staffing")
-    advice = staffing.recommend(saved.model(work, settings).score(upcoming), saved.multipliers(work), "probability")
+    advice = staffing.recommend(saved.scored(work, settings, upcoming), saved.multipliers(work), "probability")
     return work.save_csv("resource_recommendations", spill(advice))
 
 
@@ -52,8 +52,9 @@ def predict_impact_bands(
     require_columns(upcoming, FEATURES, "impact prediction")
     centre = mean_location(saved.distinct_events(work, "latitude", "longitude")).first().asDict()
     placed = with_columns(upcoming, **{name: f"coalesce({name}, {double(mean)})" for name, mean in centre.items()})
-    banded = staffing.quick_recommend(saved.model(work, settings).score(placed), "probability")
-    return banded.select("upcoming_id", *centre, "is_weekend", "is_peak_hour", "probability", "probability_text", "impact_band")
+    banded = staffing.quick_recommend(saved.scored(work, settings, placed), "probability")
+    scored_values = [*centre, "is_weekend", "is_peak_hour"]
+    return banded.select("upcoming_id", *scored_values, "probability", "probability_text", "impact_band")
 
 
 def run_model_feedback(
@@ -68,7 +69,7 @@ def run_model_feedback(
     work = Workspace(spark, input_dir, output_dir)
     history = with_missing_flags(saved.processed_events(work))
     require_columns(history, FEATURES, "model feedback")
-    scored = spill(saved.model(work, settings).score(feedback.labelled(history)))
+    scored = spill(saved.scored(work, settings, feedback.labelled(history)))
     overall = spill(evaluation.quality(evaluation.thresholds(scored), evaluation.FROM_HALF))
     zones, junctions = (spill(feedback.place_figures(scored, level)) for level in risk.PLACE_LEVELS)
 

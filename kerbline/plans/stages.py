@@ -9,7 +9,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.functions.expressions import text
+from kerbline.functions.expressions import named, text
 from kerbline.operators.diversions import REQUEST_COLUMNS
 from kerbline.operators.model import STANDARD_SETTINGS, TrainingSettings
 from kerbline.operators.network import LOCATION_COLUMNS
@@ -26,7 +26,13 @@ INPUT_COLUMNS = {
     "upcoming_events": FEATURES,
     "route_requests": REQUEST_COLUMNS,
 }
-FEEDBACK_REPORTS = ("retraining_set", "zone_learning_report", "junction_learning_report", "zone_risk_scores", JUNCTION_RISK)
+FEEDBACK_REPORTS = (
+    "retraining_set",
+    "zone_learning_report",
+    "junction_learning_report",
+    "zone_risk_scores",
+    JUNCTION_RISK,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -107,5 +113,5 @@ def run_all_stages(
         "network_nodes": graph.nodes,
         "network_edges": graph.edges,
     }
-    counts = (rows.selectExpr(f"{text(name)} AS output_name", "count(1) AS row_count") for name, rows in outputs.items())
+    counts = (rows.agg(*named(output_name=text(name), row_count="count(1)")) for name, rows in outputs.items())
     return reduce(DataFrame.union, counts)

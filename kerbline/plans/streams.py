@@ -11,7 +11,8 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.operators.model import STANDARD_SETTINGS, MissingClassError, TrainingSettings
+from kerbline.operators.model import STANDARD_SETTINGS, TrainingSettings
+from kerbline.operators.training_data import MissingClassError
 from kerbline.plans import saved
 from kerbline.sources.workspace import Workspace
 from kerbline.streaming import learning, tables
@@ -67,7 +68,7 @@ def stream_score_upcoming_events(
     """Score and staff future events with the saved model as planners submit them."""
     work = Workspace(spark, input_dir, output_dir)
     upcoming = Feed(work, "upcoming_events")
-    advice = tables.recommendations(upcoming.stream(), work, saved.model(work, settings), saved.multipliers(work))
+    advice = tables.recommendations(saved.scored(work, settings, upcoming.stream()), work, saved.multipliers(work))
     return _caught_up(advice, upcoming)
 
 

@@ -13,15 +13,9 @@ from kerbline.functions.expressions import text
 from kerbline.operators import evaluation, features
 from kerbline.operators.cleaning import drop_repeats, enrich
 from kerbline.operators.evaluation import ABOVE_HALF, share, with_predicted_label
-from kerbline.operators.model import (
-    STANDARD_SETTINGS,
-    TrainingData,
-    TrainingSettings,
-    fit,
-    fit_together,
-    rank_importance,
-)
+from kerbline.operators.model import STANDARD_SETTINGS, TrainingSettings, fit, fit_together, rank_importance
 from kerbline.operators.revisions import revised_events
+from kerbline.operators.training_data import TrainingData
 from kerbline.plans import saved
 from kerbline.schema import require_columns
 from kerbline.sources.scratch import pin, pin_with_totals
@@ -53,7 +47,8 @@ def retrain_after_revisions(
     work = Workspace(spark, input_dir, output_dir)
     corrected = revised_events(drop_repeats(work.table("road_events")), work.table("event_revisions"))
     rows = work.save_table("revised_training_set", features.training_rows(enrich(corrected)))
-    return spark.read.parquet(f"{saved.publish_model(work.versions(saved.CLOSURE_MODEL), rows, settings)}/holdout_summary")
+    folder = saved.publish_model(work.versions(saved.CLOSURE_MODEL), rows, settings)
+    return spark.read.parquet(f"{folder}/holdout_summary")
 
 
 def holdout_predictions(
@@ -97,7 +92,9 @@ def top_features(
     return rank_importance(_model_part(work, settings, "encoded_features"), HEADLINE_FEATURES)
 
 
-def backtest_latest_month(spark: SparkSession, input_dir: str, settings: TrainingSettings = STANDARD_SETTINGS) -> DataFrame:
+def backtest_latest_month(
+    spark: SparkSession, input_dir: str, settings: TrainingSettings = STANDARD_SETTINGS
+) -> DataFrame:
     """Test the model as it would be used: train on all earlier months, and predict the events of the latest one."""
     rows = saved.training_rows(Workspace(spark, input_dir))
     require_columns(rows, ["id", "start_datetime"], "a backtest")
@@ -105,7 +102,8 @@ def backtest_latest_month(spark: SparkSession, input_dir: str, settings: Trainin
     rows, totals = pin_with_totals(rows, latest=f"max({month})")
     model = fit(TrainingData(rows.where(f"{month} < {text(totals['latest'])}"), settings.seed), settings)
     scored = model.score(rows.where(f"{month} = {text(totals['latest'])}"))
-    return with_predicted_label(scored.selectExpr("id", "start_datetime AS event_time", "label", "probability"), ABOVE_HALF)
+    shown = scored.selectExpr("id", "start_datetime AS event_time", "label", "probability")
+    return with_predicted_label(shown, ABOVE_HALF)
 
 
 def compare_imbalance_treatments(

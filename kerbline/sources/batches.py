@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kerbline.functions.expressions import double, flag
+from kerbline.functions.expressions import double
 
 # The column that gives each table's order of arrival.
 ARRIVAL_COLUMNS = {
@@ -17,18 +17,19 @@ ARRIVAL_COLUMNS = {
 }
 
 
-def arrival_batch(rows: DataFrame, table: str, count: int) -> str:
-    """An expression for each row's batch, from 0 to ``count - 1``: about equal in size, and in order of arrival."""
+def arrival_batches(rows: DataFrame, table: str, count: int) -> list[DataFrame]:
+    """``count`` batches that cover equal spans of arrival. Every row is in exactly one, the same in every run."""
     if count < 1:
         raise ValueError("There must be at least one batch.")
+    if count == 1:
+        return [rows]
     column = ARRIVAL_COLUMNS[table]
-    shares = ", ".join(double(part / count) for part in range(1, count))
-    cuts = shares and rows.selectExpr(f"CAST(percentile_approx({column}, array({shares})) AS ARRAY<STRING>)").first()[0]
     kind = dict(rows.dtypes)[column]
-    return " + ".join(flag(f"{column} > CAST('{cut}' AS {kind})") for cut in cuts or ()) or "0"
-
-
-def arrival_batches(rows: DataFrame, table: str, count: int) -> list[DataFrame]:
-    """The rows of each ``arrival_batch``. Every row is in exactly one."""
-    batch = arrival_batch(rows, table, count)
-    return [rows.where(f"{batch} = {number}") for number in range(count)]
+    span = f"try_subtract(max({column}), min({column}))"
+    ends = (f"string(try_cast(min({column}) + {span} * {double(part / count)} AS {kind}))" for part in range(1, count))
+    batches = []
+    for end in rows.selectExpr(*ends).first():
+        later = f"{column} > CAST('{end}' AS {kind})" if end else "false"
+        batches.append(rows.where(f"{column} IS NULL OR NOT {later}"))
+        rows = rows.where(later)
+    return [*batches, rows]

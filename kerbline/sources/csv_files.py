@@ -60,4 +60,11 @@ def read_csv(
     untyped = {name: narrowest_type(quoted(name), "string") for name in values.columns if name not in kinds}
     if untyped:
         kinds.update(values.agg(*named(**untyped)).first().asDict())
-    return with_columns(values, **{name: f"CAST({quoted(name)} AS {kinds[name]})" for name in values.columns})
+    return with_columns(values, **{name: _converted(quoted(name), kinds[name]) for name in values.columns})
+
+
+def _converted(value: str, kind: str) -> str:
+    """Tools that hold a column with gaps as floats write its whole numbers as ``18.0``."""
+    if kind in ("int", "bigint", "boolean"):
+        value = rf"regexp_replace({value}, r'\.0+\z', '')"
+    return f"CAST({value} AS {kind})"

@@ -59,4 +59,5 @@ def _multiline_records(lines: DataFrame) -> DataFrame:
     closed = starts.where(closes_quotes("value")).selectExpr("file_id", "stretch - 1 AS opening")
     counted = running_sums(opening.join(closed, ["file_id", "opening"]), ["file_id"], ["opening"], pairs="1")
     chains = running_sums(with_columns(counted, chain="opening - pairs"), ["file_id", "chain"], ["opening"], link="1")
-    return chains.where("link % 2 = 1").selectExpr("file_id", "explode(array(opening, opening + 1)) AS stretch", "opening")
+    real = chains.where("link % 2 = 1")
+    return real.selectExpr("file_id", "explode(array(opening, opening + 1)) AS stretch", "opening")

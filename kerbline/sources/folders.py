@@ -30,13 +30,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a new, unused path on the same file system."""
-    files, location = _locate(spark, source)
-    if not files.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"Could not move {source} to {target}.")
-
-
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> Iterator[str]:
     """The names of the folders in ``parent`` that hold the marker file, from the last name to the first."""
     files, pattern = _locate(spark, f"{parent}/*/{marker}")

@@ -48,14 +48,14 @@ class KeyedTable:
         if len(parts) >= self._fold_after:
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later writes don't affect the returned rows."""
+    def read(self, where: str = "true") -> DataFrame:
+        """The rows that stand now and meet a condition, which goes straight to the scan. Later writes don't show."""
         parts = self._parts()
         if not parts:
             raise FileNotFoundError(f"No table has been written to {self._versions.folder}.")
         copy = self._spark.read.parquet(parts[0])
         if len(parts) == 1:
-            return copy
+            return copy.where(where)
         marked = copy.selectExpr("*", "false AS _cleared")
         reader = self._spark.read.schema(marked.schema)
         changes = reduce(
@@ -63,7 +63,7 @@ class KeyedTable:
             (reader.parquet(path).selectExpr("*", f"{part} AS _part") for part, path in enumerate(parts[1:], 1)),
         )
         last_change = Lookup.of(changes.groupBy(*self._key).agg(*named(_last_part="max(_part)")))
-        every_part = last_change.join(marked.selectExpr("*", "0 AS _part").union(changes), self._key)
+        every_part = last_change.join(marked.selectExpr("*", "0 AS _part").union(changes).where(where), self._key)
         return every_part.where("_part = coalesce(_last_part, 0) AND NOT _cleared").select(*copy.columns)
 
     def _parts(self) -> list[str]:

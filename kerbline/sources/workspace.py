@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kerbline import __version__
 from kerbline.sources import folders
@@ -41,27 +42,28 @@ class Workspace:
         return f"{self.output_dir}/{name}"
 
     def is_saved(self, name: str) -> bool:
-        """Whether one of the ``save`` methods has written this output to the end."""
-        return folders.exists(self.spark, f"{self.path(name)}/{COMPLETE_MARKER}")
+        """Whether ``save_table`` or ``save_csv`` has written this output to the end."""
+        return folders.exists(self.spark, self._marker(name))
 
     def save_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet output, and return the rows as saved."""
-        self.save_partitioned(name, rows)
+        rows.write.parquet(self.path(name), mode="overwrite")
+        folders.touch(self.spark, self._marker(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def save_partitioned(self, name: str, rows: DataFrame, *columns: str) -> None:
-        """Replace a Parquet output that has a subfolder for each value of the columns."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(columns) or None)
-        folders.touch(self.spark, f"{self.path(name)}/{COMPLETE_MARKER}")
-
     def load_table(self, name: str) -> DataFrame:
         """A Parquet output of an earlier job."""
         return self.spark.read.parquet(self.path(name))
 
+    def load_parts(self, name: str, schema: StructType | str) -> DataFrame:
+        """All the Parquet outputs that were saved as ``name/...``, as one table."""
+        folders.make_folder(self.spark, self.path(name))
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.path(name))
+
     def save_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a CSV output, and hand the rows back."""
         write_csv(rows, self.path(name), replace=True)
-        folders.touch(self.spark, f"{self.path(name)}/{COMPLETE_MARKER}")
+        folders.touch(self.spark, self._marker(name))
         return rows
 
     def load_csv(self, name: str, schema: str | None = None) -> DataFrame:
@@ -86,3 +88,6 @@ class Workspace:
             return self.versions(name)
         history = folders.signature(self.spark, table_path(self.spark, self.input_dir, "road_events"))
         return Versions(self.spark, f"{shared_root(self.spark)}/kerbline/saved/{name}-{digest(history, *settings)}")
+
+    def _marker(self, name: str) -> str:
+        return f"{self.path(name)}/{COMPLETE_MARKER}"

@@ -3,26 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.schema import TABLES, ddl
 from kerbline.sources import folders
-from kerbline.sources.batches import arrival_batch
+from kerbline.sources.batches import arrival_batches
 from kerbline.sources.workspace import Workspace
 
 BYTES_PER_BATCH = 64 * 2**30
 BACKFILL_BATCHES = 3
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of files as they arrive in a folder, in the table's declared schema.
+def read_arrivals(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The rows of files as they arrive in a folder, in the table's declared schema, however old the files are.
 
     A batch has a bounded size, so a backlog, or a flood of copies of one row, is worked off in parts.
     """
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    return reader.options(**limit, recursiveFileLookup=True, maxFileAge="36500d").parquet(folder)
+    options = {"maxBytesPerTrigger": BYTES_PER_BATCH, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+    return spark.readStream.schema(ddl(TABLES[table])).options(**options).parquet(folder)
 
 
 class Feed:
@@ -36,7 +36,7 @@ class Feed:
     def __init__(self, work: Workspace, table: str) -> None:
         self._work, self._table = work, table
         self.is_live = folders.exists(work.spark, f"{work.input_dir}/{table}")
-        self._inbox = f"{work.input_dir}/{table}" if self.is_live else work.path(f"backfill/{table}/delivered")
+        self._inbox = f"{work.input_dir}/{table}" if self.is_live else work.path(f"backfill/{table}")
 
     def stream(self) -> DataFrame:
         """The rows that have arrived or will arrive."""
@@ -45,15 +45,14 @@ class Feed:
         return read_arrivals(self._work.spark, self._inbox, self._table)
 
     def deliver(self, number: int) -> None:
-        """Move one batch of a backfill into the inbox. All batches are cut in one pass, so they never overlap."""
-        work, waiting = self._work, f"backfill/{self._table}/waiting"
-        if not work.is_saved(waiting):
-            rows = work.table(self._table)
-            batched = rows.selectExpr("*", f"{arrival_batch(rows, self._table, BACKFILL_BATCHES)} AS delivery")
-            work.save_partitioned(waiting, batched, "delivery")
-        batch = f"{work.path(waiting)}/delivery={number}"
-        if folders.exists(work.spark, batch):
-            folders.move(work.spark, batch, f"{self._inbox}/{number}")
+        """Put one batch of a backfill into the inbox, unless an earlier run has."""
+        name = f"backfill/{self._table}/delivery-{number}"
+        if not self._work.is_saved(name):
+            self._work.save_table(name, self._batches[number])
+
+    @cached_property
+    def _batches(self) -> list[DataFrame]:
+        return arrival_batches(self._work.table(self._table), self._table, BACKFILL_BATCHES)
 
 
 def deliveries(*feeds: Feed) -> Iterator[int]:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from kerbline.operators import features, revisions, staffing
 from kerbline.operators.cleaning import drop_repeats, with_calendar
 from kerbline.operators.joins import Lookup
-from kerbline.operators.model import MissingClassError, TrainingSettings
+from kerbline.operators.model import TrainingSettings
+from kerbline.operators.training_data import MissingClassError
 from kerbline.plans import saved
 from kerbline.schema import EVENT_TYPES, ddl
 from kerbline.sources.versions import version_number
@@ -36,9 +37,9 @@ def model_versions(events: DataFrame, corrections: DataFrame, work: Workspace, s
 
     def retrain(batch: DataFrame, number: int) -> None:
         work.save_table(f"{_OUTCOME_LOG}/batch-{number}", batch)
-        log = work.spark.read.schema(batch.schema).option("recursiveFileLookup", "true").parquet(work.path(_OUTCOME_LOG))
-        reported = log.where("revision_id IS NULL").select(*EVENT_TYPES)
-        history = revisions.revised_events(reported, log.where("revision_id IS NOT NULL"))
+        log = work.load_parts(_OUTCOME_LOG, batch.schema)
+        reported = log.where(f"NOT {revisions.IS_REVISED}").select(*EVENT_TYPES)
+        history = revisions.revised_events(reported, log.where(revisions.IS_REVISED))
         try:
             rows = features.training_rows(with_calendar(history))
             saved.publish_model(store, rows, settings, zone_multipliers=staffing.zone_multipliers(history))

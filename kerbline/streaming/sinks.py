@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline.session import temporary_settings
-from kerbline.sources.folders import make_folder
 from kerbline.sources.workspace import Workspace
 
 _STATE_SETTINGS = {
@@ -63,8 +62,4 @@ def appended_per_batch(
     def write(batch: DataFrame, number: int) -> None:
         work.save_table(f"{name}/batch-{number}", transform(batch))
 
-    def read() -> DataFrame:
-        return work.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(work.path(name))
-
-    make_folder(work.spark, work.path(name))
-    return LiveTable(work, name, rows.writeStream.foreachBatch(write), read)
+    return LiveTable(work, name, rows.writeStream.foreachBatch(write), lambda: work.load_parts(name, schema))

@@ -10,7 +10,6 @@ from kerbline.functions.expressions import named, with_columns
 from kerbline.operators import diversions, risk, staffing
 from kerbline.operators.cleaning import drop_repeats, enrich
 from kerbline.operators.joins import Lookup
-from kerbline.operators.model import ClosureModel
 from kerbline.operators.network import Network
 from kerbline.schema import LABEL, TABLES, ddl
 from kerbline.sources.workspace import Workspace
@@ -42,10 +41,11 @@ def resource_alerts(requests: DataFrame, work: Workspace, multipliers: Lookup) -
     return appended(staffing.diversion_alerts(requests, multipliers), work, "live_resource_alerts")
 
 
-def recommendations(upcoming: DataFrame, work: Workspace, model: ClosureModel, multipliers: Lookup) -> LiveTable:
-    """A closure probability and a recommendation for every future event."""
-    advice = staffing.recommend(model.score(upcoming), multipliers, "probability")
-    return appended(advice.select("upcoming_id", "probability", *staffing.RECOMMENDATION_TYPES), work, "live_recommendations")
+def recommendations(scored: DataFrame, work: Workspace, multipliers: Lookup) -> LiveTable:
+    """A recommendation for every future event in a stream that a closure model has scored."""
+    columns = ["upcoming_id", "probability", *staffing.RECOMMENDATION_TYPES]
+    advice = staffing.recommend(scored, multipliers, "probability").select(*columns)
+    return appended(advice, work, "live_recommendations")
 
 
 def diversion_plans(requests: DataFrame, work: Workspace, network: Network) -> LiveTable:
@@ -66,7 +66,8 @@ def zone_feedback(events: DataFrame, forecasts: DataFrame, work: Workspace) -> L
     state, which emits how each zone's sums change, and a streaming aggregate adds the changes up.
     """
     outcomes = drop_repeats(events.where(f"zone IS NOT NULL AND {LABEL} IS NOT NULL"), "id", "zone", LABEL)
-    arrivals = outcomes.selectExpr("id", "zone", f"int({LABEL}) AS label", "0L AS forecast_id", "0D AS probability").union(
+    shaped = outcomes.selectExpr("id", "zone", f"int({LABEL}) AS label", "0L AS forecast_id", "0D AS probability")
+    arrivals = shaped.union(
         forecasts.selectExpr("event_id", "string(NULL)", "0", "forecast_id", "coalesce(probability, -1D)")
     )
     blocks = with_columns(arrivals, block=f"shiftright(id, {ID_BITS_PER_BLOCK})").groupBy("block")

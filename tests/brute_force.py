@@ -73,14 +73,15 @@ def checked_exports(records):
     return headers, checked
 
 
-def surface_point(latitude, longitude, azimuth, km, steps=2000):
+def surface_point(latitude, longitude, azimuth, km, steps=400):
     """Where a walk straight ahead over the WGS-84 ellipsoid ends, by integrating the geodesic's equation."""
     flattening = 1 / 298.257223563
     axes = 6378.137 * np.array([1, 1, 1 - flattening])
     phi, lam, alpha = map(math.radians, (latitude, longitude, azimuth))
     up = np.array([math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), math.sin(phi)])
     east = np.array([-math.sin(lam), math.cos(lam), 0])
-    state = np.array([axes**2 * up / np.linalg.norm(axes * up), math.cos(alpha) * np.cross(up, east) + math.sin(alpha) * east])
+    heading = math.cos(alpha) * np.cross(up, east) + math.sin(alpha) * east
+    state = np.array([axes**2 * up / np.linalg.norm(axes * up), heading])
 
     def slope(state):
         normal = state[0] / axes**2

@@ -7,10 +7,18 @@ import pytest
 from kerbline.operators import joins
 from kerbline.session import build_session, temporary_settings
 
+# The tests run thousands of tiny jobs, which are over before the JVM's optimising compiler could pay off.
+SMALL_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SMALL_DATA_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -110,5 +110,5 @@ def assert_matches_sql(rows, folder, sql):
     """The DataFrame has the columns, types and rows that the SQL gives."""
     expected = run_sql(folder, sql)
     kinds = {**ARROW_TYPES, "date": pa.date32()}
-    assert [(name, kinds[kind]) for name, kind in rows.dtypes] == [(field.name, field.type) for field in expected.schema]
+    assert pa.schema([(name, kinds[kind]) for name, kind in rows.dtypes]) == expected.schema
     assert_rows(rows, [row.values() for row in expected.to_pylist()])

@@ -19,10 +19,15 @@ def folder(request, medium_tables, tmp_path_factory):
     if request.param == "sample":
         return medium_tables
     names = [f"rare {n}" for n in range(30_000)] + ["hot"] * 19_601 + [""] * 250 + ["nearly"] * 149 + [None] * 500
-    rows = [event(n, True, junction=name, zone=["all", "", None][n % 3], latitude=n / 1e3) for n, name in enumerate(names)]
+    zones = ["all", "", None]
+    rows = [event(n, True, junction=name, zone=zones[n % 3], latitude=n / 1e3) for n, name in enumerate(names)]
     return write_input(tmp_path_factory.mktemp("many"), "road_events", rows)
 
 
+def about_as_many_values(rows, column):
+    return pytest.approx(len({row[column] for row in rows} - {None}), rel=0.05, abs=2)
+
+
 def test_zone_overview(spark, folder):
     events = read_input(folder, "road_events")
     groups = {("zone", row["zone"]): [] for row in events if row["zone"] is not None}
@@ -31,7 +36,7 @@ def test_zone_overview(spark, folder):
     groups["all", "all"] = events
     found = {row[:2]: row[2:] for row in tuples(estimates.approx_zone_overview(spark, folder))}
     assert found == {
-        key: (len(rows), *(pytest.approx(len({row[c] for row in rows} - {None}), rel=0.05, abs=2) for c in ("id", "junction")))
+        key: (len(rows), about_as_many_values(rows, "id"), about_as_many_values(rows, "junction"))
         for key, rows in groups.items()
     }
 

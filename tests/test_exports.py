@@ -51,7 +51,7 @@ ROLE_WORDS = ["cause|event", "zone", "junction", "closure|road", "time|date"]
 def folder(request, medium_tables, tmp_path_factory):
     if request.param == "sample":
         return medium_tables
-    lines = [(file, max(number, 2), line) for file, lines in enumerate(BROKEN_FILES) for number, line in enumerate(lines, 1)]
+    lines = [(file, max(n, 2), line) for file, lines in enumerate(BROKEN_FILES) for n, line in enumerate(lines, 1)]
     rows = [(record_id, *line) for record_id, line in enumerate(lines)]
     return write_input(tmp_path_factory.mktemp("exports"), "event_csv_records", rows[::-1])
 
@@ -66,7 +66,7 @@ def roles_of(names):
 
 
 def typed(values, name):
-    read = {"bigint": int, "double": float, "string": str, "boolean": lambda text: text.strip().lower() in ("true", "1")}
+    read = {"bigint": int, "double": float, "string": str, "boolean": lambda text: text.strip()[0] in "tT1"}
     return read[EXPORT_TYPES[name]](values[name]) if name in values else None
 
 
@@ -93,7 +93,8 @@ def test_every_data_record_is_loaded_or_rejected(spark, folder, expected):
 
 def test_roles(spark, folder, expected):
     headers, _ = expected
-    assert_rows(exports.detect_column_roles(spark, folder), [(file, *roles_of(names)) for file, names in headers.items()])
+    roles = [(file, *roles_of(names)) for file, names in headers.items()]
+    assert_rows(exports.detect_column_roles(spark, folder), roles)
 
 
 def test_schemas(spark, folder, expected):
@@ -118,7 +119,8 @@ def test_processing(spark, folder, expected, tmp_path):
         values = dict(items)
         cause, zone, junction, road, time = (values.get(name) for name in roles_of(headers[file]))
         words = {"rally": 5, "festival": 4, "vip": 3, "construction": 2, "": 0}
-        score = next(n for word, n in words.items() if word in (cause or "").lower()) + 5 * ("yes" in (road or "").lower())
+        score = next(points for word, points in words.items() if word in (cause or "").lower())
+        score += 5 if "yes" in (road or "").lower() else 0
         category = ["Low", "Moderate", "High", "Critical"][score // 3]
         rows.append((file, typed(values, "id"), cause, zone, junction, road, *calendar(time), score, category))
     assert_rows(exports.process_csv_exports(spark, folder, str(tmp_path)), rows)
@@ -128,7 +130,8 @@ def test_processing(spark, folder, expected, tmp_path):
 
 def test_records_of_a_folder_are_rebuilt_across_splits(spark, tmp_path, as_if_large):
     # Multi-line and deliberately cut-off records, made up for this test.
-    shapes = ["{},plain", '{},"two\nlines"', '{},"a\n\n""b""\nc","d\r\ne"', '{},"\n"', '{},"\n,x\n"', '{},"cut off', '{},"whole"', ""]
+    shapes = ["{},plain", '{},"two\nlines"', '{},"a\n\n""b""\nc","d\r\ne"', '{},"\n"', '{},"\n,x\n"']
+    shapes += ['{},"cut off', '{},"whole"', ""]
     written = ["id,description,remarks", *(shapes[n % len(shapes)].format(n) for n in range(200))]
     (tmp_path / "unix.csv").write_text("\n".join(written) + "\n", newline="")
     (tmp_path / "windows.CSV").write_text("\r\n".join(written) + "\r\n", newline="", encoding="utf-8-sig")

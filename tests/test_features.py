@@ -59,7 +59,7 @@ def test_split_keeps_class_shares_and_ignores_id_order(spark, medium_tables):
         assert quarter.mean() == pytest.approx(0.2, abs=0.03)
 
 
-@pytest.mark.parametrize(("size", "closures", "tested"), [(10, 5, (1, 1)), (4, 2, (1, 0)), (12, 6, (2, 1)), (1, 1, (0, 1))])
+@pytest.mark.parametrize("size, closures, tested", [(10, 5, (1, 1)), (4, 2, (1, 0)), (12, 6, (2, 1)), (1, 1, (0, 1))])
 def test_half_a_test_closure_rounds_down(spark, size, closures, tested):
     rows = frame(spark, "label int, row_key bigint", [(int(n < closures), n) for n in range(size)])
     labels = [label for (label,) in tuples(stratified_split(rows).where("split = 'test'").select("label"))]
@@ -117,7 +117,8 @@ def test_samples_balance_the_classes_and_lie_between_near_parents(spark, request
         )
 
     for sample in samples:
-        parents = ([n for n, row in enumerate(minority) if row["id"] == sample[end]] for end in ("base_id", "neighbour_id"))
+        ids = sample["base_id"], sample["neighbour_id"]
+        parents = ([place for place, row in enumerate(minority) if row["id"] == id] for id in ids)
         assert 0 <= sample["fraction"] < 1 and any(explains(sample, *pair) for pair in itertools.product(*parents))
 
 

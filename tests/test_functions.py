@@ -2,6 +2,7 @@
 
 import datetime
 import itertools
+import math
 import random
 
 import pytest
@@ -28,7 +29,7 @@ def test_literals_and_names_survive_any_characters(spark):
 
 def test_rounding_follows_the_binary_value(spark):
     shares = sorted({part / whole for whole in (8, 40, 200, 333, 1000, 20000) for part in range(0, whole + 1)})
-    rules = [rounding.round_cents("x"), rounding.round_cents("1 + x"), rounding.percent("x"), rounding.percent_text("x")]
+    rules = [*map(rounding.round_cents, ("x", "1 + x")), rounding.percent("x"), rounding.percent_text("x")]
     expected = [(round(x, 2), round(1 + x, 2), round(x * 100 * 100) / 100, f"{x * 100:.2f}%") for x in shares]
     assert evaluate(spark, "x double", [(x,) for x in shares], *rules) == expected
 
@@ -53,18 +54,20 @@ WRITTEN_TIMES = {
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_times_are_read_as_written_in_any_session_zone(spark, zone):
     time = event_time.parse_time("written")
-    rules = [time, *event_time.calendar_columns(time).values(), event_time.year_month(time), event_time.start_of_hour(time)]
+    rules = [time, *event_time.calendar_columns(time).values()]
+    rules += [event_time.year_month(time), event_time.start_of_hour(time)]
     with temporary_settings(spark, {"spark.sql.session.timeZone": zone}):
         found = evaluate(spark, "written string", [(written,) for written in WRITTEN_TIMES], *rules)
     assert found == [
-        (t, t.hour, f"{t:%A}", f"{t:%B}", f"{t:%Y-%m}", t.replace(minute=0, second=0, microsecond=0)) if t else (None,) * 6
+        (t, t.hour, f"{t:%A}", f"{t:%B}", f"{t:%Y-%m}", datetime.datetime(*t.timetuple()[:4])) if t else (None,) * 6
         for t in WRITTEN_TIMES.values()
     ]
 
 
 def test_seven_in_the_morning_is_peak_only_in_training(spark):
     hours = [(6,), (7,), (8,), (10,), (11,), (20,), (21,), (None,)]
-    rules = [event_time.peak_flag("h", peak) for peak in (event_time.TRAINING_PEAK_HOURS, event_time.SCORING_PEAK_HOURS)]
+    peaks = event_time.TRAINING_PEAK_HOURS, event_time.SCORING_PEAK_HOURS
+    rules = [event_time.peak_flag("h", peak) for peak in peaks]
     assert evaluate(spark, "h int", hours, *rules) == [(0, 0), (1, 0), (1, 1), (1, 1), (0, 0), (1, 1), (0, 0), (0, 0)]
 
 
@@ -78,7 +81,8 @@ def test_impact_takes_the_first_word_found_anywhere(spark):
         (None, None): (0, "Low"),
     }
     score = impact.impact_score("cause", "road")
-    assert evaluate(spark, "cause string, road string", cases, score, impact.impact_category(score)) == [*cases.values()]
+    found = evaluate(spark, "cause string, road string", cases, score, impact.impact_category(score))
+    assert found == [*cases.values()]
 
 
 def test_levels_change_exactly_at_their_cuts_and_null_stays_null(spark):
@@ -92,16 +96,15 @@ def test_levels_change_exactly_at_their_cuts_and_null_stays_null(spark):
         **dict.fromkeys([None, -1.0, 80.0, float("nan")], (None, None, None)),
     }
     chance = response.valid_probability("p")
-    rules = [response.severity(chance, "impact_level"), response.severity(chance, "alert_level"), response.impact_band(chance)]
+    rules = [response.severity(chance, scale) for scale in ("impact_level", "alert_level")]
+    rules.append(response.impact_band(chance))
     assert evaluate(spark, "p double", [(p,) for p in cases], *rules) == [*cases.values()]
 
 
 def test_resource_multiplier_for_every_combination(spark):
     cases = list(itertools.product(["HIGH", "Medium", " high", None], [1, 2], [1, None], ["Planned", "unplanned"]))
-    expected = [
-        (round({"HIGH": 1.5, "Medium": 1.2}.get(a, 1) * {1: 1.2}.get(b, 1) * {1: 1.1}.get(c, 1) * {"Planned": 1.3}.get(d, 1), 2),)
-        for a, b, c, d in cases
-    ]
+    factors = [{"HIGH": 1.5, "Medium": 1.2}, {1: 1.2}, {1: 1.1}, {"Planned": 1.3}]
+    expected = [(round(math.prod(factor.get(value, 1) for factor, value in zip(factors, case)), 2),) for case in cases]
     rule = response.resource_multiplier("a", "b", "c", "d")
     assert evaluate(spark, "a string, b int, c int, d string", cases, rule) == expected
     assert expected[cases.index(("HIGH", 2, 1, "Planned"))] == (2.15,)
@@ -124,7 +127,8 @@ def test_delay_estimates_and_their_limits(spark):
     full = {(0.8037, 6.0): "29.15%", (0.1, 10.0): "5%", (0.125, 0.0): "5.0%", (0.5, 0.0): "20.0%", (0.5, None): None}
     found = evaluate(spark, "p double, km double", full, response.delay_reduction("p", "km"))
     assert [value for (value,) in found] == [*full.values()]
-    quick = {(2.638, 3): "5.28%", (1.5, 2): "3.0%", (24.999, 9): "50%", (0.0, 1): "0%", (0.0, 2): "0.0%", (None, None): None}
+    quick = {(2.638, 3): "5.28%", (1.5, 2): "3.0%", (24.999, 9): "50%", (0.0, 1): "0%", (0.0, 2): "0.0%"}
+    quick[None, None] = None
     found = evaluate(spark, "cost double, n int", quick, response.quick_delay_reduction("cost", "n"))
     assert [value for (value,) in found] == [*quick.values()]
 
@@ -172,7 +176,9 @@ def test_known_geodesics(spark):
 
 def test_geodesics_agree_with_walking_the_surface(spark):
     chance = random.Random(1)
-    lengths = [0.001, 0.5, 30, 900, 7000, 9900, 12000, 19000, 19900] * 2
+    lengths = [0.001, 0.5, 4, 7, 30, 900, 7000, 9900, 12000, 19000, 19900] * 2
     starts = [(chance.uniform(-89, 89), chance.uniform(-180, 180)) for _ in lengths]
-    lines = [(*start, *brute_force.surface_point(*start, chance.uniform(0, 360), km, 400)) for start, km in zip(starts, lengths)]
+    lines = [
+        (*start, *brute_force.surface_point(*start, chance.uniform(0, 360), km)) for start, km in zip(starts, lengths)
+    ]
     assert distances(spark, lines) == pytest.approx(lengths, rel=1e-9, abs=1e-9)

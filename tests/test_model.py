@@ -7,25 +7,30 @@ from statistics import mean
 import pyarrow.csv
 import pytest
 
-from kerbline.operators import features
-from kerbline.operators.model import (
-    STANDARD_SETTINGS,
-    ClosureModel,
-    MissingClassError,
-    TrainingData,
-    TrainingSettings,
-    fit,
-)
+from kerbline.operators import encoding, features
+from kerbline.operators.model import STANDARD_SETTINGS, ClosureModel, TrainingSettings, fit
+from kerbline.operators.training_data import MissingClassError, TrainingData
 from kerbline.plans import scoring, staffing, streams, training
 from kerbline.plans.features import stratified_split
 from kerbline.plans.features_sql import CLASS_BALANCE, TRAINING_FEATURES, VOCABULARY
 from kerbline.plans.profile_sql import MEAN_LOCATION
 from kerbline.plans.revisions_sql import MERGED_EVENTS
 from kerbline.plans.streams_sql import RISK_BY_LEVEL
-from kerbline.schema import FEATURES, TABLES
+from kerbline.schema import FEATURES, LABEL, TABLES
 from kerbline.sources.tables import read_table
 from tests import brute_force
-from tests.support import arrow_table, assert_rows, csv_rows, event, frame, read_input, records, run_sql, tuples, write_input
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    csv_rows,
+    event,
+    frame,
+    read_input,
+    records,
+    run_sql,
+    tuples,
+    write_input,
+)
 
 FEW_TREES = TrainingSettings(trees=3, depth=4)
 
@@ -103,7 +108,8 @@ def test_scores_depend_on_the_features_alone_and_follow_the_cause(spark, medium_
     for row in upcoming:
         score = scores[row["upcoming_id"]]
         assert by_features.setdefault(tuple(row[name] for name in FEATURES), score) == score
-    risky = f"SELECT event_cause, avg(label) > sum(sum(label)) OVER () / sum(count(*)) OVER () FROM ({TRAINING_FEATURES})"
+    overall = f"(SELECT avg(label) FROM ({TRAINING_FEATURES}))"
+    risky = f"SELECT event_cause, avg(label) > {overall} FROM ({TRAINING_FEATURES})"
     is_risky = dict(row.values() for row in run_sql(medium_tables, f"{risky} GROUP BY 1").to_pylist())
     high, low = (
         mean(scores[row["upcoming_id"]] for row in upcoming if is_risky.get(row["event_cause"]) is side)
@@ -115,7 +121,8 @@ def test_scores_depend_on_the_features_alone_and_follow_the_cause(spark, medium_
 def test_recommendations_follow_the_staffing_rule_in_batch_and_stream(spark, medium_tables, trained, out, tmp_path):
     advice = scoring.recommend_upcoming_events(spark, *trained)
     rows = records(advice)
-    assert_rows(advice.select(*TABLES["upcoming_events"]), map(dict.values, read_input(medium_tables, "upcoming_events")))
+    upcoming = read_input(medium_tables, "upcoming_events")
+    assert_rows(advice.select(*TABLES["upcoming_events"]), map(dict.values, upcoming))
     assert len(csv_rows(out / "resource_recommendations")) == len(rows)
     assert_rows(streams.stream_score_upcoming_events(spark, *trained), tuples(advice.drop(*FEATURES)))
 
@@ -130,9 +137,11 @@ def test_future_events_may_come_as_csv_but_need_every_feature(spark, medium_tabl
     pyarrow.csv.write_csv(arrow_table(TABLES["upcoming_events"], upcoming), tmp_path / "upcoming_events.csv")
     everyone = tuples(scoring.score_upcoming_events(spark, *trained))
     wanted = {row["upcoming_id"] for row in upcoming}
-    assert_rows(scoring.score_upcoming_events(spark, str(tmp_path), str(out)), [row for row in everyone if row[0] in wanted])
+    alone = scoring.score_upcoming_events(spark, str(tmp_path), str(out))
+    assert_rows(alone, [row for row in everyone if row[0] in wanted])
+    write_input(tmp_path, "upcoming_events", upcoming, without=["month"])
     with pytest.raises(ValueError, match="Missing columns for scoring: month"):
-        scoring.recommend_upcoming_events(spark, write_input(tmp_path, "upcoming_events", upcoming, ["month"]), str(out))
+        scoring.recommend_upcoming_events(spark, str(tmp_path), str(out))
 
 
 def test_impact_bands_derive_flags_and_fill_positions(spark, medium_tables, trained):
@@ -157,7 +166,7 @@ def test_impact_bands_derive_flags_and_fill_positions(spark, medium_tables, trai
 def test_feedback_agrees_with_the_retraining_set_that_it_saves(spark, medium_tables, trained, out):
     report = scoring.run_model_feedback(spark, *trained)
     scored = [
-        {**row, "all": "all", "label": int(row["requires_road_closure"] == "true"), "probability": float(row["predicted_probability"])}
+        {**row, "all": "all", "label": int(row[LABEL] == "true"), "probability": float(row["predicted_probability"])}
         for row in csv_rows(out / "retraining_set")
     ]
     assert {row["is_peak_hour"] for row in scored if row["hour"] == "7"} == {"0"}
@@ -168,7 +177,8 @@ def test_feedback_agrees_with_the_retraining_set_that_it_saves(spark, medium_tab
         pairs = [(row["label"], row["probability"]) for row in scored if row[place["level"]] == place["name"]]
         rate, *means = (float(mean(values)) for values in zip(*((y, p, (p >= 0.5) == y, abs(y - p)) for y, p in pairs)))
         roc_auc = brute_force.roc_auc(scored) if place is everything else None
-        expected.append((place["level"], place["name"], place["labelled"], rate, round(rate * 100 * 100) / 100, *means, roc_auc))
+        risk_score = round(rate * 100 * 100) / 100
+        expected.append((place["level"], place["name"], place["labelled"], rate, risk_score, *means, roc_auc))
     assert_rows(report, expected)
     sizes = {"confusion_matrix": 4, "classification_report": 5, "riskiest_zones": 10, "riskiest_junctions": 10}
     assert {name: len(csv_rows(out / name)) for name in sizes} == sizes
@@ -185,7 +195,7 @@ def test_indicators_too_light_for_a_leaf_are_ones_that_no_tree_uses(spark, small
     data, settings = TrainingData(history_of(spark, small_tables)), replace(FEW_TREES, least_leaf_share=0.05)
     usable = set(fit(data, settings).pipeline.stages[1].vocabulary)
     everything = [name for (name,) in tuples(data.vocabulary.where("value IS NOT NULL").select("feature"))]
-    monkeypatch.setattr("kerbline.operators.model._usable_indicators", lambda *_: everything)
+    monkeypatch.setattr(encoding, "usable_indicators", lambda *_: everything)
     used = fit(data, settings).encoded_features.where("importance > 0 AND value IS NOT NULL")
     assert {row["feature"] for row in records(used)} <= usable and len(usable) < len(everything) / 2
 

@@ -24,7 +24,8 @@ def awkward_places():
     points += [(-24.0, 72.0)] * 80
     points += [(10 + row / 64, 20 + column / 64) for row in range(5) for column in range(5)]
     points += [(chance.uniform(-0.1, 0.1), side * chance.uniform(179.9, 180)) for side in (1, -1) * 7]
-    points += [(chance.uniform(89.9, 90), chance.uniform(-180, 180)) for _ in range(12)] + [(-90.0, 0.0), (24.0, -108.0)]
+    points += [(chance.uniform(89.9, 90), chance.uniform(-180, 180)) for _ in range(12)]
+    points += [(-90.0, 0.0), (24.0, -108.0)]
     points += [(chance.uniform(-90, 90), chance.uniform(-180, 180)) for _ in range(8)]
     chance.shuffle(points)
     return {f"J{number}": point for number, point in enumerate(points)}

@@ -31,12 +31,12 @@ class TestAsIfLarge:
     @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
     def test_salted_join_equals_a_plain_one(self, spark, how):
         keys = ["hot"] * 200 + ["unlisted"] * 30 + [None] * 30 + ["a", "b"]
-        rows = frame(spark, "k string, x int", zip(keys, itertools.count()))
+        rows = frame(spark, "k string, x int", zip(keys, itertools.count())).repartition(8)
         table = frame(spark, "k string, v int", [("hot", 1), ("hot", 2), ("a", 3), ("unused", 4), (None, 5)])
         assert_rows(Lookup.of(table).join(rows, "k", how), tuples(rows.join(table, "k", how)))
 
-    def test_a_hot_key_is_spread_over_tasks(self, spark):
-        rows = frame(spark, "k string, x int", zip(["hot"] * 200, itertools.count()))
+    def test_even_identical_rows_of_a_hot_key_are_spread_over_tasks(self, spark):
+        rows = frame(spark, "k string", [("hot",)] * 200).repartition(8)
         joined = Lookup.of(frame(spark, "k string, v int", [("hot", 1)])).join(rows, "k")
         assert len(set(tuples(joined.selectExpr("spark_partition_id()")))) > 1
 

@@ -13,15 +13,24 @@ EVENTS = [
     event(3, False, junction="C"),
     event(3, None, junction="C"),
 ]
-NEWER = [revision(10, 5, 1, False, junction="C"), revision(11, 5, 2, withdrawn=True), revision(12, 5, 4, withdrawn=True)]
-OLDER = [revision(9, 5, 1, True, junction="X"), revision(20, 4, 2, True, junction="B"), revision(21, 1, 4, junction="X")]
-LATEST = [revision(1, 9, 2, True, junction="D")]
+NEWER = [
+    revision(10, minute=5, id=1, closed=False, junction="C"),
+    revision(11, minute=5, id=2, withdrawn=True),
+    revision(12, minute=5, id=4, withdrawn=True),
+]
+OLDER = [
+    revision(9, minute=5, id=1, closed=True, junction="X"),
+    revision(20, minute=4, id=2, closed=True, junction="B"),
+    revision(21, minute=1, id=4, junction="X"),
+]
+LATEST = [revision(1, minute=9, id=2, closed=True, junction="D")]
 
 
 def test_an_older_revision_neither_overwrites_nor_revives(spark, tmp_path):
     def merge(batch):
         folder = write_input(tmp_path, "event_revisions", batch)
-        return revisions.merge_event_revisions(spark, folder, str(tmp_path / "out"), 1).select("id", "junction", "revision_id")
+        history = revisions.merge_event_revisions(spark, folder, str(tmp_path / "out"), batches=1)
+        return history.select("id", "junction", "revision_id")
 
     write_input(tmp_path, "road_events", EVENTS)
     standing = [(1, "C", 10), (3, "C", None), (3, "C", None)]
@@ -34,7 +43,8 @@ def test_stored_risk_follows_events_that_move_and_ignores_repeats(spark, tmp_pat
     write_input(tmp_path, "road_events", EVENTS)
     stored = KeyedTable(spark, str(tmp_path / "out/junction_risk"), "junction")
     for batch in (NEWER, OLDER + NEWER):
-        changes = revisions.refresh_junction_risk(spark, write_input(tmp_path, "event_revisions", batch), str(tmp_path / "out"))
+        folder = write_input(tmp_path, "event_revisions", batch)
+        changes = revisions.refresh_junction_risk(spark, folder, str(tmp_path / "out"))
         assert_rows(changes, [("A", 2, 0, 50.0, None), ("B", 1, 0, 100.0, None), ("C", 2, 3, 0.0, 0.0)])
         assert_rows(stored.read(), [("C", 3, 0.0)])
 

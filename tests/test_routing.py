@@ -69,7 +69,8 @@ def test_legs(spark, medium_tables, graph, requests):
 
 def test_load(spark, medium_tables, nodes, requests):
     paths = [row["path"] for row in requests if row["path"]]
-    counts = [Counter(name for path in paths for name in path[part]) for part in (slice(1), slice(-1, None), slice(1, -1))]
+    parts = slice(1), slice(-1, None), slice(1, -1)
+    counts = [Counter(name for path in paths for name in path[part]) for part in parts]
     assert_rows(routing.diversion_load(spark, medium_tables), [(name, *(n[name] for n in counts)) for name in nodes])
 
 
@@ -78,7 +79,8 @@ def test_response_plans(spark, medium_tables, requests):
     for alert in run_sql(medium_tables, RESOURCE_ALERTS).drop_columns(["zone", "junction", "needed_at"]).to_pylist():
         asked = [row for row in requests if row["staffing_id"] == alert["staffing_id"]]
         routed = [[row["route_id"], *row["plan"]] for row in asked if row["path"]]
-        expected.append((*alert.values(), len(asked), *min(routed, key=lambda plan: (plan[3], plan[0]), default=[None] * 5)))
+        cheapest = min(routed, key=lambda plan: (plan[3], plan[0]), default=[None] * 5)
+        expected.append((*alert.values(), len(asked), *cheapest))
     assert_rows(routing.response_plans(spark, medium_tables), expected)
 
 
@@ -111,7 +113,8 @@ def test_routes_across_regions_break_ties_by_length_then_names(spark, horseshoe)
     routes = shortest_paths.cheapest_routes(network, frame(spark, "blocked_junction string, destination string", pairs))
     paths = {pair: path for pair in pairs if (path := graph.route(*pair))}
     assert 0 < len(paths) < len(set(pairs)) - 2
-    assert_rows(routes.table, [(*pair, p, graph.total(p, "weight"), graph.total(p, "distance")) for pair, p in paths.items()])
+    totals = {pair: [graph.total(path, measure) for measure in ("weight", "distance")] for pair, path in paths.items()}
+    assert_rows(routes.table, [(*pair, path, *totals[pair]) for pair, path in paths.items()])
 
 
 def test_costs_across_regions(horseshoe):

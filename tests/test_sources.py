@@ -44,13 +44,14 @@ def test_csv_round_trip_changes_nothing(spark, tmp_path):
     rows = [(text, numbers[n % 5], times[n % 3], n % 2 == 0, text) for n, text in enumerate(AWKWARD_TEXT)]
     table = frame(spark, "a string, x double, t timestamp_ntz, b boolean, z string", [*rows, (None,) * 5])
     write_csv(table.repartition(3), str(tmp_path / "out"))
-    assert sorted(tuples(read_csv(spark, str(tmp_path / "out"), dict(table.dtypes))), key=repr) == sorted(tuples(table), key=repr)
+    reloaded = read_csv(spark, str(tmp_path / "out"), dict(table.dtypes))
+    assert sorted(tuples(reloaded), key=repr) == sorted(tuples(table), key=repr)
 
 
 def test_csv_types_are_inferred_after_missing_values_are_nulled(spark, tmp_path):
     (tmp_path / "in.csv").write_text(' ID ,Size,Shut,Note,Blank\r\n1,2.5,TRUE,"a ""b""",NA\r\nNULL,3,n/a,None,\r\n')
     table = read_csv(spark, str(tmp_path / "in.csv"))
-    assert table.dtypes == [("id", "bigint"), ("size", "double"), ("shut", "boolean"), ("note", "string"), ("blank", "string")]
+    assert table.schema.simpleString() == "struct<id:bigint,size:double,shut:boolean,note:string,blank:string>"
     assert_rows(table, [(1, 2.5, True, 'a "b"', None), (None, 3.0, None, None, None)])
 
 
@@ -61,7 +62,7 @@ def test_column_names_that_collide_are_an_error(spark, tmp_path):
 
 
 def test_input_tables_may_be_csv_and_labels_may_be_numbers(spark, tmp_path):
-    (tmp_path / "road_events.csv").write_text("Id,Requires_Road_Closure\n1,1\n2,False\n3,\n")
+    (tmp_path / "road_events.csv").write_text("Id,Requires_Road_Closure\n1,1\n2.0,False\n3,\n")
     assert_rows(read_table(spark, str(tmp_path), "road_events"), [(1, True), (2, False), (3, None)])
     frame(spark, "ID bigint, requires_road_closure int", [(4, 1)]).write.parquet(f"{tmp_path}/road_events.parquet")
     assert_rows(read_table(spark, str(tmp_path), "road_events"), [(4, True)])

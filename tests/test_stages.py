@@ -64,7 +64,8 @@ def test_inputs_are_checked_before_any_stage_runs(spark, tmp_path):
 def test_the_command_line_shows_or_writes_a_result(spark, small_tables, tmp_path, capsys):
     cli.main(["events_by_weekday", small_tables])
     assert "Wednesday" in capsys.readouterr().out
-    cli.main(["process_events", small_tables, str(tmp_path), "--role", "road=priority", "--csv", str(tmp_path / "result")])
+    options = ["--role", "road=priority", "--csv", str(tmp_path / "result")]
+    cli.main(["process_events", small_tables, str(tmp_path), *options])
     assert {row["impact_category"] for row in csv_rows(tmp_path / "result")} == {"Low", "Moderate"}
 
 

@@ -43,7 +43,8 @@ def test_a_stop_after_the_upsert_doubles_nothing(spark, tmp_path, folders, monke
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(KeyedTable, "upsert", upsert_then_stop)
         streams.stream_risk_scores(spark, *folders)
-    assert_rows(streams.stream_risk_scores(spark, *folders), [("zone", "Z", 2, 1, 50.0), ("junction", "J", 1, 1, 100.0)])
+    scores = streams.stream_risk_scores(spark, *folders)
+    assert_rows(scores, [("zone", "Z", 2, 1, 50.0), ("junction", "J", 1, 1, 100.0)])
 
 
 def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path, folders):
@@ -66,7 +67,8 @@ def test_a_newer_forecast_undoes_the_earlier_one_whichever_side_comes_first(spar
         return streams.stream_forecast_feedback(spark, *folders)
 
     huge = 2**62 + 1
-    assert_rows(arrive("1.parquet", [FIRST], [forecast(5, 1, 0.25), forecast(huge, -huge, 0.5)]), [("Z", 1, 1.0, 0.25, 0.0, 0.75)])
+    first = arrive("1.parquet", [FIRST], [forecast(5, 1, 0.25), forecast(huge, -huge, 0.5)])
+    assert_rows(first, [("Z", 1, 1.0, 0.25, 0.0, 0.75)])
     second = arrive(
         "2.parquet",
         [FIRST, {**FIRST, "requires_road_closure": False}, event(-huge, True, zone="")],
@@ -81,7 +83,8 @@ def test_scoring_moves_to_each_new_model_and_waits_for_the_first(spark, small_ta
     for row in events[: len(events) // 2]:
         row["requires_road_closure"] = False
     write_input(tmp_path, "road_events", events)
-    write_input(tmp_path, "event_revisions", [{**row, "withdrawn": True} for row in read_input(small_tables, "event_revisions")])
+    withdrawals = [{**row, "withdrawn": True} for row in read_input(small_tables, "event_revisions")]
+    write_input(tmp_path, "event_revisions", withdrawals)
     upcoming = read_input(small_tables, "upcoming_events")
     write_input(tmp_path, "upcoming_events", upcoming)
 
