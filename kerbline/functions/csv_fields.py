@@ -7,6 +7,8 @@ matching takes linear time and constant stack on text of any length.
 
 from __future__ import annotations
 
+import string
+
 from kerbline.functions.expressions import texts
 
 # The spellings of a missing value in CSV files.
@@ -84,8 +86,10 @@ def record_values(line: str) -> str:
 
 
 def header_names(line: str) -> str:
-    """The trimmed, lower-cased names of a well-quoted header."""
-    return rf"transform({_unquoted_fields(line)}, field -> lower(regexp_replace(field, r'(?U)\A\s+|\s+\z', '')))"
+    """The trimmed, lower-cased names of a well-quoted header. ASCII ones avoid the slow first call of ``lower``."""
+    ascii_lowered = f"translate({line}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    lowered = f"IF(length({line}) = octet_length({line}), {ascii_lowered}, lower({line}))"
+    return rf"transform({_unquoted_fields(lowered)}, field -> regexp_replace(field, r'(?U)\A\s+|\s+\z', ''))"
 
 
 def looks_like(value: str, kind: str) -> str:

@@ -36,6 +36,15 @@ def double(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
 
 
+def has_word(value: str, word: str, whole: bool = False) -> str:
+    """Whether text contains an English word in any case, or is that word if ``whole``.
+
+    The first call of ``lower`` in a JVM takes seconds to build Unicode tables, which these words don't need.
+    """
+    pattern = rf"\A{re.escape(word)}\z" if whole else re.escape(word)
+    return f"CAST({value} AS STRING) RLIKE r'(?i){pattern}'"
+
+
 def first_match(results: Mapping[str, object], otherwise: object = "NULL") -> str:
     """The result of the first condition that holds."""
     branches = " ".join(f"WHEN {condition} THEN {result}" for condition, result in results.items())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kerbline.functions.expressions import first_match, text
+from kerbline.functions.expressions import first_match, has_word, text
 
 # Points for the first of these words in an event's cause, and for the word that reports a blocked road.
 CAUSE_POINTS = {"rally": 5, "festival": 4, "vip": 3, "construction": 2}
@@ -14,8 +14,7 @@ TOP_CATEGORY = "Critical"
 
 
 def _points(value: str, words: dict[str, int]) -> str:
-    lowered = f"lower(CAST({value} AS STRING))"
-    return first_match({f"contains({lowered}, {text(word)})": points for word, points in words.items()}, 0)
+    return first_match({has_word(value, word): points for word, points in words.items()}, 0)
 
 
 def impact_score(cause: str, road: str) -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from kerbline.functions.expressions import double, first_match, text
+from kerbline.functions.expressions import double, first_match, has_word, text
 from kerbline.functions.rounding import round_cents, short_percent_text
 
 
@@ -86,10 +86,10 @@ def impact_band(probability: str) -> str:
 def resource_multiplier(priority: str, is_peak_hour: str, is_weekend: str, event_type: str) -> str:
     """The product of the factors that apply. Their order matters, as it decides which way a half falls."""
     factors = (
-        {f"lower({priority}) = {text(name)}": double(factor) for name, factor in PRIORITY_FACTORS.items()},
+        {has_word(priority, name, whole=True): double(factor) for name, factor in PRIORITY_FACTORS.items()},
         {f"{is_peak_hour} = 1": double(PEAK_HOUR_FACTOR)},
         {f"{is_weekend} = 1": double(WEEKEND_FACTOR)},
-        {f"lower({event_type}) = {text(name)}": double(factor) for name, factor in EVENT_TYPE_FACTORS.items()},
+        {has_word(event_type, name, whole=True): double(factor) for name, factor in EVENT_TYPE_FACTORS.items()},
     )
     return round_cents(" * ".join(first_match(cases, double(1)) for cases in factors))
 

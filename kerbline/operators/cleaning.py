@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbline.functions.event_time import (
@@ -36,11 +38,28 @@ def drop_repeats(events: DataFrame, *keep: str) -> DataFrame:
     If only the columns in ``keep`` are wanted, a fingerprint stands in for the whole row, so long texts are never
     shuffled. On a stream, the fingerprints are all the state there is.
     """
-    prints = fingerprint_columns(events.columns)
     if not keep and not events.isStreaming:
         return events.distinct()
+    prints = fingerprint_columns(events.columns)
     marked = events.selectExpr(*(keep or ["*"]), *(f"{value} AS {name}" for name, value in prints.items()))
-    return (marked.dropDuplicates(list(prints)) if events.isStreaming else marked.distinct()).drop(*prints)
+    return drop_copies(marked, *prints).drop(*prints)
+
+
+def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """One row per key, given that rows with the same key are copies.
+
+    On a stream Spark would shuffle all copies of a row to one task, so each Arrow batch is thinned out first.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"]
+            yield batch.take(firsts.combine_chunks())
+
+    return rows.mapInArrow(first_in_batch, rows.schema).dropDuplicates(list(key))
 
 
 def event_roles(events: DataFrame, overrides: Mapping[str, str] | None = None) -> dict[str, str]:

@@ -58,7 +58,8 @@ def legs(network: Network, requests: DataFrame) -> DataFrame:
         .selectExpr(*ENDS, "leg_no", "get(path, leg_no - 1) AS from_junction", "to_junction")
     )
     keyed = with_columns(steps, src="least(from_junction, to_junction)", dst="greatest(from_junction, to_junction)")
-    measured = Lookup.of(network.edges.select("src", "dst", "distance", "weight")).join(keyed, ["src", "dst"], "inner")
+    edges = Lookup.of_stored(network.edges.select("src", "dst", "distance", "weight"))
+    measured = edges.join(keyed, ["src", "dst"], "inner")
     so_far = f"OVER (PARTITION BY {', '.join(ENDS)} ORDER BY leg_no)"
     totalled = with_columns(
         measured.drop("src", "dst"), running_distance=f"sum(distance) {so_far}", running_weight=f"sum(weight) {so_far}"

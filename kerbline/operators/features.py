@@ -170,7 +170,7 @@ def matrix_cells(
     """One row per entry that the vocabulary knows: the ``keep`` columns, ``feature_index``, ``feature``, ``value``."""
     pairs = ", ".join(f"{name}, {value}" for name, value in entries)
     cells = rows.selectExpr(*keep, f"stack({len(entries)}, {pairs}) AS (feature, value)")
-    indexed = Lookup.of(known.select("feature", "feature_index")).join(cells, "feature", "inner")
+    indexed = Lookup.of_stored(known.select("feature", "feature_index")).join(cells, "feature", "inner")
     return indexed.select(*keep, "feature_index", "feature", "value")
 
 

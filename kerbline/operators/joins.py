@@ -49,6 +49,11 @@ class Lookup:
         pinned, totals = pin_with_totals(table, size=total_bytes(table))
         return cls(pinned, totals["size"])
 
+    @classmethod
+    def of_stored(cls, table: DataFrame) -> Lookup:
+        """Measure a table that is saved or pinned already, without copying it."""
+        return cls(table, table.selectExpr(total_bytes(table)).first()[0])
+
     def select(self, *expressions: str) -> Lookup:
         """The same lookup with fewer or renamed columns."""
         return Lookup(self.table.selectExpr(*expressions), self.size_bytes)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from kerbline.functions import response
 from kerbline.functions.expressions import named, quoted, text, with_columns
 from kerbline.functions.rounding import percent, percent_text, round_cents
+from kerbline.operators.cleaning import drop_copies
 from kerbline.operators.joins import Lookup
 from kerbline.operators.risk import closure_counts
 from kerbline.schema import LABEL, present, require_columns
@@ -30,8 +31,7 @@ _HIGHEST_ALERT = text(response.SEVERITIES[-1].alert_level)
 
 def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
     """Each request once, as its id, its probability and the given columns. Rows that share an id are copies."""
-    wanted = requests.select("staffing_id", "closure_probability", *columns)
-    return wanted.dropDuplicates(["staffing_id"]) if requests.isStreaming else wanted.distinct()
+    return drop_copies(requests.select("staffing_id", "closure_probability", *columns), "staffing_id")
 
 
 def zone_multipliers(history: DataFrame) -> DataFrame:

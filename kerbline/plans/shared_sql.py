@@ -1,5 +1,11 @@
 """DuckDB table expressions that the ``_sql`` modules build on. Each is a list of ``WITH`` entries."""
 
+
+def lowered(column: str) -> str:
+    """Lower case by the full Unicode mapping. DuckDB alone would drop the dot of a capital dotted I."""
+    return f"lower(replace({column}, chr(304), 'i' || chr(775)))"
+
+
 EVENTS = r"""
 events AS (SELECT DISTINCT * FROM road_events),
 timed AS (
@@ -23,13 +29,13 @@ PROCESSED = f"""{EVENTS},
 processed AS (
     SELECT id, event_type, event_cause, zone, junction, priority, latitude, longitude, requires_road_closure,
         road_blocked, event_time AS start_datetime, description, logged_at, hour, day_name, month,
-        CASE WHEN lower(event_cause) LIKE '%rally%' THEN 5 WHEN lower(event_cause) LIKE '%festival%' THEN 4
-            WHEN lower(event_cause) LIKE '%vip%' THEN 3 WHEN lower(event_cause) LIKE '%construction%' THEN 2 ELSE 0
+        CASE WHEN cause LIKE '%rally%' THEN 5 WHEN cause LIKE '%festival%' THEN 4
+            WHEN cause LIKE '%vip%' THEN 3 WHEN cause LIKE '%construction%' THEN 2 ELSE 0
         END + CASE WHEN lower(road_blocked) LIKE '%yes%' THEN 5 ELSE 0 END AS impact_score,
         CASE WHEN impact_score > 8 THEN 'Critical' WHEN impact_score > 5 THEN 'High'
             WHEN impact_score > 2 THEN 'Moderate' ELSE 'Low'
         END AS impact_category
-    FROM timed
+    FROM (SELECT *, {lowered("event_cause")} AS cause FROM timed)
 )"""
 
 LATEST_FORECASTS = """

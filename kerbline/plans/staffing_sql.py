@@ -1,5 +1,7 @@
 """The results of ``kerbline.plans.staffing`` as DuckDB SQL."""
 
+from kerbline.plans.shared_sql import lowered
+
 ZONE_MULTIPLIERS = """
 SELECT zone, printf('%.2f', 1 + count(*) FILTER (requires_road_closure)::DOUBLE / count(*))::DOUBLE AS zone_multiplier
 FROM (SELECT DISTINCT * FROM road_events)
@@ -14,7 +16,7 @@ scaled AS (
     SELECT {source}.*, coalesce(zones.zone_multiplier, 1) AS zone_multiplier,
         printf(
             '%.2f',
-            CASE lower(priority) WHEN 'high' THEN 1.5 WHEN 'medium' THEN 1.2 ELSE 1 END::DOUBLE
+            CASE {lowered("priority")} WHEN 'high' THEN 1.5 WHEN 'medium' THEN 1.2 ELSE 1 END::DOUBLE
             * CASE is_peak_hour WHEN 1 THEN 1.2 ELSE 1 END::DOUBLE
             * CASE is_weekend WHEN 1 THEN 1.1 ELSE 1 END::DOUBLE
             * CASE lower(event_type) WHEN 'planned' THEN 1.3 ELSE 1 END::DOUBLE

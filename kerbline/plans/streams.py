@@ -16,13 +16,14 @@ from kerbline.operators.training_data import MissingClassError
 from kerbline.plans import saved
 from kerbline.sources.workspace import Workspace
 from kerbline.streaming import learning, tables
-from kerbline.streaming.feeds import Feed, deliveries
+from kerbline.streaming.feeds import Feed, deliveries, enough_partitions
 from kerbline.streaming.sinks import LiveTable
 
 
 def _caught_up(table: LiveTable, *feeds: Feed) -> DataFrame:
+    partitions = enough_partitions(*feeds)
     for _ in deliveries(*feeds):
-        table.catch_up()
+        table.start(most_partitions=partitions).awaitTermination()
     return table.read()
 
 
@@ -96,7 +97,7 @@ def stream_continuous_learning(
     submissions, scoring = deliveries(upcoming), None
     with ExitStack() as running:
         for _ in deliveries(events, corrections):
-            models.catch_up()
+            models.start(most_partitions=enough_partitions(events, corrections)).awaitTermination()
             if scoring is None and work.versions(learning.LIVE_MODEL).latest():
                 scoring = advice.start(every="1 second")
                 running.callback(scoring.stop)

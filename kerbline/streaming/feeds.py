@@ -15,6 +15,8 @@ from kerbline.sources.workspace import Workspace
 BYTES_PER_BATCH = 64 * 2**30
 BACKFILL_BATCHES = 3
 
+_PARTITIONS_PER_SPLIT = 2
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The rows of files as they arrive in a folder, in the table's declared schema, however old the files are.
@@ -50,9 +52,21 @@ class Feed:
         if not self._work.is_saved(name):
             self._work.save_table(name, self._batches[number])
 
+    @cached_property
+    def stored(self) -> DataFrame:
+        """The table that a backfill delivers."""
+        return self._work.table(self._table)
+
     @cached_property
     def _batches(self) -> list[DataFrame]:
-        return arrival_batches(self._work.table(self._table), self._table, BACKFILL_BATCHES)
+        return arrival_batches(self.stored, self._table, BACKFILL_BATCHES)
+
+
+def enough_partitions(*feeds: Feed) -> int | None:
+    """State partitions that suffice for backfills, going by their tables' file splits; None if any feed is live."""
+    if any(feed.is_live for feed in feeds):
+        return None
+    return _PARTITIONS_PER_SPLIT * sum(feed.stored.rdd.getNumPartitions() for feed in feeds)
 
 
 def deliveries(*feeds: Feed) -> Iterator[int]:

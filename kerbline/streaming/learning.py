@@ -60,7 +60,7 @@ def recommendations_by_newest_model(upcoming: DataFrame, work: Workspace) -> Liv
         folder = work.versions(LIVE_MODEL).latest()
         if folder is None:
             raise MissingClassError("No model has been trained yet: the outcomes so far lack a class.")
-        multipliers = Lookup.of(work.spark.read.parquet(f"{folder}/zone_multipliers"))
+        multipliers = Lookup.of_stored(work.spark.read.parquet(f"{folder}/zone_multipliers"))
         advice = staffing.recommend(saved.load_model(work.spark, folder).score(batch), multipliers, "probability")
         return advice.selectExpr("*", f"{version_number(folder)} AS model_version").select(*types)
 

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
@@ -25,6 +26,14 @@ STATE_SCHEMA = (
 CHANGE_TYPES = {"events": "long", "closures": "long", "right": "long", "probability": "double", "error": "double"}
 
 
+def combine_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Before the shuffle, add up equal outcomes and keep only each id's latest forecast (the rows without a zone)."""
+    for batch in batches:
+        groups = pa.table(batch).sort_by("forecast_id").group_by(["id", "zone", "label"], use_threads=False)
+        combined = groups.aggregate([("events", "sum"), ("forecast_id", "last"), ("probability", "last")])
+        yield from combined.rename_columns(batch.schema.names).to_batches()
+
+
 def _rows(arrivals: pd.DataFrame, *columns: str) -> Iterator[tuple]:
     return zip(*(arrivals[name].tolist() for name in columns))
 
@@ -38,7 +47,7 @@ def _count_in(changes: dict, forecasts: dict, outcomes: Counter, sign: int) -> N
 
 
 def match_block(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in a block's new outcomes and forecasts (rows without a zone), and yield the change in each zone's sums."""
+    """Take in a block's new outcomes and forecasts, and yield the change in each zone's sums."""
     kept_forecasts, kept_outcomes = state.get if state.exists else ((), ())
     forecasts = {event: (number, probability) for event, number, probability in kept_forecasts}
     outcomes = Counter({(event, zone, label): events for event, zone, label, events in kept_outcomes})
@@ -47,7 +56,8 @@ def match_block(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState)
     _count_in(changes, forecasts, outcomes, -1)
     for chunk in arrivals:
         is_forecast = chunk["zone"].isna()
-        outcomes.update(_rows(chunk[~is_forecast], "id", "zone", "label"))
+        for *outcome, events in _rows(chunk[~is_forecast], "id", "zone", "label", "events"):
+            outcomes[tuple(outcome)] += events
         for event, *forecast in _rows(chunk[is_forecast], "id", "forecast_id", "probability"):
             forecasts[event] = max(tuple(forecast), forecasts.get(event, ()))
     _count_in(changes, forecasts, outcomes, +1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,6 +19,10 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# A stream copies the session's settings when it starts, so they are changed for one start at a time.
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -28,16 +34,18 @@ class LiveTable:
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Resume from the last checkpoint. Look for new files ``every`` so often, or else stop once caught up."""
+    def start(self, every: str | None = None, most_partitions: int | None = None) -> StreamingQuery:
+        """Resume from the last checkpoint. Look for new files ``every`` so often, or else stop once caught up.
+
+        The first start fixes the number of state stores at the session's shuffle partitions. Spark never merges
+        them, so a stream that is known to stay small can ask for ``most_partitions``.
+        """
+        spark = self.work.spark
+        partitions = min(int(spark.conf.get(_PARTITIONS)), most_partitions or math.inf)
         writer = self.writer.trigger(processingTime=every) if every else self.writer.trigger(availableNow=True)
-        with temporary_settings(self.work.spark, _STATE_SETTINGS):
+        with _starting, temporary_settings(spark, {**_STATE_SETTINGS, _PARTITIONS: str(partitions)}):
             return writer.start(checkpointLocation=self.work.path(f"stream_checkpoints/{self.name}"))
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived."""
-        self.start().awaitTermination()
-
 
 def appended(rows: DataFrame, work: Workspace, name: str) -> LiveTable:
     """Append a stream's rows to a Parquet table. Spark's file sink commits each batch exactly once."""

@@ -13,7 +13,13 @@ from kerbline.operators.joins import Lookup
 from kerbline.operators.network import Network
 from kerbline.schema import LABEL, TABLES, ddl
 from kerbline.sources.workspace import Workspace
-from kerbline.streaming.matching_state import CHANGE_TYPES, ID_BITS_PER_BLOCK, STATE_SCHEMA, match_block
+from kerbline.streaming.matching_state import (
+    CHANGE_TYPES,
+    ID_BITS_PER_BLOCK,
+    STATE_SCHEMA,
+    combine_arrivals,
+    match_block,
+)
 from kerbline.streaming.sinks import LiveTable, appended, appended_per_batch, upserted
 
 
@@ -66,11 +72,11 @@ def zone_feedback(events: DataFrame, forecasts: DataFrame, work: Workspace) -> L
     state, which emits how each zone's sums change, and a streaming aggregate adds the changes up.
     """
     outcomes = drop_repeats(events.where(f"zone IS NOT NULL AND {LABEL} IS NOT NULL"), "id", "zone", LABEL)
-    shaped = outcomes.selectExpr("id", "zone", f"int({LABEL}) AS label", "0L AS forecast_id", "0D AS probability")
-    arrivals = shaped.union(
-        forecasts.selectExpr("event_id", "string(NULL)", "0", "forecast_id", "coalesce(probability, -1D)")
-    )
-    blocks = with_columns(arrivals, block=f"shiftright(id, {ID_BITS_PER_BLOCK})").groupBy("block")
+    arrivals = outcomes.selectExpr(
+        "id", "zone", f"int({LABEL}) AS label", "1L AS events", "0L AS forecast_id", "0D AS probability"
+    ).union(forecasts.selectExpr("event_id", "string(NULL)", "0", "0L", "forecast_id", "coalesce(probability, -1D)"))
+    combined = arrivals.mapInArrow(combine_arrivals, arrivals.schema.toNullable())
+    blocks = with_columns(combined, block=f"shiftright(id, {ID_BITS_PER_BLOCK})").groupBy("block")
     changes = blocks.applyInPandasWithState(
         match_block, ddl({"zone": "string", **CHANGE_TYPES}), STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

@@ -4,8 +4,10 @@ import os
 
 import pytest
 
-from kerbline.operators import joins
-from kerbline.session import build_session, temporary_settings
+from kerbline.schema import TABLES
+from kerbline.session import build_session
+from tests.awkward import awkward_rows
+from tests.support import large_table_paths, write_input
 
 # The tests run thousands of tiny jobs, which are over before the JVM's optimising compiler could pay off.
 SMALL_DATA_SETTINGS = {
@@ -33,11 +35,23 @@ def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return _write_all(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLES, ()))
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return _write_all(tmp_path_factory.mktemp("awkward"), awkward_rows())
+
+
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: several ranges, no broadcasts, salted keys."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with temporary_settings(spark, settings):
+def as_if_large(spark):
+    with large_table_paths(spark):
         yield
+
+
+def _write_all(folder, tables):
+    for table, rows in tables.items():
+        write_input(folder, table, rows)
+    return str(folder)

@@ -3,14 +3,18 @@
 import csv
 import datetime
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from kerbline.operators import joins
 from kerbline.schema import TABLES
+from kerbline.session import temporary_settings
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -23,6 +27,14 @@ ARROW_TYPES = {
 NOON = datetime.datetime(2024, 3, 1, 12)
 
 
+@contextmanager
+def large_table_paths(spark):
+    """Make small tables take the paths of large ones: several ranges, no broadcasts, salted keys."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with mock.patch.multiple(joins, BROADCAST_BYTES=-1, ROWS_PER_SALT=5), temporary_settings(spark, settings):
+        yield
+
+
 def arrow_table(types, rows):
     """Rows given as dicts, in which absent columns are null, or as tuples."""
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in types.items()})
@@ -89,12 +101,16 @@ def _same(left, right):
     return left == right
 
 
-def assert_rows(rows, expected):
-    """The DataFrame holds exactly the expected tuples, in any order."""
-    found, expected = sorted(tuples(rows), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
+def _assert_same_rows(found, expected):
+    found, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (found, expected))
     for got, wanted in zip(found, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(found) == len(expected)
+    assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
+
+
+def assert_rows(rows, expected):
+    """The DataFrame holds exactly the expected tuples, in any order."""
+    _assert_same_rows(tuples(rows), expected)
 
 
 def run_sql(folder, sql):
@@ -106,9 +122,8 @@ def run_sql(folder, sql):
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(rows, folder, sql):
-    """The DataFrame has the columns, types and rows that the SQL gives."""
+def assert_matches_sql(found, folder, sql):
+    """An Arrow table has the columns, types and rows that the SQL gives."""
     expected = run_sql(folder, sql)
-    kinds = {**ARROW_TYPES, "date": pa.date32()}
-    assert pa.schema([(name, kinds[kind]) for name, kind in rows.dtypes]) == expected.schema
-    assert_rows(rows, [row.values() for row in expected.to_pylist()])
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    _assert_same_rows(map(dict.values, found.to_pylist()), map(dict.values, expected.to_pylist()))

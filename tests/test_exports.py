@@ -41,7 +41,7 @@ BROKEN_FILES = [
     ["", "1"],
     ['id,"zone', "1,a"],
     ["zone,ZONE ", "a,b"],
-    ["id,remarks"],
+    ["ID,Remarks,ÉTAT"],
     ["id,,Hour,source_hour,timezone", "1,blank,5,6,2024-03-02T07:00:00Z"],
 ]
 ROLE_WORDS = ["cause|event", "zone", "junction", "closure|road", "time|date"]

@@ -1,5 +1,8 @@
 """Every result that SQL can state, against that SQL run by DuckDB on the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from kerbline.plans import (
@@ -24,8 +27,7 @@ from kerbline.plans import (
     streams,
     streams_sql,
 )
-from kerbline.schema import TABLES
-from tests.support import assert_matches_sql, write_input
+from tests.support import assert_matches_sql, large_table_paths
 
 STATED_RESULTS = {
     events.process_events: events_sql.PROCESSED_EVENTS,
@@ -91,19 +93,20 @@ STATED_RESULTS = {
 }
 
 
-@pytest.mark.parametrize("job", STATED_RESULTS, ids=lambda job: job.__name__)
-def test_result_on_sample_tables(spark, medium_tables, job):
-    assert_matches_sql(job(spark, medium_tables), medium_tables, STATED_RESULTS[job])
+@pytest.fixture(scope="module", params=["medium_tables", "empty_tables", "awkward_tables"])
+def outcome(request, spark):
+    """An input folder, and each job's finished result on it. The jobs run side by side, as they may in production."""
+    folder = request.getfixturevalue(request.param)
 
+    def run(job):
+        return job(spark, folder).toArrow()
 
-@pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for table in TABLES:
-        write_input(folder, table, [])
-    return str(folder)
+    with large_table_paths(spark) if request.param == "awkward_tables" else nullcontext():
+        with ThreadPoolExecutor(4) as pool:
+            return folder, {job: pool.submit(run, job) for job in STATED_RESULTS}
 
 
 @pytest.mark.parametrize("job", STATED_RESULTS, ids=lambda job: job.__name__)
-def test_result_on_empty_tables(spark, empty_tables, job):
-    assert_matches_sql(job(spark, empty_tables), empty_tables, STATED_RESULTS[job])
+def test_result(outcome, job):
+    folder, results = outcome
+    assert_matches_sql(results[job].result(), folder, STATED_RESULTS[job])

@@ -33,7 +33,7 @@ AWKWARD_TEXT = [
     "#not a comment",
     "Éclat 🚧",
     "nul \0 inside",
-    "﻿mark",
+    "\ufeffmark",
     'long, "text"\n' * 20_000,
 ]
 
