@@ -12,6 +12,13 @@ from kerbline.operators.evaluation import area_under_curve, thresholds
 from kerbline.operators.joins import Lookup
 from kerbline.sources.scratch import pin_with_totals
 
+MOST_SKETCHES = 10_000
+
+
+def for_sketching(rows: DataFrame, *columns: str) -> DataFrame:
+    """All rows of the columns, in a bounded number of partitions: each sends a sketch to the task that merges them."""
+    return rows.select(*columns).coalesce(MOST_SKETCHES)
+
 
 def zone_overview(raw: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Exact rows and estimated distinct ids and junctions, per zone and for the whole table.
@@ -23,7 +30,8 @@ def zone_overview(raw: DataFrame, sketch_bits: int = 14) -> DataFrame:
     def sketch(column: str) -> str:
         return f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {sketch_bits})"
 
-    zones = raw.groupBy("zone").agg(*named(row_count="count(1)", ids=sketch("id"), junctions=sketch("junction")))
+    figures = named(row_count="count(1)", ids=sketch("id"), junctions=sketch("junction"))
+    zones = for_sketching(raw, "id", "zone", "junction").groupBy("zone").agg(*figures)
     # Testing the zone together with an aggregate keeps the filter above the shuffle, which both parts then share.
     each = zones.where("zone IS NOT NULL OR row_count = 0").selectExpr(
         "'zone' AS level",
@@ -50,7 +58,7 @@ def medians(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0005)
         f"percentile_approx(CAST({name} AS DOUBLE), 0.5D, {accuracy}) AS approx_median)"
         for name in columns
     )
-    return rows.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)")
+    return for_sketching(rows, *columns).selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)")
 
 
 def busy_junctions(raw: DataFrame, least_share: float = 0.004, error: float = 0.0005) -> DataFrame:
@@ -60,7 +68,7 @@ def busy_junctions(raw: DataFrame, least_share: float = 0.004, error: float = 0.
     times the number of rows.
     """
     most_above_share, counters = math.ceil(1 / (least_share - error)), math.ceil(4 / error)
-    sketched = raw.where("junction IS NOT NULL").selectExpr(
+    sketched = for_sketching(raw.where("junction IS NOT NULL"), "junction").selectExpr(
         f"approx_top_k(junction, {most_above_share}, {counters}) AS busiest", "count(1) AS total_rows"
     )
     listed = sketched.selectExpr("inline(busiest) AS (junction, approx_rows)", "total_rows")

@@ -11,6 +11,7 @@ from kerbline.functions.event_time import TRAINING_PEAK_HOURS
 from kerbline.functions.expressions import double, first_match, long_form, named, text, texts, with_columns
 from kerbline.functions.hashing import row_hash
 from kerbline.operators.cleaning import drop_repeats, with_calendar, with_flags
+from kerbline.operators.estimates import for_sketching
 from kerbline.operators.feedback import labelled
 from kerbline.operators.joins import Lookup
 from kerbline.operators.ordering import number_rows, running_sums
@@ -87,7 +88,7 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     margin = 2 / _MEDIAN_ACCURACY
     bracket = f"array({double(0.5 - margin)}, {double(0.5 + margin)}), {_MEDIAN_ACCURACY}"
     sketches = {name: f"struct(count({name}), percentile_approx(double({name}), {bracket}))" for name in columns}
-    sketched = rows.agg(*named(**sketches)).first().asDict() if columns else {}
+    sketched = for_sketching(rows, *columns).agg(*named(**sketches)).first().asDict() if columns else {}
     found = {name: (size, *ends) for name, (size, ends) in sketched.items() if size}
     if not found:
         return {}

@@ -10,7 +10,7 @@ from kerbline.operators import features
 from kerbline.operators.features import SEED, Fills
 from kerbline.operators.oversampling import Minority, synthetic_samples
 from kerbline.schema import FEATURES, NUMERIC_FEATURES, present
-from kerbline.sources.scratch import pin, pin_with_totals
+from kerbline.sources.scratch import pin, spill_with_totals
 
 
 class MissingClassError(ValueError):
@@ -26,7 +26,7 @@ class TrainingData:
     def __init__(self, rows: DataFrame, seed: int = SEED) -> None:
         if not present(rows, FEATURES):
             raise ValueError(f"Training needs at least one of these columns: {', '.join(FEATURES)}.")
-        self._rows, counts = pin_with_totals(rows, negatives="count_if(label = 0)", positives="count_if(label = 1)")
+        self._rows, counts = spill_with_totals(rows, negatives="count_if(label = 0)", positives="count_if(label = 1)")
         self._seed = seed
         self.negatives: int = counts["negatives"]
         self.positives: int = counts["positives"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.operators.exports import Exports, column_roles
 from kerbline.sources.export_files import list_exports, read_export_records
 from kerbline.sources.folders import exists
-from kerbline.sources.scratch import pin
+from kerbline.sources.scratch import spill
 from kerbline.sources.tables import read_table
 from kerbline.sources.workspace import Workspace
 
@@ -71,7 +71,7 @@ def process_csv_exports(
     output keeps all the exports' columns; the result shows the values in the roles.
     """
     work, exports = Workspace(spark, input_dir, output_dir), Exports(_records(spark, input_dir))
-    processed = pin(exports.processed(roles))
+    processed = spill(exports.processed(roles))
     _quarantine(work, exports)
     work.save_csv("processed_exports", exports.widen(processed))
     return processed.drop("names", "fields")

@@ -16,7 +16,7 @@ from kerbline.operators.evaluation import FROM_HALF
 from kerbline.operators.joins import Lookup
 from kerbline.plans import saved
 from kerbline.schema import LABEL
-from kerbline.sources.scratch import pin
+from kerbline.sources.scratch import spill
 from kerbline.sources.tables import read_table
 from kerbline.sources.workspace import Workspace
 
@@ -79,7 +79,7 @@ def retraining_dataset(spark: SparkSession, input_dir: str, output_dir: str | No
     work = Workspace(spark, input_dir, output_dir)
     history = with_missing_flags(saved.processed_events(work))
     scored = feedback.with_latest_forecast(history, _forecasts(spark, input_dir))
-    return work.save_csv("forecast_retraining_set", pin(feedback.retraining_rows(scored)))
+    return work.save_csv("forecast_retraining_set", spill(feedback.retraining_rows(scored)))
 
 
 def zone_learning_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def junction_learning_report(spark: SparkSession, input_dir: str, output_dir: st
 
 def staffing_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay the staffing rule on past forecasts: per zone, police sent to open roads, and closures missed."""
-    events = pin(_outcomes(spark, input_dir, "event_type", "zone", "priority", "start_datetime"))
+    events = spill(_outcomes(spark, input_dir, "event_type", "zone", "priority", "start_datetime"))
     scored = feedback.with_latest_forecast(events, _forecasts(spark, input_dir))
     flagged = with_flags(with_calendar(scored), SCORING_PEAK_HOURS)
     return staffing.backtest(flagged, Lookup.of(staffing.zone_multipliers(events)))

@@ -14,7 +14,7 @@ from kerbline.plans import saved
 from kerbline.schema import LABEL
 from kerbline.sources.batches import arrival_batches
 from kerbline.sources.keyed_table import KeyedTable
-from kerbline.sources.scratch import pin
+from kerbline.sources.scratch import spill
 from kerbline.sources.workspace import Workspace
 
 
@@ -56,7 +56,7 @@ def refresh_junction_risk(
     """Rescore the stored junctions that revisions touch, and show every junction as reported and as revised."""
     work = Workspace(spark, input_dir, output_dir)
     scores, outcomes = work.keyed_table("junction_risk", "junction"), work.keyed_table("junction_outcomes", "id")
-    reported = pin(saved.distinct_events(work, "id", "junction", LABEL))
+    reported = spill(saved.distinct_events(work, "id", "junction", LABEL))
     if not outcomes.exists():
         scores.replace(_junction_risk(reported))
         outcomes.replace(revisions.unrevised(reported))

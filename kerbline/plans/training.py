@@ -18,7 +18,7 @@ from kerbline.operators.revisions import revised_events
 from kerbline.operators.training_data import TrainingData
 from kerbline.plans import saved
 from kerbline.schema import require_columns
-from kerbline.sources.scratch import pin, pin_with_totals
+from kerbline.sources.scratch import pin, spill_with_totals
 from kerbline.sources.workspace import Workspace
 
 HEADLINE_FEATURES = 20
@@ -99,7 +99,7 @@ def backtest_latest_month(
     rows = saved.training_rows(Workspace(spark, input_dir))
     require_columns(rows, ["id", "start_datetime"], "a backtest")
     month = year_month("start_datetime")
-    rows, totals = pin_with_totals(rows, latest=f"max({month})")
+    rows, totals = spill_with_totals(rows, latest=f"max({month})")
     model = fit(TrainingData(rows.where(f"{month} < {text(totals['latest'])}"), settings.seed), settings)
     scored = model.score(rows.where(f"{month} = {text(totals['latest'])}"))
     shown = scored.selectExpr("id", "start_datetime AS event_time", "label", "probability")

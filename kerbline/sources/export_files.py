@@ -10,7 +10,7 @@ from kerbline.operators.joins import Lookup
 from kerbline.operators.ordering import running_sums
 from kerbline.sources.scratch import pin
 
-_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
+_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]"}
 _FILE_ID = "shiftrightunsigned(xxhash64(_metadata.file_path), 2) AS file_id"
 
 
@@ -25,6 +25,8 @@ def read_export_records(spark: SparkSession, folder: str) -> DataFrame:
     Files are read as splittable lines, and the lines of a quoted field are put together afterwards. A quote that
     is never properly closed spoils only its own line.
     """
+    if list_exports(spark, folder).isEmpty():
+        raise FileNotFoundError(f"There are no CSV files in {folder}.")
     written = spark.read.options(**_CSV_FILES, lineSep="\n").text(folder)
     placed = written.selectExpr(
         _FILE_ID,

@@ -142,6 +142,11 @@ def test_records_of_a_folder_are_rebuilt_across_splits(spark, tmp_path, as_if_la
     assert len({record_id for record_id, *_ in found}) == len(found)
 
 
+def test_a_folder_without_exports_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no CSV files"):
+        exports.ingest_event_csv(spark, str(tmp_path))
+
+
 def test_loading_a_file_again_replaces_its_rows_and_keeps_the_others(spark, tmp_path):
     def load(name, content):
         (tmp_path / name).mkdir(exist_ok=True)
