@@ -25,6 +25,7 @@ SQUARED_MISMATCH = 2.0
 
 # A leaf box holds 2**4 points, and any other box as many boxes.
 _BOX_BITS = 4
+_SHARING_LEVEL = 2
 _POINTS_PER_TASK = 100_000
 
 
@@ -146,8 +147,7 @@ class _Index:
             first, last = (_parent(f"_leaf {sign} {self.sight}", level) for sign in "-+")
             wanted = f"{self.space.squared_distance_to_box()} < _reach OR (_child >= {first} AND _child <= {last})"
             reached = probes.join(boxes, "_box").where(wanted).selectExpr(*columns, "_child AS _box")
-            # This moves no rows. It keeps Spark from fusing all levels into one method too long for the JIT compiler.
-            probes = reached.coalesce(self._tasks)
+            probes = self._between_levels(reached, level)
         just_over_radius = "_radius * 1.000000000001D + 1e-300D"
         limit = f"IF(abs(_leaf - _box) <= {self.sight}, greatest({just_over_radius}, _reach), _reach)"
         pairs = self._with_leaf_points(with_columns(probes, _limit=limit))
@@ -157,6 +157,15 @@ class _Index:
     def _tasks(self) -> int:
         return max(self.line.sparkSession.sparkContext.defaultParallelism, self.size // _POINTS_PER_TASK)
 
+    def _between_levels(self, probes: DataFrame, level: int) -> DataFrame:
+        """At one level, share out the work of isolated points, which may reach every box.
+
+        At the others no rows move, but Spark is kept from fusing the joins into a method too long to be compiled.
+        """
+        if level == _SHARING_LEVEL:
+            return probes.repartition(self._tasks, "_box", "_leaf")
+        return probes.coalesce(self._tasks)
+
     def _with_leaf_points(self, probes: DataFrame) -> DataFrame:
         others = (f"{name} AS other_{name}" for name in self.line.columns)
         leaves = self.line.selectExpr(f"{_parent('_place - 1')} AS _box", *others)

@@ -132,7 +132,8 @@ def _advance(labels: DataFrame, links: DataFrame) -> DataFrame:
     )
     cores = labels.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(totals["shards"], cores), totals["shards"] // 2)
-    left, right = (side.repartition(tasks, "region", "shard").groupBy("region", "shard") for side in sides)
+    group = ("region", "shard")
+    left, right = (side.drop("shards").repartition(tasks, *group).groupBy(*group) for side in sides)
     return left.cogroup(right).applyInArrow(advance_searches, from_arrow_schema(LABEL_SCHEMA))
 
 

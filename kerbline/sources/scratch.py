@@ -30,9 +30,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage. Partitions and the order within them are kept."""
+    """Compute the rows once and cut their lineage. Partitions and the order within them are kept.
+
+    The columns are named anew, or Spark may take them for those of their source when the two are joined.
+    """
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def spill(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from kerbline.operators.features import class_balance, stratified_split
 from kerbline.plans import features
 from kerbline.plans.features_sql import CLASS_BALANCE, TRAINING_FEATURES, VOCABULARY
+from kerbline.session import temporary_settings
 from tests import brute_force
 from tests.support import assert_rows, event, frame, read_input, records, run_sql, tuples, write_input
 
@@ -122,6 +123,13 @@ def test_samples_balance_the_classes_and_lie_between_near_parents(spark, request
         assert 0 <= sample["fraction"] < 1 and any(explains(sample, *pair) for pair in itertools.product(*parents))
 
 
+def test_neighbours_are_found_without_adaptive_execution(spark, awkward_tables):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = Counter(rank for _, rank, *_ in tuples(features.minority_neighbours(spark, awkward_tables)))
+    open_roads = run_sql(awkward_tables, f"{TRAINING_FEATURES} WHERE label = 0").num_rows
+    assert found == dict.fromkeys(range(1, 6), open_roads)
+
+
 @pytest.mark.parametrize(("closures", "samples"), [(0, 0), (1, 0), (2, 6), (5, 0)])
 def test_tiny_or_balanced_minorities(spark, tmp_path, closures, samples):
     folder = write_input(tmp_path, "road_events", [event(n, n < closures) for n in range(10)])
