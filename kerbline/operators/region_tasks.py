@@ -107,8 +107,10 @@ def _expand(ways_in: list[dict], goals: set[str], roads: dict, borders: set[str]
         queue.append((cost, len(path), path, way["is_new"], junction == way["origin"], junction, way["distance"]))
     heapq.heapify(queue)
 
-    while queue and queue[0][0] <= budget:
+    new_in_queue = sum(way["is_new"] for way in ways_in)
+    while new_in_queue and queue[0][0] <= budget:
         cost, length, path, is_new, found_here, junction, distance = heapq.heappop(queue)
+        new_in_queue -= is_new
         if cost > cheapest[junction] + COST_TIE or (junction in best_path and best_path[junction] <= (length, path)):
             continue
         best_path[junction] = length, path
@@ -124,4 +126,5 @@ def _expand(ways_in: list[dict], goals: set[str], roads: dict, borders: set[str]
                 cheapest[other] = min(total, known)
                 onward = path and ([other, *path] if backwards else [*path, other])
                 heapq.heappush(queue, (total, len(onward), onward, is_new, True, other, distance + km))
+                new_in_queue += is_new
     return budget, reached

@@ -1,9 +1,10 @@
 """Cheapest paths for whole tables of junction pairs.
 
-A *search* spreads from one origin to all of its goals. In each step, Spark groups the searches' labels with the edges
-of the regions they have entered, tasks carry them across those regions, and a join hands the labels that reach a
-border junction to the other regions that share it. So the number of steps follows the regions that a route crosses,
-not its junctions (Tian et al., 2013), and no task ever holds more than one region.
+A *search* spreads from one origin to all of its goals, and a *label* is one way in which it reaches a junction. In
+each step, Spark groups the labels with the edges of the regions they have entered, tasks carry them across those
+regions, and a join hands the labels that reach a border junction to the other regions that share it. So the number of
+steps follows the regions that a route crosses, not its junctions (Tian et al., 2013), and no task ever holds more than
+one region.
 """
 
 from __future__ import annotations
@@ -27,10 +28,10 @@ _SEARCHES_PER_COPY = 16
 _LABELS_PER_COPY = 50_000
 
 # A search first looks this far: a multiple of the straight line's weight, plus an allowance for short trips.
-# Goals that it misses are sought again with a greater budget, so these affect speed alone.
+# Goals that it misses are sought again with ever greater budgets, so these affect speed alone.
 _DETOUR_FACTOR = 1.6
 _DETOUR_ALLOWANCE = 1.5
-_BUDGET_GROWTH = 4
+_BUDGET_FACTORS = (1, 4, 16, 256, math.inf)
 
 _SEARCH = ["origin", "backwards"]
 _GOAL = [*_SEARCH, "junction"]
@@ -43,15 +44,15 @@ def cheapest_routes(network: Network, requests: DataFrame) -> Lookup:
     """
     wanted = spill(_goals(network, requests))
     settled, size = [], 0
-    while True:
-        outcome = wanted.join(_best_arrivals(_spread(network, wanted, "array(origin)")), _GOAL, "left")
+    for factor in _BUDGET_FACTORS:
+        arrivals = _spread(network, with_columns(wanted, budget=f"budget * {double(factor)}"), keep_paths=True)
+        outcome = wanted.join(_best_arrivals(arrivals), _GOAL, "left")
         outcome, totals = spill_with_totals(outcome, missed="count_if(cost IS NULL)", size=total_bytes(outcome))
         settled.append(outcome.where("cost IS NOT NULL"))
         size += totals["size"]
         if not totals["missed"]:
             break
-        missed = outcome.where("cost IS NULL").select(*wanted.columns)
-        wanted = with_columns(missed, budget=f"budget * {_BUDGET_GROWTH}")
+        wanted = outcome.where("cost IS NULL").select(*wanted.columns)
     ends = ["IF(backwards, junction, origin) AS blocked_junction", "IF(backwards, origin, junction) AS destination"]
     return Lookup(reduce(DataFrame.union, settled).selectExpr(*ends, "path", "cost", "distance"), size)
 
@@ -66,7 +67,7 @@ def costs_from(network: Network, source: str) -> DataFrame:
         f"IF(junction = {text(source)}, region, NULL) AS origin_region",
         f"{double(math.inf)} AS budget",
     )
-    arrivals = _spread(network, goals, "CAST(array() AS ARRAY<STRING>)").select("junction", "cost")
+    arrivals = _spread(network, goals, keep_paths=False).select("junction", "cost")
     everyone = arrivals.union(network.nodes.selectExpr("junction", "NULL"))
     return everyone.groupBy("junction").agg(*named(route_cost="min(cost)"))
 
@@ -91,8 +92,9 @@ def _goals(network: Network, requests: DataFrame) -> DataFrame:
     )
 
 
-def _spread(network: Network, goals: DataFrame, first_path: str) -> DataFrame:
-    """All labels with which the searches reach their goals within budget. An empty first path tracks no paths."""
+def _spread(network: Network, goals: DataFrame, keep_paths: bool) -> DataFrame:
+    """All labels with which the searches reach their goals within budget."""
+    first_path = "array(origin)" if keep_paths else "CAST(array() AS ARRAY<STRING>)"
     searches = goals.groupBy(*_SEARCH).agg(*named(region="max(origin_region)", goals="count(1)", budget="max(budget)"))
     placed = searches.where("region IS NOT NULL")
     start = with_columns(placed, junction="origin", cost="0D", distance="0D", path=first_path)
@@ -120,7 +122,7 @@ def _spread(network: Network, goals: DataFrame, first_path: str) -> DataFrame:
 
 
 def _advance(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """One step. A region with many searches is copied to several tasks, and one with none is not read."""
+    """One step. A region with many searches is copied to several tasks, and one with none goes to no task."""
     work = named(searches="approx_count_distinct(origin) FILTER (WHERE is_new)", labels="count(1)")
     shards = f"ceil(greatest(sqrt(searches / {_SEARCHES_PER_COPY}), labels / {_LABELS_PER_COPY})) AS shards"
     load = labels.groupBy("region").agg(*work).where("searches > 0").selectExpr("region", shards)
@@ -130,8 +132,9 @@ def _advance(labels: DataFrame, links: DataFrame) -> DataFrame:
         with_columns(active.join(labels, "region", "inner"), shard="pmod(xxhash64(origin), shards)"),
         with_columns(active.join(links, "region", "inner"), shard="explode(sequence(0L, shards - 1))"),
     )
+    # The groups are small but costly. Left to itself, Spark would merge them into too few tasks.
     cores = labels.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(totals["shards"], cores), totals["shards"] // 2)
+    tasks = max(2 * min(totals["shards"], cores), totals["shards"] // 2)
     group = ("region", "shard")
     left, right = (side.drop("shards").repartition(tasks, *group).groupBy(*group) for side in sides)
     return left.cogroup(right).applyInArrow(advance_searches, from_arrow_schema(LABEL_SCHEMA))

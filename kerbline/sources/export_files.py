@@ -8,7 +8,7 @@ from kerbline.functions.csv_fields import closes_quotes, opens_quotes, stays_in_
 from kerbline.functions.expressions import named, with_columns
 from kerbline.operators.joins import Lookup
 from kerbline.operators.ordering import running_sums
-from kerbline.sources.scratch import pin
+from kerbline.sources.scratch import pin, spill
 
 _CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]"}
 _FILE_ID = "shiftrightunsigned(xxhash64(_metadata.file_path), 2) AS file_id"
@@ -27,20 +27,11 @@ def read_export_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     if list_exports(spark, folder).isEmpty():
         raise FileNotFoundError(f"There are no CSV files in {folder}.")
-    written = spark.read.options(**_CSV_FILES, lineSep="\n").text(folder)
-    placed = written.selectExpr(
-        _FILE_ID,
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS slot",
-        "value",
-        f"NOT {stays_in_quotes('value')} AS starts_stretch",
-    )
-    lines = pin(running_sums(placed, ["file_id"], ["block", "slot"], line_no="1", stretch="int(starts_stretch)"))
-    marked = Lookup.of(_multiline_records(lines)).join(lines, ["file_id", "stretch"])
-    is_part = "coalesce(stretch = opening OR (starts_stretch AND stretch = opening + 1), false)"
+    lines = _numbered_lines(spark, folder)
+    marked = Lookup.of(_lines_of_long_records(lines)).join(lines, ["file_id", "line_no"])
     joined = "array_join(sort_array(collect_list(struct(line_no, value))).value, '\\n')"
-    long_records = marked.where(is_part).groupBy("file_id", "opening").agg(*named(line_no="min(line_no)", value=joined))
-    records = long_records.drop("opening").union(marked.where(f"NOT {is_part}").select("file_id", "line_no", "value"))
+    long_records = marked.where("first_line IS NOT NULL").groupBy("file_id", "first_line").agg(*named(value=joined))
+    records = marked.where("first_line IS NULL").select("file_id", "line_no", "value").union(long_records)
     return records.selectExpr(
         "file_id + line_no AS record_id",
         "file_id",
@@ -49,17 +40,30 @@ def read_export_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _multiline_records(lines: DataFrame) -> DataFrame:
-    """The ``opening`` stretch of each record that spans lines, listed under both stretches that it touches.
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines are counted per split, so only the counts are shuffled. They are read once, as splits may vary."""
+    written = spark.read.options(**_CSV_FILES, lineSep="\n").text(folder)
+    place = ["_metadata.file_block_start AS split", "monotonically_increasing_id() AS slot"]
+    lines = spill(written.selectExpr(_FILE_ID, *place, "value"))
+    splits = lines.groupBy("file_id", "split").agg(*named(lines="count(1)", last_slot="max(slot)"))
+    counted = running_sums(splits, ["file_id"], ["split"], last_line="lines")
+    shifts = Lookup.of(counted.selectExpr("file_id", "split", "last_line - last_slot AS shift"))
+    return shifts.join(lines, ["file_id", "split"]).selectExpr("file_id", "slot + shift AS line_no", "value")
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """Every line of a record that spans lines, with that record's ``first_line``.
 
-    A stretch is a line that can't lie wholly inside quotes, and the lines after it that can. A record spans lines
-    where one stretch opens a quote and the next one closes it. A line may look like both; in a chain of such lines,
-    every second one is a closing line.
+    A *mark* is a line that can't lie wholly inside quotes. A record spans lines from a mark that opens a quote to
+    the next mark, if that closes it. A mark may look like both; in a chain of such marks, every second one closes.
     """
-    starts = lines.where("starts_stretch")
-    opening = starts.where(opens_quotes("value")).selectExpr("file_id", "stretch AS opening")
-    closed = starts.where(closes_quotes("value")).selectExpr("file_id", "stretch - 1 AS opening")
-    counted = running_sums(opening.join(closed, ["file_id", "opening"]), ["file_id"], ["opening"], pairs="1")
-    chains = running_sums(with_columns(counted, chain="opening - pairs"), ["file_id", "chain"], ["opening"], link="1")
+    marks = lines.where(f"NOT {stays_in_quotes('value')}").selectExpr(
+        "file_id", "line_no", f"{opens_quotes('value')} AS opens", f"{closes_quotes('value')} AS closes"
+    )
+    marks = running_sums(pin(marks), ["file_id"], ["line_no"], mark="1")
+    opening = marks.where("opens").selectExpr("file_id", "mark", "line_no AS first_line")
+    closing = marks.where("closes").selectExpr("file_id", "mark - 1 AS mark", "line_no AS last_line")
+    spans = running_sums(opening.join(closing, ["file_id", "mark"]), ["file_id"], ["mark"], span="1")
+    chains = running_sums(with_columns(spans, chain="mark - span"), ["file_id", "chain"], ["mark"], link="1")
     real = chains.where("link % 2 = 1")
-    return real.selectExpr("file_id", "explode(array(opening, opening + 1)) AS stretch", "opening")
+    return real.selectExpr("file_id", "explode(sequence(first_line, last_line)) AS line_no", "first_line")

@@ -30,6 +30,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    files, location = _locate(spark, path)
+    files.deleteOnExit(location)
+
+
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> Iterator[str]:
     """The names of the folders in ``parent`` that hold the marker file, from the last name to the first."""
     files, pattern = _locate(spark, f"{parent}/*/{marker}")

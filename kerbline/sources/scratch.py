@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from kerbline.functions.expressions import named
+from kerbline.sources.folders import remove_at_exit
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -44,9 +45,11 @@ def spill(rows: DataFrame) -> DataFrame:
     Loops need this form too: a checkpoint inherits the size estimate of its plan, which then multiplies with every
     pass, while a written table is planned by its real size.
     """
-    folder = new_folder(rows.sparkSession, "step")
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def pin_with_totals(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
