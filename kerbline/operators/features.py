@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.event_time import TRAINING_PEAK_HOURS
-from kerbline.functions.expressions import double, first_match, long_form, named, text, texts, with_columns
+from kerbline.functions.expressions import double, named, text, texts, with_columns
 from kerbline.functions.hashing import row_hash
 from kerbline.operators.cleaning import drop_repeats, with_calendar, with_flags
 from kerbline.operators.estimates import for_sketching
@@ -21,6 +21,10 @@ from kerbline.schema import FEATURES, LABEL, NUMERIC_FEATURES, TEXT_FEATURES, pr
 SEED = 42
 TEST_ONE_IN = 5
 
+# How the names of encoded features begin.
+INDICATOR_PREFIX = "cat__"
+NUMERIC_PREFIX = "num__"
+
 Fills = Mapping[str, str | float | None]
 
 _IDENTITY = ("id", "start_datetime", "logged_at")
@@ -85,29 +89,34 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     Spark's ``median`` gathers all distinct values in one task. Here a sketch first brackets the middle, values
     outside the bracket collapse onto its ends before the shuffle, and what remains is ranked in ranges.
     """
-    margin = 2 / _MEDIAN_ACCURACY
-    bracket = f"array({double(0.5 - margin)}, {double(0.5 + margin)}), {_MEDIAN_ACCURACY}"
-    sketches = {name: f"struct(count({name}), percentile_approx(double({name}), {bracket}))" for name in columns}
-    sketched = for_sketching(rows, *columns).agg(*named(**sketches)).first().asDict() if columns else {}
-    found = {name: (size, *ends) for name, (size, ends) in sketched.items() if size}
-    if not found:
+    brackets = _middle_brackets(rows, columns) if columns else []
+    if not brackets:
         return {}
-
-    def per_column(index: int, literal=double) -> str:
-        return first_match({f"column_name = {text(name)}": literal(item[index]) for name, item in found.items()})
-
-    size, low, high = per_column(0, "{}L".format), per_column(1), per_column(2)
-    values = rows.selectExpr(long_form({name: f"double({name})" for name in found})).where("value IS NOT NULL")
-    slot = f"CASE WHEN value < {low} THEN double('-inf') WHEN value > {high} THEN double('inf') ELSE value END"
-    slots = values.groupBy("column_name", *named(slot=slot)).agg(
-        *named(events="count(1)", least="min(value)", greatest="max(value)")
+    cells = ", ".join(
+        f"{text(name)}, double({name}), {size}L, {double(low)}, {double(high)}" for name, size, low, high in brackets
+    )
+    values = rows.selectExpr(f"stack({len(brackets)}, {cells}) AS (column_name, value, size, low, high)")
+    slot = "CASE WHEN value < low THEN double('-inf') WHEN value > high THEN double('inf') ELSE value END"
+    slots = (
+        values.where("value IS NOT NULL")
+        .groupBy("column_name", "size", *named(slot=slot))
+        .agg(*named(events="count(1)", least="min(value)", greatest="max(value)"))
     )
     counted = running_sums(slots, ["column_name"], ["slot"], reached="events")
-    middle = counted.where(f"2 * reached >= {size} AND 2 * (reached - events) <= {size}")
+    middle = counted.where("2 * reached >= size AND 2 * (reached - events) <= size")
     nearest_to_middle = "IF(slot = double('-inf'), greatest, least)"
     return dict(middle.groupBy("column_name").agg(F.expr(f"avg({nearest_to_middle})")).collect())
 
 
+def _middle_brackets(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str, int, float, float]]:
+    """For each column that has values: its name, their number, and two of them that enclose the median."""
+    margin = 2 / _MEDIAN_ACCURACY
+    around = f"array({double(0.5 - margin)}, {double(0.5 + margin)}), {_MEDIAN_ACCURACY}"
+    sketches = {name: f"struct(count({name}), percentile_approx(double({name}), {around}))" for name in columns}
+    sketched = for_sketching(rows, *columns).agg(*named(**sketches)).first()
+    return [(name, size, *ends) for name, (size, ends) in sketched.asDict().items() if size]
+
+
 def fill_values(rows: DataFrame, categories: DataFrame) -> Fills:
     """What fills each feature's gaps: the most frequent text (the smallest on a tie), or the median number."""
     commonest = categories.groupBy("column_name").agg(F.expr("min_by(value, struct(-events, value))"))
@@ -132,12 +141,12 @@ def impute(events: DataFrame, fills: Fills) -> DataFrame:
 
 def indicator_name(column: str, value: str) -> str:
     """The encoded feature that stands for one value of one column; both arguments are expressions."""
-    return f"concat('cat__', {column}, '_', {value})"
+    return f"concat({text(INDICATOR_PREFIX)}, {column}, '_', {value})"
 
 
 def numeric_name(column: str) -> str:
     """The encoded feature that carries a numeric column."""
-    return f"num__{column}"
+    return NUMERIC_PREFIX + column
 
 
 def vocabulary(categories: DataFrame, numeric: Sequence[str]) -> DataFrame:
@@ -145,11 +154,9 @@ def vocabulary(categories: DataFrame, numeric: Sequence[str]) -> DataFrame:
 
     It has a row per junction, so it stays a table and is never collected.
     """
-    numbers = categories.sparkSession.sql(f"SELECT explode(CAST(array({texts(numeric)}) AS ARRAY<STRING>)) AS name")
     indicators = categories.selectExpr(f"{indicator_name('column_name', 'value')} AS feature", "column_name", "value")
-    entries = indicators.union(
-        numbers.selectExpr(f"concat({text(numeric_name(''))}, name)", "name", "NULL")
-    )
+    names = categories.sparkSession.sql(f"SELECT explode(CAST(array({texts(numeric)}) AS ARRAY<STRING>)) AS name")
+    entries = indicators.union(names.selectExpr(f"concat({text(NUMERIC_PREFIX)}, name)", "name", "NULL"))
     column_order = F.expr(f"array_position(array({texts([*TEXT_FEATURES, *NUMERIC_FEATURES])}), column_name)")
     numbered, _ = number_rows(entries, [column_order, "value"], "_place")
     return numbered.selectExpr("CAST(_place - 1 AS INT) AS feature_index", "feature", "column_name", "value")

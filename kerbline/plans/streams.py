@@ -7,8 +7,6 @@ To run without stopping, start the streams of ``kerbline.streaming.tables`` dire
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators.model import STANDARD_SETTINGS, TrainingSettings
@@ -16,14 +14,12 @@ from kerbline.operators.training_data import MissingClassError
 from kerbline.plans import saved
 from kerbline.sources.workspace import Workspace
 from kerbline.streaming import learning, tables
-from kerbline.streaming.feeds import Feed, deliveries, enough_partitions
+from kerbline.streaming.feeds import DELIVERIES, Feed, enough_partitions
 from kerbline.streaming.sinks import LiveTable
 
 
 def _caught_up(table: LiveTable, *feeds: Feed) -> DataFrame:
-    partitions = enough_partitions(*feeds)
-    for _ in deliveries(*feeds):
-        table.start(most_partitions=partitions).awaitTermination()
+    table.start(most_partitions=enough_partitions(*feeds)).awaitTermination()
     return table.read()
 
 
@@ -92,20 +88,21 @@ def stream_continuous_learning(
     """
     work = Workspace(spark, input_dir, output_dir)
     events, corrections, upcoming = (Feed(work, name) for name in ("road_events", "event_revisions", "upcoming_events"))
-    models = learning.model_versions(events.stream(), corrections.stream(), work, settings)
-    advice = learning.recommendations_by_newest_model(upcoming.stream(), work)
-    submissions, scoring = deliveries(upcoming), None
-    with ExitStack() as running:
-        for _ in deliveries(events, corrections):
+    models = learning.model_versions(events.stream_as_delivered(), corrections.stream_as_delivered(), work, settings)
+    advice = learning.recommendations_by_newest_model(upcoming.stream_as_delivered(), work)
+    scoring = None
+    try:
+        for number in range(DELIVERIES):
+            events.deliver(number)
+            corrections.deliver(number)
             models.start(most_partitions=enough_partitions(events, corrections)).awaitTermination()
-            if scoring is None and work.versions(learning.LIVE_MODEL).latest():
-                scoring = advice.start(every="1 second")
-                running.callback(scoring.stop)
-            if scoring is not None:
-                next(submissions, None)
+            upcoming.deliver(number)
+            if work.versions(learning.LIVE_MODEL).latest():
+                scoring = scoring or advice.start(every="1 second")
                 scoring.processAllAvailable()
-        if scoring is None:
-            raise MissingClassError("No model could be trained: the outcomes lack a class.")
-        for _ in submissions:
-            scoring.processAllAvailable()
+    finally:
+        if scoring:
+            scoring.stop()
+    if not scoring:
+        raise MissingClassError("No model could be trained: the outcomes lack a class.")
     return advice.read()

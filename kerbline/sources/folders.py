@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under a path."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     files, location = _locate(spark, path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.schema import TABLES, ddl
 from kerbline.sources import folders
 from kerbline.sources.batches import arrival_batches
+from kerbline.sources.tables import table_path
 from kerbline.sources.workspace import Workspace
 
 BYTES_PER_BATCH = 64 * 2**30
-BACKFILL_BATCHES = 3
+DELIVERIES = 3
 
-_PARTITIONS_PER_SPLIT = 2
+_BYTES_PER_PARTITION = 8 * 2**20
+_FEWEST_PARTITIONS = 4
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The rows of files as they arrive in a folder, in the table's declared schema, however old the files are.
-
-    A batch has a bounded size, so a backlog, or a flood of copies of one row, is worked off in parts.
-    """
-    options = {"maxBytesPerTrigger": BYTES_PER_BATCH, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+def read_arrivals(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """The rows of files as they arrive in a folder, in the table's declared schema, however old the files are."""
+    options = {"maxBytesPerTrigger": bytes_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
     return spark.readStream.schema(ddl(TABLES[table])).options(**options).parquet(folder)
 
 
@@ -31,8 +29,8 @@ class Feed:
     """One input table as a stream.
 
     If the input folder has a subfolder named after the table, that is a live inbox and is read as it is. Otherwise
-    the stored table is backfilled: its rows are delivered, unchanged and in order of arrival, to an inbox in the
-    output folder. That happens once, however often the job is run.
+    the stored table is backfilled: its rows go, unchanged and in order of arrival, in ``DELIVERIES`` parts to an inbox
+    in the output folder. That happens once, however often the job is run.
     """
 
     def __init__(self, work: Workspace, table: str) -> None:
@@ -41,38 +39,37 @@ class Feed:
         self._inbox = f"{work.input_dir}/{table}" if self.is_live else work.path(f"backfill/{table}")
 
     def stream(self) -> DataFrame:
-        """The rows that have arrived or will arrive."""
+        """The whole feed. A backfill is delivered at once, and is read in batches no larger than a delivery."""
+        if self.is_live:
+            return self.stream_as_delivered()
+        for number in range(DELIVERIES):
+            self.deliver(number)
+        per_delivery = folders.size_bytes(self._work.spark, self._inbox) // DELIVERIES
+        return read_arrivals(self._work.spark, self._inbox, self._table, min(per_delivery, BYTES_PER_BATCH))
+
+    def stream_as_delivered(self) -> DataFrame:
+        """The feed for a caller that paces a backfill itself, with ``deliver``."""
         if not self.is_live:
             folders.make_folder(self._work.spark, self._inbox)
         return read_arrivals(self._work.spark, self._inbox, self._table)
 
     def deliver(self, number: int) -> None:
-        """Put one batch of a backfill into the inbox, unless an earlier run has."""
+        """Put one part of a backfill into the inbox, unless it is there already or the feed is live."""
         name = f"backfill/{self._table}/delivery-{number}"
-        if not self._work.is_saved(name):
-            self._work.save_table(name, self._batches[number])
+        if not self.is_live and not self._work.is_saved(name):
+            self._work.save_table(name, self._parts[number])
 
-    @cached_property
-    def stored(self) -> DataFrame:
-        """The table that a backfill delivers."""
-        return self._work.table(self._table)
+    def stored_bytes(self) -> int:
+        """The size of the table that a backfill delivers."""
+        return folders.size_bytes(self._work.spark, table_path(self._work.spark, self._work.input_dir, self._table))
 
     @cached_property
-    def _batches(self) -> list[DataFrame]:
-        return arrival_batches(self.stored, self._table, BACKFILL_BATCHES)
+    def _parts(self) -> list[DataFrame]:
+        return arrival_batches(self._work.table(self._table), self._table, DELIVERIES)
 
 
 def enough_partitions(*feeds: Feed) -> int | None:
-    """State partitions that suffice for backfills, going by their tables' file splits; None if any feed is live."""
+    """A number of state partitions that suffices for backfills; None if any feed is live, and so of unknown size."""
     if any(feed.is_live for feed in feeds):
         return None
-    return _PARTITIONS_PER_SPLIT * sum(feed.stored.rdd.getNumPartitions() for feed in feeds)
-
-
-def deliveries(*feeds: Feed) -> Iterator[int]:
-    """Deliver the feeds' backfills side by side, pausing after each batch; just once if all the feeds are live."""
-    backfilled = [feed for feed in feeds if not feed.is_live]
-    for number in range(BACKFILL_BATCHES if backfilled else 1):
-        for feed in backfilled:
-            feed.deliver(number)
-        yield number
+    return max(sum(feed.stored_bytes() for feed in feeds) // _BYTES_PER_PARTITION, _FEWEST_PARTITIONS)

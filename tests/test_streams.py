@@ -60,6 +60,11 @@ def test_a_backfill_is_delivered_once_however_often_it_runs(spark, tmp_path, fol
         assert_rows(streams.stream_diversion_plans(spark, *folders).select("route_id", "route"), [(1, "J"), (2, None)])
 
 
+def test_a_backfill_is_read_in_several_batches(spark, small_tables, tmp_path):
+    streams.stream_process_events(spark, small_tables, str(tmp_path))
+    assert len(list(tmp_path.glob("stream_checkpoints/*/commits/[0-9]*"))) == 3
+
+
 def test_a_newer_forecast_undoes_the_earlier_one_whichever_side_comes_first(spark, tmp_path, folders):
     def arrive(file, events, forecasts):
         write_input(tmp_path, "road_events", events, file=file)
