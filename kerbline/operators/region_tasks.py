@@ -7,12 +7,12 @@ so executors need no copy of the package.
 from __future__ import annotations
 
 import heapq
-import math
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,10 +38,6 @@ LABEL_SCHEMA = pa.schema(
 )
 
 
-def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
-    return zip(*(table[name].to_numpy(zero_copy_only=False).tolist() for name in columns))
-
-
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table(list(map(list, zip(*rows))), schema=schema) if rows else schema.empty_table()
 
@@ -56,7 +52,7 @@ def connected_pieces(key: tuple, links: pa.Table) -> pa.Table:
             junction = leaders[junction]
         return junction
 
-    for ends in _rows(links, "src", "dst"):
+    for ends in zip(links["src"].to_numpy(), links["dst"].to_numpy()):
         smaller, greater = sorted(map(leader, ends))
         leaders[greater] = smaller
     return _table([(key[0].as_py(), junction, leader(junction)) for junction in leaders], PIECE_SCHEMA)
@@ -68,63 +64,105 @@ def advance_searches(key: tuple, labels: pa.Table, links: pa.Table) -> pa.Table:
     ``labels`` holds the searches' ways into the region, and their goals in it as rows without a cost. ``links``
     holds the region's edges, and its border junctions as rows without a ``dst``.
     """
-    roads, borders = defaultdict(list), set()
-    for src, dst, weight, distance in _rows(links, "src", "dst", "weight", "distance"):
-        if dst is None:
-            borders.add(src)
-        else:
-            roads[src].append((dst, weight, distance))
-            roads[dst].append((src, weight, distance))
-
+    region = _Region(links, labels["junction"])
     entries, goals = defaultdict(list), defaultdict(set)
-    for label in labels.to_pylist():
+    for label, node in zip(labels.to_pylist(), region.numbers(labels["junction"]).tolist()):
         search = label["origin"], label["backwards"]
         if label["cost"] is None:
-            goals[search].add(label["junction"])
+            goals[search].add(node)
         else:
-            entries[search].append(label)
+            entries[search].append({**label, "node": node})
 
     found = []
     for search, ways_in in entries.items():
-        budget, reached = _expand(ways_in, goals[search], roads, borders)
+        least, budget = region.least_costs(ways_in, goals[search])
+        reached = _best_labels(region, ways_in, goals[search], least, budget)
         found += [(key[0].as_py(), *search, ways_in[0]["goals"], budget, *label) for label in reached]
     return _table(found, LABEL_SCHEMA)
 
 
-def _expand(ways_in: list[dict], goals: set[str], roads: dict, borders: set[str]) -> tuple[float, list[tuple]]:
-    """Extend labels cheapest first, up to the budget, which shrinks once all the search's goals are reached.
-
-    Besides its cheapest label, a junction passes on any that ties with it and has a better path: fewer junctions,
-    then smaller names. Ways in from earlier steps are replayed only to hold back what they already beat.
+class _Region:
+    """A region's junctions by number, and its edges in both directions, sorted by the junction they leave."""
+
+    def __init__(self, links: pa.Table, visited: pa.ChunkedArray) -> None:
+        edges = links.filter(links["dst"].is_valid())
+        mentions = [*edges["src"].chunks, *edges["dst"].chunks, *visited.chunks]
+        self._names = pa.chunked_array(mentions, visited.type).unique()
+        self.names = self._names.to_numpy(zero_copy_only=False)
+        self.borders = self.numbers(links["src"].filter(links["dst"].is_null()))
+        src, dst = self.numbers(edges["src"]), self.numbers(edges["dst"])
+        order = np.argsort(np.concatenate([src, dst]))
+        self._tails, self._heads = np.concatenate([src, dst])[order], np.concatenate([dst, src])[order]
+        self._weights, self._km = (np.tile(edges[name].to_numpy(), 2)[order] for name in ("weight", "distance"))
+        self._first_arc = np.searchsorted(self._tails, np.arange(len(self.names) + 1))
+
+    def numbers(self, junctions: pa.ChunkedArray) -> np.ndarray:
+        return pc.index_in(junctions, self._names).to_numpy().astype(np.intp)
+
+    def least_costs(self, ways_in: list[dict], goals: set[int]) -> tuple[np.ndarray, float]:
+        """Each junction's least cost if within the budget, and that budget, which shrinks if all goals are here."""
+        least, budget = np.full(len(self.names), np.inf), min(way["budget"] for way in ways_in)
+        targets = np.array(list(goals))
+        heads, totals = (np.array([way[part] for way in ways_in]) for part in ("node", "cost"))
+        while heads.size:
+            np.minimum.at(least, heads, totals)
+            if len(goals) == ways_in[0]["goals"]:
+                budget = min(budget, least[targets].max() + COST_TIE)
+            arcs = self._arcs_from(heads)
+            heads, totals = self._heads[arcs], least[self._tails[arcs]] + self._weights[arcs]
+            cheaper = np.flatnonzero((totals < least[heads]) & (totals <= budget))
+            heads, totals = heads[cheaper], totals[cheaper]
+        return least, budget
+
+    def cheapest_roads(self, least: np.ndarray, ends: set[int]) -> dict[int, list[tuple]]:
+        """By the junction they leave, the few edges that lie on a cheapest or tying way to one of the ends."""
+        roads, seen = defaultdict(list), set(ends)
+        while ends:
+            back = self._arcs_from(np.array(list(ends)))
+            back = back[least[self._heads[back]] + self._weights[back] <= least[self._tails[back]] + COST_TIE]
+            starts, *road = (values[back].tolist() for values in (self._heads, self._tails, self._weights, self._km))
+            for start, onward in zip(starts, zip(*road)):
+                roads[start].append(onward)
+            ends = set(starts) - seen
+            seen |= ends
+        return roads
+
+    def _arcs_from(self, nodes: np.ndarray) -> np.ndarray:
+        """The positions of the arcs that leave any of the nodes, each once."""
+        chosen = np.zeros(len(self.names), bool)
+        chosen[nodes] = True
+        nodes = chosen.nonzero()[0]
+        first = self._first_arc[nodes]
+        counts = self._first_arc[nodes + 1] - first
+        shifts = (first - counts.cumsum() + counts).repeat(counts)
+        return shifts + np.arange(len(shifts))
+
+
+def _best_labels(region: _Region, ways_in: list[dict], goals: set[int], least: np.ndarray, budget: float) -> list:
+    """Follow the cheapest roads, and return the new labels at goals and borders.
+
+    Labels are taken best path first: fewer junctions, then smaller names. A junction passes on a later one only if
+    it is cheaper still. Ways in from earlier steps are replayed only to hold back what they already beat.
     """
-    backwards, all_goals = ways_in[0]["backwards"], ways_in[0]["goals"]
-    budget = min(way["budget"] for way in ways_in)
-    unreached = set(goals) if len(goals) == all_goals else None
-    cheapest, best_path, reached, queue = {}, {}, [], []
+    limit = min(budget, sys.float_info.max)
+    goals = {goal for goal in goals if least[goal] <= limit}
+    borders = set(region.borders[least[region.borders] <= limit].tolist())
+    roads, offered, accepted, reached, queue = region.cheapest_roads(least, goals | borders), {}, {}, [], []
     for way in ways_in:
-        junction, cost, path = way["junction"], way["cost"], way["path"]
-        cheapest[junction] = min(cost, cheapest.get(junction, math.inf))
-        queue.append((cost, len(path), path, way["is_new"], junction == way["origin"], junction, way["distance"]))
-    heapq.heapify(queue)
-
-    new_in_queue = sum(way["is_new"] for way in ways_in)
-    while new_in_queue and queue[0][0] <= budget:
-        cost, length, path, is_new, found_here, junction, distance = heapq.heappop(queue)
-        new_in_queue -= is_new
-        if cost > cheapest[junction] + COST_TIE or (junction in best_path and best_path[junction] <= (length, path)):
+        path, is_origin = way["path"], way["junction"] == way["origin"]
+        heapq.heappush(queue, (len(path), path, way["cost"], way["is_new"], is_origin, way["node"], way["distance"]))
+
+    while queue:
+        _, path, cost, is_new, found_here, node, distance = heapq.heappop(queue)
+        if cost > min(least[node] + COST_TIE, limit) or cost >= accepted.get(node, np.inf):
             continue
-        best_path[junction] = length, path
-        at_goal, at_border = junction in goals, found_here and junction in borders
+        accepted[node] = cost
+        at_goal, at_border = node in goals, found_here and node in borders
         if is_new and (at_goal or at_border):
-            reached.append((junction, cost, distance, path, at_goal, at_border))
-        if at_goal and unreached:
-            unreached.discard(junction)
-            budget = budget if unreached else min(budget, cost + COST_TIE)
-        for other, weight, km in roads[junction]:
-            total, known = cost + weight, cheapest.get(other, budget)
-            if total <= known + COST_TIE:
-                cheapest[other] = min(total, known)
-                onward = path and ([other, *path] if backwards else [*path, other])
-                heapq.heappush(queue, (total, len(onward), onward, is_new, True, other, distance + km))
-                new_in_queue += is_new
-    return budget, reached
+            reached.append((region.names[node], cost, distance, path, at_goal, at_border))
+        for other, weight, km in roads[node]:
+            if cost + weight < offered.get(other, np.inf):
+                offered[other], name = cost + weight, region.names[other]
+                onward = path and ([name, *path] if ways_in[0]["backwards"] else [*path, name])
+                heapq.heappush(queue, (len(onward), onward, cost + weight, is_new, True, other, distance + km))
+    return reached
