@@ -75,6 +75,14 @@ def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.selectExpr(*merged.values())
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of the table has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def long_form(values: Mapping[str, str], name: str = "column_name", value: str = "value") -> str:
     """A generator that turns one row into a (name, value) row for each entry of ``values``."""
     pairs = ", ".join(f"{text(label)}, {expression}" for label, expression in values.items())

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import AtomicType, VariantType
+
 from kerbline.functions.expressions import double, quoted, text
 
 _MANTISSA_STEPS = 2**53
@@ -18,6 +21,12 @@ def row_hash(columns: Iterable[str], seed: int = 0) -> str:
     return f"xxhash64({seed}L, {parts})"
 
 
+def content_hash(rows: DataFrame) -> str:
+    """A hash of the plain columns of any table, to spread or order its rows in a repeatable way."""
+    plain = [f.name for f in rows.schema if isinstance(f.dataType, AtomicType) and f.dataType != VariantType()]
+    return row_hash(plain) if plain else "0L"
+
+
 def fingerprint_columns(columns: list[str]) -> dict[str, str]:
     """Two hashes that make a 128-bit identity: among a trillion rows, the odds of any clash are about 1e-15."""
     return {"_print_1": row_hash(columns, seed=1), "_print_2": row_hash(reversed(columns), seed=2)}

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kerbline.functions.expressions import named, with_columns
+from kerbline.functions.expressions import named
 from kerbline.operators.joins import Lookup
 from kerbline.operators.region_tasks import PIECE_SCHEMA, connected_pieces
 from kerbline.sources.scratch import pin, pin_with_totals, spill, spill_with_totals
@@ -26,31 +24,28 @@ def components_and_borders(links: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     junctions = Lookup.of(pieces.groupBy("junction").agg(*named(first_piece="min(piece)", regions="count(1)")))
     shared = pin(junctions.join(pieces, "junction").where("regions > 1"))
-    merged = Lookup.of(merge_linked(shared.selectExpr("piece AS a", "first_piece AS b")))
-    placed = merged.join(junctions.table.selectExpr("junction", "first_piece AS name"), "name")
-    return placed.selectExpr("junction", "coalesce(component, name) AS component"), shared.select("junction", "region")
+    merged = connected_components(shared.selectExpr("piece AS a", "first_piece AS b"))
+    placed = merged.join(junctions.table.selectExpr("junction", "first_piece AS node"), "node")
+    return placed.selectExpr("junction", "coalesce(component, node) AS component"), shared.select("junction", "region")
 
 
-def merge_linked(links: DataFrame) -> DataFrame:
-    """For every ``name`` among the (``a``, ``b``) links, the smallest name connected to it, as ``component``.
+def connected_components(links: DataFrame) -> Lookup:
+    """From (``a``, ``b``) links, the smallest node that each ``node`` is connected to, as ``component``.
 
-    In each step every group joins the one among itself and its neighbours that hashes lowest. A fixed share of the
-    groups vanishes each time, whatever the graph's diameter (Bögeholz, Brand and Todor, 2020).
+    A node that is the smallest itself gets no row. In each step every node takes its smallest neighbour as its parent.
+    The link to the parent then moves up to the grandparent, and every other link moves to the parents of its two
+    ends (Liu and Tarjan, 2019). Links never multiply, and a long chain halves with each step.
     """
-    names = links.selectExpr("explode(array(a, b)) AS name").distinct().selectExpr("name", "name AS a")
-    for step in count():
-        open_links = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        links, totals = spill_with_totals(open_links, links="count(1)")
-        if not totals["links"]:
-            break
-        choices = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (member, choice)")
-        leaders = Lookup.of(choices.groupBy("member").agg(*named(leader=f"min_by(choice, xxhash64({step}, choice))")))
-        names = spill(_follow(names, "a", leaders))
-        links = _follow(_follow(links, "a", leaders), "b", leaders)
-    smallest = Lookup.of(names.groupBy("a").agg(*named(component="min(name)")))
-    return smallest.join(names, "a").select("name", "component")
-
-
-def _follow(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
-    led = leaders.select(f"member AS {column}", "leader").join(rows, column)
-    return with_columns(led, **{column: f"coalesce(leader, {column})"}).drop("leader")
+    links = spill(links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
+    while True:
+        parents = Lookup.spilled(links.groupBy("high").agg(*named(parent="min(low)")))
+        ends = parents.select("high AS low", "parent AS above").join(parents.join(links, "high"), "low")
+        moved = ends.selectExpr(
+            "IF(low = parent, high, parent) AS a",
+            "coalesce(above, low) AS b",
+            "low <> parent OR above IS NOT NULL AS has_moved",
+        )
+        ordered = moved.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low", "has_moved")
+        links, totals = spill_with_totals(ordered, moves="count_if(has_moved)")
+        if not totals["moves"]:
+            return parents.select("high AS node", "parent AS component")

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from kerbline.functions.expressions import quoted
-from kerbline.sources.scratch import pin_with_totals
+from kerbline.functions.expressions import quoted, spare_name
+from kerbline.functions.hashing import content_hash
+from kerbline.sources.scratch import pin_with_totals, spill_with_totals
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 1_000_000
-MOST_SALTED_KEYS = 10_000
+MOST_HOT_KEYS = 100_000
 
 
 def broadcast_if_small(table: DataFrame, size_bytes: int) -> DataFrame:
@@ -49,11 +51,21 @@ class Lookup:
         pinned, totals = pin_with_totals(table, size=total_bytes(table))
         return cls(pinned, totals["size"])
 
+    @classmethod
+    def spilled(cls, table: DataFrame) -> Lookup:
+        """Like ``of``, but kept as a Parquet table, which suits loops and lookups that may be large."""
+        stored, totals = spill_with_totals(table, size=total_bytes(table))
+        return cls(stored, totals["size"])
+
     @classmethod
     def of_stored(cls, table: DataFrame) -> Lookup:
         """Measure a table that is saved or pinned already, without copying it."""
         return cls(table, table.selectExpr(total_bytes(table)).first()[0])
 
+    @property
+    def is_empty(self) -> bool:
+        return not self.size_bytes
+
     def select(self, *expressions: str) -> Lookup:
         """The same lookup with fewer or renamed columns."""
         return Lookup(self.table.selectExpr(*expressions), self.size_bytes)
@@ -67,22 +79,27 @@ class Lookup:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Hot keys get a salt per ``ROWS_PER_SALT`` rows, and their lookup rows are copied to each salt.
+    """The rows of a hot key are dealt over several salts, and its lookup rows are copied to each of them.
 
-    A row's salt follows from the partition it comes from. That spreads even identical rows, and unlike a random
-    number it is the same when a task is retried. The limit bounds the broadcast list of hot keys; keys beyond it are
-    joined all the same, only unsalted.
+    A row's salt follows from its content and from the partition it comes from. That spreads even identical rows, and
+    unlike a random number it is the same when a task is retried. A salt holds ``ROWS_PER_SALT`` rows, or more in a
+    table so large that over ``MOST_HOT_KEYS`` keys could exceed that. This bounds the broadcast list of hot keys.
     """
     if how in ("inner", "semi"):
         rows = rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in keys))
     key = f"struct({', '.join(map(quoted, keys))})"
-    sizes = rows.groupBy(*keys).count().selectExpr(f"{key} AS _hot_key", f"ceil(count / {ROWS_PER_SALT}) AS _salts")
-    hot = F.broadcast(sizes.where("_salts > 1").orderBy(F.desc("_salts"), "_hot_key").limit(MOST_SALTED_KEYS))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(hot, F.expr(f"{key} = _hot_key"), "left")
-        return marked.selectExpr(*map(quoted, side.columns), f"{salt} AS _salt")
-
-    spread = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1L))")
-    copied = salted(table, "explode(sequence(0L, coalesce(_salts, 1L) - 1))")
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    hot_key, salts, salt = (spare_name(rows, name) for name in ("_hot_key", "_salts", "_salt"))
+    sizes = rows.selectExpr(f"{key} AS {hot_key}").groupBy(hot_key).count().where(f"count > {ROWS_PER_SALT}")
+    common, totals = spill_with_totals(sizes, rows="sum(count)")
+    if not totals["rows"]:
+        return rows.join(table.hint("merge"), keys, how)
+    per_salt = max(ROWS_PER_SALT, math.ceil(totals["rows"] / MOST_HOT_KEYS))
+    hot = F.broadcast(common.where(f"count > {per_salt}").selectExpr(hot_key, f"ceil(count / {per_salt}) AS {salts}"))
+
+    def salted(side: DataFrame, value: str) -> DataFrame:
+        marked = side.join(hot, F.expr(f"{key} <=> {hot_key}"), "left")
+        return marked.selectExpr(*map(quoted, side.columns), f"{value} AS {salt}")
+
+    spread = salted(rows, f"nvl2({salts}, pmod(xxhash64({content_hash(rows)}, spark_partition_id()), {salts}), 0L)")
+    copied = salted(table, f"explode(sequence(0L, coalesce({salts}, 1L) - 1))")
+    return spread.join(copied.hint("merge"), [*keys, salt], how).drop(salt)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from typing import Any
 
@@ -15,13 +14,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without the setting."""
+    """The folder named by ``spark.checkpoint.dir``, or else one in the warehouse, which executors share as well."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not root and context.master.partition("[")[0] != "local":
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not root and warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="kerbline-"))
+        context.setCheckpointDir(root or f"{warehouse}/checkpoints")
     return (root or context.getCheckpointDir()).rstrip("/")
 
 

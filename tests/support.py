@@ -116,9 +116,8 @@ def assert_rows(rows, expected):
 def run_sql(folder, sql):
     """The result of DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            if Path(folder, f"{table}.parquet").exists():
-                database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(database.sql(sql))
 
 

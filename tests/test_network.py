@@ -7,7 +7,7 @@ import pytest
 
 from kerbline.functions.geodesy import geodesic_km
 from kerbline.operators import network
-from kerbline.operators.components import merge_linked
+from kerbline.operators.components import connected_components
 from kerbline.plans.network import build_junction_network, network_summary
 from tests import brute_force
 from tests.support import assert_rows, csv_rows, event, frame, records, tuples, write_input
@@ -67,8 +67,9 @@ def test_regions_stay_small_around_hubs_and_components_span_them(spark):
 
 def test_long_chains_merge_into_one_component_each(spark):
     links = [(f"{chain}{n:03}", f"{chain}{n + 1:03}") for chain in "ab" for n in range(60)] + [("c000", "c000")]
-    names = {name for link in links for name in link}
-    assert_rows(merge_linked(frame(spark, "a string, b string", links)), [(name, f"{name[0]}000") for name in names])
+    later_names = {name for link in links for name in link if not name.endswith("000")}
+    components = connected_components(frame(spark, "a string, b string", links))
+    assert_rows(components.table, [(name, f"{name[0]}000") for name in later_names])
 
 
 def test_a_rebuild_replaces_the_saved_graph(spark, tmp_path):

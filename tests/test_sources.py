@@ -137,6 +137,7 @@ def test_reusable_outputs_follow_the_input_files_and_settings(spark, tmp_path):
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/home/warehouse"}, sparkContext=context)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(cluster)
