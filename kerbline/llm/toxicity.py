@@ -27,9 +27,10 @@ from kerbline.sources.scratch import spill_with_totals
 
 # Up to about this many words a text counts as short, and its terms are not diluted.
 SHORT_TEXT_WORDS = 100
-STEM_LENGTHS = (5, 7)
+# How fast the score rises: one sure insult scores 0.5 in a short text, and 0.3 in 340 words.
+STEEPNESS = 0.75
 # Before the labels are seen: the odds that a term is abusive, and the share of its documents that are then toxic.
-PRIOR_ODDS, TOXIC_SHARE_IF_ABUSIVE = 1e-4, 0.95
+PRIOR_ODDS, TOXIC_SHARE_IF_ABUSIVE = 1e-3, 0.95
 
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 _BARE_NUMBER = re.compile(r"[0-9](?<![\w@$!].)[0-9]*+(?![@$!]?\w)")
@@ -79,7 +80,7 @@ class Scorer:
         self._automaton.make_automaton()
 
     def __call__(self, text: str) -> float:
-        """``1 - exp(-density)``. The density is the terms' weight over the square root of the relative length.
+        """A score that rises from 0 towards 1 with the terms' weight over the square root of the relative length.
 
         The root keeps an abusive paragraph visible in a long text, which plain division would hide. Of terms that
         start at the same word, the heaviest counts.
@@ -96,7 +97,8 @@ class Scorer:
         for start, end, weight in hits:
             if end > excused_until[start]:
                 heaviest[start] = max(heaviest[start], weight)
-        return 1 - math.exp(-heaviest.total() / math.sqrt(1 + (folded.count(" ") - 1) / SHORT_TEXT_WORDS))
+        density = heaviest.total() / math.sqrt(1 + (folded.count(" ") - 1) / SHORT_TEXT_WORDS)
+        return 1 - math.exp(-STEEPNESS * density)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = SEED_LEXICON) -> DataFrame:
@@ -115,13 +117,17 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = SEED_LEXICON) -> DataFram
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, seed: Lexicon = SEED_LEXICON, max_fit_rows: int = 20_000, max_terms: int = 50_000
+    docs: DataFrame,
+    labels: DataFrame,
+    seed: Lexicon = SEED_LEXICON,
+    max_fit_rows: int = 50_000,
+    max_terms: int = 50_000,
 ) -> Lexicon:
-    """Extend a lexicon by the words and stems that mark the documents whose (``doc_id``, ``toxic``) label is 1.
+    """Extend a lexicon by the words that mark the documents whose (``doc_id``, ``toxic``) label is 1.
 
-    At most ``max_fit_rows`` labels are used, picked by a hash of the id. A term's weight is the posterior probability
-    that it is abusive, and the ``max_terms`` heaviest are kept. Labels with a null are ignored, and an id with both
-    labels is toxic. Without documents of both kinds the seed comes back as it is.
+    At most ``max_fit_rows`` labels are used, picked by a hash of the id. A word's weight is the posterior probability
+    that it is abusive, times the toxic share of its documents, and the ``max_terms`` heaviest are kept. Labels with a
+    null are ignored, and an id with both labels is toxic. Without documents of both kinds the seed comes back as it is.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     known = known.groupBy("doc_id").agg(*named(toxic="max(CAST(toxic AS INT)) = 1"))
@@ -139,8 +145,9 @@ def learn_lexicon(
     for_abuse = double(math.log(TOXIC_SHARE_IF_ABUSIVE / usual_share))
     against = double(min(0, math.log((1 - TOXIC_SHARE_IF_ABUSIVE) / (1 - usual_share))))
     log_odds = f"{double(math.log(PRIOR_ODDS))} + contexts * {for_abuse} + in_clean * {against}"
-    likely = terms.selectExpr("term", f"{log_odds} AS log_odds").where("log_odds > -1")
-    best = likely.orderBy(F.desc("log_odds"), "term").limit(max_terms).selectExpr("term", "1 / (1 + exp(-log_odds))")
+    likely = terms.where(f"{log_odds} > -1.5 AND in_toxic > in_clean")
+    weighted = likely.selectExpr("term", f"in_toxic / (in_toxic + in_clean) / (1 + exp(-({log_odds}))) AS weight")
+    best = weighted.orderBy(F.desc("weight"), "term").limit(max_terms)
     learned = {term: max(weight, seed.weights.get(term, 0)) for term, weight in best.collect()}
     return Lexicon({**seed.weights, **learned}, seed.exceptions)
 
@@ -152,14 +159,14 @@ def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     fold = Folder()
     for batch in batches:
-        for part in slices(len(batch), 1000):
+        for part in slices(len(batch), 2000):
             in_toxic, in_clean = Counter(), Counter()
             for text, is_toxic in zip(text_values(batch["text"][part]), batch["toxic"][part].to_pylist()):
                 words = fold(text).split()
                 if is_toxic:
                     in_toxic.update(_first_contexts(words).items())
                 else:
-                    in_clean.update({term for word in set(words) for term in _terms(word)})
+                    in_clean.update(set(words))
             columns = {
                 "term": pa.array([*(term for term, _ in in_toxic), *in_clean], pa.string()),
                 "context": pa.array([context for _, context in in_toxic] + [None] * len(in_clean), pa.int64()),
@@ -169,15 +176,9 @@ def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns)
 
 
-def _terms(word: str) -> list[str]:
-    return [word, *(f"{word[:length]}*" for length in STEM_LENGTHS if length <= len(word))]
-
-
 def _first_contexts(words: list[str]) -> dict[str, int]:
     contexts = {}
     for before, word, after in zip(["", *words], words, [*words[1:], ""]):
         if word not in contexts:
-            context = zlib.crc32(f"{before} {after}".encode())
-            for term in _terms(word):
-                contexts.setdefault(term, context)
+            contexts[word] = zlib.crc32(f"{before} {after}".encode())
     return contexts
