@@ -17,6 +17,7 @@ from kerbline.llm.suffix_runs import Suffix, common_prefix
 
 RANK_BITS = 22
 _WINDOWS_AT_ONCE = 32_768
+_SUFFIXES_AT_ONCE = 4_096
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # The two hashes of a row's key, and a range of its bytes.
@@ -75,7 +76,33 @@ def whole_span(suffix: Suffix) -> Span:
     return id_hash, text_hash, position - len(before), position + len(text)
 
 
-def repeated_spans(suffixes: Sequence[Suffix], shared: Sequence[int], length: int) -> Iterator[Span]:
+def read_repeats(suffix_array: Iterator[tuple[int, Suffix]], length: int, prefix: int) -> Iterator[Span]:
+    """The repeated windows of merged suffixes. Suffixes that hold the same window have ``prefix`` bytes in common.
+
+    Most suffixes share less with their neighbours, and are passed at once. Equal ones repeat all that they carry.
+    """
+    suffixes, lcps, group, first = [], [], {}, None
+    for shared, suffix in suffix_array:
+        if shared < prefix:
+            first = suffix
+            continue
+        if first:
+            if len(suffixes) >= _SUFFIXES_AT_ONCE:
+                yield from _repeated_spans(suffixes, lcps, length)
+                suffixes, lcps = [], []
+            suffixes.append(first)
+            lcps.append(0)
+            group, first = {first[:2]: first}, None
+        if (twin := group.setdefault(suffix[:2], suffix)) is suffix:
+            suffixes.append(suffix)
+            lcps.append(shared)
+        else:
+            yield from (whole_span(twin), whole_span(suffix))
+    if suffixes:
+        yield from _repeated_spans(suffixes, lcps, length)
+
+
+def _repeated_spans(suffixes: Sequence[Suffix], shared: Sequence[int], length: int) -> Iterator[Span]:
     """For each of the sorted suffixes, the span of those of its windows that another suffix holds too.
 
     ``shared`` is their LCP array. Two suffixes have the same window ``back`` bytes before the anchor if they agree for

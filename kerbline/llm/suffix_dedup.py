@@ -6,7 +6,7 @@ which the repeats are read. They are compared byte by byte; hashes only choose a
 
 A passage that a large share of the corpus has in common is kept from crowding one bucket in three ways. Equal suffixes
 are reduced to one before the exchange. Anchors avoid common grams, so that the passage's differing surroundings spread
-out. And a prefix that is still crowded is sorted again under longer prefixes.
+out. And a bucket that is still crowded is not merged, but dealt out again under longer prefixes.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from kerbline.llm.suffix_anchors import (
     anchored_suffixes,
     gram_ranks,
     overlapping_parts,
-    repeated_spans,
+    read_repeats,
     whole_span,
     with_nearer_anchors,
 )
@@ -43,14 +43,14 @@ from kerbline.operators.joins import Lookup
 from kerbline.sources.scratch import spill_with_totals
 
 GRAM_BYTES = 24
-TEXT_BYTES_PER_BUCKET = 4 * 2**20
-BUCKETS_PER_TASK = 4
 SUFFIXES_PER_RUN = 50_000
+USUAL_BUCKET, FULLEST_BUCKET = 22_000, 200_000
+BUCKETS_PER_TASK = 4
 # Common grams are looked for in so many groups of so many documents. This affects the balance, never the result.
 SAMPLE_GROUPS, SAMPLE_GROUP_DOCUMENTS = 8, 500
 
-# A row holds either a run of suffixes or a block of spans that are already known to be repeated.
-_MESSAGES = pa.schema({"bucket": pa.int64(), "run": pa.binary(), "spans": pa.list_(pa.int64())})
+# A row holds either a run with its number of suffixes, or a block of spans that are known to be repeated.
+_MESSAGES = pa.schema({"bucket": pa.int64(), "run": pa.binary(), "suffixes": pa.int64(), "spans": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -60,24 +60,24 @@ class _Pass:
     length: int
     reach: int
     buckets: int
-    most_per_prefix: int
+    fullest_bucket: int
 
     @property
     def prefix(self) -> int:
         return self.length - self.reach
 
     def following(self) -> _Pass:
-        return replace(self, reach=self.reach // 4)
+        return replace(self, reach=self.reach // 4, buckets=4 * self.buckets + 1)
 
 
-def mark_repeats(docs: DataFrame, min_bytes: int = 400, most_per_prefix: int = 50_000) -> DataFrame:
+def mark_repeats(docs: DataFrame, min_bytes: int = 400, fullest_bucket: int = FULLEST_BUCKET) -> DataFrame:
     """Find every byte of each text that lies in a ``min_bytes`` string that also starts anywhere else.
 
     Adds the text's ``n_bytes``, its ``removed_spans`` (the maximal ``start``, ``end`` ranges of such bytes), and the
     ``kept_bytes`` between them. Every row is returned. A null text counts as empty, a null id is like any other, and a
     repeated row repeats its own text.
     """
-    marked, spans, data = _with_spans(docs, min_bytes, most_per_prefix)
+    marked, spans, data = _with_spans(docs, min_bytes, fullest_bucket)
     added = {
         "n_bytes": f"CAST(length({data}) AS BIGINT)",
         "removed_spans": f"coalesce({spans}, array())",
@@ -86,20 +86,20 @@ def mark_repeats(docs: DataFrame, min_bytes: int = 400, most_per_prefix: int = 5
     return marked.withColumns({name: F.expr(value) for name, value in added.items()}).drop(spans, data)
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = 400, most_per_prefix: int = 50_000) -> DataFrame:
+def without_repeats(docs: DataFrame, min_bytes: int = 400, fullest_bucket: int = FULLEST_BUCKET) -> DataFrame:
     """The documents with the spans of ``mark_repeats`` cut out of their ``text``, so that no copy is left.
 
     A character that a cut goes through goes too, as does a document that loses all its text. Others stay as they are.
     """
-    marked, spans, data = _with_spans(docs, min_bytes, most_per_prefix)
+    marked, spans, data = _with_spans(docs, min_bytes, fullest_bucket)
     cut = marked.withColumn("text", F.expr(f"nvl2({spans}, {_between(data, spans, whole_characters=True)}, text)"))
     return cut.where(f"{spans} IS NULL OR text <> ''").drop(spans, data)
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, most_per_prefix: int) -> tuple[DataFrame, str, str]:
+def _with_spans(docs: DataFrame, min_bytes: int, fullest_bucket: int) -> tuple[DataFrame, str, str]:
     """The documents with two more columns, and their names: the maximal spans or null, and the text's bytes."""
     bounds = "named_struct('starts', sort_array(collect_list(start)), 'ends', sort_array(collect_list(end)))"
-    per_row = find_repeats(docs, min_bytes, most_per_prefix).distinct().groupBy("row_key").agg(*named(bounds=bounds))
+    per_row = find_repeats(docs, min_bytes, fullest_bucket).distinct().groupBy("row_key").agg(*named(bounds=bounds))
     marked, spans = attach(docs, Lookup.spilled(per_row.selectExpr("row_key", f"{_merged('bounds')} AS finding")))
     data = spare_name(marked, "_bytes")
     return marked.withColumn(data, F.expr("CAST(coalesce(text, '') AS BINARY)")), spans, data
@@ -128,19 +128,20 @@ def _between(data: str, spans: str, whole_characters: bool) -> str:
     return f"concat_ws('', zip_with({starts}, {ends}, (a, b) -> CAST({piece} AS STRING)))"
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 400, most_per_prefix: int = 50_000) -> DataFrame:
+def find_repeats(docs: DataFrame, min_bytes: int = 400, fullest_bucket: int = FULLEST_BUCKET) -> DataFrame:
     """Overlapping (``row_key``, ``start``, ``end``) ranges that cover exactly the repeated strings.
 
-    A task holds at most ``most_per_prefix`` different suffixes with one prefix. If there are more, all of them go
-    through another exchange, which spreads them by longer prefixes.
+    A task holds at most ``fullest_bucket`` suffixes. A bucket with more is streamed into another exchange, which drops
+    its equal suffixes and spreads the others by longer prefixes.
     """
     if min_bytes < 1:
         raise ValueError("A repeat must be at least one byte long.")
     context, gram = docs.sparkSession.sparkContext, min(GRAM_BYTES, (min_bytes + 1) // 2)
     rows = docs.where(f"octet_length(text) >= {min_bytes}").selectExpr(f"{ROW_KEY} AS key", "text").select("key.*", "text")
     count, text_bytes = rows.selectExpr("count(1)", "coalesce(sum(octet_length(text)), 0)").first()
-    tasks = max(context.defaultParallelism, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET / BUCKETS_PER_TASK))
-    step = _Pass(min_bytes, min_bytes - gram, tasks * BUCKETS_PER_TASK, most_per_prefix)
+    anchors = 2 * text_bytes / (min_bytes - gram + 2)
+    tasks = max(context.defaultParallelism, math.ceil(anchors / USUAL_BUCKET / BUCKETS_PER_TASK))
+    step = _Pass(min_bytes, min_bytes - gram, tasks * BUCKETS_PER_TASK, fullest_bucket)
     messages, results = _sorted_runs(rows, step, context.broadcast(_common_ranks(rows, count, gram))), []
     while True:
         merged, totals = spill_with_totals(_exchange_and_merge(messages, step, tasks), runs="count(run)")
@@ -186,46 +187,21 @@ def _sorted_runs(rows: DataFrame, step: _Pass, common_ranks) -> DataFrame:
 
 def _exchange_and_merge(messages: DataFrame, step: _Pass, tasks: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = []
+        following = step.following()
+        outbox, runs, received = _Outbox(following), [], 0
         for batch in batches:
-            runs += (decode_run(run) for run in batch["run"].drop_null().to_pylist())
             yield batch.filter(batch["spans"].is_valid()).cast(_MESSAGES)
-        yield from _read_repeats(merge_runs(runs), step)
+            runs += map(decode_run, batch["run"].drop_null().to_pylist())
+            received += sum(batch["suffixes"].drop_null().to_pylist())
+            while runs and received > step.fullest_bucket:
+                for _, suffix in runs.pop():
+                    yield from outbox.add_suffixes(with_nearer_anchors(suffix, step.length, following.reach))
+        outbox.add_spans(read_repeats(merge_runs(runs), step.length, step.prefix))
+        yield from outbox.flush()
 
     return messages.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(merge, from_arrow_schema(_MESSAGES))
 
 
-def _read_repeats(suffix_array: Iterator[tuple[int, Suffix]], step: _Pass) -> Iterator[pa.RecordBatch]:
-    """Walk a bucket's suffix array. Most suffixes share no prefix with their neighbours and are passed at once."""
-    outbox, prefix = _Outbox(step.following()), step.prefix
-    suffixes, lcps, seen, group_start, previous, is_crowded = [], [], {}, 0, None, False
-    for shared, suffix in suffix_array:
-        if shared < prefix:
-            previous, is_crowded = suffix, False
-            continue
-        if previous:
-            if len(suffixes) >= 4096:
-                outbox.add_spans(repeated_spans(suffixes, lcps, step.length))
-                suffixes, lcps = [], []
-            seen, group_start = {previous[:2]: previous}, len(suffixes)
-            suffixes.append(previous)
-            lcps.append(0)
-            previous = None
-        if (twin := seen.setdefault(suffix[:2], suffix)) is not suffix:
-            outbox.add_spans([whole_span(twin), whole_span(suffix)])
-            continue
-        suffixes.append(suffix)
-        lcps.append(shared)
-        if is_crowded := is_crowded or len(seen) > step.most_per_prefix:
-            for crowded in suffixes[group_start:]:
-                yield from outbox.add_suffixes(with_nearer_anchors(crowded, step.length, step.following().reach))
-            del suffixes[group_start:], lcps[group_start:]
-            seen.clear()
-    if suffixes:
-        outbox.add_spans(repeated_spans(suffixes, lcps, step.length))
-    yield from outbox.flush()
-
-
 class _Outbox:
     """Gathers a bounded number of suffixes and sends them as sorted runs. Of equal suffixes only one is sent."""
 
@@ -253,6 +229,6 @@ class _Outbox:
             else:
                 block += id_hash, text_hash, start, end
         self._origins, self._spans = {}, set()
-        rows = [{"bucket": bucket, "run": encode_run(sorted(run))} for bucket, run in runs.items()]
-        rows += [{"bucket": bucket, "spans": block} for bucket, block in spans.items()]
+        rows = [{"bucket": key, "run": encode_run(sorted(run)), "suffixes": len(run)} for key, run in runs.items()]
+        rows += [{"bucket": key, "spans": block} for key, block in spans.items()]
         yield pa.RecordBatch.from_pylist(rows, _MESSAGES)

@@ -82,12 +82,12 @@ def test_odd_rows(spark, as_if_large):
     assert_equals_all_windows(with_clashing_columns(documents(spark, rows)), rows, 400)
 
 
-@pytest.mark.parametrize(("length", "most_per_prefix"), [(1, 50_000), (13, 50_000), (60, 50_000), (60, 2)])
-def test_texts_full_of_partial_repeats(spark, length, most_per_prefix):
+@pytest.mark.parametrize(("length", "fullest_bucket"), [(1, 50_000), (13, 50_000), (60, 50_000), (60, 6)])
+def test_texts_full_of_partial_repeats(spark, length, fullest_bucket):
     chance = random.Random(length)
     phrases = [prose(seed, 1 + length // 12) for seed in range(9)]
     rows = [(number, "".join(chance.choices(phrases, k=chance.randint(0, 9)))) for number in range(60)]
-    assert_equals_all_windows(documents(spark, rows), rows, length, most_per_prefix=most_per_prefix)
+    assert_equals_all_windows(documents(spark, rows), rows, length, fullest_bucket=fullest_bucket)
 
 
 def test_cut_texts_hold_only_whole_characters(spark):
