@@ -10,7 +10,7 @@ from kerbline.llm.packing import pack
 from kerbline.llm.suffix_dedup import mark_repeats
 from kerbline.llm.tokens import token_pieces, tokenizer_file
 from kerbline.operators.joins import Lookup
-from kerbline.sources.folders import size_bytes
+from kerbline.sources.folders import make_folder, remove_at_exit, size_bytes
 from kerbline.sources.scratch import new_folder
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
@@ -107,8 +107,14 @@ def embedding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the documents as shards of at most 32 MiB of text, and list each one as read back from its shard."""
-    folder = output_dir or new_folder(spark, "shards")
+    """Write the documents as shards of at most 32 MiB of text, and list each one as read back from its shard.
+
+    Without an output folder, the shards go to the shared checkpoint folder and last as long as the application.
+    """
+    if not (folder := output_dir):
+        folder = new_folder(spark, "shards")
+        make_folder(spark, folder)
+        remove_at_exit(spark, folder)
     written = sharding.write_shards(spark.read.parquet(f"{input_dir}/documents.parquet"), folder, SHARD_BYTES)
     listed = written.selectExpr(
         "doc_id", "shard_id", f"{sharding.TEXT_BYTES} AS n_bytes", "crc32(CAST(text AS BINARY)) AS text_crc32"
