@@ -17,8 +17,11 @@ from kerbline.schema import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, present
 
 NEIGHBOURS = 5
 
-# The hour comes first because its gaps are squared and so outweigh all others. Then come the features with fewest
-# values, so that a run of sorted events agrees in as many as possible.
+# Events are first sorted into areas so wide that the gap between two outweighs all other features. That keeps events
+# with a stray position, such as 0 or 999, among their like, where they find a tight search radius.
+_AREA_DEGREES = 8
+# Next comes the hour, whose gaps are squared too. Then come the features with fewest values, so that a run of sorted
+# events agrees in as many as possible.
 _SORT_ORDER = ("hour", "event_type", "priority", "day_name", "month", "event_cause", "zone")
 
 
@@ -66,7 +69,8 @@ def nearest_members(minority: Minority, count: int = NEIGHBOURS, exact_share: fl
         *(f"coalesce({name}, 0D) AS {name}" for name in numbers),
     )
     ground = [z_order("latitude", "longitude")] if {"latitude", "longitude"} <= set(numbers) else []
-    order = ("scope", *present(rows, _SORT_ORDER), *ground, *numbers)
+    areas = [f"rint({name} / {_AREA_DEGREES})" for name in ("latitude", "longitude") if name in numbers]
+    order = ("scope", *areas, *present(rows, _SORT_ORDER), *ground, *numbers)
     space = Space(tuple(numbers), order, tuple(codes), scope=("scope",))
     pairs = (
         candidate_pairs(points, "member", space, count, exact_share=(1 + exact_share) / 2)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from kerbline.operators import oversampling
 from kerbline.operators.features import class_balance, stratified_split
 from kerbline.plans import features
 from kerbline.plans.features_sql import CLASS_BALANCE, TRAINING_FEATURES, VOCABULARY
@@ -134,3 +135,24 @@ def test_neighbours_are_found_without_adaptive_execution(spark, awkward_tables):
 def test_tiny_or_balanced_minorities(spark, tmp_path, closures, samples):
     folder = write_input(tmp_path, "road_events", [event(n, n < closures) for n in range(10)])
     assert features.oversample_minority(spark, folder).count() == samples
+
+
+def test_stray_positions_do_not_pair_with_a_share_of_the_class(spark, monkeypatch):
+    def draw(name, choices):
+        return f"pmod(xxhash64(id, '{name}'), {choices})"
+
+    def stray_pairs_per_row(size):
+        categories = {"event_cause": 20, "zone": 30, "day_name": 7, "month": 8, "junction": size // 20}
+        rows = spark.range(size).selectExpr(
+            "id AS row_key",
+            "1 AS label",
+            f"double({draw('hour', 24)}) AS hour",
+            *(f"string({draw(name, count)}) AS {name}" for name, count in categories.items()),
+            f"CASE id % 100 WHEN 0 THEN 0D WHEN 1 THEN 999D ELSE 13 + {draw('y', 9999)} / 1e4 END AS latitude",
+            f"77 + {draw('x', 9999)} / 1e4 AS longitude",
+        )
+        pairs = oversampling.nearest_members(minority := oversampling.Minority.of(rows, size, size))
+        return pairs.join(minority.members.table.where("latitude IN (0, 999)"), "member", "semi").count() / size
+
+    monkeypatch.setattr(oversampling, "first_per_group", lambda pairs, *_: pairs)
+    assert stray_pairs_per_row(30_000) <= 1.2 * stray_pairs_per_row(3_000)
