@@ -21,7 +21,7 @@ LINKS_PER_JUNCTION = 10
 WEIGHT_PER_KM = 0.7
 WEIGHT_PER_RISK = 0.3
 
-JUNCTIONS_PER_REGION = 32_768
+JUNCTIONS_PER_REGION = 4_096
 LOCATION_COLUMNS = ("junction", "latitude", "longitude", LABEL)
 EDGE_COLUMNS = ("src", "dst", "weight", "distance", "risk")
 

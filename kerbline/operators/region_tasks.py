@@ -129,9 +129,8 @@ class _Region:
 
     def _arcs_from(self, nodes: np.ndarray) -> np.ndarray:
         """The positions of the arcs that leave any of the nodes, each once."""
-        chosen = np.zeros(len(self.names), bool)
-        chosen[nodes] = True
-        nodes = chosen.nonzero()[0]
+        nodes = np.sort(nodes)
+        nodes = nodes[np.diff(nodes, prepend=-1) > 0]
         first = self._first_arc[nodes]
         counts = self._first_arc[nodes + 1] - first
         shifts = (first - counts.cumsum() + counts).repeat(counts)

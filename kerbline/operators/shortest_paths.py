@@ -10,7 +10,8 @@ one region.
 from __future__ import annotations
 
 import math
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -35,6 +36,7 @@ _BUDGET_FACTORS = (1, 4, 16, 256, math.inf)
 
 _SEARCH = ["origin", "backwards"]
 _GOAL = [*_SEARCH, "junction"]
+_POSITION = cartesian_km("latitude", "longitude")
 
 
 def cheapest_routes(network: Network, requests: DataFrame) -> Lookup:
@@ -64,6 +66,7 @@ def costs_from(network: Network, source: str) -> DataFrame:
         "false AS backwards",
         "junction",
         "region",
+        *(f"{value} AS {axis}" for axis, value in _POSITION.items()),
         f"IF(junction = {text(source)}, region, NULL) AS origin_region",
         f"{double(math.inf)} AS budget",
     )
@@ -77,7 +80,7 @@ def _goals(network: Network, requests: DataFrame) -> DataFrame:
     pairs = requests.select("blocked_junction", "destination").dropna().distinct()
     mentions = pairs.selectExpr("stack(2, blocked_junction, 1, destination, 0) AS (junction, starts)")
     demand = mentions.groupBy("junction").agg(*named(starts="sum(starts)", ends="sum(1 - starts)"))
-    places = with_columns(network.nodes, **cartesian_km("latitude", "longitude"))
+    places = with_columns(network.nodes, **_POSITION)
     junctions = Lookup.of(demand.join(places.select("junction", "region", "component", "x", "y", "z"), "junction"))
     for column, end in (("blocked_junction", "a"), ("destination", "b")):
         pairs = junctions.select(f"junction AS {column}", f"struct(*) AS {end}").join(pairs, column, "inner")
@@ -88,6 +91,7 @@ def _goals(network: Network, requests: DataFrame) -> DataFrame:
         "IF(backwards, a.junction, b.junction) AS junction",
         "IF(backwards, a.region, b.region) AS region",
         "IF(backwards, b.region, a.region) AS origin_region",
+        *(f"IF(backwards, a.{axis}, b.{axis}) AS {axis}" for axis in _POSITION),
         f"{straight_line} * {double(_DETOUR_FACTOR)} + {double(_DETOUR_ALLOWANCE)} AS budget",
     )
 
@@ -102,23 +106,45 @@ def _spread(network: Network, goals: DataFrame, keep_paths: bool) -> DataFrame:
     links = network.edges.selectExpr("explode(regions) AS region", "src", "dst", "weight", "distance").union(
         network.borders.selectExpr("region", "junction", "NULL", "NULL", "NULL")
     )
-    next_regions = network.borders.selectExpr("junction", "region AS next_region")
     entering = spill(start)
     labels = with_columns(entering, is_new="true").unionByName(signposts, allowMissingColumns=True)
-    entered, arrivals = [], []
+    known, arrivals, crossings = labels, [], _Crossings(network, goals)
     while True:
         reached, totals = spill_with_totals(_advance(labels, links), at_border="count_if(at_border)")
         arrivals.append(reached.where("at_goal"))
         if not totals["at_border"]:
             return reduce(DataFrame.union, arrivals)
-        entered.append(entering)
-        crossing = reached.where("at_border").join(next_regions, "junction").where("next_region <> region")
-        entering = spill(with_columns(crossing, region="next_region").select(*entering.columns))
-        known = with_columns(reduce(DataFrame.union, entered), is_new="false")
-        needed = known.unionByName(signposts, allowMissingColumns=True).join(
-            entering.select(*_SEARCH, "region").distinct(), [*_SEARCH, "region"], "semi"
-        )
-        labels = with_columns(entering, is_new="true").unionByName(needed)
+        entering = spill(crossings.of(reached.where("at_border")).select(*entering.columns))
+        # Only the searches that go on need their earlier ways in, so the table of those shrinks as searches end.
+        going_on = Lookup.spilled(entering.groupBy(*_SEARCH).agg(*named(entered="collect_set(region)")))
+        every_label = with_columns(entering, is_new="true").unionByName(with_columns(known, is_new="false"))
+        current = spill(going_on.join(every_label, _SEARCH, "inner"))
+        known, labels = current.drop("entered"), current.where("array_contains(entered, region)").drop("entered")
+
+
+@dataclass(frozen=True)
+class _Crossings:
+    """Hands labels at a border to the other regions there, unless even a straight line from it would reach no goal."""
+
+    network: Network
+    goals: DataFrame
+
+    def of(self, labels: DataFrame) -> DataFrame:
+        placed = self._goal_boxes.join(self._borders.join(labels, "junction", "inner"), _SEARCH)
+        gaps = " + ".join(f"pow(greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D), 2)" for axis in _POSITION)
+        hopeful = placed.where(f"cost + {double(0.999 * WEIGHT_PER_KM)} * sqrt({gaps}) <= budget + {double(COST_TIE)}")
+        return with_columns(hopeful, region="explode(array_remove(regions, region))")
+
+    @cached_property
+    def _borders(self) -> Lookup:
+        sides = self.network.borders.groupBy("junction").agg(*named(regions="collect_list(region)"))
+        places = with_columns(self.network.nodes, **_POSITION).select("junction", *_POSITION)
+        return Lookup.of(sides.join(places, "junction"))
+
+    @cached_property
+    def _goal_boxes(self) -> Lookup:
+        bounds = {f"{end}_{axis}": f"{end}({axis})" for axis in _POSITION for end in ("min", "max")}
+        return Lookup.of(self.goals.groupBy(*_SEARCH).agg(*named(**bounds)))
 
 
 def _advance(labels: DataFrame, links: DataFrame) -> DataFrame:
