@@ -1,3 +1,3 @@
 """Road-closure forecasting, staffing and diversion planning on Apache Spark."""
 
-__version__ = "0.1.1"
+__version__ = "0.2.0"

@@ -22,7 +22,7 @@ _SWITCHES = {"true": True, "false": False}
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function in ``kerbline.plans`` that takes a session and an input folder."""
     entries = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    modules = [importlib.import_module(entry.name) for entry in entries]
+    modules = [importlib.import_module(entry.name) for entry in entries if not entry.name.endswith("_sql")]
     return {
         name: function
         for module in modules
@@ -55,6 +55,9 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("output_dir", help="folder for what this job saves, and what earlier jobs saved")
         if "roles" in takes:
             command.add_argument("--role", **repeatable, metavar="ROLE=COLUMN", help="name a key column")
+        if "time_formats" in takes:
+            patterns = {"action": "append", "default": [], "metavar": "PATTERN"}
+            command.add_argument("--time-format", **patterns, help="also read times written like d/M/yyyy HH:mm")
         if "settings" in takes:
             command.add_argument("--set", **repeatable, metavar="NAME=VALUE", help="change a training setting")
         command.add_argument("--csv", metavar="FOLDER", help="write the result to a new folder instead of showing it")
@@ -80,6 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = {"output_dir": given.output_dir} if "output_dir" in given else {}
     if "role" in given:
         options["roles"] = dict(given.role)
+    if "time_format" in given:
+        options["time_formats"] = given.time_format
     if "set" in given:
         try:
             options["settings"] = _changed(inspect.signature(given.job).parameters["settings"].default, given.set)

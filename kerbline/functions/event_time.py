@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from kerbline.functions.expressions import flag, texts
+from kerbline.functions.expressions import flag, text, texts
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 WEEKEND_DAYS = ("Saturday", "Sunday")
@@ -31,10 +31,15 @@ _WALL_CLOCK = r"(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 
 
-def parse_time(value: str) -> str:
-    """The time as written in ``YYYY-MM-DD HH:MM:SS``, ignoring any offset; null for any other text."""
+def parse_time(value: str, formats: Iterable[str] = ()) -> str:
+    """The time as written in ``YYYY-MM-DD HH:MM:SS``, ignoring any offset, or else in one of Spark's datetime patterns.
+
+    Any other text is null. The patterns are read as UTC, which has no gaps, and must not name a zone themselves.
+    """
     written = rf"regexp_extract(CAST({value} AS STRING), r'\A({_WALL_CLOCK})(?:{_OFFSET})?\z', 1)"
-    return f"try_cast({written} AS TIMESTAMP_NTZ)"
+    instants = (f"try_to_timestamp(concat({value}, ' Z'), {text(f'{pattern} X')})" for pattern in formats)
+    others = (f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({time}) * INTERVAL '0.000001' SECOND" for time in instants)
+    return f"coalesce({', '.join([f'try_cast({written} AS TIMESTAMP_NTZ)', *others])})"
 
 
 def day_number(time: str) -> str:

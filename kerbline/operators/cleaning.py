@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbline.functions.event_time import (
@@ -30,6 +28,7 @@ STANDARD_ROLES = {
     "road": "road_blocked",
     "time": "start_datetime",
 }
+COPY_GROUPS = 256
 
 
 def drop_repeats(events: DataFrame, *keep: str) -> DataFrame:
@@ -48,18 +47,13 @@ def drop_repeats(events: DataFrame, *keep: str) -> DataFrame:
 def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
     """One row per key, given that rows with the same key are copies.
 
-    On a stream Spark would shuffle all copies of a row to one task, so each Arrow batch is thinned out first.
+    On a stream Spark would shuffle all copies of a row to one task. So they are first thinned out within groups of
+    input partitions, which leaves at most ``COPY_GROUPS`` of them for that task.
     """
     if not rows.isStreaming:
         return rows.distinct()
-
-    def first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(batch.num_rows)))
-            firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"]
-            yield batch.take(firsts.combine_chunks())
-
-    return rows.mapInArrow(first_in_batch, rows.schema).dropDuplicates(list(key))
+    grouped = rows.selectExpr("*", f"spark_partition_id() % {COPY_GROUPS} AS _copy_group")
+    return grouped.dropDuplicates([*key, "_copy_group"]).drop("_copy_group").dropDuplicates(list(key))
 
 
 def event_roles(events: DataFrame, overrides: Mapping[str, str] | None = None) -> dict[str, str]:
@@ -70,9 +64,9 @@ def event_roles(events: DataFrame, overrides: Mapping[str, str] | None = None) -
     return roles
 
 
-def with_calendar(events: DataFrame, time: str = "start_datetime") -> DataFrame:
+def with_calendar(events: DataFrame, time: str = "start_datetime", formats: Sequence[str] = ()) -> DataFrame:
     """Parse the time column in place, and add ``hour``, ``day_name`` and ``month``. Bad times become null."""
-    parsed = with_columns(events, **{time: parse_time(quoted(time))})
+    parsed = with_columns(events, **{time: parse_time(quoted(time), formats)})
     return with_columns(parsed, **calendar_columns(quoted(time)))
 
 
@@ -82,10 +76,10 @@ def with_impact(events: DataFrame, cause: str | None, road: str | None) -> DataF
     return with_columns(with_columns(events, impact_score=score), impact_category=impact_category("impact_score"))
 
 
-def enrich(events: DataFrame, overrides: Mapping[str, str] | None = None) -> DataFrame:
+def enrich(events: DataFrame, overrides: Mapping[str, str] | None = None, formats: Sequence[str] = ()) -> DataFrame:
     """Add the calendar columns, if there is a time column, and the impact columns."""
     roles = event_roles(events, overrides)
-    dated = with_calendar(events, roles["time"]) if "time" in roles else events
+    dated = with_calendar(events, roles["time"], formats) if "time" in roles else events
     return with_impact(dated, roles.get("event"), roles.get("road"))
 
 

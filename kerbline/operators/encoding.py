@@ -1,40 +1,37 @@
-"""Turning events, and blends of two events, into the vectors that the trees read.
-
-A *blend* is the point at ``fraction`` of the way from the filled row ``base`` to the filled row ``neighbour``. A
-synthetic sample is one, and a real event is a blend of itself.
-"""
+"""Turning real and synthetic events into the sparse vectors that the trees read."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kerbline.functions.expressions import double, named, text
-from kerbline.operators.features import Fills, encoded_entries, filled, indicator_name, numeric_name
+from kerbline.functions.expressions import text
+from kerbline.operators.features import Fills, category_counts, filled, indicator_name, numeric_name
 from kerbline.schema import NUMERIC_FEATURES, TEXT_FEATURES
 
 VECTOR = "_features"
 
 
-def usable_indicators(blends: DataFrame, fills: Fills, least_weight: float) -> list[str]:
-    """The indicators that a tree could split on, if each of its leaves must hold ``least_weight``.
+def indicators(rows: DataFrame) -> list[str]:
+    """The indicator of every category that a bounded number of filled rows have."""
+    return sorted(name for (name,) in category_counts(rows).selectExpr(indicator_name("column_name", "value")).collect())
+
+
+def as_binned(features: Iterable[str]) -> list[str]:
+    """The features of a synthetic sample as the trees see them.
 
-    One side of such a split holds only rows in which the indicator is non-zero. If all of those weigh less than a
-    leaf must, no tree can use it, so it needs no slot in the vectors. A blend sets at most two indicators per
-    column, which bounds the number collected by the total weight over ``least_weight``, twice for each column.
+    A sample shares the 1 between its parents' indicators. Real events only have 0 or 1 there, so one cut, at a half,
+    is all that the trees need of an indicator. On that scale the sample has the category of its nearer parent.
     """
-    columns = [name for name in fills if name in TEXT_FEATURES]
-    if not columns:
-        return []
-    names = [name for end in ("base.", "neighbour.") for name, _ in encoded_entries(columns, end)]
-    set_in_row = blends.selectExpr(f"explode(array_distinct(array({', '.join(names)}))) AS feature", "weight")
-    weights = set_in_row.where("feature IS NOT NULL").groupBy("feature").agg(*named(weight="sum(weight)"))
-    return sorted(row.feature for row in weights.where(f"weight >= {double(least_weight)}").collect())
+    return [
+        f"IF(fraction < 0.5, base.{name}, neighbour.{name})"
+        if name in TEXT_FEATURES
+        else f"base.{name} + fraction * (neighbour.{name} - base.{name})"
+        for name in features
+    ]
 
 
 def build_encoder(fills: Fills, indicators: Sequence[str]) -> tuple[PipelineModel, list[str]]:
@@ -42,7 +39,7 @@ def build_encoder(fills: Fills, indicators: Sequence[str]) -> tuple[PipelineMode
     categories = ", ".join(indicator_name(text(name), filled(name, fills)) for name in fills if name in TEXT_FEATURES)
     numbers = {numeric_name(name): filled(name, fills) for name in fills if name in NUMERIC_FEATURES}
     if not indicators and not numbers:
-        raise ValueError("No category is common enough to split on. Lower least_leaf_share or add features.")
+        raise ValueError("No feature has any value to learn from.")
     added = [
         f"array_compact(CAST(array({categories}) AS ARRAY<STRING>)) AS _categories",
         *(f"coalesce({value}, 0D) AS {name}" for name, value in numbers.items()),
@@ -53,13 +50,3 @@ def build_encoder(fills: Fills, indicators: Sequence[str]) -> tuple[PipelineMode
         stages.append(CountVectorizerModel.from_vocabulary(list(indicators), "_categories", "_indicators", binary=True))
         parts.insert(0, "_indicators")
     return PipelineModel([*stages, VectorAssembler(inputCols=parts, outputCol=VECTOR)]), [*indicators, *numbers]
-
-
-def blended_vectors(blends: DataFrame, encoder: PipelineModel) -> DataFrame:
-    """Encode both ends of each blend with the very stages used in scoring, and interpolate between them."""
-    for end in ("base", "neighbour"):
-        rest = [name for name in blends.columns if name != end]
-        encoded = encoder.transform(blends.selectExpr(*rest, f"{end}.*"))
-        blends = encoded.select(*rest, vector_to_array(F.expr(VECTOR)).alias(end))
-    between = F.expr("zip_with(base, neighbour, (start, end) -> start + fraction * (end - start))")
-    return blends.select("label", "weight", array_to_vector(between).alias(VECTOR))

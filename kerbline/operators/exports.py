@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from kerbline.functions.csv_fields import header_names, record_values, typed_value, well_quoted
-from kerbline.functions.expressions import first_match, named, quoted, text, with_columns
+from kerbline.functions.expressions import first_match, named, quoted, text, texts, with_columns
 from kerbline.functions.roles import header_roles
 from kerbline.operators.cleaning import with_calendar, with_impact
 from kerbline.operators.joins import Lookup
@@ -22,9 +22,10 @@ from kerbline.sources.csv_files import narrowest_type
 
 EXPORT_TYPES = {name: kind for name, kind in EVENT_TYPES.items() if name != "logged_at"}
 DERIVED_COLUMNS = ("hour", "day_name", "month", "impact_score", "impact_category")
-MOST_COLUMNS = 2_000
+WIDEST_TABLE = 2_000
 
 _FILE_ORDER = ["line_no", "record_id"]
+_RESERVED_NAMES = ("", "file_id", *DERIVED_COLUMNS)
 
 
 def _value_of(name: str) -> str:
@@ -135,21 +136,34 @@ class Exports:
         )
         return with_impact(with_calendar(valued, "time_value"), "event_value", "road_value").drop("time_value")
 
-    def widen(self, processed: DataFrame) -> DataFrame:
-        """``processed`` rows with a column for every name that any file has, so that unknown columns are kept.
-
-        A name that is empty, or that an added column also has, gets the prefix ``source_``.
-        """
+    def column_names(self) -> list[str] | None:
+        """Every name that any file has, in their usual order; None if one table could not have that many columns."""
         listed = self._headers.table.where("usable").selectExpr("posexplode(names) AS (place, name)")
         ordered = listed.groupBy("name").agg(*named(place="avg(place)")).orderBy("place", "name")
-        names = [row.name for row in ordered.take(MOST_COLUMNS + 1)]
-        if len(names) > MOST_COLUMNS:
-            raise ValueError(f"The exports have over {MOST_COLUMNS} different column names. Do they lack headers?")
-        added, taken, columns = {"", "file_id", *DERIVED_COLUMNS}, set(names), []
-        for name in names:
-            title = name
-            while title in added or (title != name and title in taken):
-                title = f"source_{title}"
-            taken.add(title)
-            columns.append(f"{_value_of(text(name))} AS {quoted(title)}")
-        return processed.selectExpr("file_id", *columns, *DERIVED_COLUMNS)
+        names = [row.name for row in ordered.take(WIDEST_TABLE + 1)]
+        return names if len(names) <= WIDEST_TABLE else None
+
+
+def widened(processed: DataFrame, names: list[str]) -> DataFrame:
+    """``Exports.processed`` rows with a column for each name, so that unknown columns are kept.
+
+    A name that is empty, or that an added column also has, gets the prefix ``source_``.
+    """
+    taken, columns = set(names), []
+    for name in names:
+        title = name
+        while title in _RESERVED_NAMES or (title != name and title in taken):
+            title = f"source_{title}"
+        taken.add(title)
+        columns.append(f"{_value_of(text(name))} AS {quoted(title)}")
+    return processed.selectExpr("file_id", *columns, *DERIVED_COLUMNS)
+
+
+def as_text_records(processed: DataFrame) -> DataFrame:
+    """Like ``widened``, but each row has only its own file's columns, as the arrays ``names`` and ``fields``."""
+    titles = f"transform(names, name -> IF(name IN ({texts(_RESERVED_NAMES)}), concat('source_', name), name))"
+    derived = ", ".join(f"string({name})" for name in DERIVED_COLUMNS)
+    return processed.selectExpr(
+        f"concat(array('file_id'), {titles}, array({texts(DERIVED_COLUMNS)})) AS names",
+        f"concat(array(string(file_id)), fields, array({derived})) AS fields",
+    )

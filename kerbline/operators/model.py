@@ -18,13 +18,16 @@ from kerbline.functions.expressions import double, quoted, text, with_columns
 from kerbline.operators import encoding
 from kerbline.operators.features import SEED, Fills, fill_literal
 from kerbline.operators.ordering import ranked
+from kerbline.operators.oversampling import Minority, synthetic_samples
 from kerbline.operators.training_data import TrainingData
 from kerbline.schema import require_columns
-from kerbline.sources.scratch import pin, pin_with_totals
+from kerbline.sources.scratch import pin
 
-# Each tree level is a Spark job, so partitions grow with the square root of the rows until memory demands more.
-_ROWS_FOR_ONE_PARTITION = 2_500
-_MOST_ROWS_PER_PARTITION = 500_000
+# Each tree level is a Spark job, so partitions grow with the square root of rows times slots until memory demands more.
+_CELLS_FOR_ONE_PARTITION = 1_000_000
+_MOST_CELLS = 50_000_000
+# Every task carries the trees grown since the last checkpoint.
+_TREES_PER_CHECKPOINT = 3
 
 
 @dataclass(frozen=True)
@@ -34,9 +37,10 @@ class TrainingSettings:
     By default the imbalance is treated twice, by oversampling and by weighting, so the model overstates closures:
     its probabilities rank events well but are not calibrated.
 
-    ``least_leaf_share`` is the least share of the training weight that a leaf must hold. It stops the trees from
-    memorising single events, and it bounds the model's width however many junctions there are (see
-    ``encoding.usable_indicators``). At 0, every category is offered to the trees.
+    The trees are grown on at most ``max_fit_rows`` training rows, drawn with the class shares kept before any
+    oversampling. Boosting makes thousands of passes over them, so this bounds the cost of a fit and the width of the
+    model, however long the history is. Every category of those rows is offered to the trees. The fill values, the
+    class weight and the list of encoded features come from all training rows.
     """
 
     trees: int = 500
@@ -44,7 +48,7 @@ class TrainingSettings:
     learning_rate: float = 0.05
     row_share: float = 0.8
     column_share: float = 0.8
-    least_leaf_share: float = 0.005
+    max_fit_rows: int = 5_000
     oversample: bool = True
     weight_closures: bool = True
     seed: int = SEED
@@ -96,42 +100,32 @@ def fit(data: TrainingData, settings: TrainingSettings = STANDARD_SETTINGS) -> C
 
 
 def fit_together(data: TrainingData, variants: Sequence[TrainingSettings]) -> list[ClosureModel]:
-    """Several fits at once. Boosting is a long chain of short jobs, so one fit alone leaves most cores idle."""
-    data.require_both_classes()
-    grow_trees = inheritable_thread_target(data.filled.sparkSession)(_grow_trees)
-    with ThreadPoolExecutor(len(variants)) as pool:
-        started = []
-        for settings in variants:
-            blends, total_weight = _weighted_blends(data, settings)
-            indicators = encoding.usable_indicators(blends, data.fills, settings.least_leaf_share * total_weight)
-            encoder, slots = encoding.build_encoder(data.fills, indicators)
-            vectors = pin(encoding.blended_vectors(blends, encoder))
-            started.append((encoder, slots, pool.submit(grow_trees, vectors, settings)))
-        return [_assemble(data, encoder, slots, trees.result()) for encoder, slots, trees in started]
-
-
-def _weighted_blends(data: TrainingData, settings: TrainingSettings) -> tuple[DataFrame, float]:
-    """Real and synthetic rows as weighted blends (see ``encoding``), and their total weight.
+    """Several fits at once, on one set of vectors, so the variants must agree in ``max_fit_rows`` and ``seed``.
 
-    MLlib samples rows by their place in a partition, so both partition and place are fixed by the rows' contents.
+    Boosting is a long chain of short jobs, and one fit alone leaves most cores idle.
     """
+    data.require_both_classes()
+    [(max_fit_rows, seed)] = {(settings.max_fit_rows, settings.seed) for settings in variants}
+    real, negatives, positives = data.stratified_sample(max_fit_rows)
+    encoder, slots = encoding.build_encoder(data.fills, encoding.indicators(real))
+    rows, size = real.selectExpr("row_key", "label", "true AS is_real", *data.fills), negatives + positives
+    if any(settings.oversample for settings in variants):
+        samples = synthetic_samples(Minority.of(real, negatives, positives), seed)
+        rows = rows.union(samples.selectExpr("xxhash64(sample_no)", "label", "false", *encoding.as_binned(data.fills)))
+        size = 2 * max(negatives, positives)
+    # MLlib samples rows by their place in a partition, so both partition and place are fixed by the rows' contents.
+    partitions = math.ceil(max(math.sqrt(size * len(slots) / _CELLS_FOR_ONE_PARTITION), size * len(slots) / _MOST_CELLS))
+    arranged = rows.repartition(partitions, "row_key").sortWithinPartitions(*rows.columns)
+    vectors = pin(encoder.transform(arranged).select("label", "is_real", encoding.VECTOR))
+
+    @inheritable_thread_target(real.sparkSession)
+    def fit_variant(settings: TrainingSettings) -> ClosureModel:
+        weight = F.expr(f"IF(label = 1, {double(data.positive_weight if settings.weight_closures else 1)}, 1D)")
+        own = vectors if settings.oversample else vectors.where("is_real")
+        return _assemble(data, encoder, slots, _grow_trees(own.withColumn("weight", weight), settings))
 
-    def row(prefix: str = "") -> str:
-        return f"struct({', '.join(f'{prefix}{name} AS {name}' for name in data.fills)})"
-
-    size = data.negatives + data.positives
-    blends = data.filled.selectExpr("row_key", "label", f"{row()} AS base", f"{row()} AS neighbour", "0D AS fraction")
-    if settings.oversample:
-        size = 2 * max(data.negatives, data.positives)
-        blends = blends.union(
-            data.samples.selectExpr("xxhash64(sample_no)", "label", row("base."), row("neighbour."), "fraction")
-        )
-    closure_weight = data.positive_weight if settings.weight_closures else 1
-    partitions = math.ceil(max(math.sqrt(size / _ROWS_FOR_ONE_PARTITION), size / _MOST_ROWS_PER_PARTITION))
-    arranged = blends.repartition(partitions, "row_key").sortWithinPartitions(*blends.columns)
-    weighted = with_columns(arranged, weight=f"IF(label = 1, {double(closure_weight)}, 1D)")
-    pinned, totals = pin_with_totals(weighted, weight="sum(weight)")
-    return pinned, totals["weight"]
+    with ThreadPoolExecutor(len(variants)) as pool:
+        return list(pool.map(fit_variant, variants))
 
 
 def _grow_trees(vectors: DataFrame, settings: TrainingSettings) -> GBTClassificationModel:
@@ -145,7 +139,7 @@ def _grow_trees(vectors: DataFrame, settings: TrainingSettings) -> GBTClassifica
         stepSize=settings.learning_rate,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.column_share)),
-        minWeightFractionPerNode=settings.least_leaf_share,
+        checkpointInterval=_TREES_PER_CHECKPOINT,
         seed=settings.seed,
     )
     return classifier.setRawPredictionCol("_margins").setProbabilityCol("_class_probabilities").fit(vectors)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbline.operators import features
 from kerbline.operators.features import SEED, Fills
@@ -56,6 +57,19 @@ class TrainingData:
         """The rows with their gaps filled."""
         return features.impute(self._rows, self.fills)
 
+    def stratified_sample(self, most: int) -> tuple[DataFrame, int, int]:
+        """At most ``most`` filled rows with the class shares kept, and how many are non-closures and closures."""
+        total = self.negatives + self.positives
+        if total <= most:
+            return self.filled, self.negatives, self.positives
+        positives = min(max(1, round(most * self.positives / total)), most - 1)
+        shuffled = [F.expr(f"xxhash64({self._seed}L, 'fit', row_key)"), *self.fills]
+        others, closures = (
+            self.filled.where(f"label = {label}").orderBy(*shuffled).limit(count)
+            for label, count in enumerate([most - positives, positives])
+        )
+        return pin(others.union(closures)), most - positives, positives
+
     @cached_property
     def vocabulary(self) -> DataFrame:
         """The encoded features."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.expressions import long_form, named
 from kerbline.operators import profile
 from kerbline.operators.cleaning import drop_repeats, enrich, event_roles, time_features
-from kerbline.plans.saved import PROCESSED_EVENTS, processed_events
+from kerbline.plans.saved import PROCESSED_EVENTS, processed_events, stored_events
 from kerbline.schema import present
 from kerbline.sources.csv_files import read_csv
 from kerbline.sources.tables import read_table
@@ -18,17 +18,22 @@ from kerbline.sources.workspace import Workspace
 
 
 def process_events(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, roles: Mapping[str, str] | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    roles: Mapping[str, str] | None = None,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Drop repeats, add calendar and impact columns, and save the table that later jobs read.
 
     Three CSV reports go with it: the input's shape, the missing values per column, and the counts by each key column
-    that the table has. ``roles`` names key columns that go by other names.
+    that the table has. ``roles`` names key columns that go by other names. ``time_formats`` are Spark datetime
+    patterns, such as ``d/M/yyyy[ HH:mm]``, for the times that are not written as ``YYYY-MM-DD HH:MM:SS``.
     """
     work = Workspace(spark, input_dir, output_dir)
     raw, nulls = work.table("road_events"), Observation()
     distinct = drop_repeats(raw).observe(nulls, *named(**profile.null_counts(raw)))
-    processed = work.save_table(PROCESSED_EVENTS, enrich(distinct, roles))
+    processed = work.save_table(PROCESSED_EVENTS, enrich(distinct, roles, time_formats))
 
     missing = long_form({name: f"{count}L" for name, count in nulls.get.items()}, value="missing_values")
     keys = [name for role, name in event_roles(raw, roles).items() if role != "time"]
@@ -52,9 +57,7 @@ def reload_processed_csv(spark: SparkSession, input_dir: str, output_dir: str |
 def command_center_overview(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The city-wide headline figures, from the saved processed events. The events per zone are saved as CSV."""
     work = Workspace(spark, input_dir, output_dir)
-    events = processed_events(work)
-    if not work.is_saved(PROCESSED_EVENTS):
-        events = work.save_table(PROCESSED_EVENTS, events)
+    events = stored_events(work)
     work.save_csv("events_by_zone", profile.most_frequent(events, "zone"))
     return profile.overview(events)
 

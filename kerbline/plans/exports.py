@@ -9,12 +9,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.operators.exports import Exports, column_roles
+from kerbline.operators.exports import Exports, as_text_records, column_roles, widened
+from kerbline.sources.csv_files import write_csv_by_layout
 from kerbline.sources.export_files import list_exports, read_export_records
 from kerbline.sources.folders import exists
 from kerbline.sources.scratch import spill
 from kerbline.sources.tables import read_table
-from kerbline.sources.workspace import Workspace
+from kerbline.sources.workspace import INGESTED_EVENTS, Workspace
 
 RECORDS_TABLE = "event_csv_records"
 QUARANTINE = "quarantine"
@@ -44,12 +45,13 @@ def _quarantine(work: Workspace, exports: Exports) -> None:
 def ingest_event_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the exports into one typed event table, and quarantine the records that can't be loaded.
 
-    Loading a file again replaces its rows. The result is the whole stored table.
+    Loading a file again replaces its rows. The result is the whole stored table. Jobs with the same output folder
+    take it as their event history if their input folder has none.
     """
     work, exports = Workspace(spark, input_dir, output_dir), Exports(_records(spark, input_dir))
     _quarantine(work, exports)
-    _store_by_file(work, "ingested_events", exports.accepted(), exports)
-    return work.keyed_table("ingested_events", "file_id").read()
+    _store_by_file(work, INGESTED_EVENTS, exports.accepted(), exports)
+    return work.keyed_table(INGESTED_EVENTS, "file_id").read()
 
 
 def rejected_csv_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,12 +70,16 @@ def process_csv_exports(
     """Clean each export on its own terms: drop its repeats, find its key columns, add calendar and impact columns.
 
     ``roles`` names columns to use instead of the detected ones, such as ``{"time": "start_datetime"}``. The CSV
-    output keeps all the exports' columns; the result shows the values in the roles.
+    output keeps all the exports' columns: in one table, or in a folder per layout if there are too many for that. The
+    result shows the values in the roles.
     """
     work, exports = Workspace(spark, input_dir, output_dir), Exports(_records(spark, input_dir))
     processed = spill(exports.processed(roles))
     _quarantine(work, exports)
-    work.save_csv("processed_exports", exports.widen(processed))
+    if (names := exports.column_names()) is not None:
+        work.save_csv("processed_exports", widened(processed, names))
+    else:
+        write_csv_by_layout(as_text_records(processed), work.path("processed_exports"))
     return processed.drop("names", "fields")
 
 

@@ -1,24 +1,36 @@
-"""Reports that describe the event history. Unless a report says otherwise, exact repeats count once."""
+"""Reports that describe the event history. Unless a report says otherwise, exact repeats count once.
+
+A report on the cause, zone, junction, road or time reads the column in that role: the one that ``roles`` names, else
+the standard one, else the one whose name points to it. The result always has the standard names.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.expressions import quoted
 from kerbline.operators import profile
-from kerbline.operators.cleaning import drop_repeats, with_calendar, with_impact
-from kerbline.schema import LABEL, TEXT_FEATURES
+from kerbline.operators.cleaning import STANDARD_ROLES, drop_repeats, event_roles, with_calendar, with_impact
+from kerbline.schema import LABEL, TEXT_FEATURES, require_columns
 from kerbline.sources.tables import read_table
 
 PROFILE_LENGTH = 15
 
+Roles = Mapping[str, str] | None
+
 
 def _reported(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "road_events")
 
 
-def _distinct(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
-    return drop_repeats(_reported(spark, input_dir), *columns)
+def _distinct(spark: SparkSession, input_dir: str, roles: Roles, *columns: str) -> DataFrame:
+    events = _reported(spark, input_dir)
+    in_role = {STANDARD_ROLES[role]: name for role, name in event_roles(events, roles).items()}
+    sources = {name: in_role.get(name, name) for name in columns}
+    require_columns(events, sources.values(), "the report")
+    return drop_repeats(events, *(f"{quoted(source)} AS {name}" for name, source in sources.items()))
 
 
 def event_table_shape(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -39,51 +51,51 @@ def missing_value_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return profile.missing_values(drop_repeats(events, *filled))
 
 
-def events_by_hour(spark: SparkSession, input_dir: str) -> DataFrame:
+def events_by_hour(spark: SparkSession, input_dir: str, roles: Roles = None) -> DataFrame:
     """Events by the wall-clock hour of their start."""
-    return profile.count_by(with_calendar(_distinct(spark, input_dir, "start_datetime")), "hour")
+    return profile.count_by(with_calendar(_distinct(spark, input_dir, roles, "start_datetime")), "hour")
 
 
-def events_by_weekday(spark: SparkSession, input_dir: str) -> DataFrame:
+def events_by_weekday(spark: SparkSession, input_dir: str, roles: Roles = None) -> DataFrame:
     """Events by day of the week, Monday to Sunday."""
-    return profile.count_by_weekday(with_calendar(_distinct(spark, input_dir, "start_datetime")))
+    return profile.count_by_weekday(with_calendar(_distinct(spark, input_dir, roles, "start_datetime")))
 
 
-def closure_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
+def closure_distribution(spark: SparkSession, input_dir: str, roles: Roles = None) -> DataFrame:
     """Events by each value of the closure label and of the reporter's own words on the road."""
     columns = (LABEL, "road_blocked")
-    return profile.value_counts(_distinct(spark, input_dir, *columns), columns)
+    return profile.value_counts(_distinct(spark, input_dir, roles, *columns), columns)
 
 
-def cause_zone_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+def cause_zone_matrix(spark: SparkSession, input_dir: str, roles: Roles = None) -> DataFrame:
     """The ten commonest causes against zones, as the cells of a heat map."""
-    return profile.cause_zone_matrix(_distinct(spark, input_dir, "event_cause", "zone"))
+    return profile.cause_zone_matrix(_distinct(spark, input_dir, roles, "event_cause", "zone"))
 
 
-def impact_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
+def impact_distribution(spark: SparkSession, input_dir: str, roles: Roles = None) -> DataFrame:
     """Events in each rule-based impact category."""
     columns = ("event_cause", "road_blocked")
-    return profile.count_by(with_impact(_distinct(spark, input_dir, *columns), *columns), "impact_category")
+    return profile.count_by(with_impact(_distinct(spark, input_dir, roles, *columns), *columns), "impact_category")
 
 
-def events_by_zone(spark: SparkSession, input_dir: str) -> DataFrame:
+def events_by_zone(spark: SparkSession, input_dir: str, roles: Roles = None) -> DataFrame:
     """All zones, ranked by their number of events."""
-    return profile.most_frequent(_distinct(spark, input_dir, "zone"), "zone")
+    return profile.most_frequent(_distinct(spark, input_dir, roles, "zone"), "zone")
 
 
-def top_zones(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_zones(spark: SparkSession, input_dir: str, roles: Roles = None) -> DataFrame:
     """The fifteen zones with most events."""
-    return profile.most_frequent(_distinct(spark, input_dir, "zone"), "zone", PROFILE_LENGTH)
+    return profile.most_frequent(_distinct(spark, input_dir, roles, "zone"), "zone", PROFILE_LENGTH)
 
 
-def top_event_causes(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_event_causes(spark: SparkSession, input_dir: str, roles: Roles = None) -> DataFrame:
     """The fifteen commonest causes of events."""
-    return profile.most_frequent(_distinct(spark, input_dir, "event_cause"), "event_cause", PROFILE_LENGTH)
+    return profile.most_frequent(_distinct(spark, input_dir, roles, "event_cause"), "event_cause", PROFILE_LENGTH)
 
 
-def top_junctions(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_junctions(spark: SparkSession, input_dir: str, roles: Roles = None) -> DataFrame:
     """The fifteen junctions with most events."""
-    return profile.most_frequent(_distinct(spark, input_dir, "junction"), "junction", PROFILE_LENGTH)
+    return profile.most_frequent(_distinct(spark, input_dir, roles, "junction"), "junction", PROFILE_LENGTH)
 
 
 def category_domains(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -93,10 +105,10 @@ def category_domains(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def mean_event_location(spark: SparkSession, input_dir: str) -> DataFrame:
     """The mean event position, which stands in for an event that lacks one."""
-    return profile.mean_location(_distinct(spark, input_dir, "latitude", "longitude"))
+    return profile.mean_location(_distinct(spark, input_dir, None, "latitude", "longitude"))
 
 
-def recurring_hotspots(spark: SparkSession, input_dir: str) -> DataFrame:
+def recurring_hotspots(spark: SparkSession, input_dir: str, roles: Roles = None) -> DataFrame:
     """The junctions where events recur in the same hour of the week."""
-    events = _distinct(spark, input_dir, "junction", "start_datetime", LABEL)
+    events = _distinct(spark, input_dir, roles, "junction", "start_datetime", LABEL)
     return profile.recurring_hotspots(with_calendar(events))

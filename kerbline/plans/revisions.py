@@ -72,9 +72,11 @@ def refresh_junction_network(spark: SparkSession, input_dir: str, output_dir: st
     """Rebuild the junction graph from the revised events, put it in force, and show how its links changed.
 
     A junction that moves can change the links of others that no revision touched, so the whole graph is rebuilt.
+    It is stored beside the graph of the reported events and always compared with that, so a rerun gives the same rows.
     """
     work = Workspace(spark, input_dir, output_dir)
-    before = saved.network(work)
+    before = saved.network(work, as_reported=True)
     reported = saved.distinct_events(work, "id", *network.LOCATION_COLUMNS)
     revised = revisions.revised_events(reported, work.table("event_revisions"))
-    return network.edge_changes(before, saved.publish_network(work.versions(saved.JUNCTION_NETWORK), revised))
+    after = saved.publish_network(work.reusable_versions(saved.JUNCTION_NETWORK), revised, saved.AS_REVISED)
+    return network.edge_changes(before, after)

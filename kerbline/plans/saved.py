@@ -16,7 +16,7 @@ from kerbline.operators.staffing import zone_multipliers
 from kerbline.operators.training_data import TrainingData
 from kerbline.schema import FEATURES, LABEL, present, require_columns
 from kerbline.sources.csv_files import write_csv
-from kerbline.sources.scratch import pin
+from kerbline.sources.scratch import pin, spill
 from kerbline.sources.versions import Versions
 from kerbline.sources.workspace import Workspace
 
@@ -24,6 +24,8 @@ PROCESSED_EVENTS = "processed_events"
 CLOSURE_MODEL = "closure_model"
 JUNCTION_NETWORK = "junction_network"
 JUNCTION_RISK = "junction_risk_scores"
+# The tags of a graph's versions.
+AS_REPORTED, AS_REVISED = "reported", "revised"
 
 # A published version never changes, so a model that has been read once needn't be read again.
 load_model = lru_cache(maxsize=2)(ClosureModel.load)
@@ -36,6 +38,12 @@ def processed_events(work: Workspace) -> DataFrame:
     return enrich(drop_repeats(work.table("road_events")))
 
 
+def stored_events(work: Workspace) -> DataFrame:
+    """The ``processed_events``, saved first if they are not, for a job that reads them more than once."""
+    events = processed_events(work)
+    return events if work.is_saved(PROCESSED_EVENTS) else work.save_table(PROCESSED_EVENTS, events)
+
+
 def distinct_events(work: Workspace, *columns: str) -> DataFrame:
     """Whichever of these reported columns the ``processed_events`` have."""
     if work.is_saved(PROCESSED_EVENTS):
@@ -79,31 +87,41 @@ def junction_risk(work: Workspace) -> DataFrame:
     return work.load_csv(JUNCTION_RISK, f"junction string, {LABEL} double, rank int").fillna({"junction": ""})
 
 
-def publish_network(store: Versions, events: DataFrame) -> Network:
-    """Build the graph of distinct events, put it in force, and return it as saved."""
-    with store.publish() as folder:
+def publish_network(store: Versions, events: DataFrame, tag: str = AS_REPORTED) -> Network:
+    """Build the graph of distinct events, add it to the store, and return it as saved."""
+    with store.publish(tag) as folder:
         build_network(events).save(folder)
     return Network.load(store.spark, folder)
 
 
-def network(work: Workspace) -> Network:
-    """The junction graph in force, built first if there is none."""
+def network(work: Workspace, as_reported: bool = False) -> Network:
+    """The junction graph in force, or the one before any revisions, built first if there is none.
+
+    A revised graph comes into force only in an output folder. The store that jobs without one share stands for the
+    reported events alone, so their results never depend on which other jobs have run.
+    """
     store = work.reusable_versions(JUNCTION_NETWORK)
-    if folder := store.latest():
+    if folder := store.latest("" if work.has_lasting_outputs and not as_reported else AS_REPORTED):
         return Network.load(work.spark, folder)
     return publish_network(store, distinct_events(work, *LOCATION_COLUMNS))
 
 
-def publish_model(store: Versions, rows: DataFrame, settings: TrainingSettings, **companions: DataFrame) -> str:
-    """Split, fit and evaluate, and put the model in force. Returns its folder.
+def publish_model(store: Versions, rows: DataFrame, settings: TrainingSettings) -> str:
+    """Split, fit and evaluate, and put the model in force. Returns its folder."""
+    split = features.stratified_split(rows, settings.seed)
+    data = TrainingData(split.where("split = 'train'"), settings.seed)
+    return publish_fitted(store, split, data, fit(data, settings))
+
+
+def publish_fitted(
+    store: Versions, split: DataFrame, data: TrainingData, model: ClosureModel, **companions: DataFrame
+) -> str:
+    """Evaluate a model on the test rows of its split, and put it in force. Returns its folder.
 
     The folder also holds what was measured on the hold-out, so that every version can be audited later, and any
     ``companions``: tables that must come into force together with the model.
     """
-    split = features.stratified_split(rows, settings.seed)
-    data = TrainingData(split.where("split = 'train'"), settings.seed)
-    model = fit(data, settings)
-    held_out = pin(model.score(split.where("split = 'test'")).select(*present(rows, ["id"]), "label", "probability"))
+    held_out = spill(model.score(split.where("split = 'test'")).select(*present(split, ["id"]), "label", "probability"))
     steps = pin(evaluation.thresholds(held_out))
     figures = pin(evaluation.quality(steps, evaluation.ABOVE_HALF))
     summary = figures.selectExpr(

@@ -67,7 +67,7 @@ def run_model_feedback(
     flatter it; the hold-out's are the honest ones.
     """
     work = Workspace(spark, input_dir, output_dir)
-    history = with_missing_flags(saved.processed_events(work))
+    history = with_missing_flags(saved.stored_events(work))
     require_columns(history, FEATURES, "model feedback")
     scored = spill(saved.scored(work, settings, feedback.labelled(history)))
     overall = spill(evaluation.quality(evaluation.thresholds(scored), evaluation.FROM_HALF))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -13,14 +13,15 @@ from kerbline.functions.expressions import named, text
 from kerbline.operators.diversions import REQUEST_COLUMNS
 from kerbline.operators.model import STANDARD_SETTINGS, TrainingSettings
 from kerbline.operators.network import LOCATION_COLUMNS
-from kerbline.plans import events, network, routing, saved, scoring, training
+from kerbline.plans import events, exports, network, routing, saved, scoring, training
 from kerbline.plans.saved import CLOSURE_MODEL, JUNCTION_NETWORK, JUNCTION_RISK, PROCESSED_EVENTS
 from kerbline.schema import FEATURES, require_columns
 from kerbline.sources import folders
 from kerbline.sources.scratch import new_folder
-from kerbline.sources.tables import table_path
-from kerbline.sources.workspace import Workspace, digest
+from kerbline.sources.tables import find_table
+from kerbline.sources.workspace import INGESTED_EVENTS, Workspace, digest
 
+EXPORTS_FOLDER = "event_exports"
 INPUT_COLUMNS = {
     "road_events": ("event_type", "event_cause", "zone", "priority", "start_datetime", *LOCATION_COLUMNS),
     "upcoming_events": FEATURES,
@@ -42,12 +43,22 @@ class _Stage:
     jobs: tuple[Callable[[SparkSession, str, str], DataFrame], ...]
     reads: tuple[str, ...]
     writes: tuple[str, ...]
-    settings: TrainingSettings | None = None
+    settings: object = None
 
 
-def _stages(settings: TrainingSettings) -> dict[str, _Stage]:
+def _ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    return exports.ingest_event_csv(spark, f"{input_dir}/{EXPORTS_FOLDER}", output_dir)
+
+
+def _stages(settings: TrainingSettings, time_formats: tuple[str, ...], from_exports: bool) -> dict[str, _Stage]:
     return {
-        "process": _Stage((events.process_events,), ("road_events",), (PROCESSED_EVENTS,)),
+        **({"ingest": _Stage((_ingest,), (EXPORTS_FOLDER,), (INGESTED_EVENTS,))} if from_exports else {}),
+        "process": _Stage(
+            (partial(events.process_events, time_formats=time_formats),),
+            (INGESTED_EVENTS if from_exports else "road_events",),
+            (PROCESSED_EVENTS,),
+            time_formats,
+        ),
         "train": _Stage(
             (partial(training.train_closure_model, settings=settings), training.feature_importance),
             (PROCESSED_EVENTS,),
@@ -70,7 +81,9 @@ def _stages(settings: TrainingSettings) -> dict[str, _Stage]:
 
 def _complete_path(work: Workspace, name: str) -> str | None:
     if name in INPUT_COLUMNS:
-        return table_path(work.spark, work.input_dir, name)
+        return find_table(work.spark, work.input_dir, name)
+    if name == EXPORTS_FOLDER:
+        return path if folders.exists(work.spark, path := f"{work.input_dir}/{name}") else None
     return work.path(name) if work.is_saved(name) else work.versions(name).latest()
 
 
@@ -87,16 +100,22 @@ def run_all_stages(
     input_dir: str,
     output_dir: str | None = None,
     settings: TrainingSettings = STANDARD_SETTINGS,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Process, train, recommend, route and give feedback, and count the rows of the ten main outputs as saved.
 
     A stage is skipped if it has finished before and none of its inputs or outputs has changed since, so a stopped
     run resumes where it was. Each stage is also a job of its own, which reads what the earlier ones saved.
+
+    In place of ``road_events`` the input folder may hold untidy CSV files in ``event_exports``. They are ingested
+    first, and what can't be loaded goes to the quarantine. ``time_formats`` is as in ``process_events``.
     """
     work = Workspace(spark, input_dir, output_dir or new_folder(spark, "outputs"))
+    from_exports = not _complete_path(work, "road_events") and bool(_complete_path(work, EXPORTS_FOLDER))
     for table, columns in INPUT_COLUMNS.items():
-        require_columns(work.table(table), columns, f"the table {table}")
-    for name, stage in _stages(settings).items():
+        if table != "road_events" or not from_exports:
+            require_columns(work.table(table), columns, f"the table {table}")
+    for name, stage in _stages(settings, tuple(time_formats), from_exports).items():
         marker = _finish_marker(work, name, stage)
         if marker and folders.exists(spark, marker):
             _log.info("Stage %s is up to date", name)

@@ -7,6 +7,9 @@ To run without stopping, start the streams of ``kerbline.streaming.tables`` dire
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators.model import STANDARD_SETTINGS, TrainingSettings
@@ -56,7 +59,7 @@ def stream_forecast_feedback(spark: SparkSession, input_dir: str, output_dir: st
     work = Workspace(spark, input_dir, output_dir)
     events, forecasts = Feed(work, "road_events"), Feed(work, "closure_forecasts")
     report = tables.zone_feedback(events.stream(), forecasts.stream(), work)
-    return _caught_up(report, events, forecasts).where("events > 0")
+    return _caught_up(report, events, forecasts)
 
 
 def stream_score_upcoming_events(
@@ -77,32 +80,33 @@ def stream_diversion_plans(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def stream_continuous_learning(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    settings: TrainingSettings = learning.RETRAINING_SETTINGS,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: TrainingSettings = STANDARD_SETTINGS
 ) -> DataFrame:
     """Retrain as outcomes and corrections arrive, while one unbroken stream scores future events with the newest model.
 
-    The result has a recommendation for each future event, and the ``model_version`` that gave it.
+    The result has a recommendation for each future event, and the ``model_version`` that gave it. ``learning.Refits``
+    says when a new model is due.
     """
     work = Workspace(spark, input_dir, output_dir)
     events, corrections, upcoming = (Feed(work, name) for name in ("road_events", "event_revisions", "upcoming_events"))
-    models = learning.model_versions(events.stream_as_delivered(), corrections.stream_as_delivered(), work, settings)
+    log = learning.outcome_log(events.stream_as_delivered(), corrections.stream_as_delivered(), work)
     advice = learning.recommendations_by_newest_model(upcoming.stream_as_delivered(), work)
-    scoring = None
-    try:
+    scoring, coming_models = None, []
+    with ThreadPoolExecutor(learning.MOST_REFITS_AT_ONCE) as threads, ExitStack() as at_end:
+        refits = learning.Refits(work, settings, threads)
         for number in range(DELIVERIES):
             events.deliver(number)
             corrections.deliver(number)
-            models.start(most_partitions=enough_partitions(events, corrections)).awaitTermination()
+            coming_models.append(refits.start_if_due(_caught_up(log, events, corrections)))
+        for number, put_in_force in enumerate(coming_models):
+            if put_in_force:
+                put_in_force()
             upcoming.deliver(number)
-            if work.versions(learning.LIVE_MODEL).latest():
-                scoring = scoring or advice.start(every="1 second")
+            if not scoring and work.versions(learning.LIVE_MODEL).latest():
+                scoring = advice.start(every="1 second")
+                at_end.callback(scoring.stop)
+            if scoring:
                 scoring.processAllAvailable()
-    finally:
-        if scoring:
-            scoring.stop()
     if not scoring:
         raise MissingClassError("No model could be trained: the outcomes lack a class.")
     return advice.read()

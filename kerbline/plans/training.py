@@ -18,7 +18,7 @@ from kerbline.operators.revisions import revised_events
 from kerbline.operators.training_data import TrainingData
 from kerbline.plans import saved
 from kerbline.schema import require_columns
-from kerbline.sources.scratch import pin, spill_with_totals
+from kerbline.sources.scratch import spill, spill_with_totals
 from kerbline.sources.workspace import Workspace
 
 HEADLINE_FEATURES = 20
@@ -109,18 +109,24 @@ def backtest_latest_month(
 def compare_imbalance_treatments(
     spark: SparkSession, input_dir: str, settings: TrainingSettings = STANDARD_SETTINGS
 ) -> DataFrame:
-    """Fit with and without oversampling and class weighting, and compare the four models on one hold-out."""
-    split = features.stratified_split(saved.training_rows(Workspace(spark, input_dir)), settings.seed)
+    """Fit with and without oversampling and class weighting, and compare the four models on one hold-out.
+
+    A model that ``train_closure_model`` has already saved for this history and these settings is not fitted again.
+    """
+    work = Workspace(spark, input_dir)
+    split = features.stratified_split(saved.training_rows(work), settings.seed)
     variants = [replace(settings, oversample=a, weight_closures=b) for a, b in product((False, True), repeat=2)]
-    models = fit_together(TrainingData(split.where("split = 'train'"), settings.seed), variants)
-    scored = [
-        model.score(split.where("split = 'test'")).selectExpr(
-            f"{variant.oversample} AS oversampled", f"{variant.weight_closures} AS weighted", "label", "probability"
-        )
-        for variant, model in zip(variants, models)
-    ]
+    folders = {variant: work.reusable_versions(saved.CLOSURE_MODEL, variant).latest() for variant in variants}
+    models = {variant: saved.load_model(spark, folder) for variant, folder in folders.items() if folder}
+    if missing := [variant for variant in variants if variant not in models]:
+        models.update(zip(missing, fit_together(TrainingData(split.where("split = 'train'"), settings.seed), missing)))
+    scored, cases = split.where("split = 'test'"), []
+    for number, variant in enumerate(variants):
+        scored = models[variant].score(scored).withColumnRenamed("probability", f"probability_{number}")
+        cases.append(f"{variant.oversample}, {variant.weight_closures}, probability_{number}")
     treatment = ("oversampled", "weighted")
-    steps = evaluation.thresholds(reduce(DataFrame.union, map(pin, scored)), *treatment)
+    stacked = scored.selectExpr("label", f"stack(4, {', '.join(cases)}) AS (oversampled, weighted, probability)")
+    steps = evaluation.thresholds(spill(stacked), *treatment)
     return evaluation.quality(steps, ABOVE_HALF, *treatment).selectExpr(
         *treatment,
         "events AS test_rows",

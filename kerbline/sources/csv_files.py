@@ -41,6 +41,21 @@ def write_csv(rows: DataFrame, folder: str, replace: bool = False) -> None:
     rows.write.options(**_DIALECT).csv(folder, mode="overwrite" if replace else "errorifexists")
 
 
+def write_csv_by_layout(records: DataFrame, folder: str) -> None:
+    """Replace a folder by (``names``, ``fields``) records, with one subfolder of CSV files for each list of names.
+
+    Each partition of the records gives its own file for a layout, so that a common layout is written by many tasks.
+    """
+
+    def line(values: str) -> str:
+        return f"""array_join(transform({values}, value -> concat('"', replace(value, '"', '""'), '"')), ',', '')"""
+
+    parts = records.selectExpr("*", "hex(xxhash64(names)) AS layout", "spark_partition_id() AS part")
+    is_first = "row_number() OVER (PARTITION BY layout, part ORDER BY fields) = 1"
+    lines = parts.selectExpr("layout", "part", f"concat_ws('\\n', IF({is_first}, {line('names')}, NULL), {line('fields')})")
+    lines.toDF("layout", "part", "line").write.partitionBy("layout", "part").mode("overwrite").text(folder)
+
+
 def read_written_csv(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
     """Read what ``write_csv`` wrote. Only empty fields are null, so a junction named ``NA`` keeps its name."""
     return spark.read.options(**_DIALECT, multiLine=True).csv(folder, schema)
@@ -49,10 +64,18 @@ def read_written_csv(spark: SparkSession, folder: str, schema: str | None = None
 def read_csv(
     spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = True
 ) -> DataFrame:
-    """Read a CSV file or folder, with tidy names and every spelling of a missing value as null.
+    """The rows of a CSV file or folder that ``sort_out_csv`` accepts."""
+    return sort_out_csv(spark, path, types, multiline)[0]
+
+
+def sort_out_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of a CSV file or folder, and as text those that hold a value that doesn't fit its column's type.
 
-    Columns not named in ``types`` get the narrowest type that fits all their values, at the cost of an extra pass.
-    Pass ``multiline=False`` if no field holds a line break: Spark can then split a large file among tasks.
+    Names are tidied, and every spelling of a missing value is null. Columns not named in ``types`` get the narrowest
+    type that fits all their values, at the cost of an extra pass. Pass ``multiline=False`` if no field holds a line
+    break: Spark can then split a large file among tasks.
     """
     written = normalise_names(spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path))
     values = with_columns(written, **{name: null_if_missing(quoted(name)) for name in written.columns})
@@ -60,11 +83,13 @@ def read_csv(
     untyped = {name: narrowest_type(quoted(name), "string") for name in values.columns if name not in kinds}
     if untyped:
         kinds.update(values.agg(*named(**untyped)).first().asDict())
-    return with_columns(values, **{name: _converted(quoted(name), kinds[name]) for name in values.columns})
+    typed = {name: _converted(quoted(name), kinds[name]) for name in values.columns if kinds[name] != "string"}
+    fits = " AND ".join(f"({quoted(name)} IS NULL OR {value} IS NOT NULL)" for name, value in typed.items()) or "true"
+    return with_columns(values.where(fits), **typed), values.where(f"NOT ({fits})")
 
 
 def _converted(value: str, kind: str) -> str:
     """Tools that hold a column with gaps as floats write its whole numbers as ``18.0``."""
     if kind in ("int", "bigint", "boolean"):
         value = rf"regexp_replace({value}, r'\.0+\z', '')"
-    return f"CAST({value} AS {kind})"
+    return f"try_cast({value} AS {kind})"

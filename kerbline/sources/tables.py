@@ -10,17 +10,24 @@ from kerbline.sources.csv_files import normalise_names, read_csv
 from kerbline.sources.folders import exists
 
 
+def find_table(spark: SparkSession, input_dir: str, name: str) -> str | None:
+    """Where a table lies, if anywhere: ``<name>.parquet`` or else ``<name>.csv``, each a file or a folder of files."""
+    paths = (f"{input_dir}/{name}.{extension}" for extension in ("parquet", "csv"))
+    return next((path for path in paths if exists(spark, path)), None)
+
+
 def table_path(spark: SparkSession, input_dir: str, name: str) -> str:
-    """Where a table lies: ``<name>.parquet`` or else ``<name>.csv``, each a file or a folder of files."""
-    for extension in ("parquet", "csv"):
-        path = f"{input_dir}/{name}.{extension}"
-        if exists(spark, path):
-            return path
+    """``find_table`` for a table that must be there."""
+    if path := find_table(spark, input_dir, name):
+        return path
     raise FileNotFoundError(f"Neither {name}.parquet nor {name}.csv is in {input_dir}.")
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """An input table with tidy column names. Extra columns pass through, and a 0/1 label becomes a boolean."""
+    """An input table with tidy column names. Extra columns pass through, and a 0/1 label becomes a boolean.
+
+    CSV rows with a value of the wrong type are left out; jobs that have outputs keep them (see ``Workspace.table``).
+    """
     path = table_path(spark, input_dir, name)
     if path.endswith(".csv"):
         return read_csv(spark, path, TABLES[name])

@@ -29,9 +29,9 @@ class Versions:
         """The paths of the complete versions."""
         return (f"{self.folder}/{name}" for name in marked_folders(self.spark, self.folder, COMPLETE_MARKER))
 
-    def latest(self) -> str | None:
-        """The path of the version in force, if there is one."""
-        return next(self.newest_first(), None)
+    def latest(self, tag: str = "") -> str | None:
+        """The path of the version in force, or of the newest with a tag, if there is one."""
+        return next((path for path in self.newest_first() if path.endswith(tag)), None)
 
     @contextmanager
     def publish(self, tag: str = "full") -> Iterator[str]:

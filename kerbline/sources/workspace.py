@@ -5,16 +5,20 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline import __version__
+from kerbline.schema import TABLES
 from kerbline.sources import folders
-from kerbline.sources.csv_files import read_written_csv, write_csv
+from kerbline.sources.csv_files import read_written_csv, sort_out_csv, write_csv
 from kerbline.sources.keyed_table import KeyedTable
 from kerbline.sources.scratch import new_folder, shared_root
-from kerbline.sources.tables import read_table, table_path
+from kerbline.sources.tables import find_table, read_table, table_path
 from kerbline.sources.versions import COMPLETE_MARKER, Versions
 
+INGESTED_EVENTS = "ingested_events"
+
 
 def digest(*parts: object) -> str:
     """A short, stable name for a combination of values and this release of the library."""
@@ -31,10 +35,20 @@ class Workspace:
         self.spark = spark
         self.input_dir = input_dir
         self.output_dir = output_dir or new_folder(spark, "outputs")
-        self._has_lasting_outputs = bool(output_dir)
+        self.has_lasting_outputs = bool(output_dir)
+        self._sorted_out: set[str] = set()
 
     def table(self, name: str) -> DataFrame:
-        """An input table."""
+        """An input table. The rows of a CSV table that can't be read are saved as ``quarantine_<name>``.
+
+        If the input folder has no event history, the exports that were ingested into the output folder are the history.
+        """
+        path, ingested = find_table(self.spark, self.input_dir, name), self.keyed_table(INGESTED_EVENTS, "file_id")
+        if not path and name == "road_events" and ingested.exists():
+            return ingested.read().drop("record_id", "file_id").withColumn("logged_at", F.lit(None).cast("timestamp_ntz"))
+        if path and path.endswith(".csv") and name not in self._sorted_out:
+            self.save_csv(f"quarantine_{name}", sort_out_csv(self.spark, path, TABLES[name])[1])
+            self._sorted_out.add(name)
         return read_table(self.spark, self.input_dir, name)
 
     def path(self, name: str) -> str:
@@ -84,7 +98,7 @@ class Workspace:
         Jobs without an output folder share it through the checkpoint folder, under a name that stands for the
         history's files and the settings, so a changed input never meets something built from an older one.
         """
-        if self._has_lasting_outputs:
+        if self.has_lasting_outputs:
             return self.versions(name)
         history = folders.signature(self.spark, table_path(self.spark, self.input_dir, "road_events"))
         return Versions(self.spark, f"{shared_root(self.spark)}/kerbline/saved/{name}-{digest(history, *settings)}")

@@ -1,55 +1,74 @@
-"""Continuous learning: one stream publishes new models while another keeps scoring with the newest."""
+"""Continuous learning: outcomes are logged and new models fitted while a stream keeps scoring with the newest."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import Executor, Future
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from kerbline.operators import features, revisions, staffing
 from kerbline.operators.cleaning import drop_repeats, with_calendar
 from kerbline.operators.joins import Lookup
-from kerbline.operators.model import TrainingSettings
-from kerbline.operators.training_data import MissingClassError
+from kerbline.operators.model import TrainingSettings, fit
+from kerbline.operators.training_data import MissingClassError, TrainingData
 from kerbline.plans import saved
 from kerbline.schema import EVENT_TYPES, ddl
 from kerbline.sources.versions import version_number
 from kerbline.sources.workspace import Workspace
-from kerbline.streaming.sinks import LiveTable, appended_per_batch
+from kerbline.streaming.sinks import LiveTable, appended, appended_per_batch
 
 LIVE_MODEL = "live_closure_model"
+REFIT_GROWTH = 0.1
+MOST_REFITS_AT_ONCE = 2
 
-# A retraining has to finish before the next one is due, so it takes fewer and larger steps than a one-off training.
-RETRAINING_SETTINGS = TrainingSettings(trees=25, learning_rate=0.3)
-
-_OUTCOME_LOG = "live_outcomes"
 _log = logging.getLogger(__name__)
 
 
-def model_versions(events: DataFrame, corrections: DataFrame, work: Workspace, settings: TrainingSettings) -> LiveTable:
-    """After each batch of events or revisions, retrain on the corrected history and put the new model in force.
+def outcome_log(events: DataFrame, corrections: DataFrame, work: Workspace) -> LiveTable:
+    """Every distinct event and every revision that has arrived."""
+    return appended(revisions.unrevised(drop_repeats(events)).unionByName(corrections), work, "live_outcomes")
+
+
+class Refits:
+    """Fits models to the corrected history in the background, since a fit takes far longer than a batch.
 
-    Until both classes have been seen there is nothing to learn, and the batch is only recorded. The table shows each
-    version's hold-out figures.
+    A refit is due once the log has grown by ``REFIT_GROWTH`` since the last one began. It is put off while
+    ``MOST_REFITS_AT_ONCE`` others are under way, and until both classes have been seen.
     """
-    store = work.versions(LIVE_MODEL)
-    arrivals = revisions.unrevised(drop_repeats(events)).unionByName(corrections)
 
-    def retrain(batch: DataFrame, number: int) -> None:
-        work.save_table(f"{_OUTCOME_LOG}/batch-{number}", batch)
-        log = work.load_parts(_OUTCOME_LOG, batch.schema)
+    def __init__(self, work: Workspace, settings: TrainingSettings, threads: Executor) -> None:
+        self._store, self._settings, self._threads = work.versions(LIVE_MODEL), settings, threads
+        self._under_way: list[Future] = []
+        latest = self._store.latest()
+        self._logged_rows = work.spark.read.parquet(f"{latest}/log_size").first().rows if latest else 0
+
+    def start_if_due(self, log: DataFrame) -> Callable[[], None] | None:
+        """If a refit starts, returns a function that waits for its model and puts that in force."""
+        spark, logged_rows = log.sparkSession, log.count()
+        if logged_rows <= (1 + REFIT_GROWTH) * self._logged_rows or len(self._under_way) >= MOST_REFITS_AT_ONCE:
+            return None
         reported = log.where(f"NOT {revisions.IS_REVISED}").select(*EVENT_TYPES)
         history = revisions.revised_events(reported, log.where(revisions.IS_REVISED))
+        split = features.stratified_split(features.training_rows(with_calendar(history)), self._settings.seed)
+        data = TrainingData(split.where("split = 'train'"), self._settings.seed)
         try:
-            rows = features.training_rows(with_calendar(history))
-            saved.publish_model(store, rows, settings, zone_multipliers=staffing.zone_multipliers(history))
+            data.require_both_classes()
         except MissingClassError as reason:
-            _log.warning("No new model after batch %d: %s", number, reason)
-
-    def read() -> DataFrame:
-        return work.spark.read.parquet(*(f"{folder}/holdout_summary" for folder in store.newest_first()))
-
-    return LiveTable(work, LIVE_MODEL, arrivals.writeStream.foreachBatch(retrain), read)
+            _log.warning("No new model after %d logged rows: %s", logged_rows, reason)
+            return None
+        model = self._threads.submit(inheritable_thread_target(spark)(fit), data, self._settings)
+        self._under_way.append(model)
+        self._logged_rows = logged_rows
+
+        def put_in_force() -> None:
+            size, multipliers = spark.sql(f"SELECT {logged_rows}L AS rows"), staffing.zone_multipliers(history)
+            saved.publish_fitted(self._store, split, data, model.result(), log_size=size, zone_multipliers=multipliers)
+            self._under_way.remove(model)
+
+        return put_in_force
 
 
 def recommendations_by_newest_model(upcoming: DataFrame, work: Workspace) -> LiveTable:

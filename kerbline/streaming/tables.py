@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kerbline.functions.event_time import parse_time, start_of_hour
 from kerbline.functions.expressions import named, with_columns
@@ -13,13 +14,7 @@ from kerbline.operators.joins import Lookup
 from kerbline.operators.network import Network
 from kerbline.schema import LABEL, TABLES, ddl
 from kerbline.sources.workspace import Workspace
-from kerbline.streaming.matching_state import (
-    CHANGE_TYPES,
-    ID_BITS_PER_BLOCK,
-    STATE_SCHEMA,
-    combine_arrivals,
-    match_block,
-)
+from kerbline.streaming import matching
 from kerbline.streaming.sinks import LiveTable, appended, appended_per_batch, upserted
 
 
@@ -66,27 +61,7 @@ def diversion_plans(requests: DataFrame, work: Workspace, network: Network) -> L
 
 
 def zone_feedback(events: DataFrame, forecasts: DataFrame, work: Workspace) -> LiveTable:
-    """Forecast against outcome per zone. A zone whose forecasts were all undone stays in the table with 0 events.
-
-    A stream-stream join would pair an event with every forecast it ever had. Instead, both feeds update one keyed
-    state, which emits how each zone's sums change, and a streaming aggregate adds the changes up.
-    """
+    """Forecast against outcome for every zone that has an event with both."""
     outcomes = drop_repeats(events.where(f"zone IS NOT NULL AND {LABEL} IS NOT NULL"), "id", "zone", LABEL)
-    arrivals = outcomes.selectExpr(
-        "id", "zone", f"int({LABEL}) AS label", "1L AS events", "0L AS forecast_id", "0D AS probability"
-    ).union(forecasts.selectExpr("event_id", "string(NULL)", "0", "0L", "forecast_id", "coalesce(probability, -1D)"))
-    combined = arrivals.mapInArrow(combine_arrivals, arrivals.schema.toNullable())
-    blocks = with_columns(combined, block=f"shiftright(id, {ID_BITS_PER_BLOCK})").groupBy("block")
-    changes = blocks.applyInPandasWithState(
-        match_block, ddl({"zone": "string", **CHANGE_TYPES}), STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    sums = changes.groupBy("zone").agg(*named(**{name: f"sum({name})" for name in CHANGE_TYPES}))
-    report = sums.selectExpr(
-        "zone",
-        "events",
-        "try_divide(closures, events) AS actual_closure_rate",
-        "try_divide(probability, events) AS avg_predicted_probability",
-        "try_divide(right, events) AS prediction_accuracy",
-        "try_divide(error, events) AS avg_prediction_error",
-    )
-    return upserted(report, work, "live_zone_feedback", "zone")
+    writer = matching.arrivals(outcomes, forecasts).writeStream.foreachBatch(partial(matching.take_in, work))
+    return LiveTable(work, "live_zone_feedback", writer, partial(matching.report, work))

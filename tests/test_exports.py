@@ -1,5 +1,6 @@
 """CSV exports, against a reader that goes through each record character by character."""
 
+import csv
 import datetime
 import re
 
@@ -167,3 +168,14 @@ def test_a_role_can_be_overridden_and_clashing_columns_are_kept(spark, tmp_path)
     assert_rows(exports.process_csv_exports(spark, folder, out, {"time": "start_time"}).select("hour"), [(18,)])
     [row] = csv_rows(tmp_path / "out/processed_exports")
     assert (row["updated_by"], row["source_hour"], row["hour"]) == ("desk", "late", "18")
+
+
+def test_exports_with_thousands_of_column_names_are_saved_by_layout(spark, tmp_path):
+    expected = [{f"f{file}c{column}": f'a "{column}",b' for column in range(800)} for file in range(3)]
+    for file, row in enumerate(expected):
+        with open(tmp_path / f"{file}.csv", "w", newline="") as export:
+            csv.writer(export).writerows([[*row, "hour"], [*row.values(), 1], [*row.values(), 2]])
+    assert exports.process_csv_exports(spark, str(tmp_path), str(tmp_path / "out")).count() == 6
+    saved = [row for part in tmp_path.glob("out/processed_exports/layout=*/part=*") for row in csv_rows(part)]
+    assert sorted(row["source_hour"] for row in saved) == list("111222")
+    assert all(sum(own.items() <= row.items() for row in saved) == 2 for own in expected)

@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import asdict, replace
 from statistics import mean
+from unittest import mock
 
 import pyarrow.csv
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from kerbline.operators import encoding, features
 from kerbline.operators.model import STANDARD_SETTINGS, ClosureModel, TrainingSettings, fit
 from kerbline.operators.training_data import MissingClassError, TrainingData
-from kerbline.plans import scoring, staffing, streams, training
+from kerbline.plans import saved, scoring, staffing, streams, training
 from kerbline.plans.features import stratified_split
 from kerbline.plans.features_sql import CLASS_BALANCE, TRAINING_FEATURES, VOCABULARY
 from kerbline.plans.profile_sql import MEAN_LOCATION
@@ -33,6 +34,7 @@ from tests.support import (
 )
 
 FEW_TREES = TrainingSettings(trees=3, depth=4)
+ENOUGH_TREES = TrainingSettings(trees=15)
 
 
 def history_of(spark, folder):
@@ -46,7 +48,7 @@ def out(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def summary(spark, medium_tables, out):
-    return records(training.train_closure_model(spark, medium_tables, str(out), TrainingSettings(trees=15)))[0]
+    return records(training.train_closure_model(spark, medium_tables, str(out), ENOUGH_TREES))[0]
 
 
 @pytest.fixture(scope="module")
@@ -164,7 +166,9 @@ def test_impact_bands_derive_flags_and_fill_positions(spark, medium_tables, trai
 
 
 def test_feedback_agrees_with_the_retraining_set_that_it_saves(spark, medium_tables, trained, out):
-    report = scoring.run_model_feedback(spark, *trained)
+    with mock.patch.object(saved, "drop_repeats", wraps=saved.drop_repeats) as drop_repeats:
+        report = scoring.run_model_feedback(spark, *trained)
+    assert drop_repeats.call_count == 1
     scored = [
         {**row, "all": "all", "label": int(row[LABEL] == "true"), "probability": float(row["predicted_probability"])}
         for row in csv_rows(out / "retraining_set")
@@ -191,13 +195,24 @@ def test_a_fit_is_repeatable_and_survives_saving(spark, small_tables, tmp_path):
     assert tuples(ClosureModel.load(spark, str(tmp_path)).score(upcoming)) == tuples(first.score(upcoming))
 
 
-def test_indicators_too_light_for_a_leaf_are_ones_that_no_tree_uses(spark, small_tables, monkeypatch):
-    data, settings = TrainingData(history_of(spark, small_tables)), replace(FEW_TREES, least_leaf_share=0.05)
-    usable = set(fit(data, settings).pipeline.stages[1].vocabulary)
-    everything = [name for (name,) in tuples(data.vocabulary.where("value IS NOT NULL").select("feature"))]
-    monkeypatch.setattr(encoding, "usable_indicators", lambda *_: everything)
-    used = fit(data, settings).encoded_features.where("importance > 0 AND value IS NOT NULL")
-    assert {row["feature"] for row in records(used)} <= usable and len(usable) < len(everything) / 2
+def test_every_category_has_a_slot_and_a_rare_risky_junction_is_noticed(spark, medium_tables, tmp_path):
+    events = read_input(medium_tables, "road_events")
+    planted = [{**row, "junction": "Rare Lane", LABEL: True} for row in events[:: len(events) // 20]]
+    data = TrainingData(history_of(spark, write_input(tmp_path, "road_events", events + planted)))
+    model = fit(data, TrainingSettings(trees=8, max_fit_rows=20_000, oversample=False, weight_closures=False))
+    indicators = dict(tuples(model.encoded_features.where("value IS NOT NULL").select("feature", "importance")))
+    assert set(model.pipeline.stages[1].vocabulary) == set(indicators)
+    assert indicators["cat__junction_Rare Lane"] > 0
+
+
+def test_the_fitted_rows_are_bounded_but_the_features_listed_are_not(spark, small_tables):
+    data = TrainingData(history_of(spark, small_tables))
+    sample, negatives, positives = data.stratified_sample(100)
+    assert Counter(row["label"] for row in records(sample)) == {0: negatives, 1: 100 - negatives}
+    assert positives == round(100 / (1 + data.positive_weight))
+    model = fit(data, replace(FEW_TREES, max_fit_rows=100))
+    assert model.pipeline.stages[1].vocabulary == encoding.indicators(sample)
+    assert model.encoded_features.count() == data.vocabulary.count() > len(encoding.indicators(sample)) + 5
 
 
 def test_training_takes_the_features_there_are_and_learns_from_training_rows_only(spark, tmp_path):
@@ -226,22 +241,26 @@ def test_training_stops_clearly_without_a_label_or_a_class(spark, tmp_path):
         TrainingData(frame(spark, "label int", [(1,)]))
 
 
-def test_retraining_uses_the_revised_history_and_keeps_the_old_model(spark, small_tables, tmp_path):
-    training.train_closure_model(spark, small_tables, str(tmp_path), FEW_TREES)
-    [summary] = records(training.retrain_after_revisions(spark, small_tables, str(tmp_path), FEW_TREES))
-    labelled = run_sql(small_tables, f"{MERGED_EVENTS} WHERE requires_road_closure IS NOT NULL").num_rows
-    assert summary["train_rows"] + summary["test_rows"] == labelled
+def test_retraining_uses_the_revised_history_and_keeps_the_old_model(spark, medium_tables, tmp_path):
+    training.train_closure_model(spark, medium_tables, str(tmp_path), replace(FEW_TREES, oversample=False))
+    [summary] = records(training.retrain_after_revisions(spark, medium_tables, str(tmp_path), ENOUGH_TREES))
+    labelled = run_sql(medium_tables, f"{MERGED_EVENTS} WHERE requires_road_closure IS NOT NULL").num_rows
+    assert summary["train_rows"] + summary["test_rows"] == labelled and summary["roc_auc"] >= 0.78
     assert len(list(tmp_path.glob("closure_model/*/feature_importance"))) == 2
 
 
-def test_the_backtest_predicts_exactly_the_latest_month(spark, small_tables):
-    tested = training.backtest_latest_month(spark, small_tables, FEW_TREES)
-    in_may = run_sql(small_tables, f"SELECT id, label FROM ({TRAINING_FEATURES}) WHERE month = 'May'")
+def test_the_backtest_predicts_exactly_the_latest_month(spark, medium_tables):
+    tested = training.backtest_latest_month(spark, medium_tables, ENOUGH_TREES)
+    in_may = run_sql(medium_tables, f"SELECT id, label FROM ({TRAINING_FEATURES}) WHERE month = 'May'")
     assert_rows(tested.select("id", "label"), map(dict.values, in_may.to_pylist()))
+    assert brute_force.roc_auc(records(tested)) >= 0.78
 
 
-def test_both_imbalance_treatments_together_overstate_closures_most(spark, small_tables):
-    rows = records(training.compare_imbalance_treatments(spark, small_tables, FEW_TREES))
-    ranked = [(row["oversampled"], row["weighted"]) for row in sorted(rows, key=lambda row: row["mean_probability"])]
+def test_imbalance_treatments_trade_precision_for_recall(spark, medium_tables):
+    rows = records(training.compare_imbalance_treatments(spark, medium_tables, ENOUGH_TREES))
+    neither, *_, both = rows = sorted(rows, key=lambda row: row["mean_probability"])
+    ranked = [(row["oversampled"], row["weighted"]) for row in rows]
     assert (len(set(ranked)), ranked[0], ranked[-1]) == (4, (False, False), (True, True))
     assert len({(row["test_rows"], row["closure_rate"]) for row in rows}) == 1
+    assert all(row["roc_auc"] >= 0.78 and row["closure_precision"] > row["closure_rate"] for row in rows)
+    assert neither["closure_precision"] > both["closure_precision"] and neither["closure_recall"] < both["closure_recall"]

@@ -56,5 +56,6 @@ def test_a_refreshed_graph_comes_into_force_only_in_its_own_output_folder(spark,
     expected = [("A", "B", "kept", 0.0, 0.0), ("0", "A", "added", None, 0.3), ("0", "B", "added", None, 0.3)]
     expected += [("A", "C", "removed", 0.0, None), ("B", "C", "removed", 0.0, None)]
     for out, names in {str(tmp_path / "out"): "0AB", None: "ABC"}.items():
-        assert_rows(revisions.refresh_junction_network(spark, folder, out), expected)
+        for _ in range(2):
+            assert_rows(revisions.refresh_junction_network(spark, folder, out), expected)
         assert_rows(junction_names(spark, folder, out), zip(names, (1, 2, 3)))

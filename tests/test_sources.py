@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from kerbline.plans.events import process_events
+from kerbline.plans.profile import top_zones
 from kerbline.plans.risk import junction_risk_scores, top_risk_junctions, zone_risk_scores
 from kerbline.sources.csv_files import read_csv, write_csv
 from kerbline.sources.keyed_table import KeyedTable
@@ -141,3 +142,15 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/home/warehouse"}, sparkContext=context)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(cluster)
+
+
+def test_a_csv_row_with_a_bad_value_goes_to_the_quarantine(spark, tmp_path):
+    (tmp_path / "upcoming_events.csv").write_text("upcoming_id,hour\n1,7\n2,noon\n3,NA\n")
+    assert_rows(Workspace(spark, str(tmp_path), str(tmp_path / "out")).table("upcoming_events"), [(1, 7), (3, None)])
+    assert csv_rows(tmp_path / "out/quarantine_upcoming_events") == [{"upcoming_id": "2", "hour": "noon"}]
+
+
+def test_reports_follow_detected_and_chosen_roles(spark, tmp_path):
+    (tmp_path / "road_events.csv").write_text("Police Zone,Ward\nA,X\nA,Y\nB,Y\nB,Y\n")
+    assert [row[:2] for row in tuples(top_zones(spark, str(tmp_path)))] == [("A", 2), ("B", 1)]
+    assert [row[:2] for row in tuples(top_zones(spark, str(tmp_path), {"zone": "ward"}))] == [("Y", 2), ("X", 1)]

@@ -1,5 +1,7 @@
 """Running all stages, and the command line."""
 
+import csv
+
 import pytest
 
 from kerbline import cli
@@ -7,6 +9,7 @@ from kerbline.operators.model import TrainingSettings
 from kerbline.plans import routing
 from kerbline.plans.network_sql import JUNCTION_EDGES, JUNCTION_NODES
 from kerbline.plans.stages import run_all_stages
+from kerbline.sources.keyed_table import KeyedTable
 from tests.support import assert_rows, csv_rows, read_input, run_sql, write_input
 
 FEW_TREES = TrainingSettings(trees=2, depth=3)
@@ -53,6 +56,27 @@ def test_a_stopped_run_resumes_and_redoes_only_what_is_unfinished_or_stale(spark
     assert run() == {"resource_recommendations"}
 
 
+def test_all_stages_run_from_untidy_exports(spark, small_tables, tmp_path):
+    events, out = read_input(small_tables, "road_events"), tmp_path / "out"
+    columns = [name for name in events[0] if name not in ("logged_at", "description")]
+    events = list({tuple(row[name] for name in columns): row for row in events}.values())
+    # One value is spoilt on purpose, and one time is written in another way.
+    events[0]["latitude"], events[1]["start_datetime"] = "north", "2/3/1999"
+    (tmp_path / "event_exports").mkdir()
+    for number, names in enumerate([columns, columns[::-1]]):
+        with open(tmp_path / f"event_exports/{number}.csv", "w", newline="", encoding="utf-8") as file:
+            rows = ([row[name] for name in names] for row in events[number::2])
+            csv.writer(file).writerows([[f" {name.upper()}" for name in names], *rows])
+    for table in INPUTS[1:]:
+        write_input(tmp_path, table, read_input(small_tables, table))
+
+    counts = dict(run_all_stages(spark, str(tmp_path), str(out), FEW_TREES, ["d/M/yyyy[ HH:mm]"]).collect())
+    assert counts["processed_events"] == len(events) - 1 and all(counts.values())
+    assert_rows(KeyedTable(spark, str(out / "quarantine"), "file_id").read().select("line_no", "reason"), [(2, "bad_value")])
+    dated = spark.read.parquet(str(out / "processed_events")).where("year(start_datetime) = 1999")
+    assert_rows(dated.select("hour", "day_name", "month"), [(0, "Tuesday", "March")])
+
+
 def test_inputs_are_checked_before_any_stage_runs(spark, tmp_path):
     for table in INPUTS:
         write_input(tmp_path, table, [], without=["destination"] if table == "route_requests" else [])

@@ -1,14 +1,19 @@
 """Streams on a live inbox: late copies, stops and restarts, and forecasts that are undone."""
 
 import datetime
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbline.operators.cleaning import drop_repeats
 from kerbline.operators.model import TrainingSettings
 from kerbline.plans import streams
 from kerbline.sources.keyed_table import KeyedTable
-from tests.support import NOON, assert_rows, event, read_input, records, write_input
+from kerbline.sources.workspace import Workspace
+from kerbline.streaming import matching
+from kerbline.streaming.feeds import read_arrivals
+from tests.support import NOON, assert_rows, event, frame, read_input, records, write_input
 
 FIRST = event(1, True, zone="Z", junction="J", start_datetime="2024-05-01 10:59:59")
 YEARS_LATE = event(2, False, zone="Z", start_datetime="2001-01-01 00:30:00", logged_at=datetime.datetime(2001, 1, 1))
@@ -83,6 +88,19 @@ def test_a_newer_forecast_undoes_the_earlier_one_whichever_side_comes_first(spar
     assert_rows(arrive("3.parquet", [], [forecast(7, 1, None)]), [("", 1, 1.0, 0.5, 1.0, 0.5)])
 
 
+def test_a_batch_of_matches_that_is_repeated_counts_once(spark, tmp_path, folders):
+    work = Workspace(spark, *folders)
+    forecasts = frame(spark, "closure_forecasts", [forecast(1, 1, 0.25)])
+    for number in (0, 1, 1):
+        matching.take_in(work, matching.arrivals(frame(spark, "road_events", [FIRST]), forecasts), number)
+    assert_rows(matching.report(work), [("Z", 2, 1.0, 0.25, 0.0, 0.75)])
+
+
+def test_a_stream_drops_its_copies_without_python(spark, tmp_path, capsys):
+    drop_repeats(read_arrivals(spark, str(tmp_path), "road_events")).explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
 def test_scoring_moves_to_each_new_model_and_waits_for_the_first(spark, small_tables, tmp_path, folders):
     events = sorted(read_input(small_tables, "road_events"), key=lambda row: row["logged_at"])
     for row in events[: len(events) // 2]:
