@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ ID_BYTES = 4
 MOST_REMEMBERED_WORDS = 1_200_000
 LONGEST_REMEMBERED_WORD = 32
 _DOCUMENTS_AT_ONCE = 512
+_PUNCTUATION = b'!"#$%&)*,.:;?]'
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -24,44 +26,78 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Encoder(dict):
-    """Maps UTF-8 text to its packed ids, and remembers a bounded number of short texts."""
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _Spellings(dict):
+    """How the tokenizer writes each letter for its model, by code point; a space if the letter would split a word."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
-        self._encode = tokenizer.encode
+        self._tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        word = self._tokenizer.normalizer.normalize_str(f"a{chr(code)}a")
+        parts = self._tokenizer.pre_tokenizer.pre_tokenize_str(word)
+        return self.setdefault(code, parts[0][0][1:-1] if len(parts) == 1 else " ")
 
-    def __missing__(self, text: bytes) -> bytes:
-        ids = self._encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) < MOST_REMEMBERED_WORDS and len(text) <= LONGEST_REMEMBERED_WORD:
-            self[text] = packed
-        return packed
 
+class Encoder(dict):
+    """Encodes UTF-8 text to packed ids. As a mapping it holds a bounded number of the words met so far."""
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, by_word: bool = False) -> DataFrame:
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self._tokenizer, self._model, self._spellings = tokenizer, tokenizer.model, _Spellings(tokenizer)
+
+    def whole(self, text: bytes) -> bytes:
+        return _packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+    def by_word(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        """A word of plain letters goes straight to the tokenizer's model, as the steps before that cost far more."""
+        stem = word.rstrip(_PUNCTUATION)
+        letters = stem.decode(errors="replace")
+        is_plain = letters.isalpha() and unicodedata.is_normalized("NFC", letters)
+        if not is_plain or " " in (spelling := letters.translate(self._spellings)):
+            ids = self.whole(word)
+        elif len(stem) < len(word):
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = _packed([token.id for token in self._model.tokenize(spelling)])
+        if len(self) < MOST_REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
+            self[word] = ids
+        return ids
+
+
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, by_word: bool = False
+) -> DataFrame:
     """Each document's ids and then ``end_id``, cut into pieces of ``max_tokens`` of which the last may be shorter.
 
     Returns ``doc_id``, ``piece`` from 0, ``start`` among the document's ids, ``length``, and ``ids`` as little-endian
     unsigned 32-bit numbers. A null or empty text is just the end id, and each repeated row gets its own pieces.
 
     ``by_word`` encodes each distinct word once per worker, which is several times faster. It gives the same ids only
-    for a tokenizer that drops white space and never merges across it. The file is read here and sent to the executors.
+    for a tokenizer that drops white space, keeps a run of letters together and splits punctuation from it. The file is
+    read here and sent to the executors.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
-    end, piece_bytes = struct.pack("<I", end_id), max_tokens * ID_BYTES
+    end, piece_bytes = _packed([end_id]), max_tokens * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast's value from task to task, and with it the words that it has encoded.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(Tokenizer.from_str(shared.value["definition"]))
-        encode = shared.value["encoder"].__getitem__
+            shared.value["encoder"] = Encoder(Tokenizer.from_str(shared.value["definition"]))
+        encode = shared.value["encoder"].by_word if by_word else shared.value["encoder"].whole
         for batch in batches:
             for part in slices(len(batch), _DOCUMENTS_AT_ONCE):
                 rows, numbers, pieces = [], [], []
                 for row, text in enumerate(utf8_values(batch["text"][part]), part.start):
-                    ids = b"".join(map(encode, text.split() if by_word else [text])) + end
+                    ids = encode(text) + end
                     for number, piece in enumerate(slices(len(ids), piece_bytes)):
                         rows.append(row)
                         numbers.append(number)
@@ -70,6 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
                 yield pa.record_batch(columns, ["doc_id", "piece", "ids"])
 
     rows = docs.select("doc_id", "text").toDF("doc_id", "text")
-    return rows.mapInArrow(cut, StructType([rows.schema["doc_id"]]).add("piece", "integer").add("ids", "binary")).selectExpr(
+    schema = StructType([rows.schema["doc_id"]]).add("piece", "integer").add("ids", "binary")
+    return rows.mapInArrow(cut, schema).selectExpr(
         "doc_id", "piece", f"piece * {max_tokens}L AS start", f"length(ids) div {ID_BYTES} AS length", "ids"
     )

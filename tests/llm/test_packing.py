@@ -6,11 +6,13 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from kerbline.llm.packing import assemble_sequences, best_fit, pack
 from kerbline.llm.queries import TOKENIZER, pack_documents, packed_pieces
-from kerbline.llm.tokens import token_pieces, tokenizer_file
+from kerbline.llm.tokens import Encoder, token_pieces, tokenizer_file
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, table, with_clashing_columns
 from tests.support import assert_rows, read_input, records
 
@@ -32,6 +34,11 @@ def count_gapless_sequences(placed, capacity):
     return len(ends)
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return Encoder(Tokenizer.from_file(tokenizer_file(TOKENIZER)))
+
+
 def lengths(spark, values):
     return table(spark, zip(values), length=pa.int64())
 
@@ -48,8 +55,15 @@ def test_the_sample_corpus_is_packed_almost_without_waste(spark, medium_tables):
     assert count_gapless_sequences(records(placed), 4096) <= fewest + 1
 
 
+@settings(database=None, deadline=None, max_examples=2000)
+@given(st.text(st.sampled_from("abST'.,!) \n1İΣßé\u0301\u1100\u1161ǅ") | st.characters(codec="utf-8")))
+def test_encoding_word_by_word_gives_the_same_ids(encoder, text):
+    assert encoder.by_word(text.encode()) == encoder.whole(text.encode())
+
+
 def test_odd_rows(spark):
-    texts = [None, "", " \n", "a " * 4095, "a " * 4096, prose(1, 9_000), "x" * 5_000, "It's ΟΔΟΣ ́é\xa0İ\x1c😀 12 <|endoftext|>!"]
+    unusual = "It's ΟΔΟΣ \u0301é\xa0İ\x1c😀 12 <|endoftext|>!"
+    texts = [None, "", " \n", "a " * 4095, "a " * 4096, prose(1, 9_000), "x" * 5_000, unusual]
     rows = [*enumerate(texts), (None, "no id"), (20, "twice"), (20, "twice")]
     placed = pack_documents(with_clashing_columns(documents(spark, rows)))
     assert_rows(placed.drop("sequence_id", "offset"), expected_pieces(rows))
