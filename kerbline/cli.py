@@ -8,7 +8,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,9 +21,13 @@ _SWITCHES = {"true": True, "false": False}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``kerbline.plans`` that takes a session and an input folder."""
+    """The jobs in ``kerbline.plans``."""
     entries = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    modules = [importlib.import_module(entry.name) for entry in entries if not entry.name.endswith("_sql")]
+    return jobs_in(*(importlib.import_module(entry.name) for entry in entries if not entry.name.endswith("_sql")))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the modules that takes a session and an input folder."""
     return {
         name: function
         for module in modules
@@ -41,11 +46,11 @@ def _assignment(argument: str) -> tuple[str, str]:
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="kerbline", description="Road-event analytics on Apache Spark.")
+def _parser(named_jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="kerbline", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     repeatable = {"type": _assignment, "action": "append", "default": []}
-    for name, job in jobs().items():
+    for name, job in named_jobs.items():
         manual = inspect.getdoc(job)
         command = commands.add_parser(name, help=manual.splitlines()[0].replace("%", "%%"), description=manual)
         command.set_defaults(job=job)
@@ -76,9 +81,9 @@ def _changed(settings, changes: Sequence[tuple[str, str]]):
     return type(settings)(**current)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, named_jobs: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the arguments name. The cluster and its settings come from ``spark-submit``."""
-    parser = _parser()
+    parser = _parser(named_jobs or jobs())
     given = parser.parse_args(arguments)
     options = {"output_dir": given.output_dir} if "output_dir" in given else {}
     if "role" in given:

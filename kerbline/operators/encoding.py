@@ -17,7 +17,8 @@ VECTOR = "_features"
 
 def indicators(rows: DataFrame) -> list[str]:
     """The indicator of every category that a bounded number of filled rows have."""
-    return sorted(name for (name,) in category_counts(rows).selectExpr(indicator_name("column_name", "value")).collect())
+    names = category_counts(rows).selectExpr(indicator_name("column_name", "value"))
+    return sorted(name for (name,) in names.collect())
 
 
 def as_binned(features: Iterable[str]) -> list[str]:

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.expressions import double, quoted, text, with_columns
+from kerbline.functions.expressions import double, quoted, text
 from kerbline.operators import encoding
 from kerbline.operators.features import SEED, Fills, fill_literal
 from kerbline.operators.ordering import ranked
@@ -114,7 +114,8 @@ def fit_together(data: TrainingData, variants: Sequence[TrainingSettings]) -> li
         rows = rows.union(samples.selectExpr("xxhash64(sample_no)", "label", "false", *encoding.as_binned(data.fills)))
         size = 2 * max(negatives, positives)
     # MLlib samples rows by their place in a partition, so both partition and place are fixed by the rows' contents.
-    partitions = math.ceil(max(math.sqrt(size * len(slots) / _CELLS_FOR_ONE_PARTITION), size * len(slots) / _MOST_CELLS))
+    cells = size * len(slots)
+    partitions = math.ceil(max(math.sqrt(cells / _CELLS_FOR_ONE_PARTITION), cells / _MOST_CELLS))
     arranged = rows.repartition(partitions, "row_key").sortWithinPartitions(*rows.columns)
     vectors = pin(encoder.transform(arranged).select("label", "is_real", encoding.VECTOR))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession

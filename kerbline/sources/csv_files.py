@@ -52,8 +52,9 @@ def write_csv_by_layout(records: DataFrame, folder: str) -> None:
 
     parts = records.selectExpr("*", "hex(xxhash64(names)) AS layout", "spark_partition_id() AS part")
     is_first = "row_number() OVER (PARTITION BY layout, part ORDER BY fields) = 1"
-    lines = parts.selectExpr("layout", "part", f"concat_ws('\\n', IF({is_first}, {line('names')}, NULL), {line('fields')})")
-    lines.toDF("layout", "part", "line").write.partitionBy("layout", "part").mode("overwrite").text(folder)
+    header = f"IF({is_first}, {line('names')}, NULL)"
+    lines = parts.selectExpr("layout", "part", f"concat_ws('\\n', {header}, {line('fields')}) AS line")
+    lines.write.partitionBy("layout", "part").mode("overwrite").text(folder)
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:

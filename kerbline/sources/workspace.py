@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline import __version__
@@ -45,7 +44,7 @@ class Workspace:
         """
         path, ingested = find_table(self.spark, self.input_dir, name), self.keyed_table(INGESTED_EVENTS, "file_id")
         if not path and name == "road_events" and ingested.exists():
-            return ingested.read().drop("record_id", "file_id").withColumn("logged_at", F.lit(None).cast("timestamp_ntz"))
+            return ingested.read().drop("record_id", "file_id").selectExpr("*", "NULL::TIMESTAMP_NTZ AS logged_at")
         if path and path.endswith(".csv") and name not in self._sorted_out:
             self.save_csv(f"quarantine_{name}", sort_out_csv(self.spark, path, TABLES[name])[1])
             self._sorted_out.add(name)

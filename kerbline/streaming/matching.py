@@ -57,7 +57,8 @@ def report(work: Workspace) -> DataFrame:
 
 
 def _combined(rows: DataFrame, number: int) -> DataFrame:
-    return rows.groupBy("id", "zone", "label").agg(*named(events="sum(events)", forecast="max(forecast)", batch=f"{number}L"))
+    totals = named(events="sum(events)", forecast="max(forecast)", batch=f"{number}L")
+    return rows.groupBy("id", "zone", "label").agg(*totals)
 
 
 def _amounts(matches: DataFrame, sign: int) -> DataFrame:

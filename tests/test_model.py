@@ -263,4 +263,5 @@ def test_imbalance_treatments_trade_precision_for_recall(spark, medium_tables):
     assert (len(set(ranked)), ranked[0], ranked[-1]) == (4, (False, False), (True, True))
     assert len({(row["test_rows"], row["closure_rate"]) for row in rows}) == 1
     assert all(row["roc_auc"] >= 0.78 and row["closure_precision"] > row["closure_rate"] for row in rows)
-    assert neither["closure_precision"] > both["closure_precision"] and neither["closure_recall"] < both["closure_recall"]
+    assert neither["closure_precision"] > both["closure_precision"]
+    assert neither["closure_recall"] < both["closure_recall"]

@@ -72,7 +72,8 @@ def test_all_stages_run_from_untidy_exports(spark, small_tables, tmp_path):
 
     counts = dict(run_all_stages(spark, str(tmp_path), str(out), FEW_TREES, ["d/M/yyyy[ HH:mm]"]).collect())
     assert counts["processed_events"] == len(events) - 1 and all(counts.values())
-    assert_rows(KeyedTable(spark, str(out / "quarantine"), "file_id").read().select("line_no", "reason"), [(2, "bad_value")])
+    quarantine = KeyedTable(spark, str(out / "quarantine"), "file_id").read()
+    assert_rows(quarantine.select("line_no", "reason"), [(2, "bad_value")])
     dated = spark.read.parquet(str(out / "processed_events")).where("year(start_datetime) = 1999")
     assert_rows(dated.select("hour", "day_name", "month"), [(0, "Tuesday", "March")])
 
