@@ -41,6 +41,7 @@ class Block:
     """A block element. Its totals include the blocks within it."""
 
     tag: str
+    css_class: str = ""
     parent: Block | None = None
     in_article: bool = False
     in_main: bool = False
@@ -48,7 +49,8 @@ class Block:
     holds_headline: bool = False
     lines: int = 0
     characters: int = 0
-    # The nearest element that sets several lines apart from their surroundings. An article is not divided further.
+    # The nearest element that sets several lines apart from the rest of the page. Siblings of one kind share a panel,
+    # and an article is not divided further.
     panel: Block | None = None
 
 
@@ -77,8 +79,8 @@ def content_lines(html: str) -> list[Line]:
 
 
 def _settle(blocks: list[Block]) -> None:
-    """Totals go up the tree and roles go down. A wrapper of the headline and most text is no furniture by any name."""
-    page = blocks[0]
+    """Totals go up the tree and roles go down. What wraps the headline and most text is never furniture."""
+    page, first_of_kind = blocks[0], {}
     for block in reversed(blocks[1:]):
         block.parent.lines += block.lines
         block.parent.characters += block.characters
@@ -86,8 +88,13 @@ def _settle(blocks: list[Block]) -> None:
     for block in blocks[1:]:
         is_wrapper = block.holds_headline and 2 * block.characters > page.characters and block.tag != "header"
         block.is_furniture = block.parent.is_furniture or (block.is_furniture and not is_wrapper)
-        stands_apart = block.tag == "article" or (block.tag in LAYOUT_TAGS and block.lines > 1)
-        block.panel = block if stands_apart and not block.parent.in_article else block.parent.panel
+        stands_apart = block.tag == "article" or (block.tag in LAYOUT_TAGS and 1 < block.lines < page.lines)
+        if not stands_apart or block.parent.in_article:
+            block.panel = block.parent.panel
+        elif block.tag == "section" or (block.tag == "div" and block.css_class):
+            block.panel = first_of_kind.setdefault((block.parent, block.tag, block.css_class), block)
+        else:
+            block.panel = block
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
@@ -138,7 +145,8 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_line()
-        while self._open_tags[tag] and (tag in BLOCK_TAGS or tag in UNSHOWN_TAGS or tag == "a" or not self._at_block()):
+        closes_blocks = tag in BLOCK_TAGS or tag in UNSHOWN_TAGS or tag == "a"
+        while self._open_tags[tag] and (closes_blocks or self._open[-1].tag not in BLOCK_TAGS):
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
             if closed == tag:
@@ -157,15 +165,13 @@ class _Reader(HTMLParser):
         del self._open[1:]
         self._end_line()
 
-    def _at_block(self) -> bool:
-        return self._open[-1].tag in BLOCK_TAGS
-
     def _new_block(self, tag: str, attributes: dict[str, str], parent: Block) -> Block:
-        in_article = parent.in_article or tag == "article"
-        in_main = parent.in_main or "main" in (tag, attributes.get("role"))
-        is_furniture = _is_furniture(tag, attributes, in_article or in_main)
-        self.blocks.append(Block(tag, parent, in_article, in_main, is_furniture, holds_headline=tag in ("h1", "main")))
-        return self.blocks[-1]
+        block = Block(tag, attributes.get("class") or "", parent, holds_headline=tag in ("h1", "main"))
+        block.in_article = parent.in_article or tag == "article"
+        block.in_main = parent.in_main or "main" in (tag, attributes.get("role"))
+        block.is_furniture = _is_furniture(tag, attributes, block.in_article or block.in_main)
+        self.blocks.append(block)
+        return block
 
     def _end_line(self) -> None:
         if not self._pieces or self._open[-1].is_unshown:

@@ -7,6 +7,8 @@ and the last dive is the article.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,36 +21,38 @@ from kerbline.llm.html_lines import content_lines
 LEAST_UNLINKED_SHARE = 0.25
 
 
-def main_text(html: str, window: int = 3, surge_share: float = 1 / 3) -> str:
-    """The article's lines, joined by line breaks. A surge is a sum of at least ``surge_share`` of the page's greatest.
+def main_text(html: str, window: int = 3, surge_share: float = 0.5) -> str:
+    """The article's lines, joined by line breaks. A window's worth of blank lines stands between two panels."""
+    texts, lengths, panels = [], [], []
+    for panel, lines in groupby(content_lines(html), key=lambda line: line.block.panel):
+        for text, characters in [("", 0)] * window + [(line.text, line.characters) for line in lines]:
+            texts.append(text)
+            lengths.append(characters if characters >= LEAST_UNLINKED_SHARE * len(text) else 0)
+            panels.append(id(panel) if panel and text else 0)
+    return "\n".join(filter(None, (texts[index] for index in article_lines(lengths, panels, window, surge_share))))
+
+
+def article_lines(lengths: list[int], panels: list[int], window: int, surge_share: float) -> np.ndarray:
+    """The numbers of the lines from the foot of the first surge to the dive after the last, less those in a dive.
 
-    The text starts at the foot of the first surge, so that a short headline stays with the paragraphs under it.
+    A surge is a sum of at least ``surge_share`` of the page's peak. In the panel of the peak, unless that is 0, any
+    text is one, so that a box of links in an article does not cut off its short last paragraph.
     """
-    texts, lengths, panel = [], [], None
-    for line in content_lines(html):
-        if line.block.panel is not panel:
-            panel = line.block.panel
-            texts += [""] * window
-            lengths += [0] * window
-        texts.append(line.text)
-        lengths.append(line.characters if line.characters >= LEAST_UNLINKED_SHARE * len(line.text) else 0)
-    return "\n".join(filter(None, (texts[index] for index in article_lines(lengths, window, surge_share))))
-
-
-def article_lines(lengths: list[int], window: int, surge_share: float) -> np.ndarray:
-    """The numbers of the lines from the first surge to the dive after the last, less those that lie in a dive."""
     if not any(lengths):
         return np.arange(0)
     ones = np.ones(window, int)
     # sums[i] covers the lines just before line i, so the first and the last sum are zero.
     sums = np.convolve([0, *lengths, 0], ones)
-    surges, dives = np.flatnonzero(sums >= max(1, surge_share * sums.max())), np.flatnonzero(sums == 0)
+    peak_panel = panels[np.flatnonzero(lengths[: sums.argmax()])[-1]]
+    in_peak_panel = np.convolve([0, *(panel == peak_panel != 0 for panel in panels), 0], ones) > 0
+    surges = np.flatnonzero(sums >= np.where(in_peak_panel, 1, max(1, surge_share * sums.max())))
+    dives = np.flatnonzero(sums == 0)
     between = np.arange(dives[dives < surges[0]][-1], dives[dives > surges[-1]][0] - window)
     in_dive = np.convolve(sums == 0, ones)[window:] > 0
     return between[~in_dive[between]]
 
 
-def extract_main_text(pages: DataFrame, window: int = 3, surge_share: float = 1 / 3) -> DataFrame:
+def extract_main_text(pages: DataFrame, window: int = 3, surge_share: float = 0.5) -> DataFrame:
     """The pages with the main ``text`` of their whole ``html``, which is empty if that is null or holds no article.
 
     Each row is handled on its own, without a shuffle. Broken markup is read as far as it goes.

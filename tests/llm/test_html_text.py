@@ -27,6 +27,8 @@ LAYOUTS = {
     "flat": f"<p>Site</p><ul>{LINKS}</ul>{BODY}<ul>{LINKS}</ul><p>Legal</p>",
     "wrapped in a form": f"<form><div>{BODY}</div></form>",
     "advert inside": "<article>" + BODY.replace("<p>End", f'<div class="ad-slot"><p>{prose(9, 70)}</div><p>End'),
+    "links inside": "<div>Site</div><div>" + BODY.replace("<p>End", f"<ul>{LINKS}</ul><p>End") + "</div><div>Legal",
+    "sections": f"<p>Site<section>{BODY.replace('<p>Short', '</section><section><p>Short')}</section><p>Legal",
     "teasers": f"<article>{prose(10, 5)}</article><article>{BODY}</article><article>{prose(11, 5)}</article>",
 }
 
@@ -57,7 +59,7 @@ def test_markup_details(page, expected):
 
 def test_surge_and_dive_points():
     lengths = [9, 0, 0, 0, 4, 90, 0, 0, 3, 0, 0, 0, 0, 50, 0, 0, 0, 9]
-    assert article_lines(lengths, 3, 1 / 3).tolist() == [4, 5, 6, 7, 8, 13]
+    assert article_lines(lengths, [0] * len(lengths), 3, 0.5).tolist() == [4, 5, 6, 7, 8, 13]
 
 
 def test_the_sample_pages_equal_their_article_elements(spark, medium_tables):
