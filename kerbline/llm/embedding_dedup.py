@@ -113,7 +113,8 @@ def _search(nodes: DataFrame, count: int, threshold: float, settings: GraphSetti
 
     shards = members.select("cluster", "shard", "node", "lot", "embedding").repartition(tasks, "cluster", "shard")
     lists = shards.groupBy("cluster", "shard").applyInArrow(build, "node long, neighbours array<long>")
-    united = lists.groupBy("node").agg(*named(neighbours="sort_array(array_distinct(flatten(collect_list(neighbours))))"))
+    union = "sort_array(array_distinct(flatten(collect_list(neighbours))))"
+    united = lists.groupBy("node").agg(*named(neighbours=union))
     meetings = members.join(united, "node").selectExpr("*", "explode(sequence(0L, shards - 1)) AS other")
     meetings = meetings.selectExpr("*", "least(shard, other) AS low", "greatest(shard, other) AS high")
     dealt = meetings.repartition(tasks, "cluster", "low", "high").groupBy("cluster", "low", "high")
@@ -121,7 +122,7 @@ def _search(nodes: DataFrame, count: int, threshold: float, settings: GraphSetti
 
 
 def _memberships(nodes: DataFrame, count: int, clusters: int, threshold: float, settings: GraphSettings) -> DataFrame:
-    """A row for each node and ``cluster`` among its ``clusters``, with its ``shard`` among that cluster's ``shards``."""
+    """A row for each ``cluster`` among a node's ``clusters``, with its ``shard`` among that cluster's ``shards``."""
     sample = sample_rows(nodes.select("embedding"), count, min(settings.sample_rows, 64 * clusters), "clusters")
     points = directions(sample["embedding"]) if len(sample) else np.ones((1, 1))
     clustering = Clustering.fit(points, clusters, threshold)

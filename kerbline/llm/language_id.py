@@ -136,7 +136,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """
     verdict = spare_name(docs, "_verdict")
     judged = docs.withColumn(verdict, _verdicts(docs, filters))
-    return judged.withColumns({"lang_pred": judged[verdict].language, "lang_score": judged[verdict].score}).drop(verdict)
+    columns = {"lang_pred": judged[verdict].language, "lang_score": judged[verdict].score}
+    return judged.withColumns(columns).drop(verdict)
 
 
 def keep_known_languages(docs: DataFrame, filters: LanguageFilters, least_score: float = 0.3) -> DataFrame:

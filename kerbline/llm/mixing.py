@@ -69,15 +69,18 @@ class Mix:
     def usage(self) -> DataFrame:
         """Each input row's ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken``, and ``source``."""
         per_row = self.pieces().groupBy(*self.layout.columns).agg(*named(taken="sum(taken)"))
-        return self.sources.join(per_row, "source_key").select("doc_id", "size", "source_size", "target", "taken", "source")
+        with_targets = self.sources.join(per_row, "source_key")
+        return with_targets.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:
         """Each document once for every epoch that takes words of it, with only those words if it does not take all."""
         parts = self.pieces().where("taken > 0").groupBy(*self.layout.columns, "epoch")
-        uses = parts.agg(*named(parts="IF(sum(taken) < size, sort_array(collect_list(struct(first_word, taken))), NULL)"))
+        unless_whole = "IF(sum(taken) < size, sort_array(collect_list(struct(first_word, taken))), NULL)"
+        uses = parts.agg(*named(parts=unless_whole))
         marked, use = self._with_documents(uses.selectExpr("row_key", "named_struct('parts', parts) AS use"))
         words = {"words": f"regexp_extract_all(text, r'{WORD_AND_SPACE}', 0)"}
-        cut = let(words, f"concat_ws('', flatten(transform({use}.parts, p -> slice(words, p.first_word + 1, p.taken))))")
+        taken = f"flatten(transform({use}.parts, part -> slice(words, part.first_word + 1, part.taken)))"
+        cut = let(words, f"concat_ws('', {taken})")
         return marked.withColumn("text", F.expr(f"IF({use}.parts IS NULL, text, {cut})")).drop(use)
 
     def blocks(self) -> DataFrame:
@@ -85,7 +88,8 @@ class Mix:
         place = "struct(shard, source_key, draw, start, first_word, taken) AS use"
         marked, use = self._with_documents(self.pieces().where("taken > 0").selectExpr("row_key", place))
         words = f"slice(regexp_extract_all(text, r'{WORD}', 0), {use}.first_word + 1, {use}.taken) AS words"
-        parts = marked.selectExpr(f"{use}.*", "source", "doc_id", words).groupBy("shard", "source_key", "source", "draw")
+        parts = marked.selectExpr(f"{use}.*", "source", "doc_id", words)
+        parts = parts.groupBy("shard", "source_key", "source", "draw")
         filled = parts.agg(*named(parts="sort_array(collect_list(struct(start, doc_id, words)))"))
         order = Window.partitionBy("shard").orderBy(F.xxhash64("source_key", "draw"), "source_key", "draw")
         return filled.withColumn("slot", F.row_number().over(order) - 1).selectExpr(
@@ -124,11 +128,12 @@ def plan_mix(
     """
     size = f"CAST(coalesce(regexp_count(text, r'{WORD}'), 0) AS BIGINT)"
     sizes = spill(docs.selectExpr("doc_id", f"{SOURCED_ROW_KEY} AS row_key", "source", f"{size} AS size"))
-    sources = sizes.groupBy("source").agg(*named(source_size="sum(size)")).selectExpr("*", f"{SOURCE_KEY} AS source_key")
+    sources = sizes.groupBy("source", *named(source_key=SOURCE_KEY)).agg(*named(source_size="sum(size)"))
     sources = _with_targets(_with_weights(sources, weights), budget_share, max_epochs)
     sources = Lookup.of_stored(sources.selectExpr("*", "CAST(round(target) AS BIGINT) AS quota"))
     draws = _draws(sources.table, block_words, shard_blocks, seed)
-    slots = _with_blocks(sources.select("source_key", "source_size", "quota").join(draws, "source_key"), block_words, seed)
+    draws = sources.select("source_key", "source_size", "quota").join(draws, "source_key")
+    slots = _with_blocks(draws, block_words, seed)
     return Mix(docs, sources, _lay_out(sizes, seed), Lookup.spilled(slots), block_words)
 
 

@@ -57,7 +57,7 @@ def nearest_neighbours(
     projections: int = 8,
     block_rows: int | None = None,
 ) -> DataFrame:
-    """Each query's ``count`` nearest vectors, as ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score``.
+    """Each query's ``count`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine as ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``; other columns are ignored. Each true neighbour is found with
     at least the given probability. A query never finds its own id, ties go to the smaller id, and with too few
@@ -137,7 +137,7 @@ def _sent_abroad(queries: DataFrame, layout: _Layout, quantile: float) -> DataFr
 
 
 def _search(indexed: DataFrame, queries: DataFrame, layout: _Layout, count: int, quantile: float) -> DataFrame:
-    """The queries, with what they ``found`` in their block. Its vectors come first, and any number of queries follow."""
+    """The queries, with what they ``found`` in their block. A block's vectors come first; its queries stream past."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -168,7 +168,9 @@ def _search(indexed: DataFrame, queries: DataFrame, layout: _Layout, count: int,
     return dealt.sortWithinPartitions("block", "is_query", "vec_id").mapInArrow(search, schema)
 
 
-def measure_recall(vectors: DataFrame, queries: DataFrame, found: DataFrame, count: int, most_queries: int = 1000) -> float:
+def measure_recall(
+    vectors: DataFrame, queries: DataFrame, found: DataFrame, count: int, most_queries: int = 1000
+) -> float:
     """The share of the true neighbours that were ``found``, by brute force for a sample of the queries.
 
     A neighbour that ties with the last true one counts as right. Without any true neighbour the recall is 1.

@@ -22,6 +22,9 @@ from kerbline.sources.scratch import spill_with_totals
 
 FAN_IN = 16
 
+# An item's lot picks its partition, and its fill is that of its bin.
+_LEVEL_SCHEMA = "item long, lot long, bin long, offset long, fill long"
+
 
 def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     """Put each item in turn into the bin that it leaves the least room in. A bin is named by its first item.
@@ -54,7 +57,8 @@ def pack(pieces: DataFrame, capacity: int, partition_items: int = 8192, nearly_f
     )
     if totals["unfit"]:
         raise ValueError(f"{totals['unfit']} pieces do not have a length from 0 to {capacity}.")
-    items = stored.selectExpr(f"{item} AS item", f"{length} AS length", f"xxhash64({content_hash(pieces)}, {item}) AS lot")
+    lot = f"xxhash64({content_hash(pieces)}, {item})"
+    items = stored.select(*named(item=item, length=length, lot=lot))
     places = _place(items, math.ceil(totals["rows"] / partition_items), capacity, partition_items, nearly_full)
     places = Lookup.spilled(places.selectExpr(f"item AS {item}", "bin AS sequence_id", "offset"))
     return places.join(stored, item).select(*map(quoted, pieces.columns), "sequence_id", "offset")
@@ -74,7 +78,7 @@ def _place(items: DataFrame, partitions: int, capacity: int, partition_items: in
     partitions = max(partitions, 1)
     tasks = min(partitions, max(items.sparkSession.sparkContext.defaultParallelism, partitions // 64))
     dealt = items.withColumn("partition", F.pmod("lot", F.lit(partitions))).repartition(tasks, "partition")
-    packed = dealt.groupBy("partition").applyInArrow(pack_partition, "item long, lot long, bin long, offset long, fill long")
+    packed = dealt.groupBy("partition").applyInArrow(pack_partition, _LEVEL_SCHEMA)
     underfull = f"item = bin AND fill < {nearly_full * capacity}"
     level, totals = spill_with_totals(packed, underfull=f"count_if({underfull})", emptiest="min(fill)")
 
@@ -89,7 +93,7 @@ def _place(items: DataFrame, partitions: int, capacity: int, partition_items: in
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """From packed ``token_pieces``, each sequence's ``ids``, its ``length``, and the ``doc_ids`` and ``offsets`` in it."""
+    """From packed ``token_pieces``: each sequence's ``ids`` and ``length``, and its ``doc_ids`` and ``offsets``."""
     parts = "sort_array(collect_list(struct(offset, doc_id, ids)))"
     return placed.groupBy("sequence_id").agg(*named(length="sum(length)", parts=parts)).selectExpr(
         "sequence_id",

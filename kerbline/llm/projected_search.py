@@ -20,7 +20,7 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
     low, high = 0.0, 100.0 + 4 * freedom
     for _ in range(60):
         middle = (low + high) / 2
-        beyond = sum(math.exp(-middle / 2) * (middle / 2) ** term / math.factorial(term) for term in range(freedom // 2))
+        beyond = math.exp(-middle / 2) * sum((middle / 2) ** n / math.factorial(n) for n in range(freedom // 2))
         low, high = (middle, high) if 1 - beyond < probability else (low, middle)
     return high
 
@@ -96,15 +96,16 @@ class Block:
         distances = self._tree.distances(points)
         turns = distances.argsort(axis=1).argsort(axis=1)
         asking, found, cosines, done = np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0), 0
-        while (due := (turns >= done) & (turns <= 2 * done) & (distances.T <= projected_reach(to_beat, quantile)).T).any():
+        while True:
+            reach = projected_reach(to_beat, quantile)
+            due = (done <= turns) & (turns <= 2 * done) & (distances <= reach[:, None])
+            if not due.any():
+                return asking, self._ids[found], cosines
             pairs = [(asking, found)]
             for leaf in np.flatnonzero(due.any(axis=0)):
                 who, rows = np.flatnonzero(due[:, leaf]), np.arange(*self._leaf_starts[leaf : leaf + 2])
-                within = _squared_distances(points[who], self._points[rows]).T <= projected_reach(to_beat[who], quantile)
-                rows = rows[within.any(axis=1)]
-                scores = np.where(ids[who, None] == self._ids[rows], -np.inf, queries[who] @ self._vectors[rows].T)
-                floors = np.maximum(to_beat[who], np.partition(scores, -count)[:, -count] if len(rows) > count else -2)
-                query, row = np.nonzero(scores >= np.maximum(floors, -2)[:, None] - _SLACK)
+                rows = rows[(_squared_distances(points[who], self._points[rows]) <= reach[who, None]).any(axis=0)]
+                query, row = self._contenders(ids[who], queries[who], to_beat[who], rows, count)
                 pairs.append((who[query], rows[row]))
             asking, found = map(np.concatenate, zip(*pairs))
             cosines = pair_cosines(queries, asking, self._vectors, found)
@@ -113,7 +114,16 @@ class Block:
             best, last = order[places < count], order[places == count - 1]
             to_beat[asking[last]] = np.maximum(to_beat[asking[last]], cosines[last])
             asking, found, cosines, done = asking[best], found[best], cosines[best], 2 * done + 1
-        return asking, self._ids[found], cosines
+
+    def _contenders(
+        self, ids: np.ndarray, queries: np.ndarray, to_beat: np.ndarray, rows: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Verifies rows in full, and returns the (query, row) places that may be among a query's best."""
+        is_other = ids[:, None] != self._ids[rows]
+        scores = np.where(is_other, queries @ self._vectors[rows].T, -np.inf)
+        if len(rows) > count:
+            to_beat = np.maximum(to_beat, np.partition(scores, -count)[:, -count])
+        return np.nonzero(is_other & (scores >= to_beat[:, None] - _SLACK))
 
 
 def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -103,7 +103,8 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 def embedding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each embedding's number of near duplicates, and the smallest id in its group."""
-    return embedding_dedup.near_duplicate_vectors(spark.read.parquet(f"{input_dir}/embeddings.parquet"), DUPLICATE_COSINE)
+    vectors = spark.read.parquet(f"{input_dir}/embeddings.parquet")
+    return embedding_dedup.near_duplicate_vectors(vectors, DUPLICATE_COSINE)
 
 
 def document_shards(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ class Directory:
     levels: dict[int, Lookup]
 
     def shards(self) -> DataFrame:
-        """Each ``shard_id`` that has rows, with its ``depth`` in bits, ``shard_bytes``, and whether it is ``oversized``."""
+        """Each ``shard_id`` with rows, its ``depth`` in bits, ``shard_bytes``, and whether it is ``oversized``."""
         cells = reduce(DataFrame.union, (level.table for level in self.levels.values()))
         return cells.where("shard IS NOT NULL").select("shard.*").distinct()
 

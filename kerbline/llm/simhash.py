@@ -35,6 +35,8 @@ BYTES = 8
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 65_535
 _PAIRS_AT_ONCE = 1_000_000
+# A list is named by the mask of the bytes that key it, and by their values.
+_POSTING = ("fingerprint", "mask", "key", "last_byte")
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -134,7 +136,7 @@ def _keyed_by_one_more_byte(postings: DataFrame, latest: int) -> DataFrame:
 
 def _link_within_lists(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for rows in whole_groups(batches, "mask", "key"):
-        prints, masks, keys, last_bytes = (rows[name].to_numpy() for name in ("fingerprint", "mask", "key", "last_byte"))
+        prints, masks, keys, last_bytes = (rows[name].to_numpy() for name in _POSTING)
         lacking = BYTES - max_distance - np.bitwise_count(masks.view(np.uint64)).astype(int) // 8
         # Where the key alone gives enough matches, its last byte is tallied too, so that every pair turns up.
         first_positions = last_bytes + (lacking > 0)

@@ -47,7 +47,9 @@ def overlapping_parts(text: bytes, width: int) -> Iterator[tuple[int, bytes]]:
         yield part.start, text[part.start : part.stop + width - 1]
 
 
-def anchored_suffixes(text: bytes, key: tuple[int, int], length: int, gram: int, common: np.ndarray) -> Iterator[Suffix]:
+def anchored_suffixes(
+    text: bytes, key: tuple[int, int], length: int, gram: int, common: np.ndarray
+) -> Iterator[Suffix]:
     """The suffix at every anchor. A gram whose rank is marked ``common`` is the anchor only if nothing else can be."""
     for offset, part in overlapping_parts(text, length):
         ranks = gram_ranks(part, gram)

@@ -137,7 +137,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, fullest_bucket: int = FU
     if min_bytes < 1:
         raise ValueError("A repeat must be at least one byte long.")
     context, gram = docs.sparkSession.sparkContext, min(GRAM_BYTES, (min_bytes + 1) // 2)
-    rows = docs.where(f"octet_length(text) >= {min_bytes}").selectExpr(f"{ROW_KEY} AS key", "text").select("key.*", "text")
+    long_enough = docs.where(f"octet_length(text) >= {min_bytes}")
+    rows = long_enough.selectExpr(f"{ROW_KEY} AS key", "text").select("key.*", "text")
     count, text_bytes = rows.selectExpr("count(1)", "coalesce(sum(octet_length(text)), 0)").first()
     anchors = 2 * text_bytes / (min_bytes - gram + 2)
     tasks = max(context.defaultParallelism, math.ceil(anchors / USUAL_BUCKET / BUCKETS_PER_TASK))
@@ -151,7 +152,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, fullest_bucket: int = FU
         messages, step = merged.where("run IS NOT NULL"), step.following()
     span = """named_struct('row_key', named_struct('id_hash', spans[at], 'text_hash', spans[at + 1]),
                            'start', int(spans[at + 2]), 'end', int(spans[at + 3]))"""
-    return reduce(DataFrame.union, results).selectExpr(f"inline(transform(sequence(0, size(spans) - 1, 4), at -> {span}))")
+    blocks = reduce(DataFrame.union, results)
+    return blocks.selectExpr(f"inline(transform(sequence(0, size(spans) - 1, 4), at -> {span}))")
 
 
 def _common_ranks(rows: DataFrame, count: int, gram: int) -> np.ndarray:

@@ -43,12 +43,14 @@ def share_of_rows_with_all_their_links(found, vectors):
 
 def test_pairs_at_the_very_threshold_are_found_among_many(spark):
     vectors = planted(4000, 400, 0)
-    assert share_of_rows_with_all_their_links(near_duplicate_vectors(embeddings(spark, enumerate(vectors))), vectors) >= 0.97
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors)))
+    assert share_of_rows_with_all_their_links(found, vectors) >= 0.97
 
 
 def test_a_crowd_that_spans_shards_and_a_chain(spark, as_if_large):
     angles = np.radians(20 * np.arange(12))
-    vectors = np.vstack([planted(150, 0, 250), np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, LENGTH - 2)))])
+    chain = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((12, LENGTH - 2))])
+    vectors = np.vstack([planted(150, 0, 250), chain])
     found = near_duplicate_vectors(embeddings(spark, enumerate(vectors)), settings=GraphSettings(shard_rows=25))
     assert_rows(found, [(*row, 1.0) for row in by_all_pairs(vectors)])
 
@@ -73,13 +75,15 @@ def test_many_clusters_are_combined_from_few_centres(monkeypatch):
 
 def test_the_sample_embeddings(spark, small_tables):
     rows = sorted(read_input(small_tables, "embeddings"), key=lambda row: row["vec_id"])
-    assert_rows(embedding_groups(spark, small_tables).drop("audit_recall"), by_all_pairs(np.array([r["embedding"] for r in rows])))
+    expected = by_all_pairs(np.array([row["embedding"] for row in rows]))
+    assert_rows(embedding_groups(spark, small_tables).drop("audit_recall"), expected)
 
 
 def test_odd_rows(spark):
-    usable = [(1, [1.0, 1.0, 1.0]), (1, [1.0, 1.0, 1.0]), (None, [1e300] * 3), (0, [1e-300] * 3), (2, [-1.0] * 3), (None, [1.0, 0.0, 0.0])]
+    linked = [(1, [1.0] * 3), (1, [1.0] * 3), (None, [1e300] * 3), (0, [1e-300] * 3)]
+    usable = [*linked, (2, [-1.0] * 3), (None, [1.0, 0.0, 0.0])]
     unusable = unusable_vectors(3, 10) + unusable_vectors(3, 20)
-    expected = [(1, 3, 0, False), (1, 3, 0, False), (None, 3, 0, False), (0, 3, 0, True), (2, 0, 2, True), (None, 0, None, False)]
+    expected = [*((vec_id, 3, 0, vec_id == 0) for vec_id, _ in linked), (2, 0, 2, True), (None, 0, None, False)]
     found = near_duplicate_vectors(with_clashing_columns(embeddings(spark, usable + unusable))).drop("audit_recall")
     assert_rows(found, expected + [(vec_id, 0, vec_id, True) for vec_id, _ in unusable])
 

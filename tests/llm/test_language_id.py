@@ -23,7 +23,8 @@ def test_held_out_documents_of_the_sample_corpus(spark, medium_tables):
 
 def test_many_languages_and_odd_rows(spark):
     unusable = [(None, None, None, "l00"), (1, "", None, "empty"), (2, "qqq", None, None)]
-    filters = fit_filters(with_clashing_columns(documents(spark, corpus(range(20), 100) * 2 + unusable)), max_fit_rows=10)
+    labelled = with_clashing_columns(documents(spark, corpus(range(20), 100) * 2 + unusable))
+    filters = fit_filters(labelled, max_fit_rows=10)
     assert filters.languages == tuple(LANGUAGES)
 
     mostly_last = prose(0, 8_000, LANGUAGES["l00"]) + prose(0, 40_000, LANGUAGES["l10"]).upper()
@@ -47,5 +48,5 @@ def test_a_crowded_filter_does_not_win_by_its_false_positives(spark):
 
 def test_nothing_to_learn_from(spark):
     filters = fit_filters(documents(spark, []))
-    assert_rows(identify_languages(documents(spark, [(1, "word")]), filters).select("lang_pred", "lang_score"), [("und", 0.0)])
+    assert_rows(identify_languages(documents(spark, [(1, "word")]), filters), [(1, "word", None, None, "und", 0.0)])
     assert identify_languages(documents(spark, []), filters).isEmpty()

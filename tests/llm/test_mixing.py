@@ -33,7 +33,8 @@ def test_the_sample_corpus(spark, small_tables):
 
 @pytest.mark.parametrize("size", [1, 2, 1000])
 def test_a_permutation_takes_every_index_once(spark, size):
-    first, second = zip(*tuples(spark.range(size).selectExpr(*(f"{permuted('id', size, key)} AS p{key}" for key in "12"))))
+    images = spark.range(size).selectExpr(*(f"{permuted('id', size, key)} AS by_{key}" for key in "12"))
+    first, second = zip(*tuples(images))
     assert sorted(first) == sorted(second) == list(range(size))
     if size > 2:
         assert np.abs(np.corrcoef([first, second, range(size)]) - np.eye(3)).max() < 0.15

@@ -21,7 +21,8 @@ def recall_by_all_pairs(found, vectors, queries, count):
 
 def clustered(count, length, clusters):
     chance = np.random.default_rng(0)
-    return chance.standard_normal((clusters, length))[np.arange(count) % clusters] + 0.1 * chance.standard_normal((count, length))
+    centres = chance.standard_normal((clusters, length))
+    return centres[np.arange(count) % clusters] + 0.1 * chance.standard_normal((count, length))
 
 
 def test_the_sample_embeddings(spark, large_tables):
@@ -44,7 +45,12 @@ def test_the_search_stops_early_where_neighbours_stand_out(monkeypatch):
     vectors, looked_at = clustered(16_384, 32, 800), []
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     distances = projected_search._squared_distances
-    monkeypatch.setattr(projected_search, "_squared_distances", lambda a, b: looked_at.append(len(a) * len(b)) or distances(a, b))
+
+    def counting(queries, points):
+        looked_at.append(len(queries) * len(points))
+        return distances(queries, points)
+
+    monkeypatch.setattr(projected_search, "_squared_distances", counting)
     block = Block(np.arange(len(vectors)), vectors, np.random.default_rng(1).standard_normal((32, 8)))
     _, found, _ = block.search(np.arange(100), vectors[:100], np.full(100, -np.inf), 3, chi_square_quantile(0.98, 8))
     assert np.mean(found == np.argsort(-vectors[:100] @ vectors.T)[:, 1:4].ravel()) >= 0.95
@@ -60,7 +66,8 @@ def test_ties_and_odd_rows(spark):
     others = [(1, [1e300, 0.0, 0.0]), (1, [1e300, 0.0, 0.0]), (2, [1e-300, 0.0, 0.0]), (None, [1.0, 0.0, 0.0])]
     rows = with_clashing_columns(embeddings(spark, copies + others + unusable_vectors(3, 500)))
     found = nearest_neighbours(rows, rows.where("vec_id IN (1, 2, 10, 399) OR coalesce(vec_id, 500) >= 500"), 2)
-    expected = {1: [(2, 1.0), (10, 0.6)], 2: [(1, 1.0), (10, 0.6)], 10: [(11, 1.0), (12, 1.0)], 399: [(10, 1.0), (11, 1.0)]}
+    expected = {1: [(2, 1.0), (10, 0.6)], 2: [(1, 1.0), (10, 0.6)]}
+    expected |= {10: [(11, 1.0), (12, 1.0)], 399: [(10, 1.0), (11, 1.0)]}
     assert_rows(found, [(query, rank, *hit) for query, hits in expected.items() for rank, hit in enumerate(hits, 1)])
 
 

@@ -36,13 +36,15 @@ def split_bit_by_bit(rows, prefix=""):
 def test_written_shards_equal_those_of_splitting_bit_by_bit(spark, tmp_path):
     folder, expected = str(tmp_path / "out"), list(split_bit_by_bit(EVEN_ROWS + ODD_ROWS))
     written = write_shards(with_clashing_columns(documents(spark, EVEN_ROWS + ODD_ROWS)), folder, LIMIT)
-    assert_rows(written.select("shard_id", "doc_id", "text"), [(shard[0], *row) for shard in expected for row in shard[3]])
+    placed = [(shard_id, *row) for shard_id, _, _, rows in expected for row in rows]
+    assert_rows(written.select("shard_id", "doc_id", "text"), placed)
     assert_clashing_columns_kept(records(written))
     assert_rows(read_directory(spark, folder).drop("key"), [(*shard[:3], shard[2] > LIMIT) for shard in expected])
     assert sum(size > LIMIT for _, _, size, _ in expected) == 2
     assert len(list(tmp_path.glob("out/shards/*/*.parquet"))) == len(expected)
     for key in (7, -1, None, 1000):
-        assert_rows(read_key(spark, folder, key).select("doc_id", "text"), [r for r in EVEN_ROWS + ODD_ROWS if r[0] == key])
+        own = [row for row in EVEN_ROWS + ODD_ROWS if row[0] == key]
+        assert_rows(read_key(spark, folder, key).select("doc_id", "text"), own)
 
 
 def test_new_rows_split_only_the_shards_that_overflow(spark, as_if_large):

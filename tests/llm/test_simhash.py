@@ -10,7 +10,14 @@ from kerbline.llm import simhash
 from kerbline.llm.queries import simhash_groups
 from kerbline.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, tally_shared_bytes
 from kerbline.operators.components import connected_components
-from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, smallest_reachable, table, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_kept,
+    documents,
+    prose,
+    smallest_reachable,
+    table,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, read_input, records, tuples
 
 
@@ -29,7 +36,8 @@ def groups_by_all_pairs(prints, distance):
 def expected_rows(rows):
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0]))
     prints = [plain_fingerprint(text) for _, text in rows]
-    return [(row[0], f"{own:016x}", rows[first][0]) for row, own, first in zip(rows, prints, groups_by_all_pairs(prints, 2))]
+    firsts = groups_by_all_pairs(prints, 2)
+    return [(row[0], f"{own:016x}", rows[first][0]) for row, own, first in zip(rows, prints, firsts)]
 
 
 def test_the_sample_corpus_equals_all_pairs(spark, small_tables):
@@ -39,7 +47,9 @@ def test_the_sample_corpus_equals_all_pairs(spark, small_tables):
 
 LONG = prose(1, 70_000)
 ODD_ROWS = [
-    *enumerate([None, "", " \t\r\n\v\f", "One", "one", "ONE two", "É a b", "é a b", "a\xa0b c", "a b c", LONG, f"{LONG} x"]),
+    *enumerate([None, "", " \t\r\n\v\f", "One", "one", "ONE two", "É a b", "é a b", "a\xa0b c", "a b c"]),
+    (10, LONG),
+    (11, f"{LONG} x"),
     (20, "twice the same row"),
     (20, "twice the same row"),
     (20, "same id, another text"),

@@ -45,7 +45,7 @@ def merged(runs):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.lists(st.text("ab\0", max_size=6).map(lambda text: text.replace("a", "a" * 20).encode())), max_size=11))
+@given(st.lists(st.lists(st.lists(st.sampled_from([b"a" * 20, b"b", b"\0"]), max_size=6).map(b"".join)), max_size=11))
 def test_merging_coded_runs_gives_the_sorted_order_and_its_lcp_array(runs):
     texts = sorted(text for run in runs for text in run)
     assert merged(runs) == [(len(os.path.commonprefix(pair)), pair[1]) for pair in zip([b"", *texts], texts)]
@@ -53,7 +53,8 @@ def test_merging_coded_runs_gives_the_sorted_order_and_its_lcp_array(runs):
 
 def test_a_known_prefix_is_not_compared_again(monkeypatch):
     runs = [[b"x" * 1000 + random.Random(100 * run + row).randbytes(4) for row in range(100)] for run in range(8)]
-    decoded, compared = [list(decode_run(encode_run([(text, b"", (0, 0, 0)) for text in sorted(run)]))) for run in runs], []
+    decoded = [list(decode_run(encode_run([(text, b"", (0, 0, 0)) for text in sorted(run)]))) for run in runs]
+    compared = []
 
     def counting(a, b, known):
         compared.append(common_prefix(a, b, known) - known)
@@ -76,7 +77,8 @@ def test_the_sample_corpus(spark, small_tables):
 def test_odd_rows(spark, as_if_large):
     exact, short, inner = (random.Random(seed).randbytes(300).hex()[:size] for seed, size in enumerate([400, 399, 450]))
     long = prose(4, 20_000)
-    texts = [None, "", "tiny", "tiny", f"<{exact}>", f"[{exact}]", exact, f"<{short}>", f"[{short}]", f"{inner}-{inner}"]
+    texts = [None, "", "tiny", "tiny", f"{inner}-{inner}"]
+    texts += [f"<{exact}>", f"[{exact}]", exact, f"<{short}>", f"[{short}]"]
     texts += ["a" * 400, "b" * 401, "xyz" * 30_000, long, long[28_000:32_000]]
     rows = [*enumerate(texts), *[(50, prose(5, 200))] * 2, (50, prose(6, 200)), (None, prose(7, 200)), (None, exact)]
     assert_equals_all_windows(with_clashing_columns(documents(spark, rows)), rows, 400)

@@ -18,7 +18,9 @@ def labels(spark, rows):
     return table(spark, rows, doc_id=pa.int64(), toxic=pa.int32())
 
 
-@pytest.mark.parametrize("spelling", ["IDIOT", "1d10t", "id!ot", "іdіοt", "ｉｄｉｏｔ", "id​iot", "idiots", "idiot!!!", "(idiot)$$"])
+@pytest.mark.parametrize(
+    "spelling", ["IDIOT", "1d10t", "id!ot", "іdіοt", "ｉｄｉｏｔ", "id\u200biot", "idiots", "idiot!!!", "(idiot)$$"]
+)
 def test_disguises_are_folded_away(spelling):
     assert score(f"you {spelling} there") == score("you idiot there") == pytest.approx(0.5224, abs=1e-4)
 
