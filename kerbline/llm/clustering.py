@@ -10,6 +10,7 @@ import numpy as np
 from kerbline.llm.arrays import slices
 
 MOST_CENTRES = 2_048
+NO_CORE = -1
 _ROWS_AT_ONCE = 2_048
 _STEPS = 5
 
@@ -57,6 +58,14 @@ class Clustering:
         """The numbers of each point's ``count`` nearest clusters, or of all if there are fewer, in rising order."""
         return np.concatenate([self._nearest(points[part], count) for part in slices(len(points), _ROWS_AT_ONCE)])
 
+    def cores(self, points: np.ndarray, least_cosine: float) -> np.ndarray:
+        """Each point's nearest cluster if their cosine is safely above ``least_cosine``, or else ``NO_CORE``."""
+        numbers, scores = np.zeros(len(points), np.int64), np.zeros(len(points))
+        for centres, part in zip(self.codebooks, np.array_split(points, len(self.codebooks), axis=1)):
+            nearest = _nearest(part, centres)
+            numbers, scores = numbers * len(centres) + nearest, scores + (part * centres[nearest]).sum(axis=1)
+        return np.where(scores / math.sqrt(len(self.codebooks)) > least_cosine + 1e-5, numbers, NO_CORE)
+
     def _nearest(self, points: np.ndarray, count: int) -> np.ndarray:
         numbers, scores = np.zeros((len(points), 1), np.int64), np.zeros((len(points), 1))
         for centres, part in zip(self.codebooks, np.array_split(points, len(self.codebooks), axis=1)):

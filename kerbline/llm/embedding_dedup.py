@@ -6,8 +6,12 @@
 4. An audit compares a sample of nodes with brute force. If too many links are missing, the search is widened.
 
 Pairs never leave a task. Each is counted in the first cluster that its ends share, and the task emits a count for each
-node and a spanning forest. A cluster that is too large, such as a huge group of near copies, is cut into shards of
-bounded size, and each two of them search each other in a task of their own.
+node and a spanning forest. A cluster that is too large is cut into shards of bounded size, and each two of them search
+each other in a task of their own.
+
+A *crowd* is more than a shard's worth of nodes within half the linking angle of one centre. All its pairs are links by
+the triangle inequality, so they are counted without a search, and its shards meet only those of the other nodes. That
+keeps the work for a huge group of near copies linear.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.expressions import named
 from kerbline.llm.arrays import slices, unite
-from kerbline.llm.clustering import Clustering
+from kerbline.llm.clustering import NO_CORE, Clustering
 from kerbline.llm.proximity_graph import NO_NODE, ProximityGraph
 from kerbline.llm.vectors import VECTOR_KEY, directions, pair_cosines, sample_rows, usable_vectors
 from kerbline.operators.components import connected_components
@@ -52,6 +56,10 @@ class GraphSettings:
     least_recall: float = 0.95
     attempts: int = 3
 
+    @property
+    def most_shard_rows(self) -> int:
+        return 4 * self.shard_rows
+
     def widened(self) -> GraphSettings:
         return replace(self, overlap=2 * self.overlap, degree=2 * self.degree, beam=2 * self.beam)
 
@@ -98,7 +106,8 @@ def near_duplicate_vectors(
 def _search(nodes: DataFrame, count: int, threshold: float, settings: GraphSettings) -> DataFrame:
     """For each task in which a node has links: its ``partners``, the rows that they stand for, and a ``leader``."""
     clusters = max(4 * settings.overlap, math.ceil(count * settings.overlap / settings.shard_rows))
-    members = _memberships(nodes, count, clusters, threshold, settings)
+    placed = _clustered(nodes, count, clusters, threshold, settings)
+    members = _memberships(placed, settings.most_shard_rows)
     tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, clusters // 2)
 
     def build(shard: pa.Table) -> pa.Table:
@@ -115,28 +124,53 @@ def _search(nodes: DataFrame, count: int, threshold: float, settings: GraphSetti
     lists = shards.groupBy("cluster", "shard").applyInArrow(build, "node long, neighbours array<long>")
     union = "sort_array(array_distinct(flatten(collect_list(neighbours))))"
     united = lists.groupBy("node").agg(*named(neighbours=union))
-    meetings = members.join(united, "node").selectExpr("*", "explode(sequence(0L, shards - 1)) AS other")
+    meetings = members.where("meets > 0").join(united, "node")
+    meetings = meetings.selectExpr("*", "explode(sequence(0L, meets - 1)) AS other")
     meetings = meetings.selectExpr("*", "least(shard, other) AS low", "greatest(shard, other) AS high")
     dealt = meetings.repartition(tasks, "cluster", "low", "high").groupBy("cluster", "low", "high")
-    return dealt.applyInArrow(search, "node long, partners long, links long, leader long")
+    in_crowds = placed.where(f"crowd <> {NO_CORE}").selectExpr("node", "nodes - 1", "rows - copies", "first_node")
+    return dealt.applyInArrow(search, "node long, partners long, links long, leader long").union(in_crowds)
 
 
-def _memberships(nodes: DataFrame, count: int, clusters: int, threshold: float, settings: GraphSettings) -> DataFrame:
-    """A row for each ``cluster`` among a node's ``clusters``, with its ``shard`` among that cluster's ``shards``."""
+def _clustered(nodes: DataFrame, count: int, clusters: int, threshold: float, settings: GraphSettings) -> DataFrame:
+    """Each node with its ``clusters`` and ``crowd``, and that crowd's ``nodes``, ``rows`` and ``first_node``."""
     sample = sample_rows(nodes.select("embedding"), count, min(settings.sample_rows, 64 * clusters), "clusters")
-    points = directions(sample["embedding"]) if len(sample) else np.ones((1, 1))
-    clustering = Clustering.fit(points, clusters, threshold)
+    clustering = Clustering.fit(directions(sample["embedding"]) if len(sample) else np.eye(1), clusters, threshold)
+
+    @F.arrow_udf("struct<clusters: array<long>, core: long>")
+    def place(embeddings: pa.Array) -> pa.Array:
+        points = directions(embeddings)
+        nearest = clustering.nearest(points, settings.overlap)
+        lists = pa.ListArray.from_arrays(np.arange(len(nearest) + 1) * nearest.shape[1], nearest.ravel())
+        cores = clustering.cores(points, math.cos(math.acos(threshold) / 2))
+        return pa.StructArray.from_arrays([lists, cores], ["clusters", "core"])
+
+    placed = nodes.withColumn("place", place("embedding"))
+    placed = spill(placed.selectExpr("node", "copies", "embedding", "key.first AS lot", "place.*"))
+    cores = placed.groupBy("core").agg(*named(nodes="count(1)", rows="sum(copies)", first_node="min(node)"))
+    crowds = Lookup.spilled(cores.where(f"core <> {NO_CORE} AND nodes > {settings.most_shard_rows}"))
+    return crowds.join(placed, "core").withColumn("crowd", F.expr(f"nvl2(nodes, core, {NO_CORE})"))
 
-    @F.arrow_udf("array<long>")
-    def nearest_clusters(embeddings: pa.Array) -> pa.Array:
-        numbers = clustering.nearest(directions(embeddings), settings.overlap)
-        return pa.ListArray.from_arrays(np.arange(len(numbers) + 1) * numbers.shape[1], numbers.ravel())
 
-    lot = F.col("key.first").alias("lot")
-    placed = spill(nodes.select("node", "copies", "embedding", lot, nearest_clusters("embedding").alias("clusters")))
-    members = placed.withColumn("cluster", F.explode("clusters"))
-    sizes = members.groupBy("cluster").agg(*named(shards=f"ceil(count(1) / {4 * settings.shard_rows})"))
-    return Lookup.spilled(sizes).join(members, "cluster").withColumn("shard", F.expr("pmod(lot, shards)"))
+def _memberships(placed: DataFrame, most_rows: int) -> DataFrame:
+    """A row for each ``cluster`` of each node, with its ``shard`` there and how many of the shards that one ``meets``.
+
+    The shards of a cluster's largest crowd come after all its others.
+    """
+    members = placed.selectExpr("node", "copies", "embedding", "lot", "crowd", "clusters", "explode(clusters) cluster")
+    largest = f"max(struct(count, crowd)) FILTER (WHERE crowd <> {NO_CORE})"
+    sizes = members.groupBy("cluster", "crowd").count().groupBy("cluster").agg(*named(size="sum(count)", apart=largest))
+    layouts = sizes.selectExpr(
+        "cluster",
+        "apart.crowd AS apart",
+        f"ceil((size - coalesce(apart.count, 0)) / {most_rows}) AS open_shards",
+        f"ceil(coalesce(apart.count, 0) / {most_rows}) AS crowd_shards",
+    )
+    return Lookup.spilled(layouts).join(members, "cluster").selectExpr(
+        *members.columns,
+        "IF(crowd = apart, open_shards + pmod(lot, crowd_shards), pmod(lot, open_shards)) AS shard",
+        "IF(crowd = apart, open_shards, open_shards + crowd_shards) AS meets",
+    )
 
 
 def _link_shards(cluster: int, low: int, high: int, rows: pa.Table, threshold: float, beam: int) -> pa.Table:
@@ -156,12 +190,12 @@ def _link_shards(cluster: int, low: int, high: int, rows: pa.Table, threshold: f
     found = found_in(right, left)
     found |= (found if low == high else found_in(left, right)).T
     memberships = rows["clusters"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    copies, leaders = rows["copies"].to_numpy(), np.arange(len(rows))
+    copies, crowds, leaders = rows["copies"].to_numpy(), rows["crowd"].to_numpy(), np.arange(len(rows))
     partners, links = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
     for part in slices(len(left), 64):
         row, column = np.nonzero(found[part])
         a, b = left[part][row], right[column]
-        is_own = (a < b) | (low != high)
+        is_own = ((a < b) | (low != high)) & ((crowds[a] != crowds[b]) | (crowds[a] == NO_CORE))
         for theirs in memberships[b].T:
             is_own &= (theirs >= cluster) | (memberships[a] != theirs[:, None]).all(axis=1)
         a, b = a[is_own], b[is_own]

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from kerbline.llm import clustering
 from kerbline.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
@@ -20,12 +21,12 @@ def turned(vectors, cosine, chance):
     return cosine * vectors + np.sqrt(1 - cosine**2) * sideways
 
 
-def planted(singles, pairs, crowd):
+def planted(singles, pairs, crowd, closeness=0.995):
     """Random vectors, pairs just above and just below the threshold, exact copies, and a crowd of near copies."""
     chance = np.random.default_rng(singles)
     base = unit(chance.standard_normal((singles, LENGTH)))
     above, below = turned(base[:pairs], 0.9001, chance), turned(base[pairs : 2 * pairs], 0.8999, chance)
-    return np.vstack([base, above, below, base[[0, 0, -2]], turned(base[[-1] * crowd], 0.995, chance)])
+    return np.vstack([base, above, below, base[[0, 0, -2]], turned(base[[-1] * crowd], closeness, chance)])
 
 
 def by_all_pairs(vectors):
@@ -47,10 +48,12 @@ def test_pairs_at_the_very_threshold_are_found_among_many(spark):
     assert share_of_rows_with_all_their_links(found, vectors) >= 0.97
 
 
-def test_a_crowd_that_spans_shards_and_a_chain(spark, as_if_large):
+@pytest.mark.parametrize("closeness", [0.995, 0.965], ids=["counted", "searched"])
+def test_a_crowd_that_spans_shards_and_a_chain(spark, as_if_large, closeness):
     angles = np.radians(20 * np.arange(12))
     chain = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((12, LENGTH - 2))])
-    vectors = np.vstack([planted(150, 0, 250), chain])
+    vectors = planted(150, 0, 250, closeness)
+    vectors = np.vstack([vectors, turned(vectors[[149] * 3], 0.94, np.random.default_rng(1)), chain])
     found = near_duplicate_vectors(embeddings(spark, enumerate(vectors)), settings=GraphSettings(shard_rows=25))
     assert_rows(found, [(*row, 1.0) for row in by_all_pairs(vectors)])
 
