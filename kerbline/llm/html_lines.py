@@ -32,6 +32,7 @@ FURNITURE_WORDS = frozenset(
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -66,8 +67,8 @@ class Line:
 def content_lines(html: str) -> list[Line]:
     """The page's lines in order, with references decoded and white space reduced, less the declared furniture."""
     reader = _Reader()
-    # The standard parser takes this for a marked section, and may give up on it; to a browser it is a comment.
-    reader.feed(html.replace("<![", "<! ["))
+    # The standard parser may give up on a marked section, which to a browser is a comment, and on an endless number.
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<! [")))
     reader.close()
     _settle(reader.blocks)
     lines = [line for line in reader.lines if not line.block.is_furniture]

@@ -47,6 +47,7 @@ def test_the_article_and_nothing_else(layout):
         ("<p><b>left open<p>still here</b></i></div>", "left open\nstill here"),
         ('<p>shown<span hidden>not</span> too<p style="display: none">nor this', "shown too"),
         ("<![bogus]><p>1 < 2", "1 < 2"),
+        (f"<p>&#{'9' * 5000};", "\ufffd"),
         ("no markup at all", "no markup at all"),
         ("<nav>Menu</nav><footer>Legal</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
