@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.expressions import named
 from kerbline.operators.joins import Lookup
+from kerbline.sources.folders import size_bytes
 from kerbline.sources.versions import Versions
 
 
 class KeyedTable:
     """A full copy of a table, and the changes written since.
 
-    An upsert writes only the changed rows, so its cost follows the batch and not the table. Reading lays the
-    changes over the copy, and after ``fold_after`` upserts they are folded into a new copy. A key may have several
-    rows, but may not be null. One job at a time may write.
+    An upsert writes only the changed rows, so its cost follows the batch and not the table. Reading lays the changes
+    over the copy. After ``fold_after`` upserts they are folded: into one set of changes, or into a new copy once they
+    amount to a quarter of the old one. A key may have several rows, but may not be null. One job at a time may write.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *key: str, fold_after: int = 16) -> None:
@@ -46,7 +47,7 @@ class KeyedTable:
         with self._versions.publish("changes") as path:
             changes.write.parquet(path)
         if len(parts) >= self._fold_after:
-            self.replace(self.read())
+            self._fold(parts[0], [*parts[1:], path])
 
     def read(self, where: str = "true") -> DataFrame:
         """The rows that stand now and meet a condition, which goes straight to the scan. Later writes don't show."""
@@ -56,21 +57,33 @@ class KeyedTable:
         copy = self._spark.read.parquet(parts[0])
         if len(parts) == 1:
             return copy.where(where)
+        return self._overlaid(copy, parts[1:], where).where("NOT _cleared").drop("_cleared")
+
+    def _fold(self, copy: str, changes: list[str]) -> None:
+        if 4 * sum(size_bytes(self._spark, path) for path in changes) >= size_bytes(self._spark, copy):
+            self.replace(self.read())
+            return
+        with self._versions.publish("folded") as path:
+            self._overlaid(self._spark.read.parquet(copy).limit(0), changes, "true").write.parquet(path)
+
+    def _overlaid(self, copy: DataFrame, paths: list[str], where: str) -> DataFrame:
+        """Each key's rows from the last part that has the key, with the mark ``_cleared``."""
         marked = copy.selectExpr("*", "false AS _cleared")
         reader = self._spark.read.schema(marked.schema)
         changes = reduce(
             DataFrame.union,
-            (reader.parquet(path).selectExpr("*", f"{part} AS _part") for part, path in enumerate(parts[1:], 1)),
+            (reader.parquet(path).selectExpr("*", f"{part} AS _part") for part, path in enumerate(paths, 1)),
         )
         last_change = Lookup.of(changes.groupBy(*self._key).agg(*named(_last_part="max(_part)")))
         every_part = last_change.join(marked.selectExpr("*", "0 AS _part").union(changes).where(where), self._key)
-        return every_part.where("_part = coalesce(_last_part, 0) AND NOT _cleared").select(*copy.columns)
+        return every_part.where("_part = coalesce(_last_part, 0)").select(*marked.columns)
 
     def _parts(self) -> list[str]:
-        """The latest full copy, then the changes since, oldest first."""
+        """The latest full copy, then the changes since that no later fold includes, oldest first."""
         parts = []
         for path in self._versions.newest_first():
-            parts.append(path)
             if path.endswith("-full"):
-                break
-        return parts[::-1]
+                return [path, *parts[::-1]]
+            if not parts or not parts[-1].endswith("-folded"):
+                parts.append(path)
+        return []

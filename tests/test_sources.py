@@ -154,3 +154,12 @@ def test_reports_follow_detected_and_chosen_roles(spark, tmp_path):
     (tmp_path / "road_events.csv").write_text("Police Zone,Ward\nA,X\nA,Y\nB,Y\nB,Y\n")
     assert [row[:2] for row in tuples(top_zones(spark, str(tmp_path)))] == [("A", 2), ("B", 1)]
     assert [row[:2] for row in tuples(top_zones(spark, str(tmp_path), {"zone": "ward"}))] == [("Y", 2), ("X", 1)]
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", fold_after=2)
+    table.replace(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"))
+    for number in range(1, 4):
+        table.upsert(frame(spark, "id bigint, value bigint", [(0, number)]), frame(spark, "id bigint", [(number,)]))
+    assert_rows(table.read("id < 4"), [(0, 3)])
+    assert table.read().count() == 49_997 and len(list(tmp_path.glob("*-full"))) == 1
