@@ -15,6 +15,17 @@ from kerbline.operators.joins import Lookup
 # Tells rows apart without carrying their text. Rows with the same id and the same text share a key.
 ROW_KEY = "named_struct('id_hash', xxhash64(doc_id), 'text_hash', xxhash64(text))"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(docs: DataFrame) -> None:
+    """Have the session send 4 MB at a time to Python, unless it names a size itself.
+
+    Spark's own 64 MB of text would be held several times over by every task, outside the executor's heap.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def attach(docs: DataFrame, findings: Lookup, row_key: str = ROW_KEY) -> tuple[DataFrame, str]:
     """Add to each document the ``finding`` for its ``row_key``, or null. Also returns the new column's name."""

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.expressions import double, named, spare_name, texts
 from kerbline.functions.hashing import draw_fraction
 from kerbline.llm.arrays import CharacterMap, slices, text_values
+from kerbline.llm.documents import use_small_batches
 from kerbline.operators.ordering import first_per_group
 from kerbline.sources.scratch import spill
 
@@ -146,6 +147,7 @@ def keep_known_languages(docs: DataFrame, filters: LanguageFilters, least_score:
 
 
 def _verdicts(docs: DataFrame, filters: LanguageFilters) -> Column:
+    use_small_batches(docs)
     languages, false_rates = filters.languages, filters.false_positive_rates()
     shared_planes = docs.sparkSession.sparkContext.broadcast(filters.planes)
 

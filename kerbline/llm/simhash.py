@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.expressions import named, spare_name
 from kerbline.functions.hashing import content_hash
 from kerbline.llm.arrays import index_ranges, run_starts, spanning_links, unite, utf8_values, whole_groups
-from kerbline.llm.documents import ROW_KEY, attach
+from kerbline.llm.documents import ROW_KEY, attach, use_small_batches
 from kerbline.operators.components import connected_components
 from kerbline.operators.joins import Lookup
 from kerbline.operators.ordering import first_per_group
@@ -93,6 +93,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's fingerprint and the ``head`` of its group, which is null if the row is alone."""
+    use_small_batches(docs)
     columns = F.expr(ROW_KEY).alias("row_key"), fingerprint("text", shingle_words).alias("fingerprint")
     rows = spill(docs.select("doc_id", *columns))
     components = connected_components(link_fingerprints(rows, max_distance))

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from kerbline.functions.expressions import double, first_match, let, named, spare_name
 from kerbline.functions.hashing import draw_fraction
 from kerbline.llm.arrays import utf8_values
-from kerbline.llm.documents import ROW_KEY, attach
+from kerbline.llm.documents import ROW_KEY, attach, use_small_batches
 from kerbline.llm.suffix_anchors import (
     RANK_BITS,
     Span,
@@ -136,6 +136,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, fullest_bucket: int = FU
     """
     if min_bytes < 1:
         raise ValueError("A repeat must be at least one byte long.")
+    use_small_batches(docs)
     context, gram = docs.sparkSession.sparkContext, min(GRAM_BYTES, (min_bytes + 1) // 2)
     long_enough = docs.where(f"octet_length(text) >= {min_bytes}")
     rows = long_enough.selectExpr(f"{ROW_KEY} AS key", "text").select("key.*", "text")

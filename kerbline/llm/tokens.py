@@ -13,9 +13,11 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from kerbline.llm.arrays import slices, utf8_values
+from kerbline.llm.documents import use_small_batches
 
 ID_BYTES = 4
-MOST_REMEMBERED_WORDS = 1_200_000
+# So many words take about 100 MB in a worker.
+MOST_REMEMBERED_WORDS = 690_000
 LONGEST_REMEMBERED_WORD = 32
 _DOCUMENTS_AT_ONCE = 512
 _PUNCTUATION = b'!"#$%&)*,.:;?]'
@@ -84,6 +86,7 @@ def token_pieces(
     for a tokenizer that drops white space, keeps a run of letters together and splits punctuation from it. The file is
     read here and sent to the executors.
     """
+    use_small_batches(docs)
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
     end, piece_bytes = _packed([end_id]), max_tokens * ID_BYTES
