@@ -142,7 +142,12 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, filters: LanguageFilters, least_score: float = 0.3) -> DataFrame:
-    """The documents as they are, less those that are ``und`` or score below ``least_score`` in every language."""
+    """The documents as they are, less those that are ``und`` or score below ``least_score`` in every language.
+
+    If no language was learned there is nothing to judge by, and only the documents without letters go.
+    """
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(_verdicts(docs, filters).score >= max(least_score, math.ulp(0)))
 
 

@@ -50,3 +50,5 @@ def test_nothing_to_learn_from(spark):
     filters = fit_filters(documents(spark, []))
     assert_rows(identify_languages(documents(spark, [(1, "word")]), filters), [(1, "word", None, None, "und", 0.0)])
     assert identify_languages(documents(spark, []), filters).isEmpty()
+    kept = keep_known_languages(documents(spark, [(1, "word"), (2, "42"), (3, None)]), filters)
+    assert_rows(kept.select("doc_id"), [(1,)])
