@@ -56,6 +56,13 @@ def text_values(texts: pa.Array) -> Iterator[str]:
     return (text.decode(errors="replace") for text in utf8_values(texts))
 
 
+def releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches. Before each, Arrow gives back its freed memory, which a reused worker would keep for good."""
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        yield batch
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """Cuts sorted batches anew so that no group lies in two of them. Groups must be of bounded size."""
     rest = None

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbline.functions.expressions import double, first_match, let, named, spare_name
 from kerbline.functions.hashing import draw_fraction
-from kerbline.llm.arrays import utf8_values
+from kerbline.llm.arrays import releasing_memory, utf8_values
 from kerbline.llm.documents import ROW_KEY, attach, use_small_batches
 from kerbline.llm.suffix_anchors import (
     RANK_BITS,
@@ -43,7 +43,7 @@ from kerbline.operators.joins import Lookup
 from kerbline.sources.scratch import spill_with_totals
 
 GRAM_BYTES = 24
-SUFFIXES_PER_RUN = 50_000
+SUFFIXES_PER_RUN = 25_000
 USUAL_BUCKET, FULLEST_BUCKET = 22_000, 200_000
 BUCKETS_PER_TASK = 4
 # Common grams are looked for in so many groups of so many documents. This affects the balance, never the result.
@@ -162,7 +162,7 @@ def _common_ranks(rows: DataFrame, count: int, gram: int) -> np.ndarray:
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = np.zeros(2**RANK_BITS, np.int32)
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for text in utf8_values(batch["text"]):
                 for _, part in overlapping_parts(text, gram):
                     documents[gram_ranks(part, gram)] += 1
@@ -179,7 +179,7 @@ def _common_ranks(rows: DataFrame, count: int, gram: int) -> np.ndarray:
 def _sorted_runs(rows: DataFrame, step: _Pass, common_ranks) -> DataFrame:
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outbox, common = _Outbox(step), np.unpackbits(common_ranks.value)
-        for batch in batches:
+        for batch in releasing_memory(batches):
             keys = zip(batch["id_hash"].to_pylist(), batch["text_hash"].to_pylist())
             for key, text in zip(keys, utf8_values(batch["text"])):
                 yield from outbox.add_suffixes(anchored_suffixes(text, key, step.length, step.prefix, common))
@@ -192,7 +192,7 @@ def _exchange_and_merge(messages: DataFrame, step: _Pass, tasks: int) -> DataFra
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         following = step.following()
         outbox, runs, received = _Outbox(following), [], 0
-        for batch in batches:
+        for batch in releasing_memory(batches):
             yield batch.filter(batch["spans"].is_valid()).cast(_MESSAGES)
             runs += map(decode_run, batch["run"].drop_null().to_pylist())
             received += sum(batch["suffixes"].drop_null().to_pylist())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from kerbline.llm.arrays import slices, utf8_values
+from kerbline.llm.arrays import releasing_memory, slices, utf8_values
 from kerbline.llm.documents import use_small_batches
 
 ID_BYTES = 4
@@ -96,7 +96,7 @@ def token_pieces(
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(Tokenizer.from_str(shared.value["definition"]))
         encode = shared.value["encoder"].by_word if by_word else shared.value["encoder"].whole
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for part in slices(len(batch), _DOCUMENTS_AT_ONCE):
                 rows, numbers, pieces = [], [], []
                 for row, text in enumerate(utf8_values(batch["text"][part]), part.start):
