@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.llm import embedding_dedup, html_text, language_id, mixing, neighbours, sharding, simhash, toxicity
+from kerbline.llm.documents import read_corpus_table
 from kerbline.llm.packing import pack
 from kerbline.llm.suffix_dedup import mark_repeats
 from kerbline.llm.tokens import token_pieces, tokenizer_file
 from kerbline.operators.joins import Lookup
-from kerbline.sources.folders import make_folder, remove_at_exit, size_bytes
+from kerbline.sources.folders import make_folder, remove_at_exit
 from kerbline.sources.scratch import new_folder
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
@@ -22,15 +23,6 @@ TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
 DUPLICATE_COSINE = 0.9
 SHARD_BYTES = 32 * 2**20
 
-_BYTES_PER_READER = 3 * 2**20
-
-
-def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """``<name>.parquet``. A table too small to be read by all cores is dealt out to them."""
-    path, cores = f"{input_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
-    rows = spark.read.parquet(path)
-    return rows.repartition(cores) if size_bytes(spark, path) < cores * _BYTES_PER_READER else rows
-
 
 def _fold(folds: int) -> str:
     return f"crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % {folds}"
