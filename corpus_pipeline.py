@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.llm import language_id, mixing, queries, simhash, suffix_dedup
+from kerbline.llm.documents import read_corpus_table
 from kerbline.sources.scratch import spill
 
 
@@ -48,7 +49,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
+    docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = spill(stage(spark, docs, sf_dir))
     return docs
