@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.expressions import named, quoted, spare_name
 from kerbline.operators.joins import Lookup
+from kerbline.operators.ordering import number_rows
 from kerbline.sources.scratch import spill_with_totals
 
 ADDRESS_BITS, KEY_BITS = 62, 40
@@ -99,7 +100,10 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int, key: str = "doc_i
     """
     directory = build_directory(docs, max_bytes, key)
     assigned, shards = directory.assign(docs), directory.shards()
-    dealt = assigned.repartition(max(1, 2 * shards.count()), "shard_id")
+    task = spare_name(assigned, "_task")
+    tasks, totals = number_rows(shards.select("shard_id"), ["shard_id"], task)
+    dealt = Lookup.of_stored(tasks).join(assigned, "shard_id")
+    dealt = dealt.repartitionById(max(1, totals["rows"]), F.col(task).cast("int") - 1).drop(task)
     dealt.write.partitionBy("shard_id").parquet(f"{folder}/shards", compression="zstd")
     shards.withColumn("key", F.lit(key)).write.parquet(f"{folder}/directory")
     return docs.sparkSession.read.schema(assigned.schema).parquet(f"{folder}/shards")
