@@ -63,6 +63,8 @@ def _parser(named_jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
         if "time_formats" in takes:
             patterns = {"action": "append", "default": [], "metavar": "PATTERN"}
             command.add_argument("--time-format", **patterns, help="also read times written like d/M/yyyy HH:mm")
+        if "files" in takes:
+            command.add_argument("--files", metavar="PATH", help="the CSV file or folder to work on")
         if "settings" in takes:
             command.add_argument("--set", **repeatable, metavar="NAME=VALUE", help="change a training setting")
         command.add_argument("--csv", metavar="FOLDER", help="write the result to a new folder instead of showing it")
@@ -85,7 +87,7 @@ def main(arguments: Sequence[str] | None = None, named_jobs: Mapping[str, Callab
     """Run the job that the arguments name. The cluster and its settings come from ``spark-submit``."""
     parser = _parser(named_jobs or jobs())
     given = parser.parse_args(arguments)
-    options = {"output_dir": given.output_dir} if "output_dir" in given else {}
+    options = {name: getattr(given, name) for name in ("output_dir", "files") if name in given}
     if "role" in given:
         options["roles"] = dict(given.role)
     if "time_format" in given:

@@ -6,26 +6,31 @@ tasks as any other data.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbline.functions.csv_fields import header_names, record_values, typed_value, well_quoted
-from kerbline.functions.expressions import first_match, named, quoted, text, texts, with_columns
+from kerbline.functions.event_time import DAY_NAMES, SCORING_PEAK_HOURS
+from kerbline.functions.expressions import first_match, long_form, named, quoted, text, texts, with_columns
 from kerbline.functions.roles import header_roles
-from kerbline.operators.cleaning import with_calendar, with_impact
+from kerbline.operators.cleaning import with_calendar, with_flags, with_impact
 from kerbline.operators.joins import Lookup
 from kerbline.operators.ordering import first_per_group
-from kerbline.schema import EVENT_TYPES
+from kerbline.schema import EVENT_TYPES, FEATURES
 from kerbline.sources.csv_files import narrowest_type
+from kerbline.sources.scratch import spill
 
 EXPORT_TYPES = {name: kind for name, kind in EVENT_TYPES.items() if name != "logged_at"}
 DERIVED_COLUMNS = ("hour", "day_name", "month", "impact_score", "impact_category")
 WIDEST_TABLE = 2_000
 
 _FILE_ORDER = ["line_no", "record_id"]
-_RESERVED_NAMES = ("", "file_id", *DERIVED_COLUMNS)
+_TIME_FEATURES = {"hour": "int", "day_name": "string", "month": "string", "is_weekend": "int", "is_peak_hour": "int"}
+# How many of a role's commonest values a profile lists, and how many kinds of event it sets against the zones.
+_LISTED_VALUES, _CROSSED_EVENTS = 15, 10
 
 
 def _value_of(name: str) -> str:
@@ -120,7 +125,7 @@ class Exports:
         )
         return values.groupBy("file_id", "position", "column_name").agg(*figures)
 
-    def processed(self, overrides: Mapping[str, str] | None = None) -> DataFrame:
+    def processed(self, overrides: Mapping[str, str] | None = None, formats: Sequence[str] = ()) -> DataFrame:
         """Each file's distinct accepted records, with the values in its roles and the ``DERIVED_COLUMNS``."""
         padded = "concat(fields, array_repeat(string(NULL), size(names) - size(fields))) AS fields"
         distinct = self._checked.where("reason IS NULL").selectExpr("file_id", padded).distinct()
@@ -134,7 +139,27 @@ class Exports:
             f"{_typed('id')} AS id",
             *(f"{_value_of(f'{role}_column')} AS {role}_value" for role in roles),
         )
-        return with_impact(with_calendar(valued, "time_value"), "event_value", "road_value").drop("time_value")
+        return with_impact(with_calendar(valued, "time_value", formats), "event_value", "road_value").drop("time_value")
+
+    def with_features(self, formats: Sequence[str]) -> DataFrame:
+        """The accepted records with the model's features, and the ``missing`` ones that their file can't supply.
+
+        A time feature for which a file has no column follows from its ``start_datetime``, with the scoring peak hours.
+        """
+        plain = [f"{_typed(name)} AS {name}" for name in (*FEATURES, "start_datetime") if name in EXPORT_TYPES]
+        rows = self._checked.where("reason IS NULL").selectExpr("record_id", "file_id", "names", "fields", *plain)
+        given = {}
+        for name, kind in _TIME_FEATURES.items():
+            value = typed_value(_value_of(text(name)), "bigint" if kind == "int" else kind)
+            given[name] = f"IF(array_contains(names, {text(name)}), try_cast({value} AS {kind}), {name})"
+        derived = f"IF(array_contains(names, 'start_datetime'), array({texts(_TIME_FEATURES)}), array())"
+        missing = f"array_except(array({texts(FEATURES)}), concat(names, {derived}))"
+        dated = with_flags(with_calendar(rows, formats=formats), SCORING_PEAK_HOURS)
+        return with_columns(dated, **given, missing=missing)
+
+    def any_has_column(self, name: str) -> bool:
+        """Whether any file with a usable header has the column."""
+        return not self._headers.table.where(f"usable AND array_contains(names, {text(name)})").isEmpty()
 
     def column_names(self) -> list[str] | None:
         """Every name that any file has, in their usual order; None if one table could not have that many columns."""
@@ -144,26 +169,60 @@ class Exports:
         return names if len(names) <= WIDEST_TABLE else None
 
 
-def widened(processed: DataFrame, names: list[str]) -> DataFrame:
-    """``Exports.processed`` rows with a column for each name, so that unknown columns are kept.
+def as_history(processed: DataFrame) -> DataFrame:
+    """``Exports.processed`` rows as processed events. But for the ``DERIVED_COLUMNS``, columns bind by name."""
+    return processed.selectExpr(*(f"{_typed(name)} AS {name}" for name in EXPORT_TYPES), *DERIVED_COLUMNS)
+
+
+def profile(processed: DataFrame, roles: DataFrame) -> DataFrame:
+    """Per file, the ``events`` for each ``value`` of each ``report``, given the files' ``column_roles``."""
+    reports = {role: f"{role}_value" for role in ("event", "zone", "junction", "road")}
+    reports |= {"hour": "string(hour)", "weekday": "day_name", "impact": "impact_category"}
+    key, total = ["file_id", "report", "value"], named(events="sum(events)")
+    cells = processed.selectExpr("file_id", long_form(reports, "report"), "1L AS events").where("value IS NOT NULL")
+    dated = roles.where("time_column IS NOT NULL").join(processed.select("file_id").distinct(), "file_id", "semi")
+    every_day = dated.selectExpr("file_id", "'weekday'", f"explode(array({texts(DAY_NAMES)}))", "0L")
+    counts = spill(cells.union(every_day).groupBy(key).agg(*total))
+    is_listed = "report IN ('event', 'zone', 'junction')"
+    listed = first_per_group(counts.where(is_listed), key[:2], [F.desc("events"), "value"], _LISTED_VALUES, "rank")
+
+    kinds = listed.where(f"report = 'event' AND rank <= {_CROSSED_EVENTS}")
+    pairs = processed.selectExpr("file_id", "event_value AS value", "zone_value", "1L AS events").dropna()
+    pairs = spill(pairs.groupBy("file_id", "value", "zone_value").agg(*total).join(kinds, ["file_id", "value"], "semi"))
+    rows, columns = (pairs.select("file_id", name).distinct() for name in ("value", "zone_value"))
+    grid = Lookup.of(rows).join(columns, "file_id", "inner").selectExpr("file_id", "value", "zone_value", "0L")
+    crossed = pairs.union(grid).groupBy("file_id", "value", "zone_value").agg(*total)
+    simple = listed.drop("rank").union(counts.where(f"NOT {is_listed}")).selectExpr(*key, "'' AS zone_value", "events")
+    return simple.unionByName(with_columns(crossed, report="'event_zone'"))
+
+
+def column_gaps(processed: DataFrame) -> DataFrame:
+    """Each file's numbers of processed rows and of columns, and the missing values in each column."""
+    cells = processed.selectExpr("file_id", "size(names) AS column_count", "inline(arrays_zip(names, fields))")
+    per_column = cells.groupBy("file_id", "column_count", *named(column_name="names"))
+    return per_column.agg(*named(row_count="count(1)", missing_values="count_if(fields IS NULL)"))
+
+
+def widened(records: DataFrame, names: list[str], added: Sequence[str]) -> DataFrame:
+    """Records with a column for each name, so that unknown columns are kept, and then the ``added`` columns.
 
     A name that is empty, or that an added column also has, gets the prefix ``source_``.
     """
-    taken, columns = set(names), []
+    reserved, taken, columns = {"", "file_id", *added}, set(names), []
     for name in names:
         title = name
-        while title in _RESERVED_NAMES or (title != name and title in taken):
+        while title in reserved or (title != name and title in taken):
             title = f"source_{title}"
         taken.add(title)
         columns.append(f"{_value_of(text(name))} AS {quoted(title)}")
-    return processed.selectExpr("file_id", *columns, *DERIVED_COLUMNS)
+    return records.selectExpr("file_id", *columns, *added)
 
 
-def as_text_records(processed: DataFrame) -> DataFrame:
+def as_text_records(records: DataFrame, added: Sequence[str]) -> DataFrame:
     """Like ``widened``, but each row has only its own file's columns, as the arrays ``names`` and ``fields``."""
-    titles = f"transform(names, name -> IF(name IN ({texts(_RESERVED_NAMES)}), concat('source_', name), name))"
-    derived = ", ".join(f"string({name})" for name in DERIVED_COLUMNS)
-    return processed.selectExpr(
-        f"concat(array('file_id'), {titles}, array({texts(DERIVED_COLUMNS)})) AS names",
-        f"concat(array(string(file_id)), fields, array({derived})) AS fields",
+    titles = f"transform(names, name -> IF(name IN ({texts(['', 'file_id', *added])}), concat('source_', name), name))"
+    values = ", ".join(f"string({name})" for name in added)
+    return records.selectExpr(
+        f"concat(array('file_id'), {titles}, array({texts(added)})) AS names",
+        f"concat(array(string(file_id)), fields, array({values})) AS fields",
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.expressions import double, named, with_columns
 from kerbline.operators.joins import Lookup, broadcast_if_small, total_bytes
-from kerbline.operators.ordering import first_per_group, number_rows
+from kerbline.operators.ordering import first_per_group, number_rows, running_sums
 from kerbline.sources.scratch import pin_with_totals
 
 # Two one-hot vectors that differ do so in two places.
@@ -99,7 +99,7 @@ def candidate_pairs(
     line, totals = number_rows(few_per_spot, order, "_place", copies="max(_copy)", size=total_bytes(few_per_spot))
     index = _Index(line.drop("_copy"), space, totals["rows"], totals["size"], sight=(count >> _BOX_BITS) + 1)
 
-    probes = index.with_radius(count)
+    probes = index.with_radius(count, index.line)
     if exact_share < 1:
         bounded = f"_radius < {double(math.inf)}"
         probes, radii = pin_with_totals(probes, cut=f"percentile_approx(IF({bounded}, _radius, 0D), {exact_share})")
@@ -120,6 +120,19 @@ def candidate_pairs(
     return pairs.union(left_out.select(*pairs.columns))
 
 
+def candidates_for(probes: DataFrame, points: DataFrame, key: str, space: Space, reach: str) -> DataFrame:
+    """Like ``candidate_pairs``, for the one point nearest to each of some distinct ``probes`` in the same space."""
+    order = [*map(F.expr, space.order)]
+    one_per_spot = first_per_group(points, space.columns, [key], 1, "_copy").drop("_copy")
+    line, totals = number_rows(one_per_spot, order, "_place", size=total_bytes(one_per_spot))
+    index = _Index(line, space, totals["rows"], totals["size"], sight=1)
+    both = with_columns(probes, _points="0").union(line.selectExpr(*probes.columns, "1"))
+    placed = running_sums(both, [], [*order, "_points"], _place="_points").where("_points = 0")
+    bounded = index.with_radius(0, placed.selectExpr(*probes.columns, "greatest(_place, 1) AS _place"))
+    pairs = index.pairs_within_reach(with_columns(bounded, _reach=reach, _place="0L"))
+    return pairs.select(*probes.columns, *(f"other_{name}" for name in points.columns))
+
+
 @dataclass(frozen=True)
 class _Index:
     """Points numbered by ``_place``. A point has its own leaf box, and ``sight`` more on each side, in sight."""
@@ -130,9 +143,9 @@ class _Index:
     size_bytes: int
     sight: int
 
-    def with_radius(self, count: int) -> DataFrame:
+    def with_radius(self, count: int, points: DataFrame) -> DataFrame:
         """The points with the squared distance to the ``count``-th nearest in sight; infinite if there is none."""
-        points = with_columns(self.line, _leaf=_parent("_place - 1")).repartition(self._tasks, "_leaf")
+        points = with_columns(points, _leaf=_parent("_place - 1")).repartition(self._tasks, "_leaf")
         in_sight = f"explode(sequence(_leaf - {self.sight}, _leaf + {self.sight}))"
         pairs = self._with_leaf_points(with_columns(points, _box=in_sight))
         apart = pairs.selectExpr(*points.columns, f"{self.space.squared_distance()} AS _apart")

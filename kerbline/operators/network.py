@@ -11,7 +11,7 @@ from kerbline.functions.expressions import double, first_match, named, with_colu
 from kerbline.functions.geodesy import cartesian_km, geodesic_km, widened_squared_chord, z_order
 from kerbline.operators.components import components_and_borders
 from kerbline.operators.joins import Lookup
-from kerbline.operators.nearest import Space, candidate_pairs
+from kerbline.operators.nearest import Space, candidate_pairs, candidates_for
 from kerbline.operators.ordering import first_per_group, number_rows
 from kerbline.schema import LABEL, require_columns
 from kerbline.sources.scratch import pin
@@ -21,6 +21,8 @@ LINKS_PER_JUNCTION = 10
 WEIGHT_PER_KM = 0.7
 WEIGHT_PER_RISK = 0.3
 
+# Junctions whose distances differ by no more than this are equally near.
+TIE_KM = 1e-9
 JUNCTIONS_PER_REGION = 4_096
 LOCATION_COLUMNS = ("junction", "latitude", "longitude", LABEL)
 EDGE_COLUMNS = ("src", "dst", "weight", "distance", "risk")
@@ -93,6 +95,21 @@ def nearest_junctions(nodes: DataFrame, count: int = LINKS_PER_JUNCTION, *carry:
     return chosen.selectExpr("src", "dst", "neighbour_rank", "distance", "risk", weight, *carry)
 
 
+def with_nearest_junction(places: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add to pinned rows with valid coordinates the nearest ``junction`` and its ``distance``, if there is one."""
+    position, spot = cartesian_km("latitude", "longitude"), ["latitude", "longitude"]
+    space = Space(tuple(position), (z_order(*spot), *position))
+    probes = with_columns(places.select(spot).distinct(), **position)
+    points = with_columns(nodes.select("junction", *spot), **position)
+    reach = widened_squared_chord(f"pow(sqrt(_radius) + {double(10 * TIE_KM)}, 2)")
+    km = geodesic_km(*spot, "other_latitude", "other_longitude")
+    pairs = candidates_for(probes, points, "junction", space, reach).selectExpr(*spot, "other_junction", f"{km} AS km")
+    tied = with_columns(pairs, least="min(km) OVER (PARTITION BY latitude, longitude)")
+    best = tied.where(f"km <= least + {double(TIE_KM)}").groupBy(spot)
+    nearest = best.agg(*named(junction="min(other_junction)", distance="min_by(km, other_junction)"))
+    return Lookup.of(nearest).join(places, spot).select(*places.columns, "junction", "distance")
+
+
 def build_network(
     events: DataFrame, links_per_junction: int = LINKS_PER_JUNCTION, junctions_per_region: int = JUNCTIONS_PER_REGION
 ) -> Network:

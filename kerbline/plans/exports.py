@@ -5,11 +5,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.operators.exports import Exports, as_text_records, column_roles, widened
+from kerbline.functions.expressions import with_columns
+from kerbline.operators import staffing
+from kerbline.operators.exports import (
+    DERIVED_COLUMNS,
+    Exports,
+    as_history,
+    as_text_records,
+    column_gaps,
+    column_roles,
+    profile,
+    widened,
+)
+from kerbline.operators.model import STANDARD_SETTINGS, TrainingSettings
+from kerbline.plans import saved
+from kerbline.schema import LABEL
 from kerbline.sources.csv_files import write_csv_by_layout
 from kerbline.sources.export_files import list_exports, read_export_records
 from kerbline.sources.folders import exists
@@ -19,6 +33,8 @@ from kerbline.sources.workspace import INGESTED_EVENTS, Workspace
 
 RECORDS_TABLE = "event_csv_records"
 QUARANTINE = "quarantine"
+# Files that are handed in for scoring may also give a time without seconds, or only a date.
+SHORT_TIME_FORMATS = ("yyyy-MM-dd HH:mm", "yyyy-MM-dd", "yyyy-MM-dd'T'HH:mm")
 
 
 def _holds_records_table(spark: SparkSession, input_dir: str) -> bool:
@@ -42,6 +58,23 @@ def _quarantine(work: Workspace, exports: Exports) -> None:
         _store_by_file(work, "export_files", list_exports(work.spark, work.input_dir), exports)
 
 
+def _save_records(work: Workspace, name: str, exports: Exports, records: DataFrame, added: Sequence[str]) -> None:
+    """Save as CSV with all their own columns: in one table, or in a folder per layout if there are too many."""
+    if (names := exports.column_names()) is not None:
+        work.save_csv(name, widened(records, names, added))
+    else:
+        write_csv_by_layout(as_text_records(records, added), work.path(name))
+
+
+def save_as_history(work: Workspace, roles: Mapping[str, str] | None, time_formats: Sequence[str]) -> DataFrame:
+    """Save the processed exports as the processed events that later stages read, and quarantine the rest."""
+    exports = Exports(_records(work.spark, work.input_dir))
+    if not exports.any_has_column(LABEL):
+        raise ValueError(f"No export has the column {LABEL}.")
+    _quarantine(work, exports)
+    return work.save_table(saved.PROCESSED_EVENTS, as_history(exports.processed(roles, time_formats)))
+
+
 def ingest_event_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the exports into one typed event table, and quarantine the records that can't be loaded.
 
@@ -65,24 +98,69 @@ def rejected_csv_records(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def process_csv_exports(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, roles: Mapping[str, str] | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    roles: Mapping[str, str] | None = None,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Clean each export on its own terms: drop its repeats, find its key columns, add calendar and impact columns.
 
-    ``roles`` names columns to use instead of the detected ones, such as ``{"time": "start_datetime"}``. The CSV
-    output keeps all the exports' columns: in one table, or in a folder per layout if there are too many for that. The
-    result shows the values in the roles.
+    ``roles`` names columns to use instead of the detected ones, such as ``{"time": "start_datetime"}``, and
+    ``time_formats`` further Spark datetime patterns. The CSV output keeps all the exports' columns; the result shows
+    the values in the roles.
     """
     work, exports = Workspace(spark, input_dir, output_dir), Exports(_records(spark, input_dir))
-    processed = spill(exports.processed(roles))
+    processed = spill(exports.processed(roles, time_formats))
     _quarantine(work, exports)
-    if (names := exports.column_names()) is not None:
-        work.save_csv("processed_exports", widened(processed, names))
-    else:
-        write_csv_by_layout(as_text_records(processed), work.path("processed_exports"))
+    _save_records(work, "processed_exports", exports, processed, DERIVED_COLUMNS)
     return processed.drop("names", "fields")
 
 
+def profile_csv_exports(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    roles: Mapping[str, str] | None = None,
+    time_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Profile each export by its own key columns: top lists, hours, weekdays, road values, impact, event by zone.
+
+    It covers the rows of ``process_csv_exports``, and skips a report whose column a file lacks. Each file's roles,
+    shape and missing values are saved as CSV.
+    """
+    work, records = Workspace(spark, input_dir, output_dir), _records(spark, input_dir)
+    processed = spill(Exports(records).processed(roles, time_formats))
+    work.save_csv("export_columns", column_gaps(processed))
+    return profile(processed, work.save_csv("export_roles", spill(column_roles(records, roles))))
+
+
+def score_csv_files(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: TrainingSettings = STANDARD_SETTINGS,
+    files: str | None = None,
+    time_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Score every record of the exports, or of the CSV file or folder ``files``, and save it with its recommendation.
+
+    The saved model is used, and trained first if there is none. The records of a file that lacks a feature keep their
+    row, unscored, and the features that such files lack are saved as CSV.
+    """
+    work, exports = Workspace(spark, input_dir, output_dir), Exports(_records(spark, files or input_dir))
+    _quarantine(Workspace(spark, files or input_dir, work.output_dir), exports)
+    rows = spill(exports.with_features([*SHORT_TIME_FORMATS, *time_formats]))
+    complete, incomplete = rows.where("size(missing) = 0"), rows.where("size(missing) > 0")
+    work.save_csv("missing_features", incomplete.selectExpr("file_id", "explode(missing) AS feature").distinct())
+    advice = spill(staffing.recommend(saved.scored(work, settings, complete), saved.multipliers(work), "probability"))
+    added = ["probability", *staffing.RECOMMENDATION_TYPES]
+    _save_records(work, "scored_records", exports, advice, added)
+    shown = ["record_id", "file_id", "scored", "hour", "is_weekend", "is_peak_hour", *added]
+    unscored = incomplete.selectExpr("record_id", "file_id", "false AS scored")
+    return with_columns(advice, scored="true").select(shown).unionByName(unscored, allowMissingColumns=True)
+
+
 def infer_csv_schemas(spark: SparkSession, input_dir: str) -> DataFrame:
     """Infer each export's column types from all of its values, to see how files differ before loading them."""
     return Exports(_records(spark, input_dir)).schemas()

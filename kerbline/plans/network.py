@@ -9,7 +9,7 @@ from kerbline.operators.cleaning import drop_repeats
 from kerbline.operators.network import EDGE_COLUMNS, LOCATION_COLUMNS
 from kerbline.operators.ordering import ranked
 from kerbline.plans import saved
-from kerbline.sources.scratch import pin
+from kerbline.sources.scratch import pin, spill
 from kerbline.sources.tables import read_table
 from kerbline.sources.workspace import Workspace
 
@@ -33,6 +33,17 @@ def nearest_junctions(spark: SparkSession, input_dir: str) -> DataFrame:
     return network.nearest_junctions(pin(junction_nodes(spark, input_dir)))
 
 
+def match_events_to_junctions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Place the events that have valid coordinates but no junction at the nearest one, however far that is.
+
+    Every junction report leaves these events out. Ties go to the smaller name, and a match never moves a junction.
+    """
+    events = spill(drop_repeats(read_table(spark, input_dir, "road_events"), "id", *LOCATION_COLUMNS))
+    unplaced = events.where("junction IS NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180")
+    nodes = pin(network.junction_nodes(events))
+    return network.with_nearest_junction(unplaced.select("id", "latitude", "longitude"), nodes)
+
+
 def build_junction_network(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the weighted junction graph, put it in force for routing, and return its edges as saved."""
     work = Workspace(spark, input_dir, output_dir)

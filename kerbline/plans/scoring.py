@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.event_time import SCORING_PEAK_HOURS
@@ -29,6 +30,26 @@ def score_upcoming_events(
     return evaluation.with_predicted_label(shown, evaluation.ABOVE_HALF)
 
 
+def calibrate_closure_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: TrainingSettings = STANDARD_SETTINGS
+) -> DataFrame:
+    """Turn the model's overstated scores into realistic closure chances, for its hold-out and for future events.
+
+    The correction is the rising function that fits the hold-out's labels with the least squared error, linear between
+    its points and level beyond them. It is saved as an MLlib model beside the closure model, which stays as it is.
+    """
+    work = Workspace(spark, input_dir, output_dir)
+    upcoming = work.table("upcoming_events")
+    folder = saved.model_folder(work, settings, upcoming)
+    held_out = spark.read.parquet(f"{folder}/holdout_predictions")
+    correction = IsotonicRegression(featuresCol="probability", predictionCol="calibrated_probability").fit(held_out)
+    with work.versions("closure_calibration").publish() as path:
+        correction.save(path)
+    scored = saved.load_model(spark, folder).score(upcoming)
+    rows = held_out.selectExpr("'holdout' AS source", "id", "label", "probability")
+    return correction.transform(rows.union(scored.selectExpr("'upcoming'", "upcoming_id", "NULL", "probability")))
+
+
 def recommend_upcoming_events(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: TrainingSettings = STANDARD_SETTINGS
 ) -> DataFrame:

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.functions.expressions import named, text
+from kerbline.functions.expressions import double, named, text
+from kerbline.functions.rounding import percent
 from kerbline.operators.diversions import REQUEST_COLUMNS
 from kerbline.operators.model import STANDARD_SETTINGS, TrainingSettings
 from kerbline.operators.network import LOCATION_COLUMNS
 from kerbline.plans import events, exports, network, routing, saved, scoring, training
 from kerbline.plans.saved import CLOSURE_MODEL, JUNCTION_NETWORK, JUNCTION_RISK, PROCESSED_EVENTS
-from kerbline.schema import FEATURES, require_columns
+from kerbline.schema import FEATURES, LABEL, require_columns
 from kerbline.sources import folders
 from kerbline.sources.scratch import new_folder
 from kerbline.sources.tables import find_table
@@ -80,7 +81,7 @@ def _stages(settings: TrainingSettings, time_formats: tuple[str, ...], from_expo
 
 
 def _complete_path(work: Workspace, name: str) -> str | None:
-    if name in INPUT_COLUMNS:
+    if name in (*INPUT_COLUMNS, exports.RECORDS_TABLE):
         return find_table(work.spark, work.input_dir, name)
     if name == EXPORTS_FOLDER:
         return path if folders.exists(work.spark, path := f"{work.input_dir}/{name}") else None
@@ -95,6 +96,18 @@ def _finish_marker(work: Workspace, name: str, stage: _Stage) -> str | None:
     return work.path(f"finished_stages/{name}-{digest(folders.signature(work.spark, *paths), stage.settings)}")
 
 
+def _run(work: Workspace, stages: Mapping[str, _Stage]) -> None:
+    for name, stage in stages.items():
+        marker = _finish_marker(work, name, stage)
+        if marker and folders.exists(work.spark, marker):
+            _log.info("Stage %s is up to date", name)
+            continue
+        _log.info("Running stage %s", name)
+        for job in stage.jobs:
+            job(work.spark, work.input_dir, work.output_dir)
+        folders.touch(work.spark, _finish_marker(work, name, stage))
+
+
 def run_all_stages(
     spark: SparkSession,
     input_dir: str,
@@ -115,15 +128,7 @@ def run_all_stages(
     for table, columns in INPUT_COLUMNS.items():
         if table != "road_events" or not from_exports:
             require_columns(work.table(table), columns, f"the table {table}")
-    for name, stage in _stages(settings, tuple(time_formats), from_exports).items():
-        marker = _finish_marker(work, name, stage)
-        if marker and folders.exists(spark, marker):
-            _log.info("Stage %s is up to date", name)
-            continue
-        _log.info("Running stage %s", name)
-        for job in stage.jobs:
-            job(spark, input_dir, work.output_dir)
-        folders.touch(spark, _finish_marker(work, name, stage))
+    _run(work, _stages(settings, tuple(time_formats), from_exports))
 
     graph = saved.network(work)
     outputs = {
@@ -134,3 +139,50 @@ def run_all_stages(
     }
     counts = (rows.agg(*named(output_name=text(name), row_count="count(1)")) for name, rows in outputs.items())
     return reduce(DataFrame.union, counts)
+
+
+def run_stages_from_exports(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: TrainingSettings = STANDARD_SETTINGS,
+    roles: Mapping[str, str] | None = None,
+    time_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Run the stages on exports that are cleaned file by file, and sum up what was saved per junction and overall.
+
+    The exports are the table ``event_csv_records`` or the folder ``event_exports``, and the history is their rows as
+    in ``process_csv_exports``. The outputs go to the subfolder ``from_exports``, and a stopped run resumes.
+    """
+    work = Workspace(spark, input_dir, f"{output_dir or new_folder(spark, 'outputs')}/from_exports")
+    for table in ("upcoming_events", "route_requests"):
+        require_columns(work.table(table), INPUT_COLUMNS[table], f"the table {table}")
+    source = exports.RECORDS_TABLE if _complete_path(work, exports.RECORDS_TABLE) else EXPORTS_FOLDER
+    files = Workspace(spark, f"{input_dir}/{source}" if source == EXPORTS_FOLDER else input_dir, work.output_dir)
+    options = dict(roles or {}), tuple(time_formats)
+    first = _Stage((lambda *_: exports.save_as_history(files, *options),), (source,), (PROCESSED_EVENTS,), options)
+    _run(work, _stages(settings, (), from_exports=False) | {"process": first})
+    return _junction_summary(work)
+
+
+def _junction_summary(work: Workspace) -> DataFrame:
+    routed = work.load_table("diversion_plans").where("route IS NOT NULL")
+    parts = [
+        work.load_table(PROCESSED_EVENTS).selectExpr("junction", "true AS is_event", f"int({LABEL}) AS label"),
+        saved.network(work).edges.selectExpr("explode(array(src, dst)) AS junction", "true AS is_edge_end"),
+        routed.selectExpr("blocked_junction AS junction", "true AS is_route"),
+        work.load_csv("retraining_set").selectExpr("junction", "double(predicted_probability) AS probability"),
+    ]
+    facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    roc_auc = work.spark.read.parquet(f"{work.versions(CLOSURE_MODEL).latest()}/holdout_summary").first().roc_auc
+    figures = {
+        "events": "count(is_event)",
+        "risk_score": percent("avg(label)"),
+        "edges": "count(is_edge_end)",
+        "routed_requests": "count(is_route)",
+        "avg_predicted_probability": "avg(probability)",
+        "holdout_roc_auc": double(None),
+    }
+    overall = figures | {"edges": "count(is_edge_end) DIV 2", "holdout_roc_auc": double(roc_auc)}
+    junctions = facts.where("junction IS NOT NULL").groupBy("junction").agg(*named(**figures))
+    return facts.agg(*named(level="'all'", name="'all'", **overall)).union(junctions.selectExpr("'junction'", "*"))

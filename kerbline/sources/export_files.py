@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from kerbline.functions.csv_fields import closes_quotes, opens_quotes, stays_in_quotes
 from kerbline.functions.expressions import named, with_columns
 from kerbline.operators.joins import Lookup
 from kerbline.operators.ordering import running_sums
+from kerbline.sources.folders import is_file
 from kerbline.sources.scratch import pin, spill
 
-_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]"}
 _FILE_ID = "shiftrightunsigned(xxhash64(_metadata.file_path), 2) AS file_id"
 
 
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """Reads the CSV files of a folder, or a single file of any name."""
+    return spark.read.option("pathGlobFilter", "*" if is_file(spark, path) else "*.[cC][sS][vV]")
+
+
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each ``file_id``. The id follows from the path, so it is the same in every run."""
-    return spark.read.format("binaryFile").options(**_CSV_FILES).load(folder).selectExpr(_FILE_ID, "path")
+    return _reader(spark, folder).format("binaryFile").load(folder).selectExpr(_FILE_ID, "path")
 
 
 def read_export_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +47,7 @@ def read_export_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines are counted per split, so only the counts are shuffled. They are read once, as splits may vary."""
-    written = spark.read.options(**_CSV_FILES, lineSep="\n").text(folder)
+    written = _reader(spark, folder).option("lineSep", "\n").text(folder)
     place = ["_metadata.file_block_start AS split", "monotonically_increasing_id() AS slot"]
     lines = spill(written.selectExpr(_FILE_ID, *place, "value"))
     splits = lines.groupBy("file_id", "split").agg(*named(lines="count(1)", last_slot="max(slot)"))

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    files, location = _locate(spark, path)
+    return files.isFile(location)
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files under a path."""
     files, location = _locate(spark, path)
