@@ -31,6 +31,12 @@ SHORT_TEXT_WORDS = 100
 STEEPNESS = 0.75
 # Before the labels are seen: the odds that a term is abusive, and the share of its documents that are then toxic.
 PRIOR_ODDS, TOXIC_SHARE_IF_ABUSIVE = 1e-3, 0.95
+# After they are seen: the log odds from which a term is kept, and from which a word needs no help from its stem.
+LIKELY_LOG_ODDS, SURE_LOG_ODDS = -1.5, 3
+# A stem has so many letters, and toxic documents use it with at least so many endings.
+SHORTEST_STEM, LONGEST_STEM, LEAST_ENDINGS = 5, 12, 3
+# A stem also matches words that were never seen, so it takes two matches to equal one of a whole word.
+STEM_TRUST = 0.5
 
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 _BARE_NUMBER = re.compile(r"[0-9](?<![\w@$!].)[0-9]*+(?![@$!]?\w)")
@@ -123,11 +129,14 @@ def learn_lexicon(
     max_fit_rows: int = 50_000,
     max_terms: int = 50_000,
 ) -> Lexicon:
-    """Extend a lexicon by the words that mark the documents whose (``doc_id``, ``toxic``) label is 1.
+    """Extend a lexicon by the words and stems that mark the documents whose (``doc_id``, ``toxic``) label is 1.
 
-    At most ``max_fit_rows`` labels are used, picked by a hash of the id. A word's weight is the posterior probability
-    that it is abusive, times the toxic share of its documents, and the ``max_terms`` heaviest are kept. Labels with a
-    null are ignored, and an id with both labels is toxic. Without documents of both kinds the seed comes back as it is.
+    At most ``max_fit_rows`` labels are used, picked by a hash of the id. A term's weight is the posterior probability
+    that it is abusive, times the toxic share of its documents, and the ``max_terms`` heaviest are kept. Words that are
+    too rare to be judged alone pool their evidence by stem, which finds inflected insults from few labels.
+
+    Labels with a null are ignored, and an id with both labels is toxic. Without documents of both kinds the seed comes
+    back as it is.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     known = known.groupBy("doc_id").agg(*named(toxic="max(CAST(toxic AS INT)) = 1"))
@@ -145,13 +154,24 @@ def learn_lexicon(
     for_abuse = double(math.log(TOXIC_SHARE_IF_ABUSIVE / usual_share))
     against = double(min(0, math.log((1 - TOXIC_SHARE_IF_ABUSIVE) / (1 - usual_share))))
     log_odds = f"{double(math.log(PRIOR_ODDS))} + contexts * {for_abuse} + in_clean * {against}"
-    likely = terms.where(f"{log_odds} > -1.5 AND in_toxic > in_clean")
-    weighted = likely.selectExpr("term", f"in_toxic / (in_toxic + in_clean) / (1 + exp(-({log_odds}))) AS weight")
-    best = weighted.orderBy(F.desc("weight"), "term").limit(max_terms)
+    stems = _pooled_by_stem(terms.where(f"{log_odds} < {SURE_LOG_ODDS}")).withColumn("trust", F.lit(STEM_TRUST))
+    candidates = terms.withColumn("trust", F.lit(1.0)).unionByName(stems)
+    likely = candidates.where(f"{log_odds} > {LIKELY_LOG_ODDS} AND in_toxic > in_clean")
+    weight = f"trust * in_toxic / (in_toxic + in_clean) / (1 + exp(-({log_odds})))"
+    best = likely.selectExpr("term", f"{weight} AS weight").orderBy(F.desc("weight"), "term").limit(max_terms)
     learned = {term: max(weight, seed.weights.get(term, 0)) for term, weight in best.collect()}
     return Lexicon({**seed.weights, **learned}, seed.exceptions)
 
 
+def _pooled_by_stem(words: DataFrame) -> DataFrame:
+    """The stems of the words as terms that end in *, each with the summed counts of the words that start with it."""
+    starts = f"transform(sequence({SHORTEST_STEM}, least(length(term), {LONGEST_STEM})), n -> left(term, n) || '*')"
+    forms = words.where(f"length(term) >= {SHORTEST_STEM}").withColumn("term", F.explode(F.expr(starts)))
+    sums = {name: f"sum({name})" for name in ("contexts", "in_toxic", "in_clean")}
+    pooled = forms.groupBy("term").agg(*named(**sums, endings="count_if(in_toxic > 0)"))
+    return pooled.where(f"endings >= {LEAST_ENDINGS}").drop("endings")
+
+
 def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts the documents that use each term. In toxic ones, the words around its first use are noted too.
 

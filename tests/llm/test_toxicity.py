@@ -1,6 +1,7 @@
 """The abusive sentences here, and their disguised spellings, are made up for the tests."""
 
 import random
+from itertools import product
 from statistics import mean
 
 import pyarrow as pa
@@ -64,6 +65,16 @@ def test_unknown_insults_are_learned_but_not_the_words_of_a_copied_text(spark):
     assert flagged == {number for number, _, toxic in rows if toxic}
 
 
+def test_an_insult_that_never_has_the_same_ending_twice_is_learned_by_its_stem(spark):
+    endings = ("".join(letters) for letters in product("bdfghjk", repeat=2))
+    rows = [(number, prose(number, 80), 0) for number in range(100)]
+    rows += [(number, f"{prose(number, 40)} grakk{next(endings)} {prose(number, 9)}", 1) for number in range(100, 112)]
+    docs = documents(spark, [row[:2] for row in rows])
+    learned = Scorer(learn_lexicon(docs, labels(spark, [(number, toxic) for number, _, toxic in rows])))
+    assert 0 < learned(f"grakkest {prose(0, 40)}") < 0.3 < learned(f"grakkest {prose(0, 40)} gr4kkers")
+    assert learned(f"ungrakked {prose(0, 40)}") == 0
+
+
 def test_odd_rows(spark):
     rows = [(None, "you moron"), (1, None), (2, ""), (3, "fine"), (3, "fine")]
     docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "'old' AS toxicity", "1 AS toxic")
@@ -77,10 +88,12 @@ def test_empty_tables(spark):
     assert score_toxicity(documents(spark, []), learn_lexicon(documents(spark, []), labels(spark, []))).isEmpty()
 
 
-def test_held_out_documents_of_the_sample_corpus(spark, large_tables):
+@pytest.mark.parametrize(("tables", "least_recall"), [("medium_tables", 0.9), ("large_tables", 0.98)])
+def test_held_out_documents_of_the_sample_corpus(spark, request, tables, least_recall):
     """Recall is taken on documents of good quality, as some junk is labelled toxic without holding any abusive word."""
-    truth = {row["doc_id"]: row for row in read_input(large_tables, "labels")}
-    scored = records(toxicity_scores(spark, large_tables))
+    folder = request.getfixturevalue(tables)
+    truth = {row["doc_id"]: row for row in read_input(folder, "labels")}
+    scored = records(toxicity_scores(spark, folder))
     held_out = [row | truth[row["doc_id"]] for row in scored if row["held_out"] and row["doc_id"] in truth]
-    assert mean(row["predicted"] for row in held_out if row["toxic"] and row["quality"]) >= 0.98
+    assert mean(row["predicted"] for row in held_out if row["toxic"] and row["quality"]) >= least_recall
     assert mean(row["toxic"] for row in held_out if row["predicted"]) >= 0.95
