@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 # Elements that have no content, and elements whose content is not shown as running text.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -31,6 +32,16 @@ FURNITURE_WORDS = frozenset(
     "menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Those that mark it even when run together with another word, as in "cookiebar" or "sitefooter".
+FURNITURE_PARTS = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|newsletter|sidebar|nav$")
+# Words after which a class tells what an element has or is about, not what it is: "has-sidebar", "tag-cookies".
+DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# The headings of readers' comments, in English, German, French and Spanish.
+COMMENTS_HEADING = re.compile(
+    r"(\d+ )?((readers?'? )?comments?|replies|responses|leave a (comment|reply)|kommentare?|commentaires?|comentarios?)"
+    r"( ?\(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -50,10 +61,16 @@ class Block:
     holds_headline: bool = False
     lines: int = 0
     characters: int = 0
+    # Blocks are numbered in page order, so those within this one come right after it.
+    number: int = 0
+    blocks: int = 1
     # The nearest element that sets several lines apart from the rest of the page. Siblings of one kind share a panel,
     # and an article is not divided further.
     panel: Block | None = None
 
+    def holds(self, other: Block) -> bool:
+        return self.number <= other.number < self.number + self.blocks
+
 
 @dataclass
 class Line:
@@ -71,7 +88,7 @@ def content_lines(html: str) -> list[Line]:
     reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<! [")))
     reader.close()
     _settle(reader.blocks)
-    lines = [line for line in reader.lines if not line.block.is_furniture]
+    lines = _without_comments([line for line in reader.lines if not line.block.is_furniture])
     for marked in ([line for line in lines if line.block.in_article], [line for line in lines if line.block.in_main]):
         is_large = 4 * sum(line.characters for line in marked) > sum(line.characters for line in lines)
         if is_large or any(line.block.tag == "h1" for line in marked):
@@ -79,10 +96,28 @@ def content_lines(html: str) -> list[Line]:
     return lines
 
 
+def _without_comments(lines: list[Line]) -> list[Line]:
+    """Drops each heading of readers' comments, and what follows it in its element up to a heading of higher rank.
+
+    Within a marked article such a heading is taken to be the author's own.
+    """
+    kept, heading = [], None
+    for line in lines:
+        block = line.block
+        if heading and (not heading.parent.holds(block) or (block.tag in HEADING_TAGS and block.tag < heading.tag)):
+            heading = None
+        if not heading and block.tag in HEADING_TAGS and block.tag != "h1" and not block.in_article:
+            heading = block if COMMENTS_HEADING.fullmatch(line.text) else None
+        if not heading:
+            kept.append(line)
+    return kept
+
+
 def _settle(blocks: list[Block]) -> None:
     """Totals go up the tree and roles go down. What wraps the headline and most text is never furniture."""
     page, first_of_kind = blocks[0], {}
     for block in reversed(blocks[1:]):
+        block.parent.blocks += block.blocks
         block.parent.lines += block.lines
         block.parent.characters += block.characters
         block.parent.holds_headline |= block.holds_headline
@@ -102,10 +137,15 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
     if tag in HEADING_TAGS or tag in ("html", "body", "main"):
         return False
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    signs = FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names))) | FURNITURE_TAGS & {tag}
+    signs = {word for name in names.split() for word in _furniture_words(name)} | FURNITURE_TAGS & {tag}
     return bool(signs - {"header"} if in_article else signs)
 
 
+def _furniture_words(name: str) -> list[str]:
+    words = takewhile(lambda word: word not in DESCRIBING_WORDS, map(str.lower, _NAME_WORD.findall(name)))
+    return [word for word in words if word in FURNITURE_WORDS or FURNITURE_PARTS.search(word)]
+
+
 def _is_unshown(tag: str, attributes: dict[str, str]) -> bool:
     return tag in UNSHOWN_TAGS or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
 
@@ -168,6 +208,7 @@ class _Reader(HTMLParser):
 
     def _new_block(self, tag: str, attributes: dict[str, str], parent: Block) -> Block:
         block = Block(tag, attributes.get("class") or "", parent, holds_headline=tag in ("h1", "main"))
+        block.number = len(self.blocks)
         block.in_article = parent.in_article or tag == "article"
         block.in_main = parent.in_main or "main" in (tag, attributes.get("role"))
         block.is_furniture = _is_furniture(tag, attributes, block.in_article or block.in_main)

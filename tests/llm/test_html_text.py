@@ -29,6 +29,12 @@ LAYOUTS = {
     "advert inside": "<article>" + BODY.replace("<p>End", f'<div class="ad-slot"><p>{prose(9, 70)}</div><p>End'),
     "links inside": "<div>Site</div><div>" + BODY.replace("<p>End", f"<ul>{LINKS}</ul><p>End") + "</div><div>Legal",
     "sections": f"<p>Site<section>{BODY.replace('<p>Short', '</section><section><p>Short')}</section><p>Legal",
+    "described": f'<header><h1>Site</h1></header><div class="page-with-sidebar"><article class="post tag-cookies">'
+    f"{BODY.replace('h1', 'h2')}</article></div>",
+    "run together": f'<div id="cookiebar">{prose(5, 70)}</div><div class="commentary">{BODY}</div>'
+    f'<div class="usercomments">{prose(3, 400)}</div><div id="sitefooter">{prose(6, 70)}</div>',
+    "unnamed comments": f"<div>{BODY}</div><div><h3>2 Comments</h3><div><h4>Ann</h4>{prose(3, 400)}</div>Me too",
+    "comments first": f"<div><h3>Comments (1)</h3><p>{prose(3, 400)}</div><div>{BODY.replace('h1', 'h3')}</div>",
     "teasers": f"<article>{prose(10, 5)}</article><article>{BODY}</article><article>{prose(11, 5)}</article>",
 }
 
@@ -48,6 +54,7 @@ def test_the_article_and_nothing_else(layout):
         ('<p>shown<span hidden>not</span> too<p style="display: none">nor this', "shown too"),
         ("<![bogus]><p>1 < 2", "1 < 2"),
         (f"<p>&#{'9' * 5000};", "\ufffd"),
+        ("<article><h2>Responses</h2><p>The study had ten.", "Responses\nThe study had ten."),
         ("no markup at all", "no markup at all"),
         ("<nav>Menu</nav><footer>Legal</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
