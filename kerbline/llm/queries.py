@@ -87,10 +87,11 @@ def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
     return pack_documents(read_corpus_table(spark, input_dir, "documents"))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Tokenize, cut and pack documents. Each piece carries a checksum in place of its ids."""
+def pack_documents(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
+    """Tokenize, cut and pack documents. Each piece carries a checksum of its ids, and the ``ids`` only if asked to."""
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID, by_word=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pack(pieces if keep_ids else pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def embedding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
