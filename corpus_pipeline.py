@@ -34,8 +34,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place their pieces in as few sequences as best fit finds."""
-    return queries.pack_documents(docs)
+    """Tokenize the documents, and place their pieces in as few sequences as best fit finds.
+
+    The pieces keep their token ``ids``, so ``packing.assemble_sequences`` makes the training rows from them alone.
+    """
+    return queries.pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
