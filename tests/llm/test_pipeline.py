@@ -1,6 +1,13 @@
 from collections import Counter
+from itertools import chain
+
+import numpy as np
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from kerbline.llm.packing import assemble_sequences
+from kerbline.llm.queries import END_ID, SEQUENCE_TOKENS, TOKENIZER
+from kerbline.llm.tokens import tokenizer_file
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 from tests.support import records
 
@@ -41,6 +48,12 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert_clashing_columns_kept(mixed)
     assert Counter(row["doc_id"] for row in packed if row["piece"] == 0) == Counter(row["doc_id"] for row in mixed)
 
+    sequences = [np.frombuffer(row["ids"], "<u4").tolist() for row in records(assemble_sequences(docs))]
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    encoded = [[*tokenizer.encode(row["text"], add_special_tokens=False).ids, END_ID] for row in mixed]
+    assert Counter(chain(*sequences)) == Counter(chain(*encoded))
+    assert max(map(len, sequences)) <= SEQUENCE_TOKENS
+
 
 def test_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
