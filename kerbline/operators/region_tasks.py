@@ -9,6 +9,7 @@ from __future__ import annotations
 import heapq
 import sys
 from collections import defaultdict
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -75,12 +76,25 @@ def advance_searches(key: tuple, labels: pa.Table, links: pa.Table) -> pa.Table:
 
     found = []
     for search, ways_in in entries.items():
-        least, budget = region.least_costs(ways_in, goals[search])
-        reached = _best_labels(region, ways_in, goals[search], least, budget)
-        found += [(key[0].as_py(), *search, ways_in[0]["goals"], budget, *label) for label in reached]
+        reach = region.explore(ways_in, goals[search])
+        reached = _best_labels(region, ways_in, goals[search], reach)
+        found += [(key[0].as_py(), *search, ways_in[0]["goals"], reach.budget, *label) for label in reached]
     return _table(found, LABEL_SCHEMA)
 
 
+@dataclass(frozen=True)
+class _Reach:
+    """What a search knows of each junction within its ``budget``, which shrinks if all its goals are in the region.
+
+    The ``least`` cost is that of a way with ``enough`` junctions, and no way at all has fewer than ``fewest``.
+    """
+
+    least: np.ndarray
+    fewest: np.ndarray
+    enough: np.ndarray
+    budget: float
+
+
 class _Region:
     """A region's junctions by number, and its edges in both directions, sorted by the junction they leave."""
 
@@ -99,54 +113,73 @@ class _Region:
     def numbers(self, junctions: pa.ChunkedArray) -> np.ndarray:
         return pc.index_in(junctions, self._names).to_numpy().astype(np.intp)
 
-    def least_costs(self, ways_in: list[dict], goals: set[int]) -> tuple[np.ndarray, float]:
-        """Each junction's least cost if within the budget, and that budget, which shrinks if all goals are here."""
-        least, budget = np.full(len(self.names), np.inf), min(way["budget"] for way in ways_in)
-        targets = np.array(list(goals))
+    def explore(self, ways_in: list[dict], goals: set[int]) -> _Reach:
+        """Relax the edges around the ways in, one junction further each time, until no way gets cheaper."""
+        least, fewest, enough = np.full((3, len(self.names)), np.inf)
+        targets, budget = np.array(list(goals)), min(way["budget"] for way in ways_in)
         heads, totals = (np.array([way[part] for way in ways_in]) for part in ("node", "cost"))
+        # A search that keeps no paths has no use for short ones.
+        lengths = np.array([len(way["path"]) or np.inf for way in ways_in])
+        shortest = min(len(way["path"]) for way in ways_in)
         while heads.size:
             np.minimum.at(least, heads, totals)
+            wins = totals == least[heads]
+            heads = heads[wins]
+            enough[heads], fewest[heads] = lengths[wins], np.minimum(fewest[heads], shortest)
             if len(goals) == ways_in[0]["goals"]:
                 budget = min(budget, least[targets].max() + COST_TIE)
             arcs = self._arcs_from(heads)
-            heads, totals = self._heads[arcs], least[self._tails[arcs]] + self._weights[arcs]
+            tails, heads = self._tails[arcs], self._heads[arcs]
+            totals = least[tails] + self._weights[arcs]
             cheaper = np.flatnonzero((totals < least[heads]) & (totals <= budget))
-            heads, totals = heads[cheaper], totals[cheaper]
-        return least, budget
-
-    def cheapest_roads(self, least: np.ndarray, ends: set[int]) -> dict[int, list[tuple]]:
-        """By the junction they leave, the few edges that lie on a cheapest or tying way to one of the ends."""
-        roads, seen = defaultdict(list), set(ends)
-        while ends:
-            back = self._arcs_from(np.array(list(ends)))
-            back = back[least[self._heads[back]] + self._weights[back] <= least[self._tails[back]] + COST_TIE]
-            starts, *road = (values[back].tolist() for values in (self._heads, self._tails, self._weights, self._km))
-            for start, onward in zip(starts, zip(*road)):
-                roads[start].append(onward)
-            ends = set(starts) - seen
-            seen |= ends
+            heads, totals, lengths, shortest = heads[cheaper], totals[cheaper], enough[tails[cheaper]] + 1, shortest + 1
+        return _Reach(least, fewest, enough, budget)
+
+    def cheapest_roads(self, reach: _Reach, ends: set[int]) -> dict[int, list[tuple]]:
+        """By the junction they leave, the few edges that lie on a way that can win at one of the ends.
+
+        Such a way ties with the cheapest one and is no longer. Where thousands of junctions share a point nearly all
+        edges tie, and it is the length that rules them out.
+        """
+
+        def leading_back(nodes: np.ndarray) -> np.ndarray:
+            arcs = self._arcs_from(nodes)
+            here, before = self._tails[arcs], self._heads[arcs]
+            ties = reach.least[before] + self._weights[arcs] <= reach.least[here] + COST_TIE
+            return arcs[ties & (reach.fewest[before] < longest[here])]
+
+        nodes, longest = np.array(list(ends), np.intp), np.full(len(self.names), -1.0)
+        longest[nodes] = reach.enough[nodes]
+        while nodes.size:
+            back = leading_back(nodes)
+            back = back[longest[self._tails[back]] - 1 > longest[self._heads[back]]]
+            nodes = self._heads[back]
+            np.maximum.at(longest, nodes, longest[self._tails[back]] - 1)
+        roads, back = defaultdict(list), leading_back(np.flatnonzero(longest >= 0))
+        starts, *road = (values[back].tolist() for values in (self._heads, self._tails, self._weights, self._km))
+        for start, onward in zip(starts, zip(*road)):
+            roads[start].append(onward)
         return roads
 
     def _arcs_from(self, nodes: np.ndarray) -> np.ndarray:
         """The positions of the arcs that leave any of the nodes, each once."""
-        nodes = np.sort(nodes)
-        nodes = nodes[np.diff(nodes, prepend=-1) > 0]
+        (nodes,) = (np.bincount(nodes) > 0).nonzero()
         first = self._first_arc[nodes]
         counts = self._first_arc[nodes + 1] - first
         shifts = (first - counts.cumsum() + counts).repeat(counts)
         return shifts + np.arange(len(shifts))
 
 
-def _best_labels(region: _Region, ways_in: list[dict], goals: set[int], least: np.ndarray, budget: float) -> list:
+def _best_labels(region: _Region, ways_in: list[dict], goals: set[int], reach: _Reach) -> list:
     """Follow the cheapest roads, and return the new labels at goals and borders.
 
     Labels are taken best path first: fewer junctions, then smaller names. A junction passes on a later one only if
     it is cheaper still. Ways in from earlier steps are replayed only to hold back what they already beat.
     """
-    limit = min(budget, sys.float_info.max)
+    least, limit = reach.least, min(reach.budget, sys.float_info.max)
     goals = {goal for goal in goals if least[goal] <= limit}
     borders = set(region.borders[least[region.borders] <= limit].tolist())
-    roads, offered, accepted, reached, queue = region.cheapest_roads(least, goals | borders), {}, {}, [], []
+    roads, offered, accepted, reached, queue = region.cheapest_roads(reach, goals | borders), {}, {}, [], []
     for way in ways_in:
         path, is_origin = way["path"], way["junction"] == way["origin"]
         heapq.heappush(queue, (len(path), path, way["cost"], way["is_new"], is_origin, way["node"], way["distance"]))

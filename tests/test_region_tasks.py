@@ -1,8 +1,10 @@
 """The per-region search on many random graphs full of ties, with the steps between regions played out in Python."""
 
+import heapq
 import itertools
 import math
 import random
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -14,6 +16,7 @@ from tests.support import arrow_table
 # Two of the slightly dearer edges still tie with a plain route, and three no longer do.
 WEIGHTS = [0.0, 0.1, 0.2, 0.3, 1.0, 1.0 + 4e-10, 4e-10, 2.0]
 LINK_TYPES = {"src": "string", "dst": "string", "weight": "double", "distance": "double"}
+LABELS = LABEL_SCHEMA.append(pa.field("is_new", pa.bool_()))
 NAMES = "abcdefghiJKÉ"
 
 
@@ -28,7 +31,7 @@ def arrivals(edges, start, goals):
             labels = [label for label in entering + entered + signposts if label["region"] == region]
             links = [edge for edge in edges if edge["region"] == region]
             links += [{"src": name} for name in NAMES if {region} < regions[name]]
-            table = pa.Table.from_pylist(labels, LABEL_SCHEMA.append(pa.field("is_new", pa.bool_())))
+            table = pa.Table.from_pylist(labels, LABELS)
             reached += advance_searches((pa.scalar(region),), table, arrow_table(LINK_TYPES, links)).to_pylist()
         arrived += [label for label in reached if label["at_goal"]]
         entered += [{**label, "is_new": False} for label in entering]
@@ -61,3 +64,15 @@ def test_searches_find_the_winning_route(mode):
             if labels and mode != "costs only":
                 _, best = min((len(way["path"]), way["path"]) for way in labels if way["cost"] <= least + COST_TIE)
                 assert best == (graph.route(goal, origin) if mode == "backwards" else graph.route(origin, goal))
+
+
+def test_a_crowd_of_junctions_at_one_point_is_not_walked():
+    hubs, crowd = [f"a{number}" for number in range(10)], [f"b{number}" for number in range(1000)]
+    edges = [dict(src=hub, dst=name, weight=0.0, distance=0.0) for hub in hubs for name in crowd]
+    search = dict(origin="b1", backwards=False, goals=1, budget=1.0)
+    start = dict(search, junction="b1", cost=0.0, distance=0.0, path=["b1"], is_new=True)
+    table = pa.Table.from_pylist([start, dict(search, junction="b9")], LABELS)
+    with mock.patch.object(heapq, "heappush", wraps=heapq.heappush) as offered:
+        reached = advance_searches((pa.scalar(0),), table, arrow_table(LINK_TYPES, edges))
+    assert reached["path"].to_pylist() == [["b1", "a0", "b9"]]
+    assert offered.call_count <= 2 * len(hubs)
