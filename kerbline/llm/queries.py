@@ -9,7 +9,7 @@ from kerbline.llm import embedding_dedup, html_text, language_id, mixing, neighb
 from kerbline.llm.documents import read_corpus_table
 from kerbline.llm.packing import pack
 from kerbline.llm.suffix_dedup import mark_repeats
-from kerbline.llm.tokens import token_pieces, tokenizer_file
+from kerbline.llm.tokens import MOST_REMEMBERED_WORDS, token_pieces, tokenizer_file
 from kerbline.operators.joins import Lookup
 from kerbline.sources.folders import make_folder, remove_at_exit
 from kerbline.sources.scratch import new_folder
@@ -20,6 +20,8 @@ REPEAT_BYTES = 400
 NEIGHBOURS, QUERY_EVERY = 5, 50
 SOURCE_WEIGHTS, MAX_EPOCHS = (5, 2, 1), 3
 TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
+# Storing token ids fills an executor's heap, which leaves its Python workers less room for remembered words.
+REMEMBERED_WORDS_WITH_IDS = 100_000
 DUPLICATE_COSINE = 0.9
 SHARD_BYTES = 32 * 2**20
 
@@ -89,7 +91,8 @@ def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
     """Tokenize, cut and pack documents. Each piece carries a checksum of its ids, and the ``ids`` only if asked to."""
-    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID, by_word=True)
+    path, words = tokenizer_file(TOKENIZER), REMEMBERED_WORDS_WITH_IDS if keep_ids else MOST_REMEMBERED_WORDS
+    pieces = token_pieces(docs, path, SEQUENCE_TOKENS, END_ID, by_word=True, remembered_words=words)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
     return pack(pieces if keep_ids else pieces.drop("ids"), SEQUENCE_TOKENS)
 

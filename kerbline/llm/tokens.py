@@ -48,8 +48,9 @@ class _Spellings(dict):
 class Encoder(dict):
     """Encodes UTF-8 text to packed ids. As a mapping it holds a bounded number of the words met so far."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: Tokenizer, remembered_words: int = MOST_REMEMBERED_WORDS) -> None:
         super().__init__()
+        self._remembered_words = remembered_words
         self._tokenizer, self._model, self._spellings = tokenizer, tokenizer.model, _Spellings(tokenizer)
 
     def whole(self, text: bytes) -> bytes:
@@ -69,13 +70,18 @@ class Encoder(dict):
             ids = self[stem] + self[word[len(stem) :]]
         else:
             ids = _packed([token.id for token in self._model.tokenize(spelling)])
-        if len(self) < MOST_REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
+        if len(self) < self._remembered_words and len(word) <= LONGEST_REMEMBERED_WORD:
             self[word] = ids
         return ids
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, by_word: bool = False
+    docs: DataFrame,
+    tokenizer_path: str,
+    max_tokens: int,
+    end_id: int,
+    by_word: bool = False,
+    remembered_words: int = MOST_REMEMBERED_WORDS,
 ) -> DataFrame:
     """Each document's ids and then ``end_id``, cut into pieces of ``max_tokens`` of which the last may be shorter.
 
@@ -83,8 +89,8 @@ def token_pieces(
     unsigned 32-bit numbers. A null or empty text is just the end id, and each repeated row gets its own pieces.
 
     ``by_word`` encodes each distinct word once per worker, which is several times faster. It gives the same ids only
-    for a tokenizer that drops white space, keeps a run of letters together and splits punctuation from it. The file is
-    read here and sent to the executors.
+    for a tokenizer that drops white space, keeps a run of letters together and splits punctuation from it. Fewer
+    ``remembered_words`` save memory and cost time, but change no id. The file is read here and sent to the executors.
     """
     use_small_batches(docs)
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -94,7 +100,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast's value from task to task, and with it the words that it has encoded.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(Tokenizer.from_str(shared.value["definition"]))
+            shared.value["encoder"] = Encoder(Tokenizer.from_str(shared.value["definition"]), remembered_words)
         encode = shared.value["encoder"].by_word if by_word else shared.value["encoder"].whole
         for batch in releasing_memory(batches):
             for part in slices(len(batch), _DOCUMENTS_AT_ONCE):

@@ -61,6 +61,11 @@ def test_encoding_word_by_word_gives_the_same_ids(encoder, text):
     assert encoder.by_word(text.encode()) == encoder.whole(text.encode())
 
 
+def test_words_that_are_not_remembered_get_the_same_ids(encoder):
+    forgetful, text = Encoder(Tokenizer.from_file(tokenizer_file(TOKENIZER)), 3), prose(0, 500).encode()
+    assert forgetful.by_word(text) == encoder.whole(text) and len(forgetful) == 3
+
+
 def test_odd_rows(spark):
     unusual = "It's ΟΔΟΣ \u0301é\xa0İ\x1c😀 12 <|endoftext|>!"
     texts = [None, "", " \n", "a " * 4095, "a " * 4096, prose(1, 9_000), "x" * 5_000, unusual]
