@@ -11,6 +11,8 @@ from kerbline.functions.expressions import named
 from kerbline.sources.folders import remove_at_exit
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A task holds a whole row group on the heap, both to write it and to read it. Parquet's own size is 128 MB.
+ROW_GROUP_BYTES = 16 * 2**20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,7 +49,7 @@ def spill(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
     remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
