@@ -3,7 +3,9 @@
 import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from kerbline.plans.events import process_events
@@ -11,7 +13,7 @@ from kerbline.plans.profile import top_zones
 from kerbline.plans.risk import junction_risk_scores, top_risk_junctions, zone_risk_scores
 from kerbline.sources.csv_files import read_csv, write_csv
 from kerbline.sources.keyed_table import KeyedTable
-from kerbline.sources.scratch import shared_root
+from kerbline.sources.scratch import ROW_GROUP_BYTES, shared_root, spill
 from kerbline.sources.tables import read_table
 from kerbline.sources.workspace import Workspace
 from tests.support import assert_rows, csv_rows, event, frame, tuples, write_input
@@ -163,3 +165,13 @@ def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_pat
         table.upsert(frame(spark, "id bigint, value bigint", [(0, number)]), frame(spark, "id bigint", [(number,)]))
     assert_rows(table.read("id < 4"), [(0, 3)])
     assert table.read().count() == 49_997 and len(list(tmp_path.glob("*-full"))) == 1
+
+
+def test_an_intermediate_table_of_wide_rows_has_bounded_row_groups(spark):
+    text = "concat_ws('', transform(sequence(1, 32), part -> sha2(concat(id, ' ', part), 512))) AS text"
+    stored = spill(spark.range(10_000, numPartitions=1).selectExpr("id", text))
+    (file,) = stored.inputFiles()
+    layout = pq.read_metadata(unquote(urlparse(file).path))
+    sizes = [layout.row_group(group).column(1).total_compressed_size for group in range(layout.num_row_groups)]
+    assert layout.num_rows == 10_000 and sum(sizes) > 2 * ROW_GROUP_BYTES
+    assert max(sizes) <= 1.1 * ROW_GROUP_BYTES
