@@ -3,7 +3,8 @@
 1. Equal vectors become one node, and every node joins its few nearest clusters.
 2. Each cluster's shard builds a robust-pruned graph, and Spark unites each node's adjacency lists.
 3. Every node searches its shards from their medoids, and the pairs found are verified in double precision.
-4. An audit compares a sample of nodes with brute force. If too many links are missing, the search is widened.
+4. An audit compares samples of nodes with brute force, those outside large groups on their own. The search is widened
+   for as long as any sample misses too many links.
 
 Pairs never leave a task. Each is counted in the first cluster that its ends share, and the task emits a count for each
 node and a spanning forest. A cluster that is too large is cut into shards of bounded size, and each two of them search
@@ -16,6 +17,7 @@ keeps the work for a huge group of near copies linear.
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 from collections.abc import Iterator
@@ -27,7 +29,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.expressions import named
+from kerbline.functions.expressions import double, first_match, named
+from kerbline.functions.hashing import draw_fraction
 from kerbline.llm.arrays import slices, unite
 from kerbline.llm.clustering import NO_CORE, Clustering
 from kerbline.llm.proximity_graph import NO_NODE, ProximityGraph
@@ -38,6 +41,9 @@ from kerbline.sources.scratch import spill, spill_with_totals
 
 logger = logging.getLogger(__name__)
 
+# A node with so many partners lies in a large group, whose links are easier to find than those of a lone pair.
+LARGE_GROUP = 8
+
 
 @dataclass(frozen=True)
 class GraphSettings:
@@ -49,10 +55,13 @@ class GraphSettings:
     # The edges that pruning leaves a node, and the points that a greedy search keeps in view.
     degree: int = 16
     beam: int = 20
-    # The most nodes that the clusters are fitted on, and that are audited.
+    # The most nodes that the clusters are fitted on, and that are audited in one pass.
     sample_rows: int = 50_000
+    # An audit's sample starts with so many nodes, and grows until so many of them have true links.
     audit_rows: int = 2_000
-    # Below this recall the overlap, degree and beam are doubled, for at most so many attempts in all.
+    audit_linked_rows: int = 500
+    # Below this recall the overlap, degree and beam are doubled. After so many attempts, and once a node's clusters
+    # hold as many rows as the whole table, all pairs are compared instead.
     least_recall: float = 0.95
     attempts: int = 3
 
@@ -78,15 +87,8 @@ def near_duplicate_vectors(
     distinct = rows.where("key IS NOT NULL").groupBy("key", "embedding")
     distinct = distinct.agg(*named(copies="count(1)", first_id="min(vec_id)"))
     nodes, totals = spill_with_totals(distinct.withColumn("node", F.monotonically_increasing_id()), nodes="count(1)")
-    for _ in range(settings.attempts):
-        found = spill(_search(nodes, totals["nodes"], threshold, settings))
-        per_node = Lookup.spilled(found.groupBy("node").agg(*named(partners="sum(partners)", links="sum(links)")))
-        recall = _audit(nodes, totals["nodes"], per_node, threshold, settings.audit_rows)
-        if recall >= settings.least_recall:
-            break
-        logger.warning("The audit found %.1f%% of the links with %s.", 100 * recall, settings)
-        settings = settings.widened()
-
+    found, recall = _audited_links(nodes, totals["nodes"], threshold, settings)
+    per_node = Lookup.spilled(found.groupBy("node").agg(*named(links="sum(links)")))
     components = connected_components(found.selectExpr("node AS a", "leader AS b"))
     linked = components.join(per_node.join(nodes.drop("embedding"), "node"), "node").selectExpr(
         "key", "first_id", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component, node) AS component"
@@ -103,12 +105,28 @@ def near_duplicate_vectors(
     )
 
 
-def _search(nodes: DataFrame, count: int, threshold: float, settings: GraphSettings) -> DataFrame:
-    """For each task in which a node has links: its ``partners``, the rows that they stand for, and a ``leader``."""
-    clusters = max(4 * settings.overlap, math.ceil(count * settings.overlap / settings.shard_rows))
-    placed = _clustered(nodes, count, clusters, threshold, settings)
+def _audited_links(nodes: DataFrame, count: int, threshold: float, settings: GraphSettings) -> tuple[DataFrame, float]:
+    """The links within crowds and those of the first search that passes its audit, and that audit's recall."""
+    for attempt in itertools.count(1):
+        clusters = max(4 * settings.overlap, math.ceil(count * settings.overlap / settings.shard_rows))
+        placed = _clustered(nodes, count, clusters, threshold, settings)
+        found = spill(_search(placed, clusters // 2, threshold, settings))
+        recall = _audit(placed, found, threshold, settings)
+        if recall >= settings.least_recall:
+            break
+        logger.warning("The audit found %.1f%% of the links with %s.", 100 * recall, settings)
+        if attempt >= settings.attempts and settings.overlap * settings.shard_rows >= count:
+            found, recall = spill(_compare_all(placed, count, threshold, settings.most_shard_rows)), 1.0
+            break
+        settings = settings.widened()
+    in_crowds = placed.where(f"crowd <> {NO_CORE}").selectExpr("node", "nodes - 1", "rows - copies", "first_node")
+    return found.union(in_crowds), recall
+
+
+def _search(placed: DataFrame, tasks: int, threshold: float, settings: GraphSettings) -> DataFrame:
+    """The links that the graphs lead to, as ``_meet`` gives them."""
     members = _memberships(placed, settings.most_shard_rows)
-    tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, clusters // 2)
+    tasks = max(placed.sparkSession.sparkContext.defaultParallelism, tasks)
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("lot")
@@ -117,19 +135,33 @@ def _search(nodes: DataFrame, count: int, threshold: float, settings: GraphSetti
         neighbours = pa.ListArray.from_arrays(offsets, shard["node"].to_numpy()[edges[edges != NO_NODE]])
         return pa.table([shard["node"], neighbours], ["node", "neighbours"])
 
-    def search(key: tuple, rows: pa.Table) -> pa.Table:
-        return _link_shards(*(part.as_py() for part in key), rows.sort_by("lot"), threshold, settings.beam)
-
     shards = members.select("cluster", "shard", "node", "lot", "embedding").repartition(tasks, "cluster", "shard")
     lists = shards.groupBy("cluster", "shard").applyInArrow(build, "node long, neighbours array<long>")
     union = "sort_array(array_distinct(flatten(collect_list(neighbours))))"
     united = lists.groupBy("node").agg(*named(neighbours=union))
-    meetings = members.where("meets > 0").join(united, "node")
-    meetings = meetings.selectExpr("*", "explode(sequence(0L, meets - 1)) AS other")
+    return _meet(members.join(united, "node"), tasks, threshold, settings.beam)
+
+
+def _compare_all(placed: DataFrame, count: int, threshold: float, most_rows: int) -> DataFrame:
+    """Every link, as ``_meet`` gives them: all nodes form one cluster, whose shards are compared in full."""
+    members = _memberships(placed.withColumn("clusters", F.expr("array(0L)")), most_rows)
+    tasks = max(placed.sparkSession.sparkContext.defaultParallelism, count // most_rows)
+    return _meet(members, tasks, threshold, beam=None)
+
+
+def _meet(members: DataFrame, tasks: int, threshold: float, beam: int | None) -> DataFrame:
+    """For each task in which a node has links: its ``partners``, the rows that they stand for, and a ``leader``.
+
+    The links within a crowd are left out.
+    """
+
+    def search(key: tuple, rows: pa.Table) -> pa.Table:
+        return _link_shards(*(part.as_py() for part in key), rows.sort_by("lot"), threshold, beam)
+
+    meetings = members.where("meets > 0").selectExpr("*", "explode(sequence(0L, meets - 1)) AS other")
     meetings = meetings.selectExpr("*", "least(shard, other) AS low", "greatest(shard, other) AS high")
     dealt = meetings.repartition(tasks, "cluster", "low", "high").groupBy("cluster", "low", "high")
-    in_crowds = placed.where(f"crowd <> {NO_CORE}").selectExpr("node", "nodes - 1", "rows - copies", "first_node")
-    return dealt.applyInArrow(search, "node long, partners long, links long, leader long").union(in_crowds)
+    return dealt.applyInArrow(search, "node long, partners long, links long, leader long")
 
 
 def _clustered(nodes: DataFrame, count: int, clusters: int, threshold: float, settings: GraphSettings) -> DataFrame:
@@ -173,14 +205,19 @@ def _memberships(placed: DataFrame, most_rows: int) -> DataFrame:
     )
 
 
-def _link_shards(cluster: int, low: int, high: int, rows: pa.Table, threshold: float, beam: int) -> pa.Table:
-    """The links within one shard of a cluster, or between two of its shards."""
+def _link_shards(cluster: int, low: int, high: int, rows: pa.Table, threshold: float, beam: int | None) -> pa.Table:
+    """The links within one shard of a cluster, or between two of its shards. Without a beam, all pairs are tried."""
     vectors, shards = directions(rows["embedding"]), rows["shard"].to_numpy()
     left, right = np.flatnonzero(shards == low), np.flatnonzero(shards == high)
 
     def found_in(indexed: np.ndarray, asking: np.ndarray) -> np.ndarray:
         if not len(indexed):
             return np.zeros((len(asking), 0), bool)
+        if beam is None:
+            near, points = np.zeros((len(asking), len(indexed)), bool), vectors[indexed]
+            for part in slices(len(asking), 256):
+                near[part] = vectors[asking[part]] @ points.T >= threshold - 1e-9
+            return near
         lists = rows["neighbours"].take(indexed).combine_chunks()
         heads = pc.index_in(lists.flatten(), rows["node"].take(indexed))
         tails = lists.value_parent_indices().filter(heads.is_valid()).to_numpy()
@@ -209,25 +246,62 @@ def _link_shards(cluster: int, low: int, high: int, rows: pa.Table, threshold: f
     return pa.table(columns, ["node", "partners", "links", "leader"]).filter(partners > 0)
 
 
-def _audit(nodes: DataFrame, count: int, per_node: Lookup, threshold: float, audit_rows: int) -> float:
-    """The share of a sample's true links that were found: over all of them, or on average per node if that is less."""
-    sample = sample_rows(per_node.join(nodes.select("node", "embedding"), "node"), count, audit_rows, "audit")
-    if not len(sample):
+def _audit(placed: DataFrame, found: DataFrame, threshold: float, settings: GraphSettings) -> float:
+    """The least recall among the members of crowds, those of other large groups, and the rest.
+
+    Links within a crowd need no search and do not count. A link from a crowd to a node in none is audited from that
+    node, so the members of crowds are compared only with those of the other crowds.
+    """
+    per_node = Lookup.spilled(found.groupBy("node").agg(*named(partners="sum(partners)")))
+    nodes = placed.selectExpr("node", "embedding", "crowd", "coalesce(first_node, node) AS family")
+    in_crowd = f"crowd <> {NO_CORE}"
+    stratum = first_match({in_crowd: "'crowds'", f"partners >= {LARGE_GROUP}": "'groups'"}, "'rest'")
+    strata = per_node.join(nodes, "node").withColumn("stratum", F.expr(stratum))
+    sizes = strata.groupBy("stratum").agg(*named(size="count(1)", several_crowds="min(crowd) < max(crowd)"))
+    recall = 1.0
+    for name, size, several_crowds in sizes.collect():
+        if name != "crowds" or several_crowds:
+            others = nodes.where(in_crowd) if name == "crowds" else nodes
+            recall = min(recall, _recall(strata.where(strata.stratum == name), size, others, threshold, settings))
+    return recall
+
+
+def _recall(stratum: DataFrame, size: int, others: DataFrame, threshold: float, settings: GraphSettings) -> float:
+    """The share of a sample's true links that were found: over all of them, or on average per node if that is less.
+
+    The sample grows until enough of its nodes have true links. So it is without any only when the whole stratum has
+    been compared, which proves that none is missing.
+    """
+    draw, start, step = draw_fraction("embedding", 0, "audit"), 0, settings.audit_rows
+    due = found = np.zeros(0, np.int64)
+    while start < size and len(due) < settings.audit_linked_rows:
+        drawn = stratum.where(f"{draw} >= {double(start / size)} AND {draw} < {double((start + step) / size)}")
+        sample = drawn.select("family", "embedding", "partners").toArrow()
+        if len(sample):
+            truth = _true_partners(sample, others, threshold)
+            due = np.append(due, truth["partners"].to_numpy())
+            found = np.append(found, sample["partners"].fill_null(0).to_numpy()[truth["place"].to_numpy()])
+        start, step = start + step, min(2 * step, settings.sample_rows)
+    if not len(due):
         return 1.0
-    audited, audited_nodes = directions(sample["embedding"]), sample["node"].to_numpy()
+    found = np.minimum(due, found)
+    return round(float(min(found.sum() / due.sum(), (found / due).mean())), 6)
+
+
+def _true_partners(sample: pa.Table, others: DataFrame, threshold: float) -> pa.Table:
+    """By brute force, the number of ``partners`` outside its ``family`` for each ``place`` of the sample with any."""
+    audited, families = directions(sample["embedding"]), sample["family"].to_numpy()
 
     def count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partners = np.zeros(len(audited), np.int64)
         for batch in batches:
             for part in slices(len(batch), 1024):
-                is_other = audited_nodes[:, None] != batch["node"][part].to_numpy()
-                partners += (is_other & (audited @ directions(batch["embedding"][part]).T >= threshold)).sum(axis=1)
+                points, theirs = directions(batch["embedding"][part]), batch["family"][part].to_numpy()
+                for own in slices(len(audited), 256):
+                    near = audited[own] @ points.T >= threshold
+                    rows = np.flatnonzero(near.any(axis=1))
+                    partners[own.start + rows] += (near[rows] & (families[own][rows, None] != theirs)).sum(axis=1)
         yield pa.record_batch([np.flatnonzero(partners), partners[partners > 0]], ["place", "partners"])
 
-    counted = nodes.select("node", "embedding").mapInArrow(count_partners, "place long, partners long")
-    truth = counted.groupBy("place").agg(*named(partners="sum(partners)")).toArrow()
-    if not len(truth):
-        return 1.0
-    due = truth["partners"].to_numpy()
-    found = np.minimum(due, sample["partners"].fill_null(0).to_numpy()[truth["place"].to_numpy()])
-    return round(float(min(found.sum() / due.sum(), (found / due).mean())), 6)
+    counted = others.select("family", "embedding").mapInArrow(count_partners, "place long, partners long")
+    return counted.groupBy("place").agg(*named(partners="sum(partners)")).toArrow()

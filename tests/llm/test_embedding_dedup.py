@@ -66,6 +66,27 @@ def test_a_failed_audit_widens_the_search(spark, caplog):
     assert share_of_rows_with_all_their_links(found, vectors) >= 0.94 and found.first().audit_recall >= 0.95
 
 
+@pytest.mark.parametrize("closeness", [0.995, 0.965], ids=["counted", "searched"])
+def test_a_large_group_does_not_hide_lost_pairs_from_the_audit(spark, closeness):
+    vectors = planted(600, 25, 900, closeness)
+    narrow = GraphSettings(overlap=1, shard_rows=100, audit_rows=200)
+    found = sorted(tuples(near_duplicate_vectors(embeddings(spark, enumerate(vectors)), settings=narrow)))
+    assert np.mean([found[600 + first][2] == first for first in range(25)]) >= 0.95
+
+
+def test_rare_links_are_audited_and_a_failed_search_is_never_returned(spark):
+    vectors = planted(1000, 12, 0)
+    narrow = GraphSettings(overlap=1, shard_rows=40, degree=2, beam=2, audit_rows=8, attempts=1)
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors)), settings=narrow)
+    assert share_of_rows_with_all_their_links(found, vectors) >= 0.95
+
+
+def test_all_pairs_are_compared_when_widening_cannot_pay(spark):
+    vectors = planted(300, 100, 0)
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors)), settings=GraphSettings(overlap=1, attempts=1))
+    assert_rows(found, [(*row, 1.0) for row in by_all_pairs(vectors)])
+
+
 def test_many_clusters_are_combined_from_few_centres(monkeypatch):
     monkeypatch.setattr(clustering, "MOST_CENTRES", 16)
     chance = np.random.default_rng(0)
