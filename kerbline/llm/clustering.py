@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,9 @@ from kerbline.llm.arrays import slices
 
 MOST_CENTRES = 2_048
 NO_CORE = -1
+# The overlap need not grow once this share of the pairs at the very threshold meet in a cluster.
+ENOUGH_MEETING = 0.98
+_PROBES = 4_000
 _ROWS_AT_ONCE = 2_048
 _STEPS = 5
 
@@ -66,6 +70,19 @@ class Clustering:
             numbers, scores = numbers * len(centres) + nearest, scores + (part * centres[nearest]).sum(axis=1)
         return np.where(scores / math.sqrt(len(self.codebooks)) > least_cosine + 1e-5, numbers, NO_CORE)
 
+    def meeting_share(self, points: np.ndarray, overlap: int, cosine: float) -> float:
+        """The share of the points that have a cluster in common with a random direction at ``cosine`` from them.
+
+        Points close to a centre nearly always do, so a large group of them is left out lest it hide the others.
+        """
+        is_apart = self.cores(points, cosine) == NO_CORE
+        points = points[is_apart] if is_apart.any() else points
+        noise = np.random.default_rng(len(points)).uniform(-1, 1, points.shape)
+        sideways = _unit(noise - (noise * points).sum(axis=1, keepdims=True) * points)
+        turned = cosine * points + math.sqrt(1 - cosine**2) * sideways
+        both = np.sort(np.hstack([self.nearest(points, overlap), self.nearest(turned, overlap)]), axis=1)
+        return float((both[:, 1:] == both[:, :-1]).any(axis=1).mean())
+
     def _nearest(self, points: np.ndarray, count: int) -> np.ndarray:
         numbers, scores = np.zeros((len(points), 1), np.int64), np.zeros((len(points), 1))
         for centres, part in zip(self.codebooks, np.array_split(points, len(self.codebooks), axis=1)):
@@ -75,6 +92,32 @@ class Clustering:
         return np.sort(numbers, axis=1)
 
 
+def overlapping_clusters(
+    draw: Callable[[int], np.ndarray], shards: float, overlap: int, threshold: float, sample_rows: int
+) -> tuple[Clustering, int]:
+    """Clusters for points that fill so many ``shards``, and how many of them each point has to join.
+
+    ``draw`` gives a shuffled sample of at most so many directions. More clusters part more pairs, and so does a second
+    set of centres. The overlap therefore grows until, on points held out of the fit, pairs at the ``threshold`` meet
+    as often as the given ``overlap`` has them meet in a small table, or until ``ENOUGH_MEETING`` of them do.
+    """
+
+    def fitted(clusters: int) -> tuple[Clustering, float]:
+        rows = min(sample_rows, 64 * clusters)
+        sample = draw(rows + _PROBES)
+        clustering = Clustering.fit(sample[:rows], clusters, threshold)
+        return clustering, clustering.meeting_share(sample[-_PROBES:], overlap, threshold)
+
+    clustering, in_small_table = fitted(4 * overlap)
+    if shards <= 4:
+        return clustering, overlap
+    while True:
+        clustering, share = fitted(math.ceil(shards * overlap))
+        if share >= min(in_small_table, ENOUGH_MEETING):
+            return clustering, overlap
+        overlap += math.ceil(overlap / 4)
+
+
 def _best(numbers: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     columns = np.argpartition(-scores, min(count, scores.shape[1]) - 1, axis=1)[:, :count]
     return np.take_along_axis(numbers, columns, 1), np.take_along_axis(scores, columns, 1)

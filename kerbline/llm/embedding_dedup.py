@@ -1,6 +1,6 @@
 """Near-duplicate embeddings, by range search in a proximity graph.
 
-1. Equal vectors become one node, and every node joins its few nearest clusters.
+1. Equal vectors become one node, and every node joins its nearest clusters: the more, the more clusters there are.
 2. Each cluster's shard builds a robust-pruned graph, and Spark unites each node's adjacency lists.
 3. Every node searches its shards from their medoids, and the pairs found are verified in double precision.
 4. An audit compares samples of nodes with brute force, those outside large groups on their own. The search is widened
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.expressions import double, first_match, named
 from kerbline.functions.hashing import draw_fraction
 from kerbline.llm.arrays import slices, unite
-from kerbline.llm.clustering import NO_CORE, Clustering
+from kerbline.llm.clustering import NO_CORE, overlapping_clusters
 from kerbline.llm.proximity_graph import NO_NODE, ProximityGraph
 from kerbline.llm.vectors import VECTOR_KEY, directions, pair_cosines, sample_rows, usable_vectors
 from kerbline.operators.components import connected_components
@@ -49,7 +49,7 @@ LARGE_GROUP = 8
 class GraphSettings:
     """How the graph is built, searched and audited."""
 
-    # The clusters that each node joins, and their usual size. One of four times that size is cut.
+    # The fewest clusters that each node joins, and their usual size. One of four times that size is cut.
     overlap: int = 3
     shard_rows: int = 1_500
     # The edges that pruning leaves a node, and the points that a greedy search keeps in view.
@@ -108,9 +108,9 @@ def near_duplicate_vectors(
 def _audited_links(nodes: DataFrame, count: int, threshold: float, settings: GraphSettings) -> tuple[DataFrame, float]:
     """The links within crowds and those of the first search that passes its audit, and that audit's recall."""
     for attempt in itertools.count(1):
-        clusters = max(4 * settings.overlap, math.ceil(count * settings.overlap / settings.shard_rows))
-        placed = _clustered(nodes, count, clusters, threshold, settings)
-        found = spill(_search(placed, clusters // 2, threshold, settings))
+        placed, overlap = _clustered(nodes, count, threshold, settings)
+        settings = replace(settings, overlap=overlap)
+        found = spill(_search(placed, count * overlap // (2 * settings.shard_rows), threshold, settings))
         recall = _audit(placed, found, threshold, settings)
         if recall >= settings.least_recall:
             break
@@ -164,15 +164,23 @@ def _meet(members: DataFrame, tasks: int, threshold: float, beam: int | None) ->
     return dealt.applyInArrow(search, "node long, partners long, links long, leader long")
 
 
-def _clustered(nodes: DataFrame, count: int, clusters: int, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Each node with its ``clusters`` and ``crowd``, and that crowd's ``nodes``, ``rows`` and ``first_node``."""
-    sample = sample_rows(nodes.select("embedding"), count, min(settings.sample_rows, 64 * clusters), "clusters")
-    clustering = Clustering.fit(directions(sample["embedding"]) if len(sample) else np.eye(1), clusters, threshold)
+def _clustered(nodes: DataFrame, count: int, threshold: float, settings: GraphSettings) -> tuple[DataFrame, int]:
+    """Each node with its ``clusters`` and ``crowd``, and that crowd's ``nodes``, ``rows`` and ``first_node``.
+
+    Also returns the overlap that a table of this size needs.
+    """
+
+    def draw(most: int) -> np.ndarray:
+        sample = sample_rows(nodes.select("embedding"), count, most, "clusters")
+        return directions(sample["embedding"]) if len(sample) else np.eye(1)
+
+    shards = count / settings.shard_rows
+    clustering, overlap = overlapping_clusters(draw, shards, settings.overlap, threshold, settings.sample_rows)
 
     @F.arrow_udf("struct<clusters: array<long>, core: long>")
     def place(embeddings: pa.Array) -> pa.Array:
         points = directions(embeddings)
-        nearest = clustering.nearest(points, settings.overlap)
+        nearest = clustering.nearest(points, overlap)
         lists = pa.ListArray.from_arrays(np.arange(len(nearest) + 1) * nearest.shape[1], nearest.ravel())
         cores = clustering.cores(points, math.cos(math.acos(threshold) / 2))
         return pa.StructArray.from_arrays([lists, cores], ["clusters", "core"])
@@ -181,7 +189,7 @@ def _clustered(nodes: DataFrame, count: int, clusters: int, threshold: float, se
     placed = spill(placed.selectExpr("node", "copies", "embedding", "key.first AS lot", "place.*"))
     cores = placed.groupBy("core").agg(*named(nodes="count(1)", rows="sum(copies)", first_node="min(node)"))
     crowds = Lookup.spilled(cores.where(f"core <> {NO_CORE} AND nodes > {settings.most_shard_rows}"))
-    return crowds.join(placed, "core").withColumn("crowd", F.expr(f"nvl2(nodes, core, {NO_CORE})"))
+    return crowds.join(placed, "core").withColumn("crowd", F.expr(f"nvl2(nodes, core, {NO_CORE})")), overlap
 
 
 def _memberships(placed: DataFrame, most_rows: int) -> DataFrame:

@@ -97,6 +97,22 @@ def test_many_clusters_are_combined_from_few_centres(monkeypatch):
     assert (ours[:, :, None] == theirs[:, None]).any(axis=(1, 2)).mean() > 0.98
 
 
+def test_pairs_at_the_very_threshold_meet_among_millions_of_vectors():
+    chance = np.random.default_rng(0)
+    sample, vectors = np.split(unit(chance.standard_normal((65_000, 64))), [60_000])
+    fitted, overlap = clustering.overlapping_clusters(lambda most: sample[:most], 4e6 / 1500, 3, 0.9, 50_000)
+    ours, theirs = fitted.nearest(vectors, overlap), fitted.nearest(turned(vectors, 0.9001, chance), overlap)
+    assert len(fitted.codebooks) == 2 and (ours[:, :, None] == theirs[:, None]).any(axis=(1, 2)).mean() >= 0.97
+
+
+def test_combined_clusters_find_pairs_at_the_very_threshold_at_once(spark, monkeypatch, caplog):
+    monkeypatch.setattr(clustering, "MOST_CENTRES", 32)
+    vectors = planted(2000, 500, 0)
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors)), settings=GraphSettings(shard_rows=100))
+    assert "The audit found" not in caplog.text
+    assert share_of_rows_with_all_their_links(found, vectors) >= 0.97
+
+
 def test_the_sample_embeddings(spark, small_tables):
     rows = sorted(read_input(small_tables, "embeddings"), key=lambda row: row["vec_id"])
     expected = by_all_pairs(np.array([row["embedding"] for row in rows]))
