@@ -22,6 +22,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +35,16 @@ from kerbline.functions.hashing import draw_fraction
 from kerbline.llm.arrays import slices, unite
 from kerbline.llm.clustering import NO_CORE, overlapping_clusters
 from kerbline.llm.proximity_graph import NO_NODE, ProximityGraph
-from kerbline.llm.vectors import VECTOR_KEY, directions, pair_cosines, sample_rows, usable_vectors
+from kerbline.llm.vectors import VECTOR_KEY, by_length, directions, pair_cosines, sample_rows, usable_vectors
 from kerbline.operators.components import connected_components
 from kerbline.operators.joins import Lookup
-from kerbline.sources.scratch import spill, spill_with_totals
+from kerbline.sources.scratch import spill
 
 logger = logging.getLogger(__name__)
 
 # A node with so many partners lies in a large group, whose links are easier to find than those of a lone pair.
 LARGE_GROUP = 8
+_LINKS = "node long, partners long, links long, leader long"
 
 
 @dataclass(frozen=True)
@@ -81,13 +83,16 @@ def near_duplicate_vectors(
     Returns each row's ``vec_id``, ``n_links`` to other rows, ``component_id`` (the smallest id that links lead to),
     whether it is ``kept`` as that smallest, and the ``audit_recall`` of the run. An unusable vector (see
     ``usable_vectors``) links with nothing. Repeated rows link with each other. A null id never names a component and
-    is not kept. Other columns are ignored, and an empty table gives no rows.
+    is not kept. Vectors of each length are linked among themselves, and the least of their recalls is given. Other
+    columns are ignored, and an empty table gives no rows.
     """
-    rows = usable_vectors(vectors)[0].selectExpr("*", f"nvl2(embedding, {VECTOR_KEY}, NULL) AS key")
+    rows = usable_vectors(vectors).selectExpr("*", f"nvl2(embedding, {VECTOR_KEY}, NULL) AS key")
     distinct = rows.where("key IS NOT NULL").groupBy("key", "embedding")
     distinct = distinct.agg(*named(copies="count(1)", first_id="min(vec_id)"))
-    nodes, totals = spill_with_totals(distinct.withColumn("node", F.monotonically_increasing_id()), nodes="count(1)")
-    found, recall = _audited_links(nodes, totals["nodes"], threshold, settings)
+    nodes = spill(distinct.withColumn("node", F.monotonically_increasing_id()))
+    searches = [_audited_links(own, count, threshold, settings) for own, count, _ in by_length(nodes) if count > 1]
+    links, recalls = zip(*searches or [(vectors.sparkSession.createDataFrame([], _LINKS), 1.0)])
+    found, recall = reduce(DataFrame.union, links), min(recalls)
     per_node = Lookup.spilled(found.groupBy("node").agg(*named(links="sum(links)")))
     components = connected_components(found.selectExpr("node AS a", "leader AS b"))
     linked = components.join(per_node.join(nodes.drop("embedding"), "node"), "node").selectExpr(
@@ -161,7 +166,7 @@ def _meet(members: DataFrame, tasks: int, threshold: float, beam: int | None) ->
     meetings = members.where("meets > 0").selectExpr("*", "explode(sequence(0L, meets - 1)) AS other")
     meetings = meetings.selectExpr("*", "least(shard, other) AS low", "greatest(shard, other) AS high")
     dealt = meetings.repartition(tasks, "cluster", "low", "high").groupBy("cluster", "low", "high")
-    return dealt.applyInArrow(search, "node long, partners long, links long, leader long")
+    return dealt.applyInArrow(search, _LINKS)
 
 
 def _clustered(nodes: DataFrame, count: int, threshold: float, settings: GraphSettings) -> tuple[DataFrame, int]:

@@ -12,19 +12,21 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.expressions import double, named
 from kerbline.llm.arrays import index_ranges, run_starts, slices
 from kerbline.llm.projected_search import Block, KdTree, chi_square_quantile, projected_reach
-from kerbline.llm.vectors import VECTOR_KEY, directions, sample_rows, usable_vectors
+from kerbline.llm.vectors import VECTOR_KEY, by_length, directions, sample_rows, usable_vectors
 from kerbline.operators.ordering import first_per_group
-from kerbline.sources.scratch import spill, spill_with_totals
+from kerbline.sources.scratch import spill
 
 # The top of the tree is fitted on at most so many rows, and has at most so many cells.
 SAMPLE_ROWS, MOST_CELLS = 32_768, 4_096
@@ -62,15 +64,25 @@ def nearest_neighbours(
     Both tables have a ``vec_id`` and an ``embedding``; other columns are ignored. Each true neighbour is found with
     at least the given probability. A query never finds its own id, ties go to the smaller id, and with too few
     candidates it gets them all. Rows with a null id or an unusable vector (see ``usable_vectors``) take no part. A
-    repeated row counts once, and queries that share an id share one list. Empty tables give no rows.
+    repeated row counts once, and queries that share an id share one list. A query's candidates are the vectors of its
+    own length. Empty tables give no rows.
     """
     if projections < 2 or projections % 2 or not 0 < confidence < 1:
         raise ValueError("Give an even number of projections, and a confidence between 0 and 1.")
-    rows, _, length = usable_vectors(vectors)
-    queries, _, _ = usable_vectors(queries.where(f"size(embedding) = {length}"))
-    candidates, totals = spill_with_totals(_first_copies(rows.dropna(), count + 1), rows="count(1)")
-    layout = _fit_layout(candidates, totals["rows"], length, projections, block_rows)
-    quantile = chi_square_quantile(confidence, projections)
+    candidates = spill(_first_copies(usable_vectors(vectors).dropna(), count + 1))
+    queries, quantile = usable_vectors(queries), chi_square_quantile(confidence, projections)
+    searches = []
+    for own, rows, length in by_length(candidates) or [(candidates, 0, 1)]:
+        layout = _fit_layout(own, rows, length, projections, block_rows)
+        searches.append(_best_of_blocks(own, queries.where(f"size(embedding) = {length}"), layout, count, quantile))
+    best = first_per_group(reduce(DataFrame.union, searches), ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _best_of_blocks(
+    candidates: DataFrame, queries: DataFrame, layout: _Layout, count: int, quantile: float
+) -> DataFrame:
+    """Among vectors of one length, each ``query_id`` with its best ``vec_id`` and ``score`` in the blocks in reach."""
 
     def as_searchers(table: DataFrame) -> DataFrame:
         return table.withColumns({"lot": F.xxhash64("vec_id"), "to_beat": F.expr(double(-math.inf))})
@@ -81,9 +93,7 @@ def nearest_neighbours(
     last_score = f"coalesce(get(found.score, {count - 1}), to_beat) AS to_beat"
     asked = _sent_abroad(at_home.selectExpr("vec_id", "embedding", "lot", last_score, "block"), layout, quantile)
     abroad = _search(indexed, asked, layout, count, quantile)
-    found = at_home.union(abroad).selectExpr("vec_id AS query_id", "inline(found)")
-    best = first_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    return at_home.union(abroad).selectExpr("vec_id AS query_id", "inline(found)")
 
 
 def _first_copies(rows: DataFrame, count: int) -> DataFrame:
@@ -175,14 +185,11 @@ def measure_recall(
 
     A neighbour that ties with the last true one counts as right. Without any true neighbour the recall is 1.
     """
-    rows, _, length = usable_vectors(vectors)
-    queries, usable, _ = usable_vectors(queries.where(f"size(embedding) = {length}"))
-    sample = sample_rows(queries.dropna().dropDuplicates(["vec_id"]), usable, most_queries, "recall")
-    if not len(sample):
-        return 1.0
-    ids, asked = sample["vec_id"].to_numpy(), directions(sample["embedding"])
+    queries = usable_vectors(queries).dropna()
+    sample = sample_rows(queries.dropDuplicates(["vec_id"]), queries.count(), most_queries, "recall")
 
-    def best_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def best_scores(batches: Iterator[pa.RecordBatch], sample: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, asked = sample["vec_id"].to_numpy(), directions(sample["embedding"])
         for batch in batches:
             for part in slices(len(batch), _QUERIES_AT_ONCE):
                 scores = asked @ directions(batch["embedding"][part]).T
@@ -190,7 +197,13 @@ def measure_recall(
                 best = np.sort(scores, axis=1)[:, -count:]
                 yield pa.record_batch([np.repeat(ids, best.shape[1]), best.ravel()], ["query_id", "score"])
 
-    scores = rows.dropna().distinct().mapInArrow(best_scores, "query_id long, score double").where("score > -2")
+    scored = []
+    for rows, _, length in by_length(usable_vectors(vectors).dropna()):
+        if len(own := sample.filter(pc.equal(pc.list_value_length(sample["embedding"]), length))):
+            scored.append(rows.distinct().mapInArrow(partial(best_scores, sample=own), "query_id long, score double"))
+    if not scored:
+        return 1.0
+    scores = reduce(DataFrame.union, scored).where("score > -2")
     truth = first_per_group(scores, ["query_id"], [F.desc("score")], count, "rank")
     truth = truth.groupBy("query_id").agg(*named(last_score="min(score)", due="count(1)"))
     compared = truth.join(found, "query_id", "left").groupBy("query_id", "due")

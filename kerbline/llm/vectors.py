@@ -21,16 +21,18 @@ _HAS_DIRECTION = f"""coalesce(
 _NUMBERS_AT_ONCE = 500_000
 
 
-def usable_vectors(vectors: DataFrame) -> tuple[DataFrame, int, int]:
-    """All rows' ``vec_id`` and ``embedding``, which is null unless usable; also how many are, and their length.
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """All rows' ``vec_id`` and ``embedding``, which is null unless usable.
 
-    A vector is unusable if it is null, empty or zero, holds a null or a non-finite number, or has another length than
-    most of the rest, the shorter winning a tie.
+    A vector is unusable if it is null, empty or zero, or holds a null or a non-finite number.
     """
-    lengths = vectors.where(_HAS_DIRECTION).groupBy(F.size("embedding").alias("length")).count()
-    length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = f"IF({_HAS_DIRECTION} AND size(embedding) = {length}, embedding, NULL)"
-    return vectors.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", f"{usable} AS embedding"), count, length
+    return vectors.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", f"IF({_HAS_DIRECTION}, embedding, NULL) AS embedding")
+
+
+def by_length(rows: DataFrame) -> list[tuple[DataFrame, int, int]]:
+    """The rows of each length of usable vectors, their count, and that length. Only equal lengths have a cosine."""
+    counts = sorted(rows.groupBy(F.size("embedding")).count().collect())
+    return [(rows.where(f"size(embedding) = {length}"), count, length) for length, count in counts]
 
 
 def sample_rows(rows: DataFrame, count: int, most: int, purpose: str) -> pa.Table:
@@ -40,7 +42,7 @@ def sample_rows(rows: DataFrame, count: int, most: int, purpose: str) -> pa.Tabl
 
 
 def directions(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Usable vectors as the rows of a matrix of doubles, scaled to length 1 without overflow."""
+    """Usable vectors of one size as the rows of a matrix of doubles, scaled to length 1 without overflow."""
     lists = embeddings.combine_chunks() if isinstance(embeddings, pa.ChunkedArray) else embeddings
     matrix = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])

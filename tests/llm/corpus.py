@@ -43,7 +43,7 @@ def assert_clashing_columns_kept(records):
 
 def unusable_vectors(length, first_id):
     ones = [1.0] * (length - 1)
-    vectors = [None, [], [0.0] * length, [None, *ones], [np.nan, *ones], [np.inf, *ones], [-np.inf, *ones], ones]
+    vectors = [None, [], [0.0] * length, [None, *ones], [np.nan, *ones], [np.inf, *ones], [-np.inf, *ones]]
     return list(enumerate(vectors, first_id))
 
 

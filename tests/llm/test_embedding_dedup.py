@@ -128,5 +128,12 @@ def test_odd_rows(spark):
     assert_rows(found, expected + [(vec_id, 0, vec_id, True) for vec_id, _ in unusable])
 
 
+def test_vectors_of_each_length_link_among_themselves(spark):
+    common = [[1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]]
+    rows = embeddings(spark, enumerate([*common, [1.0, 0.0], [1.0, 0.0], [1.0, 0.1], [1.0], [1.0], [1.0] * 4]))
+    expected = enumerate([(1, 0), (1, 0), (0, 2), (0, 3), (2, 4), (2, 4), (2, 4), (1, 7), (1, 7), (0, 9)])
+    assert_rows(near_duplicate_vectors(rows), [(row, n, first, row == first, 1.0) for row, (n, first) in expected])
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).isEmpty()

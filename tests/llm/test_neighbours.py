@@ -71,6 +71,14 @@ def test_ties_and_odd_rows(spark):
     assert_rows(found, [(query, rank, *hit) for query, hits in expected.items() for rank, hit in enumerate(hits, 1)])
 
 
+def test_a_query_finds_the_vectors_of_its_own_length(spark):
+    vectors = [[1.0, 0.0, 0.0], [4.0, 3.0, 0.0], [0.0, 1.0, 0.0], [1.0, 0.0], [3.0, 4.0], [1.0]]
+    rows = embeddings(spark, enumerate(vectors))
+    found = nearest_neighbours(rows, rows, 1)
+    assert_rows(found, [(0, 1, 1, 0.8), (1, 1, 0, 0.8), (2, 1, 1, 0.6), (3, 1, 4, 0.6), (4, 1, 3, 0.6)])
+    assert measure_recall(rows, rows, found.where("query_id < 4"), 1) == pytest.approx(0.8)
+
+
 def test_too_few_candidates_and_none(spark):
     pair = embeddings(spark, [(1, [1.0]), (2, [-2.0])])
     assert_rows(nearest_neighbours(pair, pair, 5), [(1, 1, 2, -1.0), (2, 1, 1, -1.0)])
