@@ -88,12 +88,7 @@ def content_lines(html: str) -> list[Line]:
     reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<! [")))
     reader.close()
     _settle(reader.blocks)
-    lines = _without_comments([line for line in reader.lines if not line.block.is_furniture])
-    for marked in ([line for line in lines if line.block.in_article], [line for line in lines if line.block.in_main]):
-        is_large = 4 * sum(line.characters for line in marked) > sum(line.characters for line in lines)
-        if is_large or any(line.block.tag == "h1" for line in marked):
-            return marked
-    return lines
+    return _without_comments([line for line in reader.lines if not line.block.is_furniture])
 
 
 def _without_comments(lines: list[Line]) -> list[Line]:

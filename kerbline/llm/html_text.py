@@ -2,11 +2,12 @@
 
 Once the markup is stripped, text lengths are summed over a sliding window of lines. Running text makes that sum surge,
 and it dives to zero at the blank lines that the layout leaves and at lists of links. The text between the first surge
-and the last dive is the article.
+and the last dive is the article. The ``article`` and ``main`` elements only help to choose among the surges.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import groupby
 
 import numpy as np
@@ -15,43 +16,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import text_values
-from kerbline.llm.html_lines import content_lines
+from kerbline.llm.html_lines import Block, Line, content_lines
 
 # A line with less than this share of its text outside links has no length.
 LEAST_UNLINKED_SHARE = 0.25
+_BLANK = Line("", 0, Block(""))
 
 
 def main_text(html: str, window: int = 3, surge_share: float = 0.5) -> str:
     """The article's lines, joined by line breaks. A window's worth of blank lines stands between two panels."""
-    texts, lengths, panels = [], [], []
-    for panel, lines in groupby(content_lines(html), key=lambda line: line.block.panel):
-        for text, characters in [("", 0)] * window + [(line.text, line.characters) for line in lines]:
-            texts.append(text)
-            lengths.append(characters if characters >= LEAST_UNLINKED_SHARE * len(text) else 0)
-            panels.append(id(panel) if panel and text else 0)
-    return "\n".join(filter(None, (texts[index] for index in article_lines(lengths, panels, window, surge_share))))
-
-
-def article_lines(lengths: list[int], panels: list[int], window: int, surge_share: float) -> np.ndarray:
+    lines = []
+    for _, own in groupby(content_lines(html), key=lambda line: line.block.panel):
+        lines += [_BLANK] * window + list(own)
+    lengths = [line.characters if line.characters >= LEAST_UNLINKED_SHARE * len(line.text) else 0 for line in lines]
+    blocks = [line.block for line in lines]
+    panels = [block.panel.number if block.panel else 0 for block in blocks]
+    chosen = article_lines(lengths, panels, window, surge_share, blocks)
+    return "\n".join(filter(None, (lines[index].text for index in chosen)))
+
+
+def article_lines(
+    lengths: list[int], panels: list[int], window: int, surge_share: float, blocks: Sequence[Block] = ()
+) -> np.ndarray:
     """The numbers of the lines from the foot of the first surge to the dive after the last, less those in a dive.
 
-    A surge is a sum of at least ``surge_share`` of the page's peak. In the panel of the peak, unless that is 0, any
-    text is one, so that a box of links in an article does not cut off its short last paragraph.
+    A surge is a stretch between two dives with a sum of at least ``surge_share`` of the page's peak. The lines'
+    ``blocks`` choose among the surges. In the panel of the highest, unless that is 0, any text is one, so that a box of
+    links in an article does not cut off its short last paragraph.
     """
     if not any(lengths):
         return np.arange(0)
-    ones = np.ones(window, int)
+    ones, lengths, panels = np.ones(window, int), np.array(lengths), np.array(panels)
     # sums[i] covers the lines just before line i, so the first and the last sum are zero.
-    sums = np.convolve([0, *lengths, 0], ones)
-    peak_panel = panels[np.flatnonzero(lengths[: sums.argmax()])[-1]]
-    in_peak_panel = np.convolve([0, *(panel == peak_panel != 0 for panel in panels), 0], ones) > 0
-    surges = np.flatnonzero(sums >= np.where(in_peak_panel, 1, max(1, surge_share * sums.max())))
+    sums = np.convolve(np.concatenate([[0], lengths, [0]]), ones)
+    stretches, peaks = np.cumsum(sums == 0), np.zeros(len(sums) + 1, int)
+    np.maximum.at(peaks, stretches, sums)
+    heights = peaks[stretches[1 : len(lengths) + 1]] * (lengths > 0)
+    surging = heights >= max(1, surge_share * sums.max())
+    if blocks:
+        surging = _chosen(surging, lengths, panels, blocks)
+    peak_panel = panels[(heights * surging).argmax()]
+    surges = 1 + np.flatnonzero(surging | ((panels == peak_panel) & (panels != 0) & (lengths > 0)))
     dives = np.flatnonzero(sums == 0)
     between = np.arange(dives[dives < surges[0]][-1], dives[dives > surges[-1]][0] - window)
     in_dive = np.convolve(sums == 0, ones)[window:] > 0
     return between[~in_dive[between]]
 
 
+def _chosen(surging: np.ndarray, lengths: np.ndarray, panels: np.ndarray, blocks: Sequence[Block]) -> np.ndarray:
+    """The surging lines, less those outside ``main`` or the articles if one such element has at least as much text.
+
+    Marked text under the page's only headline stays even if it is too short to surge.
+    """
+    in_main, in_article, is_headline = np.array([(b.in_main, b.in_article, b.tag == "h1") for b in blocks]).T
+    titled = np.unique(panels[is_headline])
+    titled_panel = titled[0] if len(titled) == 1 else 0
+    is_titled = (in_main | in_article) & (panels == titled_panel) & (panels != 0) & (lengths > 0)
+    if lengths[surging & in_main].sum() >= lengths[surging & ~in_main].sum():
+        surging = surging & in_main
+    sizes, unmarked = np.bincount(panels, lengths * (surging & in_article)), lengths[surging & ~in_article].sum()
+    if sizes.max() >= unmarked:
+        surging = surging & in_article
+    return surging | is_titled
+
+
 def extract_main_text(pages: DataFrame, window: int = 3, surge_share: float = 0.5) -> DataFrame:
     """The pages with the main ``text`` of their whole ``html``, which is empty if that is null or holds no article.
 

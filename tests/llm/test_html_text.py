@@ -36,6 +36,10 @@ LAYOUTS = {
     "unnamed comments": f"<div>{BODY}</div><div><h3>2 Comments</h3><div><h4>Ann</h4>{prose(3, 400)}</div>Me too",
     "comments first": f"<div><h3>Comments (1)</h3><p>{prose(3, 400)}</div><div>{BODY.replace('h1', 'h3')}</div>",
     "teasers": f"<article>{prose(10, 5)}</article><article>{BODY}</article><article>{prose(11, 5)}</article>",
+    "only teasers marked": f"<div>{BODY}</div><article>{prose(10, 35)}</article><article>{prose(11, 35)}</article>",
+    "teaser with a headline": f"<article><h1>Elsewhere</h1>{prose(10, 5)}</article><div>{BODY}</div>",
+    "main around a teaser": f"<div>{BODY}</div><main><article>{prose(10, 35)}</article><article>{prose(11, 35)}",
+    "marked beside a rival": f"<div><p>{prose(10, 50)}<p>{prose(11, 50)}</div><article>{BODY}</article>",
 }
 
 
@@ -65,6 +69,17 @@ def test_markup_details(page, expected):
     assert main_text(page) == expected
 
 
+def test_teasers_that_surge_do_not_displace_an_unmarked_story():
+    story = [prose(number, 16) for number in range(10)]
+    teasers = "".join(f"<article>{prose(number, 40)}</article>" for number in range(20, 26))
+    assert "\n".join(story) in main_text(f"<div><p>{'<p>'.join(story)}</div>{teasers}")
+
+
+def test_a_short_marked_story_is_not_lost_beside_longer_text():
+    page = f"<article><h1>Brief</h1><p>Road shut.</article><div><p>{prose(1, 200)}<p>{prose(2, 200)}</div>"
+    assert main_text(page).startswith("Brief\nRoad shut.")
+
+
 def test_surge_and_dive_points():
     lengths = [9, 0, 0, 0, 4, 90, 0, 0, 3, 0, 0, 0, 0, 50, 0, 0, 0, 9]
     assert article_lines(lengths, [0] * len(lengths), 3, 0.5).tolist() == [4, 5, 6, 7, 8, 13]
