@@ -29,6 +29,9 @@ UNDETERMINED = "und"
 SHORTEST_GRAM, LONGEST_GRAM = 2, 4
 HASHES = 2
 MOST_LANGUAGES = 512
+# The filters grow from 2 ** LEAST_SLOT_BITS slots until none accepts more than this share of foreign n-grams.
+LEAST_SLOT_BITS = 20
+MOST_FALSE_POSITIVES = 0.03
 # An n-gram belongs to a language that uses it at least this often, relative to the language that uses it most.
 # That keeps quotations and shared boilerplate out of the other languages' filters.
 LEAST_RELATIVE_RATE = 0.2
@@ -47,7 +50,8 @@ class LanguageFilters:
 
     def false_positive_rates(self) -> np.ndarray:
         """For each language, the chance that its filter accepts an n-gram that was never put in."""
-        return (popcounts(self.planes)[: len(self.languages)] / self.planes.shape[1]) ** HASHES
+        filled = sum(popcounts(self.planes[:, part]) for part in slices(self.planes.shape[1], 1 << LEAST_SLOT_BITS))
+        return (filled[: len(self.languages)] / self.planes.shape[1]) ** HASHES
 
 
 def popcounts(masks: np.ndarray) -> np.ndarray:
@@ -77,8 +81,17 @@ def _slots(hashes: np.ndarray, slot_bits: int) -> list[np.ndarray]:
     return [signed >> 64 - slot_bits * (index + 1) & (1 << slot_bits) - 1 for index in range(HASHES)]
 
 
-def fit_filters(labelled: DataFrame, max_fit_rows: int = 2_000, slot_bits: int = 20) -> LanguageFilters:
-    """Learn the filters from (``text``, ``lang``) rows. Each has ``2 ** slot_bits`` slots, whatever the data's size.
+def slot_bits_for(grams: int) -> int:
+    """The bits of a slot's number that keep a filter of so many n-grams within ``MOST_FALSE_POSITIVES``."""
+    slots = math.ceil(HASHES * grams / MOST_FALSE_POSITIVES ** (1 / HASHES))
+    slot_bits = max(LEAST_SLOT_BITS, (slots - 1).bit_length())
+    if HASHES * slot_bits > 64:
+        raise ValueError(f"A 64-bit hash cannot address a filter of {grams} n-grams.")
+    return slot_bits
+
+
+def fit_filters(labelled: DataFrame, max_fit_rows: int = 2_000) -> LanguageFilters:
+    """Learn the filters from (``text``, ``lang``) rows. They are sized for the language with most distinct n-grams.
 
     At most ``max_fit_rows`` distinct texts of each language are used, picked by their hash. Rows with a null or an
     empty text or a null language are ignored; without other rows no language is learned.
@@ -88,28 +101,35 @@ def fit_filters(labelled: DataFrame, max_fit_rows: int = 2_000, slot_bits: int =
     counts = dict(sorted(counts.collect()))
     if len(counts) > MOST_LANGUAGES:
         raise ValueError(f"The filters hold at most {MOST_LANGUAGES} languages.")
-    planes = np.zeros((max(1, -(-len(counts) // 8)), 1 << slot_bits), np.uint8)
-    if counts:
-        shares = ", ".join(double(1.2 * max_fit_rows / count) for count in counts.values())
-        numbered = rows.selectExpr(f"int(array_position(array({texts(counts)}), lang) - 1) AS language", "text")
-        drawn = numbered.where(f"{draw_fraction('text', 0, 'language sample')} < array({shares})[language]").distinct()
-        sample = spill(first_per_group(drawn, ["language"], [F.xxhash64("text")], max_fit_rows, "place"))
-        bits = _filter_bits(sample, slot_bits).toArrow()
-        planes[bits["plane"].to_numpy(), bits["slot"].to_numpy()] = bits["mask"].to_numpy()
+    if not counts:
+        return LanguageFilters((), np.zeros((1, 1 << LEAST_SLOT_BITS), np.uint8))
+    shares = ", ".join(double(1.2 * max_fit_rows / count) for count in counts.values())
+    numbered = rows.selectExpr(f"int(array_position(array({texts(counts)}), lang) - 1) AS language", "text")
+    drawn = numbered.where(f"{draw_fraction('text', 0, 'language sample')} < array({shares})[language]").distinct()
+    sample = spill(first_per_group(drawn, ["language"], [F.xxhash64("text")], max_fit_rows, "place"))
+    grams = spill(_typical_grams(sample))
+    slot_bits = slot_bits_for(max((count for _, count in grams.groupBy("language").count().collect()), default=0))
+    planes = np.zeros((-(-len(counts) // 8), 1 << slot_bits), np.uint8)
+    for number, plane in enumerate(planes):
+        bits = _plane_bits(grams.where(f"language div 8 = {number}"), slot_bits).toArrow()
+        plane[bits["slot"].to_numpy()] = bits["mask"].to_numpy()
     return LanguageFilters(tuple(counts), planes)
 
 
-def _filter_bits(sample: DataFrame, slot_bits: int) -> DataFrame:
-    """The bytes of the filters that are not zero."""
+def _typical_grams(sample: DataFrame) -> DataFrame:
+    """Each ``language`` with the hash of every distinct ``gram`` that belongs to it."""
     sizes = dict(sample.groupBy("language").agg(F.sum(F.length("text"))).collect())
     rates = sample.mapInArrow(partial(_gram_rates, sizes=sizes), "language long, gram long, rate double")
     rates = rates.repartition("gram").groupBy("gram", "language").agg(*named(rate="sum(rate)"))
     typical = rates.withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
+    return typical.where(f"rate >= {LEAST_RELATIVE_RATE} * top_rate").select("language", "gram")
+
+
+def _plane_bits(grams: DataFrame, slot_bits: int) -> DataFrame:
+    """The bytes that are not zero in the plane of up to eight languages."""
     slots = (f"shiftright(gram, {64 - slot_bits * (index + 1)}) & {(1 << slot_bits) - 1}" for index in range(HASHES))
-    bits = typical.where(f"rate >= {LEAST_RELATIVE_RATE} * top_rate").selectExpr(
-        "language div 8 AS plane", "shiftleft(1, language % 8) AS bit", f"explode(array({', '.join(slots)})) AS slot"
-    )
-    return bits.groupBy("plane", "slot").agg(*named(mask="bit_or(bit)"))
+    bits = grams.selectExpr("shiftleft(1, language % 8) AS bit", f"explode(array({', '.join(slots)})) AS slot")
+    return bits.groupBy("slot").agg(*named(mask="bit_or(bit)"))
 
 
 def _gram_rates(batches: Iterator[pa.RecordBatch], sizes: dict[int, int]) -> Iterator[pa.RecordBatch]:

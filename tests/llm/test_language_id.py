@@ -46,6 +46,16 @@ def test_a_crowded_filter_does_not_win_by_its_false_positives(spark):
     assert row["lang_pred"] == "sparse" and 0.4 < row["lang_score"] < 0.6 < filters.false_positive_rates()[1]
 
 
+def test_the_filters_grow_with_a_large_alphabet(spark):
+    # A made-up language of random ideographs, nearly all of whose n-grams are distinct.
+    codes = np.random.default_rng(0).integers(0x4E00, 0x9FA0, (100, 17_000)).tolist()
+    wide = [(number, "".join(map(chr, own)), None, "wide") for number, own in enumerate(codes)]
+    filters = fit_filters(documents(spark, wide + corpus(range(5), 100)))
+    assert filters.false_positive_rates().max() <= 0.03
+    identified = records(identify_languages(documents(spark, wide[:3] + corpus([100], 15)), filters))
+    assert all(row["lang_pred"] == row["lang"] and row["lang_score"] > 0.5 for row in identified)
+
+
 def test_nothing_to_learn_from(spark):
     filters = fit_filters(documents(spark, []))
     assert_rows(identify_languages(documents(spark, [(1, "word")]), filters), [(1, "word", None, None, "und", 0.0)])
