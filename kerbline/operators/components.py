@@ -1,32 +1,12 @@
-"""Connected components of a graph that is divided into regions."""
+"""Connected components of a graph."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbline.functions.expressions import named
 from kerbline.operators.joins import Lookup
-from kerbline.operators.region_tasks import PIECE_SCHEMA, connected_pieces
-from kerbline.sources.scratch import pin, pin_with_totals, spill, spill_with_totals
-
-
-def components_and_borders(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From (``region``, ``src``, ``dst``) edges: each junction's ``component``, and the junctions that regions share.
-
-    A component is named after its smallest junction. Each region is first reduced to its connected pieces, so
-    only the far smaller graph of pieces has to be merged step by step.
-    """
-    per_region = links.groupBy("region").applyInArrow(connected_pieces, from_arrow_schema(PIECE_SCHEMA))
-    pieces, totals = pin_with_totals(per_region, several="min(region) < max(region)")
-    if not totals["several"]:
-        return pieces.selectExpr("junction", "piece AS component"), pieces.select("junction", "region").limit(0)
-
-    junctions = Lookup.of(pieces.groupBy("junction").agg(*named(first_piece="min(piece)", regions="count(1)")))
-    shared = pin(junctions.join(pieces, "junction").where("regions > 1"))
-    merged = connected_components(shared.selectExpr("piece AS a", "first_piece AS b"))
-    placed = merged.join(junctions.table.selectExpr("junction", "first_piece AS node"), "node")
-    return placed.selectExpr("junction", "coalesce(component, node) AS component"), shared.select("junction", "region")
+from kerbline.sources.scratch import spill, spill_with_totals
 
 
 def connected_components(links: DataFrame) -> Lookup:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.expressions import double, first_match, named, with_columns
 from kerbline.functions.geodesy import cartesian_km, geodesic_km, widened_squared_chord, z_order
-from kerbline.operators.components import components_and_borders
+from kerbline.operators.components import connected_components
 from kerbline.operators.joins import Lookup
 from kerbline.operators.nearest import Space, candidate_pairs, candidates_for
 from kerbline.operators.ordering import first_per_group, number_rows
@@ -129,9 +129,17 @@ def build_network(
             *named(**values, regions="array_distinct(array(min(region), max(region)))")
         )
     )
-    components, borders = components_and_borders(edges.selectExpr("explode(regions) AS region", "src", "dst"))
-    nodes = with_columns(nodes.join(components, "junction", "left"), component="coalesce(component, junction)")
-    return Network(nodes, edges, borders)
+    components = connected_components(edges.selectExpr("src AS a", "dst AS b")).select("node AS junction", "component")
+    nodes = with_columns(components.join(nodes, "junction"), component="coalesce(component, junction)")
+    return Network(nodes, edges, _borders(edges))
+
+
+def _borders(edges: DataFrame) -> DataFrame:
+    """Each ``junction`` whose edges lie in several regions, with every such ``region``."""
+    ends = edges.selectExpr("explode(array(src, dst)) AS junction", "regions")
+    sides = ends.selectExpr("junction", "explode(regions) AS region")
+    shared = sides.groupBy("junction").agg(*named(regions="collect_set(region)")).where("size(regions) > 1")
+    return pin(shared.selectExpr("junction", "explode(regions) AS region"))
 
 
 def component_sizes(network: Network) -> DataFrame:

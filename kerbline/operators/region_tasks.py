@@ -1,4 +1,4 @@
-"""The two steps that run on one region of the junction graph at a time, inside Spark tasks.
+"""The step of a route search that runs on one region of the junction graph at a time, inside Spark tasks.
 
 A region has a fixed greatest number of edges, so each call needs bounded memory. The module travels with the tasks,
 so executors need no copy of the package.
@@ -21,7 +21,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Routes whose costs differ by no more than this are equally cheap.
 COST_TIE = 1e-9
 
-PIECE_SCHEMA = pa.schema({"region": pa.int64(), "junction": pa.string(), "piece": pa.string()})
 LABEL_SCHEMA = pa.schema(
     {
         "region": pa.int64(),
@@ -43,22 +42,6 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table(list(map(list, zip(*rows))), schema=schema) if rows else schema.empty_table()
 
 
-def connected_pieces(key: tuple, links: pa.Table) -> pa.Table:
-    """Name each junction's connected piece within the region after its smallest junction."""
-    leaders: dict[str, str] = {}
-
-    def leader(junction: str) -> str:
-        while leaders.setdefault(junction, junction) != junction:
-            leaders[junction] = leaders[leaders[junction]]
-            junction = leaders[junction]
-        return junction
-
-    for ends in zip(links["src"].to_numpy(), links["dst"].to_numpy()):
-        smaller, greater = sorted(map(leader, ends))
-        leaders[greater] = smaller
-    return _table([(key[0].as_py(), junction, leader(junction)) for junction in leaders], PIECE_SCHEMA)
-
-
 def advance_searches(key: tuple, labels: pa.Table, links: pa.Table) -> pa.Table:
     """Carry each search across the region, and return the goals and border junctions that it newly reaches.
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbline.functions.expressions import double, named, text, with_columns
 from kerbline.functions.geodesy import cartesian_km
-from kerbline.operators.joins import Lookup, total_bytes
+from kerbline.operators.joins import Lookup, broadcast_if_small, total_bytes
 from kerbline.operators.network import WEIGHT_PER_KM, Network
 from kerbline.operators.region_tasks import COST_TIE, LABEL_SCHEMA, advance_searches
 from kerbline.sources.scratch import pin_with_totals, spill, spill_with_totals
@@ -47,7 +47,7 @@ def cheapest_routes(network: Network, requests: DataFrame) -> Lookup:
     wanted = spill(_goals(network, requests))
     settled, size = [], 0
     for factor in _BUDGET_FACTORS:
-        arrivals = _spread(network, with_columns(wanted, budget=f"budget * {double(factor)}"), keep_paths=True)
+        arrivals = _spread(network, with_columns(wanted, budget=f"budget * {double(factor)}"))
         outcome = wanted.join(_best_arrivals(arrivals), _GOAL, "left")
         outcome, totals = spill_with_totals(outcome, missed="count_if(cost IS NULL)", size=total_bytes(outcome))
         settled.append(outcome.where("cost IS NOT NULL"))
@@ -60,19 +60,22 @@ def cheapest_routes(network: Network, requests: DataFrame) -> Lookup:
 
 
 def costs_from(network: Network, source: str) -> DataFrame:
-    """Every junction with its least ``route_cost`` from ``source``; null if there is no path."""
-    goals = network.nodes.selectExpr(
-        f"{text(source)} AS origin",
-        "false AS backwards",
-        "junction",
-        "region",
-        *(f"{value} AS {axis}" for axis, value in _POSITION.items()),
-        f"IF(junction = {text(source)}, region, NULL) AS origin_region",
-        f"{double(math.inf)} AS budget",
-    )
-    arrivals = _spread(network, goals, keep_paths=False).select("junction", "cost")
-    everyone = arrivals.union(network.nodes.selectExpr("junction", "NULL"))
-    return everyone.groupBy("junction").agg(*named(route_cost="min(cost)"))
+    """Every junction with its least ``route_cost`` from ``source``; null if there is no path.
+
+    In each step the junctions that have just become cheaper are joined to their edges, until none does.
+    """
+    roads = network.edges.selectExpr("stack(2, src, dst, dst, src) AS (junction, onward)", "weight")
+    is_source = f"junction <=> {text(source)}"
+    costs = network.nodes.selectExpr("junction", f"IF({is_source}, 0D, NULL) AS route_cost", f"{is_source} AS is_new")
+    while True:
+        costs, totals = spill_with_totals(costs, frontier_bytes="sum(IF(is_new, 40L + octet_length(junction), 0))")
+        if not totals["frontier_bytes"]:
+            return costs.drop("is_new")
+        frontier = broadcast_if_small(costs.where("is_new"), totals["frontier_bytes"])
+        offers = roads.join(frontier, "junction").selectExpr("onward AS junction", "route_cost + weight AS offer")
+        both = costs.unionByName(offers, allowMissingColumns=True)
+        best = both.groupBy("junction").agg(*named(known="min(route_cost)", route_cost="min(least(route_cost, offer))"))
+        costs = best.selectExpr("junction", "route_cost", "NOT (route_cost <=> known) AS is_new")
 
 
 def _goals(network: Network, requests: DataFrame) -> DataFrame:
@@ -96,12 +99,11 @@ def _goals(network: Network, requests: DataFrame) -> DataFrame:
     )
 
 
-def _spread(network: Network, goals: DataFrame, keep_paths: bool) -> DataFrame:
+def _spread(network: Network, goals: DataFrame) -> DataFrame:
     """All labels with which the searches reach their goals within budget."""
-    first_path = "array(origin)" if keep_paths else "CAST(array() AS ARRAY<STRING>)"
     searches = goals.groupBy(*_SEARCH).agg(*named(region="max(origin_region)", goals="count(1)", budget="max(budget)"))
     placed = searches.where("region IS NOT NULL")
-    start = with_columns(placed, junction="origin", cost="0D", distance="0D", path=first_path)
+    start = with_columns(placed, junction="origin", cost="0D", distance="0D", path="array(origin)")
     signposts = goals.select(*_GOAL, "region")
     links = network.edges.selectExpr("explode(regions) AS region", "src", "dst", "weight", "distance").union(
         network.borders.selectExpr("region", "junction", "NULL", "NULL", "NULL")

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import GroupedData
 
 from kerbline.operators import shortest_paths
 from kerbline.operators.network import Network, build_network
@@ -122,3 +123,15 @@ def test_costs_across_regions(horseshoe):
     source = min(graph.roads)
     costs = graph.costs(source)
     assert_rows(shortest_paths.costs_from(network, source), [(name, costs.get(name)) for name in graph.roads])
+
+
+def test_components_and_costs_never_hand_the_graph_to_one_python_task(spark, monkeypatch):
+    for name in ("applyInArrow", "cogroup"):
+        monkeypatch.setattr(GroupedData, name, lambda *_: pytest.fail("A whole region went to one task."))
+    places = {"A": 0.0, "B": 0.01, "C": 0.03, "D": 1.0, "E": 1.01}
+    rows = [event(1, False, junction=name, latitude=0.0, longitude=east) for name, east in places.items()]
+    network = build_network(frame(spark, "road_events", rows), links_per_junction=1)
+    assert_rows(network.nodes.select("junction", "component"), zip("ABCDE", "AAADD"))
+    costs = Graph(places, records(network.edges)).costs("A")
+    assert_rows(shortest_paths.costs_from(network, "A"), [(name, costs.get(name)) for name in places])
+    assert_rows(shortest_paths.costs_from(network, None), [(name, None) for name in places])
