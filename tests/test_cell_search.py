@@ -61,3 +61,13 @@ def test_neighbours_across_cells_equal_those_of_all_pairs(minority, distances, m
 def test_only_the_nearest_of_each_search_are_left_to_rank(minority, monkeypatch):
     monkeypatch.setattr(oversampling, "first_per_group", lambda pairs, *_: pairs)
     assert max(pairs for _, pairs in tuples(nearest_members(minority).groupBy("member").count())) <= 2 * 5
+
+
+def test_approximate_neighbours_across_cells_are_mostly_exact_and_few(minority, distances, monkeypatch):
+    monkeypatch.setattr(cell_search, "POINTS_PER_CELL", 150)
+    found = checked_distances(nearest_members(minority, exact_share=0.92), distances)
+    assert (found <= np.sort(distances)[:, 4:5] + 1e-9).all(axis=1).mean() >= 0.92
+
+    monkeypatch.setattr(oversampling, "first_per_group", lambda pairs, *_: pairs)
+    unranked = nearest_members(minority, exact_share=0.92)
+    assert max(pairs for _, pairs in tuples(unranked.groupBy("member").count())) <= 2 * 5
