@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from kerbline.plans import estimates, exports, network, profile, staffing
+from kerbline.plans import estimates, exports, features, network, profile, staffing
 
 
 @pytest.fixture
@@ -42,3 +42,7 @@ def test_the_zone_overview_reads_three_columns_once(plan_of):
 
 def test_a_files_preview_is_cut_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(exports.preview_csv_records))
+
+
+def test_synthetic_events_are_encoded_without_being_taken_apart(plan_of):
+    assert not re.search("Generate|Aggregate", plan_of(features.oversample_minority))
