@@ -2,11 +2,12 @@
 
 import itertools
 import random
+from unittest import mock
 
 import pytest
 
 from kerbline.functions.geodesy import geodesic_km
-from kerbline.operators import network
+from kerbline.operators import joins, network
 from kerbline.operators.components import connected_components
 from kerbline.plans.network import build_junction_network, network_summary
 from tests import brute_force
@@ -72,6 +73,14 @@ def test_long_chains_merge_into_one_component_each(spark):
     assert_rows(components.table, [(name, f"{name[0]}000") for name in later_names])
 
 
+def test_components_do_not_pass_their_parents_through_the_driver_at_every_step(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    with mock.patch.object(joins.F, "broadcast", wraps=joins.F.broadcast) as broadcast:
+        components = connected_components(frame(spark, "a int, b int", [(n, n + 1) for n in range(12)]))
+    assert_rows(components.table, [(n + 1, 0) for n in range(12)])
+    assert components.size_bytes < joins.BROADCAST_BYTES and not broadcast.called
+
+
 def test_a_rebuild_replaces_the_saved_graph(spark, tmp_path):
     out = tmp_path / "out"
     folder = write_input(tmp_path, "road_events", placed_events({"b": (1.0, 1.0), "É": (1.0, 2.0), "Z": (2.0, 2.0)}))
