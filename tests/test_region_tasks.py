@@ -76,3 +76,15 @@ def test_a_crowd_of_junctions_at_one_point_is_not_walked():
         reached = advance_searches((pa.scalar(0),), table, arrow_table(LINK_TYPES, edges))
     assert reached["path"].to_pylist() == [["b1", "a0", "b9"]]
     assert offered.call_count <= 2 * len(hubs)
+
+
+def test_a_search_leaves_only_by_borders_from_which_a_goal_is_in_reach():
+    road = dict(src="start", weight=1.0, distance=1.0, position=None, regions=None)
+    links = [dict(road, dst="east"), dict(road, dst="west")]
+    links += [dict(src="east", position=[1.0], regions=[0, 1]), dict(src="west", position=[-1.0], regions=[0, 2])]
+    search = dict(origin="start", backwards=False, goals=1, budget=3.5, goal_box=[3.0, 3.0])
+    start = dict(search, junction="start", cost=0.0, distance=0.0, path=["start"], is_new=True)
+    reached = advance_searches((pa.scalar(0),), pa.Table.from_pylist([start], LABELS), pa.Table.from_pylist(links))
+    assert reached.select(["junction", "regions", "goal_box"]).to_pylist() == [
+        {"junction": "east", "regions": [0, 1], "goal_box": [3.0, 3.0]}
+    ]
