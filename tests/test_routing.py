@@ -3,11 +3,12 @@
 import itertools
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import GroupedData
 
-from kerbline.operators import shortest_paths
+from kerbline.operators import joins, shortest_paths
 from kerbline.operators.network import Network, build_network
 from kerbline.plans import routing, streams
 from kerbline.plans.network_sql import JUNCTION_EDGES, JUNCTION_NODES
@@ -118,6 +119,17 @@ def test_routes_across_regions_break_ties_by_length_then_names(spark, horseshoe)
     assert_rows(routes.table, [(*pair, path, *totals[pair]) for pair, path in paths.items()])
 
 
+def test_no_step_of_a_route_passes_searches_or_borders_through_the_driver(spark, horseshoe):
+    network, graph = horseshoe
+    start = max(sorted(graph.roads), key=lambda name: len(graph.costs(name)))
+    end, _ = max(graph.costs(start).items(), key=lambda reached: reached[::-1])
+    request = frame(spark, "blocked_junction string, destination string", [(start, end)])
+    with mock.patch.object(joins.F, "broadcast", wraps=joins.F.broadcast) as broadcast:
+        routes = shortest_paths.cheapest_routes(network, request)
+    assert routes.table.first().path == graph.route(start, end)
+    assert not {"origin", "regions"} & {name for call in broadcast.call_args_list for name in call.args[0].columns}
+
+
 def test_costs_across_regions(horseshoe):
     network, graph = horseshoe
     source = min(graph.roads)
