@@ -1,16 +1,17 @@
 """Running all stages, and the command line."""
 
 import csv
+import threading
 
 import pytest
 
 from kerbline import cli
 from kerbline.operators.model import TrainingSettings
-from kerbline.plans import routing
+from kerbline.plans import network, routing, training
 from kerbline.plans.network_sql import JUNCTION_EDGES, JUNCTION_NODES
 from kerbline.plans.stages import run_all_stages
 from kerbline.sources.keyed_table import KeyedTable
-from tests.support import assert_rows, csv_rows, read_input, run_sql, write_input
+from tests.support import assert_rows, csv_rows, event, read_input, run_sql, write_input
 
 FEW_TREES = TrainingSettings(trees=2, depth=3)
 INPUTS = ("road_events", "upcoming_events", "route_requests")
@@ -78,6 +79,25 @@ def test_all_stages_run_from_untidy_exports(spark, small_tables, tmp_path):
     assert_rows(dated.select("hour", "day_name", "month"), [(0, "Tuesday", "March")])
 
 
+@pytest.fixture
+def stop_once_training_and_routing_meet(monkeypatch):
+    both_running = threading.Barrier(2, timeout=60)
+
+    def meet(*_, **__):
+        both_running.wait()
+        raise InterruptedError
+
+    monkeypatch.setattr(training, "train_closure_model", meet)
+    monkeypatch.setattr(network, "build_junction_network", meet)
+
+
+def test_routing_does_not_wait_for_training(spark, tmp_path, stop_once_training_and_routing_meet):
+    for table in INPUTS:
+        write_input(tmp_path, table, [event(1, True), event(2, False)] if table == "road_events" else [])
+    with pytest.raises(InterruptedError):
+        run_all_stages(spark, str(tmp_path), str(tmp_path / "out"))
+
+
 def test_inputs_are_checked_before_any_stage_runs(spark, tmp_path):
     for table in INPUTS:
         write_input(tmp_path, table, [], without=["destination"] if table == "route_requests" else [])
