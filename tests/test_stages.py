@@ -9,7 +9,7 @@ from kerbline import cli
 from kerbline.operators.model import TrainingSettings
 from kerbline.plans import network, routing, training
 from kerbline.plans.network_sql import JUNCTION_EDGES, JUNCTION_NODES
-from kerbline.plans.stages import run_all_stages
+from kerbline.plans.stages import run_all_stages, run_stages_from_exports
 from kerbline.sources.keyed_table import KeyedTable
 from tests.support import assert_rows, csv_rows, event, read_input, run_sql, write_input
 
@@ -98,6 +98,15 @@ def test_routing_does_not_wait_for_training(spark, tmp_path, stop_once_training_
         run_all_stages(spark, str(tmp_path), str(tmp_path / "out"))
 
 
+def test_routing_from_exports_does_not_wait_for_training(spark, tmp_path, stop_once_training_and_routing_meet):
+    (tmp_path / "event_exports").mkdir()
+    (tmp_path / "event_exports/0.csv").write_text("id,junction,requires_road_closure\n1,A,true\n2,B,false\n")
+    for table in INPUTS[1:]:
+        write_input(tmp_path, table, [])
+    with pytest.raises(InterruptedError):
+        run_stages_from_exports(spark, str(tmp_path), str(tmp_path / "out"))
+
+
 def test_inputs_are_checked_before_any_stage_runs(spark, tmp_path):
     for table in INPUTS:
         write_input(tmp_path, table, [], without=["destination"] if table == "route_requests" else [])
