@@ -81,6 +81,14 @@ def test_components_do_not_pass_their_parents_through_the_driver_at_every_step(s
     assert components.size_bytes < joins.BROADCAST_BYTES and not broadcast.called
 
 
+def test_links_that_come_to_join_the_same_junctions_are_carried_on_once(spark):
+    places = {f"J{row}{column}": (row / 64, column / 64) for row in range(6) for column in range(6)}
+    with mock.patch.object(joins.Lookup, "join_in_loop", autospec=True, side_effect=joins.Lookup.join_in_loop) as join:
+        graph = network.build_network(frame(spark, "road_events", placed_events(places)))
+    assert_rows(graph.nodes.select("junction", "component"), [(name, "J00") for name in places])
+    assert join.call_args.args[-1] == len(places) - 1
+
+
 def test_a_rebuild_replaces_the_saved_graph(spark, tmp_path):
     out = tmp_path / "out"
     folder = write_input(tmp_path, "road_events", placed_events({"b": (1.0, 1.0), "É": (1.0, 2.0), "Z": (2.0, 2.0)}))

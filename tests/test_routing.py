@@ -5,11 +5,13 @@ import random
 from collections import Counter
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import GroupedData
 
 from kerbline.operators import joins, shortest_paths
 from kerbline.operators.network import Network, build_network
+from kerbline.operators.region_tasks import LABEL_SCHEMA
 from kerbline.plans import routing, streams
 from kerbline.plans.network_sql import JUNCTION_EDGES, JUNCTION_NODES
 from kerbline.plans.streams_sql import RESOURCE_ALERTS
@@ -130,6 +132,18 @@ def test_no_step_of_a_route_passes_searches_or_borders_through_the_driver(spark,
     assert not {"origin", "regions"} & {name for call in broadcast.call_args_list for name in call.args[0].columns}
 
 
+def test_regions_are_copied_only_until_all_cores_have_work(spark, monkeypatch):
+    def one_row_per_copy(key, labels, links):
+        return pa.Table.from_pylist([{"region": key[0].as_py()}], LABEL_SCHEMA)
+
+    monkeypatch.setattr(shortest_paths, "advance_searches", one_row_per_copy)
+    count = 8 * spark.sparkContext.defaultParallelism
+    links = spark.range(count).toDF("region")
+    labels = spark.range(400 * count).selectExpr(f"id % {count} AS region", "string(id) AS origin", "true AS is_new")
+    assert len(records(shortest_paths._advance(labels, links))) == count
+    assert len(records(shortest_paths._advance(labels.where("region = 0"), links))) > 1
+
+
 def test_costs_across_regions(horseshoe):
     network, graph = horseshoe
     source = min(graph.roads)
