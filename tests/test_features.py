@@ -50,6 +50,18 @@ def minority_of(folder):
     return brute_force.filled_minority(run_sql(folder, TRAINING_FEATURES).to_pylist())
 
 
+@pytest.mark.parametrize("distinct_keys", [7, 9_000])
+def test_the_lowest_draws_are_held_out_and_spread_over_the_partitions(spark, as_if_large, distinct_keys):
+    keys = spark.range(0, 10_000, 1, 4).selectExpr(f"id % {distinct_keys} AS row_key", "int(id % 10 = 0) AS label")
+    split = stratified_split(keys.selectExpr("*", "xxhash64(42L, row_key) AS draw"))
+    rows = tuples(split.selectExpr("label", "draw", "split", "spark_partition_id()"))
+    for label, size in enumerate([9_000, 1_000]):
+        by_draw = [row[2] for row in sorted(rows) if row[0] == label]
+        assert by_draw == ["test"] * (size // 5) + ["train"] * (size - size // 5)
+    sizes, held_out = Counter(row[3] for row in rows), Counter(row[3] for row in rows if row[2] == "test")
+    assert all(0.1 < held_out[partition] / size < 0.3 for partition, size in sizes.items() if size > 1_500)
+
+
 def test_split_keeps_class_shares_and_ignores_id_order(spark, medium_tables):
     rows = tuples(features.stratified_split(spark, medium_tables))
     history = run_sql(medium_tables, TRAINING_FEATURES).to_pylist()
