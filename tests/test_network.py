@@ -86,7 +86,9 @@ def test_links_that_come_to_join_the_same_junctions_are_carried_on_once(spark):
     with mock.patch.object(joins.Lookup, "join_in_loop", autospec=True, side_effect=joins.Lookup.join_in_loop) as join:
         graph = network.build_network(frame(spark, "road_events", placed_events(places)))
     assert_rows(graph.nodes.select("junction", "component"), [(name, "J00") for name in places])
-    assert join.call_args.args[-1] == len(places) - 1
+    # The last step gets a link for each junction but the smallest, and one more, which it drops.
+    last_links = tuples(join.call_args.args[1].select("high", "low"))
+    assert len(last_links) == len(set(last_links)) == len(places)
 
 
 def test_a_rebuild_replaces_the_saved_graph(spark, tmp_path):
