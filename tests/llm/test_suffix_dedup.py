@@ -12,6 +12,8 @@ from kerbline.llm import suffix_runs
 from kerbline.llm.queries import repeated_passages
 from kerbline.llm.suffix_dedup import mark_repeats, without_repeats
 from kerbline.llm.suffix_runs import common_prefix, decode_run, encode_run, merge_runs
+from kerbline.session import temporary_settings
+from kerbline.sources import scratch
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 from tests.support import assert_rows, read_input, records
 
@@ -102,5 +104,21 @@ def test_cut_texts_hold_only_whole_characters(spark):
     assert_clashing_columns_kept(records(cut))
 
 
+def test_many_shuffle_partitions_do_not_make_many_small_files(spark, monkeypatch):
+    written, spill = [], scratch.spill
+
+    def recording(rows):
+        written.append(spill(rows))
+        return written[-1]
+
+    monkeypatch.setattr(scratch, "spill", recording)
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(number, prose(number // 2, 100)) for number in range(20 * cores)]
+    many = {"spark.sql.shuffle.partitions": str(4 * cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, many):
+        assert_equals_all_windows(documents(spark, rows), rows, 400)
+    assert max(len(table.inputFiles()) for table in written) <= cores
+
+
 def test_an_empty_table(spark):
     assert mark_repeats(documents(spark, [])).isEmpty()
