@@ -24,8 +24,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the long passages that occur more than once. A document of which nothing is left goes."""
-    return _recounted(suffix_dedup.without_repeats(docs, queries.REPEAT_BYTES))
+    """Cut out the passages, long in bytes or in words, that occur more than once. A document left empty goes."""
+    return _recounted(suffix_dedup.without_repeats(docs, queries.REPEAT_BYTES, min_words=queries.REPEAT_WORDS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -55,6 +55,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert max(map(len, sequences)) <= SEQUENCE_TOKENS
 
 
+def test_a_repeated_passage_of_fifty_short_words_is_cut(spark, tmp_path):
+    fifty, fewer = prose(1, 50), prose(2, 49)
+    assert len(fifty.encode()) < 390
+    rows = [(1, f"one {fifty} two"), (2, f"three\n{fifty}\nfour"), (3, fifty), (4, f"a {fewer} b"), (5, f"c {fewer} d")]
+    cut = corpus_pipeline.remove_repeated_passages(spark, documents(spark, rows), str(tmp_path))
+    found = sorted((row["doc_id"], row["text"]) for row in records(cut))
+    assert found == [(1, "one  two"), (2, "three\n\nfour"), *rows[3:]]
+
+
 def test_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
