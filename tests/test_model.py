@@ -7,6 +7,7 @@ from unittest import mock
 
 import pyarrow.csv
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from kerbline.operators import encoding, features
 from kerbline.operators.model import STANDARD_SETTINGS, ClosureModel, TrainingSettings, fit
@@ -195,6 +196,13 @@ def test_a_fit_is_repeatable_and_survives_saving(spark, small_tables, tmp_path):
     assert tuples(ClosureModel.load(spark, str(tmp_path)).score(upcoming)) == tuples(first.score(upcoming))
 
 
+def test_the_names_of_the_slots_do_not_travel_with_the_tasks_of_a_fit(spark, small_tables):
+    with mock.patch.object(GBTClassifier, "fit", autospec=True, side_effect=GBTClassifier.fit) as grow:
+        fit(TrainingData(history_of(spark, small_tables)), replace(FEW_TREES, oversample=False))
+    _, vectors = grow.call_args.args
+    assert vectors.schema[encoding.VECTOR].metadata == {}
+
+
 def test_every_category_has_a_slot_and_a_rare_risky_junction_is_noticed(spark, medium_tables, tmp_path):
     events = read_input(medium_tables, "road_events")
     planted = [{**row, "junction": "Rare Lane", LABEL: True} for row in events[:: len(events) // 20]]
